@@ -18,6 +18,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a ``select``, evaluated once per row however they are used afterwards.
+
+    Catalyst copies a projected expression into every filter that mentions it. It does not look
+    through a generator, so the columns come out of a one-row ``inline``.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Parquet scans can push it down."""
     value = as_column(value)

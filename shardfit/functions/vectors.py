@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardfit.functions.scalar import ColumnOrName, as_column
+from shardfit.functions.scalar import ColumnOrName
 
 # Up to this width, sums are written out term by term and stay inside generated code.
 MAX_UNROLLED_WIDTH = 64
@@ -120,3 +120,11 @@ def to_sparse(vector: ColumnOrName) -> Column:
     indices = F.array_compact(F.transform(vector, lambda x, position: F.when(x != 0, position + 1)))
     values = F.filter(vector, lambda x: x != 0)
     return F.struct(indices.alias("feature_indices"), values.alias("feature_values"))
+
+
+def from_ml_vector(vector: ColumnOrName) -> Column:
+    """A ``pyspark.ml`` vector in the form of :func:`to_sparse`. A sparse one is never made dense on the way."""
+    fields = F.unwrap_udt(vector)
+    indices = F.transform(fields["indices"], lambda position: position + 1)
+    stored = F.struct(indices.alias("feature_indices"), fields["values"].alias("feature_values"))
+    return F.when(fields["indices"].isNotNull(), stored).otherwise(to_sparse(fields["values"]))

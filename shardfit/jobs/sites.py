@@ -13,6 +13,7 @@ from shardfit.operators.grouped import fit_by_group
 from shardfit.operators.joins import lookup
 from shardfit.operators.logistic import fit_ridge
 from shardfit.operators.models import current_models
+from shardfit.operators.validation import valid_rows
 from shardfit.runtime import checkpoint, concurrently
 from shardfit.sources.tables import Table, publish
 
@@ -61,12 +62,18 @@ def refit_on_new_rows(rows: DataFrame, current: DataFrame, key: str, width: int,
     """Refit each key on the valid rows that arrived after its model was published, shrunk towards it.
 
     The result has the columns of the current table, ready to be upserted. ``status`` is ``updated``,
-    or ``inserted`` for a key without a model, which is fitted on all its rows.
+    or ``inserted`` for a key without a model, which is fitted on all its rows. Refits count as
+    published at the last arrival in ``rows``, so the next run learns from no row twice.
     """
-    published = current.select(key, "published_at")
-    dated = lookup(rows.where(F.col(key).isNotNull()), published, [key], "left")
+    candidates = valid_rows(rows, width).where(F.col(key).isNotNull())
+    dated = lookup(candidates, current.select(key, "published_at"), [key], "left")
     new = dated.where("published_at IS NULL OR arrived_at > published_at")
     # The publication time depends on the key alone, so grouping by it too carries it along for free.
     refits = fit_by_group(new, [key, "published_at"], width, weight=weight, priors=current)
-    status = "if(published_at IS NULL, 'inserted', 'updated') AS status"
-    return refits.selectExpr(key, "published_at", "coef", status, "n_rows AS n_new")
+    return refits.select(
+        key,
+        rows.agg(F.max("arrived_at")).scalar().alias("published_at"),
+        "coef",
+        F.expr("if(published_at IS NULL, 'inserted', 'updated') AS status"),
+        F.col("n_rows").alias("n_new"),
+    )

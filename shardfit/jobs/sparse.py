@@ -23,6 +23,9 @@ from shardfit.sources.text import accepted, read_lines
 
 log = logging.getLogger(__name__)
 
+# The random split moves the weights far more than this tolerance does.
+LASSO_SEARCH = SearchSettings(tol=1e-5)
+
 
 class SparseRun(NamedTuple):
     """A fit, its measures on the test rows, and the rows with their ``side`` if the job split them."""
@@ -91,7 +94,7 @@ def train_lasso_from_libsvm(
     weight: float = 0.1,
     seed: int = DEFAULT_SEED,
     train_share: float = 0.6,
-    settings: SearchSettings = SearchSettings(tol=1e-5),
+    settings: SearchSettings = LASSO_SEARCH,
 ) -> SparseRun | None:
     """Split LIBSVM files at random, fit the lasso with a penalised intercept on the mean loss, and test it.
 

@@ -56,26 +56,19 @@ def loss_terms(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.log1p(tail) - np.minimum(margins, 0.0), slope, low * high
 
 
-def dense_sums(
-    rows: np.ndarray, points: np.ndarray, chosen: np.ndarray | None = None, curvature: bool = True
-) -> np.ndarray:
-    """For each point the row count, loss, gradient and flattened Hessian, side by side.
-
-    ``chosen`` marks, per point, the rows that count. Without ``curvature`` the Hessian is left out.
-    """
+def dense_sums(rows: np.ndarray, points: np.ndarray, curvature: bool = True) -> np.ndarray:
+    """For each point the row count, loss, gradient and, with ``curvature``, the flattened Hessian."""
     n_points, width = points.shape
     sums = np.zeros((n_points, 2 + width + curvature * width * width))
-    sums[:, 0] = len(rows) if chosen is None else chosen.sum(axis=1)
-    stride = max(256, _CACHE_CELLS // (4 * n_points + width * width // 2))
+    sums[:, 0] = len(rows)
+    stride = max(256, _CACHE_CELLS // (4 * n_points + width * min(2 * n_points, width // 2 + 1)))
     for start in range(0, len(rows), stride):
         part = rows[start : start + stride]
-        terms = loss_terms(points @ part.T)
-        if chosen is not None:
-            terms = [term * chosen[:, start : start + stride] for term in terms]
-        sums[:, 1] += terms[0].sum(axis=1)
-        sums[:, 2 : 2 + width] += terms[1] @ part
+        loss, slope, bend = loss_terms(points @ part.T)
+        sums[:, 1] += loss.sum(axis=1)
+        sums[:, 2 : 2 + width] += slope @ part
         if curvature:
-            sums[:, 2 + width :] += _weighted_grams(part, terms[2]).reshape(n_points, -1)
+            sums[:, 2 + width :] += _weighted_grams(part, bend).reshape(n_points, -1)
     return sums
 
 
@@ -112,17 +105,23 @@ def expand_groups(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, point
 
 
 class SparseRows(NamedTuple):
-    """Signed sparse rows, entry by entry. ``column`` points into ``indices``, those that occur."""
+    """Signed sparse rows with ``lengths`` entries each. ``column`` points into ``indices``, those that occur."""
 
-    n_rows: int
+    lengths: np.ndarray
     indices: np.ndarray
-    row: np.ndarray
     column: np.ndarray
     value: np.ndarray
 
     def sums(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Loss, gradient and Hessian diagonal, for one weight per element of ``indices``."""
-        loss, slope, curvature = loss_terms(np.bincount(self.row, self.value * weights[self.column], self.n_rows))
-        gradient = np.bincount(self.column, self.value * slope[self.row], len(weights))
-        diagonal = np.bincount(self.column, self.value * self.value * curvature[self.row], len(weights))
-        return loss.sum(), gradient, diagonal
+        lengths = self.lengths[self.lengths > 0]
+        total, (gradient, diagonal) = (len(self.lengths) - len(lengths)) * np.log(2), np.zeros((2, len(weights)))
+        end = 0
+        for some in np.array_split(lengths, 1 + len(self.value) // max(_CACHE_CELLS // 2, 2 * len(weights))):
+            start, end = end, end + some.sum()
+            column, value = self.column[start:end].astype(np.intp), self.value[start:end]
+            loss, slope, bend = loss_terms(np.add.reduceat(value * weights[column], np.cumsum(some) - some))
+            total += loss.sum()
+            gradient += np.bincount(column, np.repeat(slope, some) * value, len(weights))
+            diagonal += np.bincount(column, np.repeat(bend, some) * value * value, len(weights))
+        return total, gradient, diagonal

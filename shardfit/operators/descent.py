@@ -61,13 +61,13 @@ class _Descent:
         fraction, seed, curvature = self.settings.fraction, self.settings.seed, self.forecasts
 
         def kernel(_: int, rows: np.ndarray):
-            chosen = None
-            if fraction < 1:
-                # Seeded by the block's content, so every pass and every retry draws the same batch.
-                content = zlib.crc32(rows)
-                draws = (np.random.default_rng([seed, step, content]) for step in steps)
-                chosen = np.stack([draw.random(len(rows), np.float32) < fraction for draw in draws])
-            return enumerate(dense_sums(rows, points, chosen, curvature))
+            if fraction == 1:
+                return enumerate(dense_sums(rows, points, curvature))
+            # Seeded by the block's content, so every pass and every retry draws the same batch.
+            content = zlib.crc32(rows)
+            draws = (np.random.default_rng([seed, step, content]).random(len(rows), np.float32) for step in steps)
+            batches = (rows.take(np.flatnonzero(draw < fraction), axis=0) for draw in draws)
+            return enumerate(dense_sums(batch, point[None], curvature)[0] for batch, point in zip(batches, points))
 
         cells = self.loss.cells if curvature else 2 + self.loss.width
         totals = self.loss.total(kernel, cells * len(points))

@@ -121,13 +121,13 @@ def asof_join(
     right = right.where("key IS NOT NULL AND time IS NOT NULL")
     both = left.unionByName(right, allowMissingColumns=True)
     boundaries = sample_boundaries(both, "key", "time")
-    key_range = boundaries.range_of("key", "time")
 
     # The last version of a range also opens the following ranges of its key, until one replaces it.
     next_range = F.lead("key_range").over(Window.partitionBy("key").orderBy("key_range"))
+    closing = latest_by(boundaries.locate(right, "key", "time"), ["key", "key_range"], ["time"])
     carried = (
-        latest_by(right.withColumn("key_range", key_range), ["key", "key_range"], ["time"])
-        .withColumn("until", F.coalesce(next_range, boundaries.range_of("key")))
+        boundaries.locate(closing, "key", name="last_range")
+        .withColumn("until", F.coalesce(next_range, "last_range"))
         .where("until > key_range")
         .selectExpr("key", "time", "version", "explode(sequence(key_range + 1, until)) AS key_range")
     )
@@ -138,7 +138,7 @@ def asof_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        both.withColumn("key_range", key_range)
+        boundaries.locate(both, "key", "time")
         .unionByName(carried, allowMissingColumns=True)
         .select("row", F.last("version", ignorenulls=True).over(so_far).alias("matched"))
         .where("row IS NOT NULL")

@@ -49,7 +49,7 @@ def tally(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _ranged_tally(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     boundaries = sample_boundaries(as_counts(scored, by), *by, "score")
-    return tally(scored, by).withColumn("key_range", boundaries.range_of(*by, "score"))
+    return boundaries.locate(tally(scored, by), *by, "score")
 
 
 def _so_far(partition_by: Sequence[str], order_by: str) -> WindowSpec:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import gaussian_log_kernel
 from shardfit.functions.vectors import all_finite, l1_norm
-from shardfit.kernels.mixture import EmSettings
+from shardfit.kernels.mixture import EmSettings, Start
 from shardfit.operators.joins import ModelBatch, for_all_models
+from shardfit.operators.profiles import moments
 
 COMPONENTS = "components array<struct<weight: double, mean: double, stddev: double>>"
 
@@ -33,6 +34,19 @@ def usable_mixtures(stored: DataFrame) -> DataFrame:
     return usable.withColumn("components", components)
 
 
+def starting_mixtures(
+    rows: DataFrame, column: str, by: Sequence[str] = (), start: Start = Start(), settings: EmSettings = EmSettings()
+) -> DataFrame:
+    """The ``components`` that EM begins with, for each group that has a finite value."""
+    weights, offsets, _ = start.mixture(0.0, 1.0, settings).tolist()
+    stddev = F.greatest("stddev", F.lit(settings.min_stddev)).alias("stddev")
+    components = [
+        F.struct(F.lit(weight).alias("weight"), (F.col("mean") + offset).alias("mean"), stddev)
+        for weight, offset in zip(weights, offsets)
+    ]
+    return moments(rows, column, by).where("n_values > 0").select(*by, F.array(components).alias("components"))
+
+
 def _keys(mixtures: DataFrame) -> list[str]:
     return [name for name in mixtures.columns if name != "components"]
 

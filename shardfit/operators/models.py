@@ -48,9 +48,14 @@ def long_form(models: DataFrame, *arrays: str) -> DataFrame:
     return exploded.withColumns({name: F.get(name, "feature_idx") for name in others}) if others else exploded
 
 
+def nonzeros(models: DataFrame, array: str = "coef") -> DataFrame:
+    """The long form without its zeros."""
+    return long_form(models, array).where(F.col(array) != 0)
+
+
 def shrink_models(models: DataFrame, threshold: float) -> DataFrame:
-    """Soft-threshold ``coef`` and list the surviving coefficients in long form."""
-    return long_form(models.withColumn("coef", vectors.soft_threshold("coef", threshold))).where("coef != 0")
+    """Soft-threshold ``coef`` and list the surviving coefficients."""
+    return nonzeros(models.withColumn("coef", vectors.soft_threshold("coef", threshold)))
 
 
 def current_models(versions: DataFrame, key: str, width: int) -> DataFrame:

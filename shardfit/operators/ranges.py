@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.functions.literals import constant_array, encode
-from shardfit.functions.scalar import ColumnOrName, as_column
+from shardfit.functions.scalar import ColumnOrName, as_column, computed_once
 from shardfit.runtime import parallelism
 
 KEYS_PER_RANGE = 4096
@@ -35,22 +35,19 @@ class Boundaries:
     encoded: Sequence[str]
     key_type: StructType
 
-    def range_of(self, *key: ColumnOrName) -> Column:
-        """How many boundaries are at or below the key, by binary search.
+    def locate(self, rows: DataFrame, *key: ColumnOrName, name: str = "key_range") -> DataFrame:
+        """Add the column ``name``: how many boundaries are at or below the row's key.
 
         Given only the leading columns of a key, this is the last range that such keys can reach.
+        The binary search is written out as one comparison per level, so it stays in generated code.
         """
         if not self.encoded:
-            return F.lit(0)
-        boundaries = constant_array(self.encoded, self.key_type[: len(key)])
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self.encoded).bit_length()))))
-        value = sort_key(*key)
-
-        def advance(found: Column, step: Column) -> Column:
-            further = found + step
-            return F.when(F.try_element_at(boundaries, further) <= value, further).otherwise(found)
-
-        return F.aggregate(steps, F.lit(0), advance)
+            return rows.withColumn(name, F.lit(0))
+        depth, key_type = len(self.encoded).bit_length(), self.key_type[: len(key)]
+        levels = [constant_array(self.encoded[2**i - 1 :: 2 ** (i + 1)], key_type).alias(f"_level{i}") for i in range(depth)]
+        steps = [f"2 * _node{i + 1} + if(get(_level{i}, _node{i + 1}) <= _key, 1, 0) AS _node{i}" for i in range(depth)]
+        at_root = rows.select("*", sort_key(*key).alias("_key"), F.lit(0).alias(f"_node{depth}"), *levels)
+        return at_root.selectExpr("*", *reversed(steps)).select(*rows.columns, computed_once(**{name: F.col("_node0")}))
 
 
 def sample_boundaries(rows: DataFrame, *key: ColumnOrName, one_in: int | None = None) -> Boundaries:

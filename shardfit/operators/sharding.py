@@ -21,11 +21,12 @@ from shardfit.functions.literals import constant_array, encode
 from shardfit.functions.scalar import ColumnOrName
 from shardfit.operators.ranges import Boundaries, running_totals, sample_boundaries, sort_key
 from shardfit.operators.sampling import DEFAULT_SEED
-from shardfit.runtime import local_frame, parallelism
+from shardfit.runtime import cached, local_frame, parallelism
 
 MAX_EXACT_SHARDS = 2**16
 # The most rows with one sort key that a single task numbers.
 TIED_ROWS_PER_TASK = 2**16
+_MAX_PUSHED_KEYS = 10
 
 
 class Pieces(NamedTuple):
@@ -71,29 +72,31 @@ def cut_by_order(
     rows: DataFrame, order_by: Sequence[ColumnOrName], cuts_for: Callable[[int], list[int]], name: str
 ) -> Pieces:
     """Number the pieces, in column ``name``, that ascending positions ``cuts_for(n_rows)`` cut the order into."""
-    keys = rows.select(sort_key(*order_by).alias("key")).select("key.*").persist()
-    try:
+    with cached(rows.select(sort_key(*order_by).alias("key")).select("key.*")) as keys:
         n_rows, found = _keys_at_cuts(keys, cuts_for)
-    finally:
-        keys.unpersist()
-    cuts = [cut.position for cut in found]
-    numbered = rows.withColumn(name, Boundaries([cut.key for cut in found], keys.schema).range_of(*order_by))
+    cuts, boundaries = [cut.position for cut in found], Boundaries([cut.key for cut in found], keys.schema)
     divided = {cut.key: cut for cut in found if cut.first < cut.position}
     if not divided:
-        return Pieces(numbered, n_rows, cuts)
+        return Pieces(boundaries.locate(rows, *order_by, name=name), n_rows, cuts)
 
     # Some cuts fall between rows with the same key. Only those rows are given their exact position.
-    tie = F.array_position(constant_array(list(divided), keys.schema), sort_key(*order_by)).cast("int")
-    first = F.element_at(F.lit([cut.first for cut in divided.values()]), F.col("tie")).cast("long")
-    tied = _number_ties(rows.withColumn("tie", tie).where("tie > 0"), [cut.copies for cut in divided.values()])
-    positions = Boundaries([json.dumps({"k0": cut}) for cut in cuts], StructType().add("k0", "long"))
-    placed = tied.select(*rows.columns, positions.range_of(first + F.col("place")).alias(name))
-    return Pieces(numbered.where(tie == 0).unionByName(placed), n_rows, cuts)
+    tied_keys = constant_array(list(divided), keys.schema)
+    tie = F.array_position(tied_keys, sort_key(*order_by)).cast("int")
+    tied = rows.withColumn("tie", tie).where("tie > 0")
+    if isinstance(last := order_by[-1], str) and len(divided) <= _MAX_PUSHED_KEYS:
+        # This repeats the filter in a form that lets the scan skip row groups.
+        values = tied_keys[keys.columns[-1]]
+        tied = tied.where(F.isnull(last) | F.col(last).isin([values[i] for i in range(len(divided))]))
+    position = F.element_at(F.lit([cut.first for cut in divided.values()]), F.col("tie")).cast("long") + F.col("place")
+    by_position = Boundaries([json.dumps({"k0": cut}) for cut in cuts], StructType().add("k0", "long"))
+    placed = by_position.locate(_number_ties(tied, [cut.copies for cut in divided.values()]), position, name=name)
+    untied = boundaries.locate(rows.where(tie == 0), *order_by, name=name)
+    return Pieces(untied.unionByName(placed.select(untied.columns)), n_rows, cuts)
 
 
 def _keys_at_cuts(keys: DataFrame, cuts_for: Callable[[int], list[int]]) -> tuple[int, list[Row]]:
     """The row count and, for each cut ``position``, the ``key`` there, its ``first`` position and ``copies``."""
-    ranged = keys.withColumn("key_range", sample_boundaries(keys, *keys.columns).range_of(*keys.columns))
+    ranged = sample_boundaries(keys, *keys.columns).locate(keys, *keys.columns)
     sizes = sorted(ranged.groupBy("key_range").count().collect())
     *starts, n_rows = accumulate((size for _, size in sizes), initial=0)
     holders = [(cut, bisect_right(starts, cut) - 1) for cut in cuts_for(n_rows)]

@@ -62,22 +62,22 @@ class SparseFit:
 
 
 def _entries(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, index and value of every entry."""
+    """The length of every row, and the index and value of every entry."""
     lengths, value_lengths = (pc.list_value_length(table[name]).to_numpy(False) for name in _COLUMNS[1:])
     index, value = (pc.list_flatten(table[name]).to_numpy(False) for name in _COLUMNS[1:])
     if (lengths != value_lengths).any() or not (np.isfinite(value).all() and (index > 0).all()):
         raise ValueError("sparse rows need one finite value per positive index; validate the rows first")
-    return np.repeat(np.arange(len(table), dtype="i4"), lengths), index, value
+    return lengths, index, value
 
 
 def _signed_rows(table: pa.Table, bias: bool) -> SparseRows:
-    row, index, value = _entries(table)
+    lengths, index, value = _entries(table)
     if bias:
-        row = np.concatenate([row, np.arange(len(table), dtype="i4")])
-        index, value = np.pad(index, (0, len(table))), np.pad(value, (0, len(table)), constant_values=1.0)
+        ends = np.cumsum(lengths)
+        lengths, index, value = lengths + 1, np.insert(index, ends, INTERCEPT_INDEX), np.insert(value, ends, 1.0)
     coded = pa.array(index).dictionary_encode()
-    signed = value * signs(table["label"])[row]
-    return SparseRows(len(table), coded.dictionary.to_numpy(), row, coded.indices.to_numpy(), signed)
+    signed = value * np.repeat(signs(table["label"]), lengths)
+    return SparseRows(lengths, coded.dictionary.to_numpy(), coded.indices.to_numpy(), signed)
 
 
 class _Part(NamedTuple):
@@ -94,7 +94,7 @@ def _describe_parts(blocks: Blocks) -> dict[int, _Part]:
         for part, block in (block for batch in batches for block in unpack(batch)):
             rows = SparseRows(*block)
             _, gradient, diagonal = rows.sums(np.zeros(len(rows.indices)))
-            columns = np.append(rows.indices, _ROW_COUNT), np.append(gradient, rows.n_rows), np.append(diagonal, 0)
+            columns = np.append(rows.indices, _ROW_COUNT), np.append(gradient, len(rows.lengths)), np.append(diagonal, 0)
             yield pa.record_batch([np.full(len(columns[0]), part), *columns], ["part", "index", "g", "h"])
 
     sums = blocks.frame.mapInArrow(at_zero, "part long, index long, g double, h double")
@@ -166,6 +166,14 @@ def fit_sparse(
     return _fit_parts(rows, None, objectives, settings).get(0, [])
 
 
+def fit_quasi_newton(
+    rows: DataFrame, width: int, objectives: Sequence[Objective], settings: SearchSettings = SearchSettings()
+) -> list[SparseFit]:
+    """:func:`fit_sparse` for dense ``features`` that are too wide for Newton's method; feature j has index j + 1."""
+    indices = F.sequence(F.lit(1), F.lit(width))
+    return fit_sparse(rows.select("label", indices, "features").toDF(*_COLUMNS), objectives, settings)
+
+
 def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """``shard, feature_index, weight, converged`` of an independent fit on each ``shard``.
 
@@ -185,7 +193,7 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
     def fit_in_task(table: pa.Table) -> pa.Table:
         shard = _signed_rows(table, objective.intercept != "none")
         width = len(shard.indices)
-        search = _start_search(_Part(shard.n_rows, shard.indices, *shard.sums(np.zeros(width))[1:]), objective, settings)
+        search = _start_search(_Part(len(table), shard.indices, *shard.sums(np.zeros(width))[1:]), objective, settings)
         while not search.finished:
             search.update(*shard.sums(search.trial))
         columns = pa.repeat(table["shard"][0], width), shard.indices, search.weights, np.full(width, search.converged)
@@ -211,9 +219,9 @@ def score_with_fit(rows: DataFrame, fit: SparseFit) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, index, value = _entries(batch)
+            lengths, index, value = _entries(batch)
             at = pc.index_in(index, indices).fill_null(len(indices)).to_numpy()
-            margin = np.bincount(row, value * weights[at], len(batch)) + intercept
+            margin = np.bincount(np.repeat(np.arange(len(batch)), lengths), value * weights[at], len(batch)) + intercept
             yield pa.record_batch({"label": batch["label"], "score": margin})
 
     return rows.select(_COLUMNS).mapInArrow(score, "label double, score double")

@@ -3,3 +3,23 @@
 Tables that a query publishes on the way go to a new folder under ``spark.checkpoint.dir``.
 A ``*_sql`` module states the queries of its neighbour in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = "loading preparation fits sharded sites wide models evaluation mixtures backfills".split()
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

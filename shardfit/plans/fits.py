@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shardfit.jobs.descent import train_by_descent
 from shardfit.jobs.serving import score_with_saved, train_and_save
+from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators import chains, logistic, selection
 from shardfit.operators.descent import DescentSettings
 from shardfit.operators.logistic import Fit, Objective
 from shardfit.operators.models import long_form
 from shardfit.operators.scoring import mean_losses
+from shardfit.operators.sparse import fit_quasi_newton
 from shardfit.plans import inputs
 from shardfit.runtime import local_frame, new_run_dir
 from shardfit.sources.catalog import N_FEATURES, load
@@ -32,6 +34,24 @@ def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficients(spark, logistic.fit_lasso(inputs.examples(spark, data_dir), N_FEATURES))
 
 
+def admm_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasso model of all valid examples as ADMM leaves it at its default tolerances."""
+    return _coefficients(spark, chains.fit_lasso_admm(inputs.examples(spark, data_dir), N_FEATURES)[0])
+
+
+def quasi_newton_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-loss ridge at 1 and lasso at 0.1 by L-BFGS, with a penalised intercept at index 0."""
+    weights = {"l2": 1.0, "l1": 0.1}
+    objectives = [Objective.of(*penalty, intercept="penalized", mean_loss=True) for penalty in weights.items()]
+    fits = fit_quasi_newton(inputs.examples(spark, data_dir), N_FEATURES, objectives, SearchSettings(tol=1e-7))
+    records = [
+        (penalty, index, weight, fit.objective)
+        for penalty, fit in zip(weights, fits)
+        for index, weight in zip(fit.indices.tolist(), fit.weights.tolist())
+    ]
+    return local_frame(spark, records, "penalty string, feature_index int, weight double, objective double")
+
+
 def plain_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised model with its standard errors, or nulls if no unique finite one exists."""
     fit, errors = logistic.fit_unpenalized(inputs.examples(spark, data_dir), N_FEATURES)

@@ -14,6 +14,12 @@ from shardfit.sources.catalog import load
 _COMPONENT = ("component", "weight", "mean", "stddev")
 
 
+def mixture_start_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three components from which each sensor's fit starts."""
+    rows = inputs.readings(spark, data_dir).where("sensor_id IS NOT NULL")
+    return by_component(mixtures.starting_mixtures(rows, "reading", ["sensor_id"]))
+
+
 def mixture_responsibilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finite reading's posterior probability of every component of each live mixture."""
     live = inputs.mixtures(spark, data_dir, live_only=True)

@@ -47,5 +47,5 @@ def site_model_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current site models after merging in refits on the examples that arrived since."""
     versions = load(spark, data_dir, "site_models")
     table = sites.create_current_table(versions, "site_id", N_FEATURES, new_run_dir(spark, "current_site_models"))
-    table.upsert(sites.refit_on_new_rows(inputs.examples(spark, data_dir), table.read(), "site_id", N_FEATURES))
+    table.upsert(sites.refit_on_new_rows(load(spark, data_dir, "examples"), table.read(), "site_id", N_FEATURES))
     return long_form(table.read()).select("site_id", "feature_idx", "coef", "status", "n_new")

@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardfit.functions.scalar import is_binary
+from shardfit.functions.scalar import computed_once, is_binary
 from shardfit.functions.vectors import all_finite
 from shardfit.operators.joins import lookup
 from shardfit.runtime import checkpoint
-from shardfit.sources.text import NUMBER, OK, accepted_or_fail, read_lines, with_parsed
+from shardfit.sources.text import OK, accepted_or_fail, read_lines
 
-_ALL_NUMBERS = rf"\A\s*+{NUMBER}\s*+(?:,\s*+{NUMBER}\s*+)*+\z"
+# Among fields of these characters, a cast to double accepts exactly the decimal numerals.
+_ONLY_NUMERALS = r"\A[-+.,0123456789eE \t\n\x0B\f\r]*+\z"
 
 
 def _with_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``n_fields`` and ``numbers``, which is null unless every field is a numeral."""
+    """Add ``n_fields`` and ``numbers``, which is or holds a null unless every field is a numeral."""
     split = lines.withColumn("fields", F.split("line_text", ","))
-    numbers = F.when(F.col("line_text").rlike(_ALL_NUMBERS), F.col("fields").try_cast("array<double>"))
-    return with_parsed(split, n_fields=F.size("fields"), numbers=numbers).drop("fields")
+    numbers = F.when(F.col("line_text").rlike(_ONLY_NUMERALS), F.col("fields").try_cast("array<double>"))
+    return split.select(*lines.columns, computed_once(n_fields=F.size("fields"), numbers=numbers))
 
 
 def parse_csv(lines: DataFrame, n_features: int) -> DataFrame:
@@ -32,7 +33,7 @@ def parse_csv(lines: DataFrame, n_features: int) -> DataFrame:
     number), ``label`` (neither 0 nor 1) and ``ok``. Label and features are null unless it is ``ok``.
     """
     status = (
-        F.when(F.col("numbers").isNull() & F.col("line_text").rlike(r"\A\s*+\z"), "blank")
+        F.when((F.col("n_fields") == 1) & F.col("line_text").rlike(r"\A\s*+\z"), "blank")
         .when(F.col("n_fields") != n_features + 1, "width")
         .when(~all_finite("numbers"), "number")
         .when(~is_binary(F.get("numbers", 0)), "label")

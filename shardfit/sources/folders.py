@@ -1,10 +1,28 @@
-"""The two file-system calls that Spark's readers and writers do not offer, on any Hadoop path."""
+"""Naming, finding and moving folders on any Hadoop file system."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Stands for the empty text. Encoding never produces it, since it escapes parentheses.
+_EMPTY = "(empty)"
+
+
+def to_folder_name(text: Column) -> Column:
+    """Any text as a partition value that reads back exactly. Plain names stay as they are.
+
+    Left alone, Spark would turn an empty text into null and depend on the machine's locale for the rest.
+    """
+    escaped = F.regexp_replace(F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")), "^_", "%5F")
+    return F.when(text == "", _EMPTY).otherwise(escaped)
+
+
+def from_folder_name(name: Column) -> Column:
+    """The inverse of :func:`to_folder_name`."""
+    return F.when(name == _EMPTY, "").otherwise(F.url_decode(name))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,24 +1,50 @@
 """LIBSVM text: a 0/1 label, then ``index:value`` pairs with indices ascending from 1.
 
-Lines are parsed with column expressions and not with Spark's LIBSVM reader, which stops at the
-first bad line and so leaves no way to quarantine it.
+Spark's LIBSVM reader stops at the first bad line and so leaves no way to quarantine it. Column
+expressions can take the pairs apart only in interpreted lambdas, which measures at well over twice
+the time of the Arrow string kernels used here.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.functions.scalar import is_binary
-from shardfit.functions.vectors import all_finite
-from shardfit.sources.text import NUMBER, OK, accepted_or_fail, read_lines, with_parsed, write_lines
+from shardfit.functions.scalar import computed_once
+from shardfit.sources.text import OK, accepted_or_fail, read_lines, write_lines
 
 SKIPPED, BAD = "skipped", "bad"
 SPARSE_COLUMNS = ("label", "feature_indices", "feature_values")
 
-_WELL_FORMED = rf"\A\s*+({NUMBER})(?: ++[0-9]++:{NUMBER})*+\s*+\z"
-_BLANK_OR_COMMENT = r"\A\s*+(?:#|\z)"
+_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+_WELL_FORMED = rf"\A{_NUMBER}(?: +\d+:{_NUMBER})*\z"
+_BLANK_OR_COMMENT = r"\A(?:#|\z)"
 _MAX_INDEX = 2**31 - 1
+_PARSED = "status string, label double, feature_indices array<int>, feature_values array<double>"
+
+
+def _parse_batch(texts: pa.Array, max_index: int) -> pa.Array:
+    texts = pc.ascii_trim_whitespace(texts.fill_null(""))
+    well_formed = pc.match_substring_regex(texts, _WELL_FORMED)
+    # A malformed line is read as a lone impossible label, so every line has a label and whole pairs.
+    pieces = pc.ascii_split_whitespace(pc.replace_substring(pc.if_else(well_formed, texts, "-1"), ":", " "))
+    numbers, starts = pieces.flatten().cast(pa.float64()).to_numpy(), pieces.offsets.to_numpy()
+    label, (index, value) = numbers[starts[:-1]], np.delete(numbers, starts[:-1]).reshape(-1, 2).T
+    lengths = np.diff(starts) // 2
+    line = np.repeat(np.arange(len(texts)), lengths)
+
+    wrong = (index < 1) | (index > max_index) | ~np.isfinite(value)
+    wrong[1:] |= (index[1:] <= index[:-1]) & (line[1:] == line[:-1])
+    ok = (label == 0) | (label == 1)
+    ok[line[wrong]] = False
+
+    status = pc.if_else(ok, OK, pc.if_else(pc.match_substring_regex(texts, _BLANK_OR_COMMENT), SKIPPED, BAD))
+    offsets, kept = np.append(0, np.cumsum(lengths * ok)), ok[line]
+    lists = [pa.ListArray.from_arrays(offsets, x, mask=pa.array(~ok)) for x in (index[kept].astype("i4"), value[kept])]
+    return pa.StructArray.from_arrays([status, pa.array(np.abs(label), mask=~ok), *lists], ["status", *SPARSE_COLUMNS])
 
 
 def parse_libsvm(lines: DataFrame, n_features: int | None = None) -> DataFrame:
@@ -27,31 +53,13 @@ def parse_libsvm(lines: DataFrame, n_features: int | None = None) -> DataFrame:
     ``status`` is ``skipped`` for blank and ``#`` lines, ``ok`` or ``bad``; the other three are null
     unless it is ``ok``. Written zeros are kept. An index above ``n_features`` makes a line bad.
     """
-    pieces = with_parsed(
-        lines,
-        label=F.nullif(F.regexp_extract("line_text", _WELL_FORMED, 1), F.lit("")).try_cast("double"),
-        feature_indices=F.regexp_extract_all("line_text", F.lit(" ([0-9]++):")).try_cast("array<int>"),
-        feature_values=F.regexp_extract_all("line_text", F.lit(r":(\S++)")).try_cast("array<double>"),
-    )
-    indices = F.col("feature_indices")
-    # An index beyond 32 bits was cast to null, which makes the search for 0 null and the line bad.
-    in_range = ~F.array_contains(indices, 0) & (
-        F.coalesce(F.array_max(indices), F.lit(0)) <= (_MAX_INDEX if n_features is None else n_features)
-    )
-    ascending = indices == F.sort_array(F.array_distinct(indices))
-    status = (
-        F.when(is_binary("label") & in_range & ascending & all_finite("feature_values"), OK)
-        .when(F.col("line_text").rlike(_BLANK_OR_COMMENT), SKIPPED)
-        .otherwise(BAD)
-    )
-    ok = F.col("status") == OK
-    return pieces.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        F.when(ok, F.abs("label")).alias("label"),
-        F.when(ok, indices).alias("feature_indices"),
-        F.when(ok, F.col("feature_values")).alias("feature_values"),
-    )
+    max_index = _MAX_INDEX if n_features is None else n_features
+
+    @F.arrow_udf(_PARSED)
+    def parse(texts: pa.Array) -> pa.Array:
+        return _parse_batch(texts, max_index)
+
+    return lines.select("*", computed_once(parsed=parse("line_text"))).select(*lines.columns, "parsed.*")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

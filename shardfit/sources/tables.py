@@ -8,19 +8,21 @@ ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shardfit.operators.joins import latest_by
 from shardfit.runtime import concurrently
-from shardfit.sources.folders import folders_holding
+from shardfit.sources.folders import folders_holding, from_folder_name, to_folder_name
 
 # An upsert rewrites the whole table once readers would have to merge this many commits.
 MAX_MERGED_COMMITS = 32
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class _Commit(NamedTuple):
     version: int
@@ -61,7 +63,7 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(StructType(list(self.schema)).add("commit", "string"))
-        rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+        rows = self._recode(reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits)), from_folder_name)
         columns = self.schema.names if self.schema else [name for name in rows.columns if name != "commit"]
         if self.keys and len(commits) > 1:
             rows = latest_by(rows, self.keys, ["commit"])
@@ -89,11 +91,16 @@ class Table:
         if version is None:
             version = max((commit.version for commit in self._commits()), default=-1) + 1
         folder = f"{self.path}/commit={version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._recode(rows, to_folder_name).write.option(_MARK_SUCCESS, "true")
         writer.parquet(folder, partitionBy=self.partition_by or None)
         self.schema = rows.schema
         return self
 
+    def _recode(self, rows: DataFrame, code: Callable[[Column], Column]) -> DataFrame:
+        """Convert the text columns that name partition folders."""
+        texts = [name for name in self.partition_by if (name, "string") in rows.dtypes]
+        return rows.withColumns({name: code(rows[name]) for name in texts}) if texts else rows
+
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table, oldest first."""
         live: list[_Commit] = []

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A decimal numeral. Possessive quantifiers keep matching linear, and off the stack, on long lines.
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+from shardfit.sources.folders import from_folder_name, to_folder_name
 
 OK = "ok"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -30,9 +29,8 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """``dataset, line_text`` of the files arriving in ``dataset=NAME`` folders, at any depth under ``path``."""
     arriving = spark.readStream.text(str(path), lineSep="\n", recursiveFileLookup=True)
     folder = F.regexp_extract("_metadata.file_path", r"/dataset=([^/]*)/[^/]*$", 1)
-    # The name was escaped three times: by write_lines, as a folder name, and as part of a URI.
-    name = F.url_decode(F.url_decode(F.url_decode(folder)))
-    dataset = F.when(folder == "__HIVE_DEFAULT_PARTITION__", "").otherwise(name)
+    # Spark escaped the name twice more: as a partition value, and as part of a URI.
+    dataset = from_folder_name(F.url_decode(F.url_decode(folder)))
     return arriving.select(dataset.alias("dataset"), F.col("value").alias("line_text"))
 
 
@@ -45,23 +43,10 @@ def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
     """
     text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
     text = F.when(F.col("line_text").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), text)).otherwise(text)
-    names = [
-        F.replace(F.url_encode(F.col(name).cast("string")), F.lit("+"), F.lit("%20")).alias(name)
-        for name in folders
-    ]
+    names = [to_folder_name(F.col(name).cast("string")).alias(name) for name in folders]
     lines.select(*names, text.alias("value")).write.partitionBy(*folders).text(str(path), lineSep="\n")
 
 
-def with_parsed(lines: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per line.
-
-    Catalyst copies a projected expression into every filter that mentions it. It does not look
-    through a generator, so the columns come out of a one-row ``inline``.
-    """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return lines.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are in order, without their text."""
     return parsed.where(F.col("status") == OK).drop("status", "line_text")

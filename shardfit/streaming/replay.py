@@ -53,7 +53,7 @@ def _with_delivery(rows: DataFrame, order_by: Sequence[str], n_deliveries: int)
     sample = sample_boundaries(rows, *order_by, one_in=1 + n_rows // _SAMPLED_KEYS)
     places = (len(sample.encoded) * number // n_deliveries for number in range(1, n_deliveries))
     cuts = replace(sample, encoded=[sample.encoded[place] for place in places if sample.encoded])
-    return rows.withColumn("delivery", cuts.range_of(*order_by)), n_rows
+    return cuts.locate(rows, *order_by, name="delivery"), n_rows
 
 
 def stage_table(rows: DataFrame, order_by: Sequence[str], folder: str, n_deliveries: int = 3) -> Replay:
