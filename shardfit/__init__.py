@@ -1,4 +1,4 @@
-"""Logistic models and Gaussian mixtures, fitted and judged on tables of any size with Spark."""
+"""Logistic models and Gaussian mixtures, fitted and evaluated on tables of any size with Spark."""
 
 import sys
 

@@ -14,10 +14,10 @@ from shardfit.jobs import descent, mixture, serving, sharded, sites, sparse, stu
 from shardfit.kernels.mixture import EmSettings, Start
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators.descent import DescentSettings
-from shardfit.operators.logistic import PENALTIES, Objective
 from shardfit.operators.mixture_fits import by_component
 from shardfit.operators.mixtures import usable_mixtures
 from shardfit.operators.models import is_dense_model
+from shardfit.operators.objectives import PENALTIES, Objective
 from shardfit.operators.sampling import DEFAULT_SEED
 from shardfit.operators.validation import valid_rows
 from shardfit.sources.catalog import N_FEATURES, SCHEMAS

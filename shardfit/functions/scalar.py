@@ -59,6 +59,11 @@ def predicted_class(margin: ColumnOrName, threshold: float = 0.0) -> Column:
     return (as_column(margin) > threshold).cast("double")
 
 
+def shrink(value: Column, threshold: Column | float) -> Column:
+    """Move a value ``threshold`` towards zero, stopping at exactly 0.0."""
+    return F.when(F.abs(value) > threshold, value - F.signum(value) * threshold).otherwise(0.0)
+
+
 def gaussian_log_kernel(value: ColumnOrName, mean: ColumnOrName, stddev: ColumnOrName) -> Column:
     """-((value - mean) / stddev)^2 / 2, the exponent of the normal density."""
     distance = F.abs(as_column(value) - as_column(mean)) / as_column(stddev)

@@ -11,10 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shardfit.functions.scalar import ColumnOrName
+from shardfit.functions.scalar import ColumnOrName, shrink
 
 # Up to this width, sums are written out term by term and stay inside generated code.
 MAX_UNROLLED_WIDTH = 64
+# The index under which sparse models and gradients list the intercept.
+INTERCEPT_INDEX = 0
 
 
 def all_finite(vector: ColumnOrName) -> Column:
@@ -101,8 +103,13 @@ def max_norm(vector: ColumnOrName) -> Column:
 
 def soft_threshold(vector: ColumnOrName, threshold: float) -> Column:
     """Move every element ``threshold`` towards zero, stopping at exactly 0.0."""
-    return F.transform(
-        vector, lambda x: F.when(F.abs(x) > threshold, x - F.signum(x) * threshold).otherwise(0.0)
+    return F.transform(vector, lambda x: shrink(x, threshold))
+
+
+def sparse_entries(indices: ColumnOrName, values: ColumnOrName) -> Column:
+    """A sparse vector as an array of ``feature_index, value``, led by the intercept's entry of 1."""
+    return F.arrays_zip(
+        F.array_prepend(indices, INTERCEPT_INDEX).alias("feature_index"), F.array_prepend(values, 1.0).alias("value")
     )
 
 

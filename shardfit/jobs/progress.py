@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfit.sources.tables import Table
+from shardfit.sources.tables import Table, in_few_files
 
 
 class Progress:
@@ -18,7 +18,7 @@ class Progress:
 
     def save(self, rows: DataFrame) -> None:
         """Add finished work, all of it or none."""
-        self.table.append(rows.withColumn("settings", F.lit(self.settings)))
+        self.table.append(in_few_files(rows).withColumn("settings", F.lit(self.settings)))
 
     def read(self) -> DataFrame:
         """Everything saved so far."""

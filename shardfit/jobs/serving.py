@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.operators.logistic import Fit, Objective, fit_all
+from shardfit.operators.logistic import fit_all
 from shardfit.operators.models import join_intercept
+from shardfit.operators.objectives import Fit, Objective
 from shardfit.operators.scoring import score
 from shardfit.operators.validation import scorable_rows, valid_rows
 from shardfit.runtime import local_frame

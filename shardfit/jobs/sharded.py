@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.jobs.progress import Progress
-from shardfit.operators.logistic import PENALTIES
 from shardfit.operators.models import average_models
+from shardfit.operators.objectives import PENALTIES
 from shardfit.operators.sampling import DEFAULT_SEED
 from shardfit.operators.scoring import evaluate_models
 from shardfit.operators.sharded import SHARD_MODELS, fit_shards

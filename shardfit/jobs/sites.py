@@ -33,14 +33,16 @@ def compare_with_global(train: DataFrame, test: DataFrame, key: str, width: int,
     The global model also learns from rows without a key. A key without training rows has zero weights.
     """
     has_key = F.col(key).isNotNull()
-    own, overall = concurrently(
-        train.sparkSession,
-        lambda: checkpoint(fit_by_group(train.where(has_key), [key], width, weight=weight).select(key, "coef", "n_rows")),
-        lambda: fit_ridge(train, width, weight),
-    )
+
+    def fit_own() -> DataFrame:
+        return checkpoint(fit_by_group(train.where(has_key), [key], width, weight=weight).select(key, "coef", "n_rows"))
+
+    own, overall = concurrently(train.sparkSession, fit_own, lambda: fit_ridge(train, width, weight))
     paired = lookup(test.where(has_key).select(key, "label", "features"), own, [key], "left")
     margins = paired.withColumn("overall", F.lit(overall.coef)).select(
-        *[key, "label", "n_rows"],
+        key,
+        "label",
+        "n_rows",
         F.coalesce(linear_margin("features", "coef", width), F.lit(0.0)).alias("own"),
         linear_margin("features", "overall", width).alias("global"),
     )
@@ -54,8 +56,9 @@ def compare_with_global(train: DataFrame, test: DataFrame, key: str, width: int,
 
 def create_current_table(versions: DataFrame, key: str, width: int, path: str) -> Table:
     """Write each key's current version as a table that :func:`refit_on_new_rows` can be merged into."""
-    current = current_models(versions, key, width).selectExpr(key, "published_at", "coef", "'kept' AS status", "0L AS n_new")
-    return Table(versions.sparkSession, path, keys=[key]).replace(current)
+    current = current_models(versions, key, width)
+    untouched = current.selectExpr(key, "published_at", "coef", "'kept' AS status", "0L AS n_new")
+    return Table(versions.sparkSession, path, keys=[key]).replace(untouched)
 
 
 def refit_on_new_rows(rows: DataFrame, current: DataFrame, key: str, width: int, weight: float = 1.0) -> DataFrame:

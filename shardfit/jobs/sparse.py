@@ -6,16 +6,16 @@ import logging
 from dataclasses import replace
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.functions.vectors import INTERCEPT_INDEX
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators import metrics
-from shardfit.operators.logistic import Objective
+from shardfit.operators.objectives import Objective, SparseFit
 from shardfit.operators.profiles import sparse_shape
 from shardfit.operators.sampling import DEFAULT_SEED, TEST, TRAIN, split
-from shardfit.operators.sparse import INTERCEPT_INDEX, SparseFit, fit_sparse, score_with_fit
+from shardfit.operators.sparse import fit_sparse, score_with_weights
 from shardfit.runtime import cached, concurrently, local_frame
 from shardfit.sources import libsvm
 from shardfit.sources.tables import Table, publish
@@ -35,23 +35,25 @@ class SparseRun(NamedTuple):
     sides: DataFrame | None = None
 
 
-def publish_fit(spark: SparkSession, fit: SparseFit, output_dir: str) -> dict[str, Table]:
-    """Publish the ``model``, as coefficients with their indices and an intercept, and its loss ``history``."""
-    is_coef = fit.indices != INTERCEPT_INDEX
-    intercept = None if is_coef.all() else fit.weights[~is_coef].item()
-    record = fit.indices[is_coef].astype("i4"), fit.weights[is_coef], intercept, fit.n_iter, fit.converged
-    schema = "feature_indices array<int>, coef array<double>, intercept double, n_iter int, converged boolean"
-    history = local_frame(spark, enumerate(fit.history), "iteration int, objective double")
-    return publish(output_dir, model=local_frame(spark, [record], schema), history=history)
+def publish_fit(fit: SparseFit, output_dir: str) -> dict[str, Table]:
+    """Publish a fit's ``coefficients``, its ``intercept`` with how the fit ended, and its loss ``history``."""
+    is_intercept = F.col("feature_index") == INTERCEPT_INDEX
+    intercept = fit.weights.where(is_intercept).agg(F.max("weight").alias("intercept"))
+    return publish(
+        output_dir,
+        coefficients=fit.weights.where(~is_intercept).withColumnRenamed("weight", "coef"),
+        intercept=intercept.withColumns({"n_iter": F.lit(fit.n_iter), "converged": F.lit(fit.converged)}),
+        history=local_frame(fit.weights.sparkSession, enumerate(fit.history), "iteration int, objective double"),
+    )
 
 
-def _test_and_publish(fit: SparseFit, test: DataFrame, output_dir: str, **notes: bool) -> Row:
+def _test_and_publish(fit: SparseFit, test: DataFrame, output_dir: str, **notes: int | bool) -> Row:
     def measure() -> Row:
-        measured = metrics.evaluate(score_with_fit(test, fit)).withColumnRenamed("n_rows", "n_test")
+        measured = metrics.evaluate(score_with_weights(test, fit.weights)).withColumnRenamed("n_rows", "n_test")
         extras = {"n_train": F.lit(fit.n_rows).cast("long"), **{name: F.lit(note) for name, note in notes.items()}}
         return publish(output_dir, metrics=measured.withColumns(extras))["metrics"].read().first()
 
-    return concurrently(test.sparkSession, measure, lambda: publish_fit(test.sparkSession, fit, output_dir))[0]
+    return concurrently(test.sparkSession, measure, lambda: publish_fit(fit, output_dir))[0]
 
 
 def train_ridge_from_libsvm(
@@ -65,7 +67,7 @@ def train_ridge_from_libsvm(
     """Fit ridge on the mean loss of training files whose last column is the bias, and test the fit.
 
     The weight of the greatest training index serves as the intercept; ``metrics`` reports whether
-    that column really is a constant 1. Also publishes ``quarantine``, ``model`` and ``history``.
+    that column really is a constant 1. Also publishes ``quarantine`` and the tables of :func:`publish_fit`.
     Returns None if the training files have no entries.
     """
     with (
@@ -83,8 +85,8 @@ def train_ridge_from_libsvm(
         if not shape.last_is_bias:
             log.warning("column %d of %s is used as the bias but is not always 1", shape.n_features, train_path)
         (fit,) = fits
-        model = replace(fit, indices=np.append(INTERCEPT_INDEX, fit.indices[:-1]), weights=np.roll(fit.weights, 1))
-        return SparseRun(fit, _test_and_publish(model, accepted(test), output_dir, last_is_bias=shape.last_is_bias))
+        model = replace(fit, weights=fit.weights.replace(shape.n_features, INTERCEPT_INDEX, "feature_index"))
+        return SparseRun(fit, _test_and_publish(model, accepted(test), output_dir, **shape.asDict()))
 
 
 def train_lasso_from_libsvm(
@@ -98,13 +100,14 @@ def train_lasso_from_libsvm(
 ) -> SparseRun | None:
     """Split LIBSVM files at random, fit the lasso with a penalised intercept on the mean loss, and test it.
 
-    Publishes ``quarantine``, the rows of both ``sides``, ``model``, ``history`` and ``metrics``.
+    Publishes ``quarantine``, the rows of both ``sides``, ``metrics`` and the tables of :func:`publish_fit`.
     Returns None if no line is left to train on.
     """
     table = Table(spark, f"{output_dir}/sides", partition_by=["side"])
     with cached(libsvm.parse_libsvm(read_lines(spark, path))) as parsed:
         drawn = split(accepted(parsed), "line_key", train_share, seed).select(*libsvm.SPARSE_COLUMNS, "side")
-        concurrently(spark, lambda: table.replace(drawn), lambda: publish(output_dir, quarantine=libsvm.rejected(parsed)))
+        bad_lines = libsvm.rejected(parsed)
+        concurrently(spark, lambda: table.replace(drawn), lambda: publish(output_dir, quarantine=bad_lines))
     sides = table.read()
     objective = Objective(l1=weight, intercept="penalized", mean_loss=True)
     fits = fit_sparse(sides.where(F.col("side") == TRAIN), [objective], settings)

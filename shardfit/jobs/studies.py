@@ -44,7 +44,7 @@ def holdout_study(
     records = []
     if whole is not None:
         fit, test, _ = whole
-        counts = fit.n_rows, test.n_test, int((fit.weights != 0).sum())
+        counts = fit.n_rows, test.n_test, fit.weights.where("weight != 0").count()
         records.append(("whole_ridge", "libsvm", *counts, test.accuracy, test.auc, test.mean_loss))
     from_libsvm = local_frame(spark, records, _REPORT)
     from_csv = sharded.withColumns(

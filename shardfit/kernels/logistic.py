@@ -105,15 +105,22 @@ def expand_groups(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, point
 
 
 class SparseRows(NamedTuple):
-    """Signed sparse rows with ``lengths`` entries each. ``column`` points into ``indices``, those that occur."""
+    """Signed sparse rows with ``lengths`` entries each.
+
+    ``column`` points into ``indices``, those that occur. It is None if every row has them all.
+    """
 
     lengths: np.ndarray
     indices: np.ndarray
-    column: np.ndarray
+    column: np.ndarray | None
     value: np.ndarray
 
     def sums(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Loss, gradient and Hessian diagonal, for one weight per element of ``indices``."""
+        if self.column is None:
+            rows = self.value.reshape(len(self.lengths), len(weights))
+            loss, slope, bend = loss_terms(rows @ weights)
+            return loss.sum(), slope @ rows, np.einsum("i,ij,ij->j", bend, rows, rows)
         lengths = self.lengths[self.lengths > 0]
         total, (gradient, diagonal) = (len(self.lengths) - len(lengths)) * np.log(2), np.zeros((2, len(weights)))
         end = 0

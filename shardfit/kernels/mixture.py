@@ -10,6 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 _LOG_ROOT_TWO_PI = 0.5 * np.log(2 * np.pi)
+# Narrower components are widened to this, so that squared standard scores stay finite.
+_TINIEST_STDDEV = 1e-120
 
 
 class EmSettings(NamedTuple):
@@ -56,8 +58,9 @@ def shares(values: np.ndarray, log_height: np.ndarray, mean: np.ndarray, stddev:
 
 def log_heights(mixture: np.ndarray) -> np.ndarray:
     """The mixture with each weight replaced by the log of the component's weighted peak density."""
+    weight, mean, stddev = mixture
     with np.errstate(divide="ignore"):
-        return np.stack([np.log(mixture[0]) - np.log(mixture[2]) - _LOG_ROOT_TWO_PI, mixture[1], mixture[2]])
+        return np.stack([np.log(weight) - np.log(stddev) - _LOG_ROOT_TWO_PI, mean, stddev.clip(_TINIEST_STDDEV)])
 
 
 def sufficient_sums(sample: np.ndarray, mixture: np.ndarray, center: np.ndarray | None = None):
@@ -140,8 +143,12 @@ def condense(sample: np.ndarray, n_bins: int) -> np.ndarray:
     sample = sample[:, np.argsort(sample[0])]
     values, running = sample[0], np.cumsum(sample[1])
     grid = np.arange(1, n_bins // 2) / (n_bins // 2)
-    cuts = [values[:1], values[np.searchsorted(running, grid * running[-1])], values[0] + grid * np.ptp(values)]
-    edges = np.unique(np.searchsorted(values, np.concatenate(cuts)).clip(max=len(values) - 1))
+    quantiles = values[np.searchsorted(running, grid * running[-1])]
+    # Quantiles that fall on one value close in on it from both sides: a component may collapse there.
+    repeat = np.arange(len(grid)) - np.searchsorted(quantiles, quantiles - 1e-9 * np.ptp(values))
+    quantiles += (repeat > 0) * (-0.85) ** repeat * grid[0] * np.ptp(values)
+    cuts = np.concatenate([values[:1], quantiles, values[0] + grid * np.ptp(values)])
+    edges = np.unique(np.searchsorted(values, cuts).clip(max=len(values) - 1))
     count, mean, variance, third = run_moments(sample, np.diff(edges, append=len(values)), order=3)
 
     stddev = np.sqrt(variance)

@@ -17,6 +17,10 @@ from shardfit.kernels.logistic import Expansion
 _DAMPING = 1e-13
 # Objectives that differ by less than this share cannot be told apart in double precision.
 NOISE = 1e-13
+# A search ends after this many steps in a row that promise no gain above that noise.
+_MAX_IDLE_STEPS = 3
+# Evaluations allowed per step on average, shortened steps included.
+_EVALUATIONS_PER_STEP = 4
 
 
 class Stopping(NamedTuple):
@@ -123,6 +127,56 @@ class Solution(NamedTuple):
     converged: np.ndarray
 
 
+class _Search:
+    """Where each problem stands: the best point so far, and the step that it tries next."""
+
+    def __init__(self, n_rows: np.ndarray, penalty: Penalty, start: np.ndarray, stopping: Stopping):
+        self.penalty, self.stopping = penalty, stopping
+        point, gradient = np.zeros((2, *start.shape))
+        self.best = Expansion(point, n_rows.astype(float), n_rows * np.log(2), gradient, np.zeros(penalty.l2.shape))
+        self.objective = self.best.loss + penalty.value(point)
+        self.step, self.promised_gain = start.astype(float), np.zeros(len(start))
+        self.n_iter, self.idle_steps = np.zeros((2, len(start)), int)
+        self.converged = np.zeros(len(start), bool)
+
+    def running(self) -> np.ndarray:
+        hopeless = (self.idle_steps >= _MAX_IDLE_STEPS) | ~np.isfinite(self.step).all(axis=1)
+        return np.flatnonzero(~self.converged & ~hopeless & (self.n_iter < self.stopping.max_iter))
+
+    def consider(self, problems: np.ndarray, trial: Expansion) -> None:
+        value = trial.loss + self.penalty.take(problems).value(trial.point)
+        lower = value <= self.objective[problems] * (1 + NOISE) - 1e-4 * self.promised_gain[problems]
+        lower |= ~self.step[problems].any(axis=1)
+        self._shorten(problems[~lower])
+        self._advance(problems[lower], trial.take(lower), value[lower])
+
+    def _shorten(self, problems: np.ndarray) -> None:
+        # Where the loss is almost flat a Newton step is huge, so it is also cut to the size of the weights.
+        reach = (1 + np.abs(self.best.point[problems]).max(axis=1)) / np.abs(self.step[problems]).max(axis=1)
+        factor = np.where(self.n_iter[problems] > 0, np.minimum(0.4, reach), 0.0)
+        self.step[problems] *= factor[:, None]
+        self.promised_gain[problems] *= factor
+
+    def _advance(self, problems: np.ndarray, reached: Expansion, value: np.ndarray) -> None:
+        penalty = self.penalty.take(problems)
+        target = reached.moved_to(penalty.minimiser(reached))
+        step, gain = target.point - reached.point, value - target.loss - penalty.value(target.point)
+        self.objective[problems], self.step[problems], self.promised_gain[problems] = value, step, gain
+        self.n_iter[problems] += 1
+
+        relative_gain = gain / np.maximum(value, 1.0)
+        self.idle_steps[problems] = np.where(relative_gain < NOISE, self.idle_steps[problems] + 1, 0)
+        # Short steps alone prove nothing when features are huge, so the gain must be small too.
+        done = self.stopping.is_short(step, target.point) & (relative_gain < 10 * self.stopping.eps_rel**2 + NOISE)
+        # Long steps without gain run along a flat valley: of minimisers if penalised, else to infinity.
+        done |= (self.idle_steps[problems] >= _MAX_IDLE_STEPS) & penalty.holds_every_weight()
+        self.converged[problems] = done
+        # A last step is so short that the quadratic gives its loss exactly, which saves an evaluation.
+        for best, here, final in zip(self.best, reached, target):
+            best[problems] = here
+            best[problems[done]] = final[done]
+
+
 def minimise(
     expand: Callable[[np.ndarray, np.ndarray], Expansion],
     n_rows: np.ndarray,
@@ -135,45 +189,10 @@ def minimise(
     ``expand(problems, points)`` evaluates the loss of the listed problems. A step that does not
     lower the objective is shortened, and a start that is worse than all zeros is given up.
     """
-    count, width = start.shape
-    at = Expansion(np.zeros((count, width)), n_rows, n_rows * np.log(2), np.zeros((count, width)), 0 * penalty.l2)
-    objective = at.loss + penalty.value(at.point)
-    step, promised = start.astype(float), np.zeros(count)
-    n_iter, idle, converged = np.zeros(count, int), np.zeros(count, int), np.zeros(count, bool)
-
-    active = np.arange(count)
-    for _ in range(4 * stopping.max_iter):
-        trial = expand(active, at.point[active] + step[active])
-        value = trial.loss + penalty.take(active).value(trial.point)
-        lower = value <= objective[active] * (1 + NOISE) - 1e-4 * promised[active]
-        lower |= ~step[active].any(axis=1)
-
-        retry = active[~lower]
-        # Where the loss is almost flat a Newton step is huge, so it is also cut to the size of the weights.
-        reach = (1 + np.abs(at.point[retry]).max(axis=1)) / np.abs(step[retry]).max(axis=1)
-        shorten = np.minimum(0.4, reach) * (n_iter[retry] > 0)
-        step[retry] *= shorten[:, None]
-        promised[retry] *= shorten
-
-        moved, trial = active[lower], trial.take(lower)
-        cost = penalty.take(moved)
-        target = trial.moved_to(cost.minimiser(trial))
-        objective[moved], n_iter[moved] = value[lower], n_iter[moved] + 1
-        step[moved] = target.point - trial.point
-        promised[moved] = value[lower] - target.loss - cost.value(target.point)
-        gain = promised[moved] / np.maximum(objective[moved], 1.0)
-        idle[moved] = np.where(gain < NOISE, idle[moved] + 1, 0)
-        # Short steps alone prove nothing when features are huge, so the gain must be small too.
-        done = stopping.is_short(step[moved], target.point) & (gain < 10 * stopping.eps_rel**2 + NOISE)
-        # Long steps without gain run along a flat valley: of minimisers if penalised, else to infinity.
-        done |= (idle[moved] >= 3) & cost.holds_every_weight()
-        converged[moved] = done
-        for field, reached, final in zip(at, trial, target):
-            field[moved] = reached
-            field[moved[done]] = final[done]
-
-        running = ~converged & (idle < 3) & (n_iter < stopping.max_iter) & np.isfinite(step).all(axis=1)
-        active = np.flatnonzero(running)
-        if not len(active):
+    search = _Search(n_rows, penalty, start, stopping)
+    for _ in range(_EVALUATIONS_PER_STEP * stopping.max_iter):
+        problems = search.running()
+        if not len(problems):
             break
-    return Solution(at, at.loss + penalty.value(at.point), n_iter, converged)
+        search.consider(problems, expand(problems, search.best.point[problems] + search.step[problems]))
+    return Solution(search.best, search.best.loss + penalty.value(search.best.point), search.n_iter, search.converged)

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from shardfit.kernels.logistic import Expansion
 from shardfit.kernels.newton import Penalty, Stopping, shrink
 from shardfit.operators.dense import DenseLoss
-from shardfit.operators.logistic import Fit, Objective, solve
+from shardfit.operators.logistic import solve
 from shardfit.operators.lookahead import Step, run_ahead
+from shardfit.operators.objectives import Fit, Objective
 
 log = logging.getLogger(__name__)
 
@@ -172,7 +173,9 @@ class _Periods(_Chain):
         return _PeriodState(state.position + 1, solution, state.position + 1 == len(self.periods))
 
 
-def refit_by_period(rows: DataFrame, width: int, period: Column, weight: float, n_periods: int = 256) -> list[PeriodFit]:
+def refit_by_period(
+    rows: DataFrame, width: int, period: Column, weight: float, n_periods: int = 256
+) -> list[PeriodFit]:
     """Fit each whole-numbered ``period`` in turn, shrunk by ``weight`` towards the one before, or zero.
 
     ``n_periods`` is roughly how many there may be; it only decides where partial sums are added up.

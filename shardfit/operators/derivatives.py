@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import log_loss, sigmoid
-from shardfit.functions.vectors import l1_norm, sparse_margin, squared_norm
+from shardfit.functions.vectors import l1_norm, sparse_entries, squared_norm
 from shardfit.operators.joins import ModelBatch, for_all_models
 from shardfit.operators.models import long_form
-from shardfit.operators.scoring import model_keys, with_margins
-from shardfit.operators.sparse import INTERCEPT_INDEX
+from shardfit.operators.scoring import model_keys, sparse_margins, with_margins
 from shardfit.runtime import local_frame
 
 
@@ -107,21 +106,14 @@ def sparse_gradient(rows: DataFrame, models: DataFrame) -> DataFrame:
     """
 
     def query(batch: ModelBatch) -> DataFrame:
-        weights = batch.constant["weights"]
-        residuals = F.transform(
-            weights, lambda w: sigmoid(sparse_margin("feature_indices", "feature_values", w)) - F.col("label")
-        )
-        entries = F.arrays_zip(
-            F.array_prepend("feature_indices", INTERCEPT_INDEX).alias("feature_index"),
-            F.array_prepend("feature_values", 1.0).alias("value"),
-        )
+        residuals = F.transform(sparse_margins(batch), lambda margin: sigmoid(margin) - F.col("label"))
         sums = (
             rows.select(residuals.alias("residuals"), "feature_indices", "feature_values")
-            .select("residuals", F.inline(entries))
+            .select("residuals", F.inline(sparse_entries("feature_indices", "feature_values")))
             .select("feature_index", "value", F.posexplode_outer("residuals").alias("model_no", "residual"))
             .groupBy("model_no", "feature_index")
             .agg(F.expr("sum(residual * value) AS total"), F.count("*").alias("n"))
-            .where(F.col("feature_index") < F.array_size(F.get(weights, "model_no")))
+            .where(F.col("feature_index") < F.array_size(F.get(batch.constant["weights"], "model_no")))
         )
         # Every row has the intercept's entry, and a model has no more sums than weights.
         n_rows = F.max("n").over(Window.partitionBy("model_no"))

@@ -15,7 +15,7 @@ from shardfit.kernels.newton import Penalty, Stopping, minimise
 from shardfit.operators.blocks import matrix, vectors
 from shardfit.operators.dense import DenseLoss, signed_rows
 from shardfit.operators.groups import fit_groups
-from shardfit.operators.logistic import Objective
+from shardfit.operators.objectives import Objective
 
 # A task fits groups of up to this many feature values, and holds this many Hessian entries at a time.
 TASK_CELLS = 2**20

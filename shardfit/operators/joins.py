@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.functions.literals import constant_array, encode
-from shardfit.operators.ranges import sample_boundaries, sort_key
+from shardfit.operators.ranges import sample_boundaries
 from shardfit.runtime import checkpoint, local_frame, union_all
 
 # The most that is sent to every executor at once, measured as JSON text.
@@ -116,29 +116,25 @@ def asof_join(
     Both sides are merged in order within ranges of (key, time), so a busy key is spread over many
     tasks and no row is ever paired with more than one version.
     """
-    left = rows.select(F.col(on).alias("key"), at.alias("time"), F.struct("*").alias("row"))
-    right = versions.select(F.col(on).alias("key"), valid_from.alias("time"), F.struct("*").alias("version"))
-    right = right.where("key IS NOT NULL AND time IS NOT NULL")
-    both = left.unionByName(right, allowMissingColumns=True)
-    boundaries = sample_boundaries(both, "key", "time")
+    # Rows with the same key and time take turns by the task that read them, so even copies divide.
+    left = rows.select(on, at, F.spark_partition_id(), F.struct("*")).toDF("key", "time", "turn", "row")
+    right = versions.select(on, valid_from, F.lit(2**31 - 1 if strict else -1), F.struct("*"))
+    right = right.toDF("key", "time", "turn", "version").where("key IS NOT NULL AND time IS NOT NULL")
+    both, order = left.unionByName(right, allowMissingColumns=True), ("key", "time", "turn")
+    boundaries = sample_boundaries(both, *order)
 
     # The last version of a range also opens the following ranges of its key, until one replaces it.
+    closing = latest_by(boundaries.locate(right, *order), ["key", "key_range"], ["time"])
     next_range = F.lead("key_range").over(Window.partitionBy("key").orderBy("key_range"))
-    closing = latest_by(boundaries.locate(right, "key", "time"), ["key", "key_range"], ["time"])
     carried = (
         boundaries.locate(closing, "key", name="last_range")
         .withColumn("until", F.coalesce(next_range, "last_range"))
         .where("until > key_range")
-        .selectExpr("key", "time", "version", "explode(sequence(key_range + 1, until)) AS key_range")
-    )
-    goes_last = F.col("version" if strict else "row").isNotNull()
-    so_far = (
-        Window.partitionBy("key_range", "key")
-        .orderBy("time", goes_last)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .selectExpr(*order, "version", "explode(sequence(key_range + 1, until)) AS key_range")
     )
+    so_far = Window.partitionBy("key_range", "key").orderBy("time", "turn").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        boundaries.locate(both, "key", "time")
+        boundaries.locate(both, *order)
         .unionByName(carried, allowMissingColumns=True)
         .select("row", F.last("version", ignorenulls=True).over(so_far).alias("matched"))
         .where("row IS NOT NULL")

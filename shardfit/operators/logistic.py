@@ -6,10 +6,8 @@ and any number of objectives share their passes. Features are never rescaled.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Literal
+from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,61 +15,9 @@ from pyspark.sql import DataFrame
 from shardfit.kernels.newton import Penalty, Stopping, minimise
 from shardfit.operators.dense import DenseLoss
 from shardfit.operators.joins import ModelBatch, for_all_models
+from shardfit.operators.objectives import Fit, Objective, report
 from shardfit.runtime import local_frame
 
-log = logging.getLogger(__name__)
-
-InterceptMode = Literal["none", "penalized", "free"]
-PENALTIES = ("l2", "l1")
-
-
-@dataclass(frozen=True)
-class Objective:
-    """Logistic loss + ``l1 * |w|_1`` + ``l2 / 2 * |w - center|^2``.
-
-    The loss is summed over the rows, or averaged with ``mean_loss``; the two agree when the
-    penalties differ by the row count. ``l2`` may also be a matrix. A ``penalized`` intercept pays
-    like a coefficient and a ``free`` one pays nothing. ``parts`` restricts the rows.
-    """
-
-    l1: float = 0.0
-    l2: float | np.ndarray = 0.0
-    center: Sequence[float] = ()
-    intercept: InterceptMode = "none"
-    mean_loss: bool = False
-    parts: Collection[int] | None = None
-
-    def __post_init__(self):
-        if self.intercept not in ("none", "penalized", "free"):
-            raise ValueError(f"unknown intercept mode {self.intercept!r}")
-        if self.l1 < 0 or (np.ndim(self.l2) == 0 and self.l2 < 0):
-            raise ValueError("penalty weights cannot be negative")
-
-    @classmethod
-    def of(cls, penalty: str, weight: float, **options) -> Objective:
-        """A ridge (``l2``) or lasso (``l1``) objective."""
-        if penalty not in PENALTIES:
-            raise ValueError(f"penalty must be one of {PENALTIES}, got {penalty!r}")
-        return cls(**{penalty: weight}, **options)
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A fitted dense model. ``hessian`` is that of the summed, unpenalised loss."""
-
-    coef: list[float]
-    intercept: float | None
-    objective: float
-    n_rows: int
-    n_iter: int
-    converged: bool
-    hessian: np.ndarray = field(repr=False, compare=False)
-
-    @property
-    def weights(self) -> list[float]:
-        """The coefficients, followed by the intercept if there is one."""
-        return self.coef if self.intercept is None else [*self.coef, self.intercept]
-
 
 def _penalty(objective: Objective, loss: DenseLoss, n_rows: float) -> Penalty:
     """The penalty of one objective on the scale of the summed loss."""
@@ -112,8 +58,7 @@ def solve(loss: DenseLoss, objectives: Sequence[Objective], stopping: Stopping =
             converged=bool(solution.converged[i]),
             hessian=solution.loss.hessian[i],
         )
-        level = logging.INFO if fit.converged else logging.WARNING
-        log.log(level, "fit on %d rows: %d iterations, converged=%s", n_rows, fit.n_iter, fit.converged)
+        report(fit)
         fits.append(fit)
     return fits
 

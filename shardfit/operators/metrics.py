@@ -108,11 +108,13 @@ def approximate_auc(scored: DataFrame, by: Sequence[str] = (), max_error: float
     each. That bound does not depend on the range of the scores, on outliers or on ties.
     """
     n_quantiles, accuracy = math.ceil(2 / max_error), math.ceil(8 / max_error)
-    levels = f"cast(split('{','.join(str((i + 0.5) / n_quantiles) for i in range(n_quantiles))}', ',') AS array<double>)"
+    # Written as text, the levels cross into the JVM in one call.
+    levels = F.split(F.lit(",".join(str((i + 0.5) / n_quantiles) for i in range(n_quantiles))), ",")
+    quantiles = F.percentile_approx("score", levels.cast("array<double>"), accuracy)
     sketched = (
         as_counts(scored, by)
         .groupBy(*by, "pos", "neg")
-        .agg(F.count("*").alias("n"), F.percentile_approx("score", F.expr(levels), accuracy).alias("quantiles"))
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
         .withColumn("score", F.explode("quantiles"))
     )
     in_order = Window.partitionBy(*by).orderBy("score")

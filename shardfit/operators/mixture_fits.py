@@ -90,7 +90,9 @@ def fit_mixture_approx(
     return local_frame(rows.sparkSession, records, FITTED)
 
 
-def fit_from_starts(rows: DataFrame, column: str, mixtures: DataFrame, settings: EmSettings = EmSettings()) -> DataFrame:
+def fit_from_starts(
+    rows: DataFrame, column: str, mixtures: DataFrame, settings: EmSettings = EmSettings()
+) -> DataFrame:
     """Exact EM from every mixture of a table, in shared passes. Adds each fit's ``mean_log_density``."""
     keys = [name for name in mixtures.columns if name != "components"]
 
@@ -143,12 +145,14 @@ def fit_mixture_by_group(
     return fit_groups(values, by, _MixtureFitter(start, settings, TASK_VALUES)).select(
         *by,
         F.arrays_zip("weight", "mean", "stddev").alias("components"),
-        *["n_values", "n_iter", "converged"],
+        "n_values",
+        "n_iter",
+        "converged",
         (F.array_min("stddev") <= settings.min_stddev).alias("at_floor"),
     )
 
 
-def _short_runs(spark: SparkSession, sketch: np.ndarray, sizes: list[int], seed: int, settings: EmSettings) -> list:
+def _random_runs(spark: SparkSession, sketch: np.ndarray, sizes: list[int], seed: int, settings: EmSettings) -> list:
     """Fit the sketch from one random start per entry of ``sizes``, spread over the cluster."""
     spread = np.sqrt(run_moments(sketch, np.array([sketch.shape[1]]))[2][0])
 
@@ -171,19 +175,19 @@ def search_components(
     max_components: int = 6,
     n_starts: int = 8,
     seed: int = 11,
-    settings: EmSettings = EmSettings(),
+    settings: EmSettings = EmSettings(max_iter=200),
+    exact_iterations: int = 20,
 ) -> DataFrame:
     """The best mixture found for each ``n_components``, with its ``mean_log_density`` and ``bic``.
 
-    Every count gets ``n_starts`` short EM runs on the sketch, and one pass scores all of them on
-    every value. The mixture with the least BIC is marked ``is_best`` and finished by exact EM.
+    Every count gets ``n_starts`` EM runs on the sketch, and one pass scores all of them on every
+    value. The mixture with the least BIC is marked ``is_best`` and gets ``exact_iterations`` more.
     """
     records = []
     with Sample(rows, column) as sample:
         if n_values := sample.count():
             sizes = [1, *(k for k in range(2, max_components + 1) for _ in range(n_starts))]
-            short = settings._replace(max_iter=min(settings.max_iter, 200))
-            candidates = _short_runs(rows.sparkSession, condense(sample.sketches[0], 256), sizes, seed, short)
+            candidates = _random_runs(rows.sparkSession, condense(sample.sketches[0], 256), sizes, seed, settings)
             scored = sorted(zip(sample.mean_log_densities(candidates), range(len(sizes))))
             best_of = {sizes[attempt]: (candidates[attempt], density) for density, attempt in scored}
 
@@ -191,7 +195,8 @@ def search_components(
                 return (3 * k - 1) * math.log(n_values) - 2 * n_values * best_of[k][1]
 
             winner = min(sorted(best_of), key=bic)
-            (state,) = run_to_end(sample, [EmState(0, best_of[winner][0])], settings)
+            finishing = settings._replace(max_iter=exact_iterations)
+            (state,) = run_to_end(sample, [EmState(0, best_of[winner][0])], finishing)
             best_of[winner] = state.mixture, sample.mean_log_densities([state.mixture])[0]
             for k, (mixture, density) in sorted(best_of.items()):
                 ascending = components_of(mixture[:, np.argsort(mixture[1])])

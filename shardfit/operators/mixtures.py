@@ -8,9 +8,9 @@ log space, so shares and log densities stay finite where the densities themselve
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import gaussian_log_kernel
@@ -26,11 +26,9 @@ def usable_mixtures(stored: DataFrame) -> DataFrame:
     """The stored mixtures that define a density, with each ``soft_count`` turned into a ``weight``."""
     counts, means, stddevs = (F.col(f"components.{name}") for name in ("soft_count", "mean", "stddev"))
     finite = all_finite(counts) & all_finite(means) & all_finite(stddevs)
-    components = F.transform(
-        "components",
-        lambda c: F.struct((c.soft_count / l1_norm(counts)).alias("weight"), c["mean"].alias("mean"), c.stddev.alias("stddev")),
-    )
     usable = stored.where(finite & (F.array_min(counts) > 0) & (F.array_min(stddevs) > 0))
+    weights = F.transform(counts, lambda count: count / l1_norm(counts))
+    components = F.arrays_zip(weights.alias("weight"), means.alias("mean"), stddevs.alias("stddev"))
     return usable.withColumn("components", components)
 
 
@@ -75,8 +73,8 @@ def _with_posterior(rows: DataFrame, column: str, batch: ModelBatch) -> DataFram
     )
 
 
-def _for_all_mixtures(mixtures: DataFrame, query) -> DataFrame:
-    def with_height(c):
+def _for_all_mixtures(mixtures: DataFrame, query: Callable[[ModelBatch], DataFrame]) -> DataFrame:
+    def with_height(c: Column) -> Column:
         return c.withField("log_height", F.log(c.weight) - F.log(c.stddev) - 0.5 * math.log(2 * math.pi))
 
     return for_all_models(mixtures.withColumn("components", F.transform("components", with_height)), query)
@@ -112,7 +110,7 @@ def assign(rows: DataFrame, column: str, mixtures: DataFrame) -> DataFrame:
     return _for_all_mixtures(mixtures, query)
 
 
-def _power_sums(prefix: str, value) -> list:
+def _power_sums(prefix: str, value: Column) -> list[Column]:
     gamma = F.col("gamma")
     return [F.sum(gamma * value).alias(f"{prefix}1"), F.sum(gamma * value * value).alias(f"{prefix}2")]
 
@@ -140,7 +138,10 @@ def em_step(rows: DataFrame, column: str, mixtures: DataFrame, settings: EmSetti
         stddev = F.sqrt(F.greatest(F.expr("d2 / s0 - pow(d1 / s0, 2)"), F.lit(settings.min_stddev**2)))
         return sums.select(
             *batch.fields(_keys(mixtures)),
-            *["component", "s0", "s1", "s2"],
+            "component",
+            "s0",
+            "s1",
+            "s2",
             (F.col("s0") / F.sum("s0").over(Window.partitionBy("model_no"))).alias("weight"),
             F.when(alive, F.expr("s1 / s0")).otherwise(old["mean"]).alias("mean"),
             F.when(alive, stddev).otherwise(old["stddev"]).alias("stddev"),

@@ -64,9 +64,8 @@ def sparse_shape(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def sparse_column_stats(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per occurring ``feature_index``: its entries, those with label 1, and its values' extremes and absolute sum."""
-    entries = rows.select(*by, "label", "feature_values", F.posexplode_outer("feature_indices").alias("at", "feature_index"))
     return (
-        entries.where("at IS NOT NULL")
+        rows.select(*by, "label", "feature_values", F.posexplode("feature_indices").alias("at", "feature_index"))
         .withColumn("value", F.get("feature_values", "at"))
         .groupBy(*by, "feature_index")
         .agg(

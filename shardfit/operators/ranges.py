@@ -18,7 +18,7 @@ from shardfit.functions.literals import constant_array, encode
 from shardfit.functions.scalar import ColumnOrName, as_column, computed_once
 from shardfit.runtime import parallelism
 
-KEYS_PER_RANGE = 4096
+ROWS_PER_RANGE = 4096
 RANGES_PER_TASK = 32
 MAX_BOUNDARIES = 2**16 - 1
 
@@ -44,25 +44,27 @@ class Boundaries:
         if not self.encoded:
             return rows.withColumn(name, F.lit(0))
         depth, key_type = len(self.encoded).bit_length(), self.key_type[: len(key)]
-        levels = [constant_array(self.encoded[2**i - 1 :: 2 ** (i + 1)], key_type).alias(f"_level{i}") for i in range(depth)]
+        # Level 0 of the search tree holds every second boundary, level 1 every fourth, and so on up to the root.
+        tree = [self.encoded[2**i - 1 :: 2 ** (i + 1)] for i in range(depth)]
+        levels = [constant_array(level, key_type).alias(f"_level{i}") for i, level in enumerate(tree)]
         steps = [f"2 * _node{i + 1} + if(get(_level{i}, _node{i + 1}) <= _key, 1, 0) AS _node{i}" for i in range(depth)]
         at_root = rows.select("*", sort_key(*key).alias("_key"), F.lit(0).alias(f"_node{depth}"), *levels)
         return at_root.selectExpr("*", *reversed(steps)).select(*rows.columns, computed_once(**{name: F.col("_node0")}))
 
 
 def sample_boundaries(rows: DataFrame, *key: ColumnOrName, one_in: int | None = None) -> Boundaries:
-    """Boundaries that cut the distinct keys of ``rows`` into ranges of similar size.
+    """Boundaries that cut ``rows`` into ranges of similar size, as far as equal keys allow.
 
-    About one key in ``one_in`` is picked by its hash, and never more than ``MAX_BOUNDARIES``. The
+    They are the keys of about one row in ``one_in``, and never more than ``MAX_BOUNDARIES``. The
     choice affects only how evenly work is spread, never a result.
     """
     tasks = max(parallelism(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    keys = rows.select(sort_key(*key).alias("key"))
-    draw = F.xxhash64("key")
+    keys = rows.select(sort_key(*key).alias("key"), F.rand(0).alias("draw"))
     picked = (
-        keys.where(draw % (one_in or KEYS_PER_RANGE) == 0)
-        .distinct()
-        .orderBy(draw)
+        keys.where(F.col("draw") < 1 / (one_in or ROWS_PER_RANGE))
+        .groupBy("key")
+        .agg(F.min("draw").alias("draw"))
+        .orderBy("draw")
         .limit(min(MAX_BOUNDARIES, RANGES_PER_TASK * tasks - 1))
     )
     encoded = picked.orderBy("key").select(encode("key")).collect()

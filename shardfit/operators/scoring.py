@@ -1,4 +1,4 @@
-"""Scoring rows with tables of models, and judging those models on labelled rows.
+"""Scoring rows with tables of models, and measuring those models on labelled rows.
 
 A table of models has a ``weights`` column; its other columns identify the model in the results.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,11 @@ def with_margins(rows: DataFrame, batch: ModelBatch, width: int) -> DataFrame:
     return paired.withColumn("margin", linear_margin("features", "weights", width))
 
 
+def sparse_margins(batch: ModelBatch) -> Column:
+    """A sparse row's margin under each model of the batch. The wide weights are never copied into a row."""
+    return F.transform(batch.constant["weights"], lambda w: sparse_margin("feature_indices", "feature_values", w))
+
+
 def _with_decisions(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumns({"probability": sigmoid("margin"), "prediction": predicted_class("margin", threshold)})
 
@@ -49,9 +54,7 @@ def score_sparse(rows: DataFrame, models: DataFrame, threshold: float = 0.0) ->
     """Like :func:`score`, for sparse rows and weights that end in the intercept."""
 
     def query(batch: ModelBatch) -> DataFrame:
-        # Margins are taken before the explode, so the wide weights are never copied into a row.
-        margins = F.transform(batch.constant["weights"], lambda w: sparse_margin("feature_indices", "feature_values", w))
-        paired = rows.select("*", F.posexplode(margins).alias("model_no", "margin"))
+        paired = rows.select("*", F.posexplode(sparse_margins(batch)).alias("model_no", "margin"))
         return paired.select(*rows.columns, *batch.fields(model_keys(models)), "margin")
 
     return _with_decisions(for_all_models(models, query), threshold)
@@ -88,5 +91,6 @@ def mean_losses(rows: DataFrame, weights: Sequence[Sequence[float]], width: int)
     """The mean loss on valid rows of each of a few weight vectors, from one scan; None without rows."""
     encoded = [json.dumps({"weights": list(vector)}) for vector in weights]
     batch = ModelBatch(encoded, StructType.fromDDL("weights array<double>"))
-    losses = dict(with_margins(rows, batch, width).groupBy("model_no").agg(F.avg(log_loss("margin", "label"))).collect())
+    by_model = with_margins(rows, batch, width).groupBy("model_no")
+    losses = dict(by_model.agg(F.avg(log_loss("margin", "label"))).collect())
     return [losses.get(number) for number in range(len(weights))]

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.operators.dense import DenseLoss
-from shardfit.operators.logistic import Fit, Objective, fit_all, solve
+from shardfit.operators.logistic import fit_all, solve
+from shardfit.operators.objectives import Fit, Objective
 from shardfit.operators.sharded import mean_coef
 
 

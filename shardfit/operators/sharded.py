@@ -19,7 +19,8 @@ from shardfit.functions.scalar import ColumnOrName
 from shardfit.kernels.newton import Penalty, Stopping
 from shardfit.operators.dense import DenseLoss
 from shardfit.operators.grouped import fit_by_group
-from shardfit.operators.logistic import Fit, Objective, solve
+from shardfit.operators.logistic import solve
+from shardfit.operators.objectives import Fit, Objective
 from shardfit.operators.sharding import cut_by_order, shard_starts
 from shardfit.runtime import checkpoint, local_frame, union_all
 
@@ -41,11 +42,8 @@ def fit_shards(
 ) -> DataFrame:
     """One model per penalty and ``shard`` of valid rows, already computed. Penalties share their passes."""
     if n_shards > MAX_SHARDS_IN_PLACE:
-        fits = (
-            fit_by_group(rows, ["shard"], width, name, weight, stopping=stopping).select(F.lit(name).alias("penalty"), "*")
-            for name in penalties
-        )
-        return checkpoint(union_all(fits))
+        fits = {name: fit_by_group(rows, ["shard"], width, name, weight, stopping=stopping) for name in penalties}
+        return checkpoint(union_all(own.select(F.lit(name).alias("penalty"), "*") for name, own in fits.items()))
     with DenseLoss(rows, width, F.col("shard"), n_shards) as loss:
         wanted = [(name, shard) for name in penalties for shard in sorted(loss.pilot)]
         fits = solve(loss, [Objective.of(name, weight, parts=[shard]) for name, shard in wanted], stopping)

@@ -2,33 +2,31 @@
 
 Rows are ``label, feature_indices, feature_values``. Only indices that occur get a weight, so the
 cost follows the entries and not the greatest index. Each evaluation of the loss is one pass, which
-all objectives and shards share. Index 0 stands for the intercept.
+all objectives and shards share. Weights are counted before they are sent to the tasks; if there
+are too many, :mod:`~shardfit.operators.sparse_joined` takes over.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfit.functions.vectors import INTERCEPT_INDEX
 from shardfit.kernels.logistic import SparseRows
 from shardfit.kernels.quasi_newton import QuasiNewton, SearchSettings
 from shardfit.operators.blocks import Blocks, by_part, signs, unpack
-from shardfit.operators.logistic import Objective
+from shardfit.operators.objectives import Objective, SparseFit, report
+from shardfit.operators.sparse_joined import fit_by_joins, score_by_join
 from shardfit.runtime import union_all
 
-log = logging.getLogger(__name__)
-
-INTERCEPT_INDEX = 0
-# The most weights that the fits of one pass may have together.
-MAX_WEIGHTS = 2**23
+# The most weights that are sent to the tasks at once.
+MAX_WEIGHTS = 2**22
 # A shard with at most this many entries is fitted inside one task.
 TASK_ENTRIES = 2**21
 
@@ -36,31 +34,6 @@ _COLUMNS = ["label", "feature_indices", "feature_values"]
 _ROW_COUNT = -1
 
 
-@dataclass(frozen=True)
-class SparseFit:
-    """A weight for each of the ascending ``indices``, and the objective before and after each iteration."""
-
-    indices: np.ndarray
-    weights: np.ndarray
-    history: list[float]
-    n_rows: int
-    converged: bool
-
-    @property
-    def objective(self) -> float:
-        """The objective at the final weights."""
-        return self.history[-1]
-
-    @property
-    def n_iter(self) -> int:
-        """The number of iterations."""
-        return len(self.history) - 1
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as ``feature_index, weight``."""
-        return spark.createDataFrame(pa.table({"feature_index": self.indices.astype("i4"), "weight": self.weights}))
-
-
 def _entries(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The length of every row, and the index and value of every entry."""
     lengths, value_lengths = (pc.list_value_length(table[name]).to_numpy(False) for name in _COLUMNS[1:])
@@ -76,8 +49,9 @@ def _signed_rows(table: pa.Table, bias: bool) -> SparseRows:
         ends = np.cumsum(lengths)
         lengths, index, value = lengths + 1, np.insert(index, ends, INTERCEPT_INDEX), np.insert(value, ends, 1.0)
     coded = pa.array(index).dictionary_encode()
-    signed = value * np.repeat(signs(table["label"]), lengths)
-    return SparseRows(lengths, coded.dictionary.to_numpy(), coded.indices.to_numpy(), signed)
+    indices, column = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    is_full = (lengths == len(indices)).all() and (index.reshape(len(table), len(indices)) == indices).all()
+    return SparseRows(lengths, indices, None if is_full else column, value * np.repeat(signs(table["label"]), lengths))
 
 
 class _Part(NamedTuple):
@@ -89,18 +63,22 @@ class _Part(NamedTuple):
     diagonal: np.ndarray
 
 
-def _describe_parts(blocks: Blocks) -> dict[int, _Part]:
+def _describe_parts(blocks: Blocks, max_weights: int) -> dict[int, _Part] | None:
+    """Every part that has rows, or None if together they have more than ``max_weights`` indices."""
+
     def at_zero(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in (block for batch in batches for block in unpack(batch)):
             rows = SparseRows(*block)
             _, gradient, diagonal = rows.sums(np.zeros(len(rows.indices)))
-            columns = np.append(rows.indices, _ROW_COUNT), np.append(gradient, len(rows.lengths)), np.append(diagonal, 0)
-            yield pa.record_batch([np.full(len(columns[0]), part), *columns], ["part", "index", "g", "h"])
+            # The row count rides along as the gradient of an index that no feature has.
+            index, gradient = np.append(rows.indices, _ROW_COUNT), np.append(gradient, len(rows.lengths))
+            columns = [np.full(len(index), part), index, gradient, np.append(diagonal, 0)]
+            yield pa.record_batch(columns, ["part", "index", "g", "h"])
 
     sums = blocks.frame.mapInArrow(at_zero, "part long, index long, g double, h double")
-    found = sums.groupBy("part", "index").sum("g", "h").limit(MAX_WEIGHTS + 1).toArrow()
-    if len(found) > MAX_WEIGHTS:
-        raise ValueError(f"the rows use more than {MAX_WEIGHTS} distinct indices; hash them into fewer")
+    found = sums.groupBy("part", "index").sum("g", "h").limit(max_weights + 1).toArrow()
+    if len(found) > max_weights:
+        return None
     parts = {}
     for part, piece in by_part(found.sort_by("index")):
         _, indices, gradient, diagonal = (column.to_numpy() for column in piece.columns)
@@ -135,27 +113,36 @@ def _advance(blocks: Blocks, parts: dict[int, _Part], searches: list[tuple[int,
         search.update(totals[slot][0], *np.split(totals[slot][1:], 2))
 
 
+def _search_together(
+    blocks: Blocks, parts: dict[int, _Part], objectives: Sequence[Objective], settings: SearchSettings
+) -> dict[int, list[SparseFit]]:
+    searches = {number: [_start_search(part, o, settings) for o in objectives] for number, part in parts.items()}
+    while running := [(number, s) for number, own in searches.items() for s in own if not s.finished]:
+        _advance(blocks, parts, running)
+
+    def as_fit(part: _Part, objective: Objective, search: QuasiNewton) -> SparseFit:
+        weights = pa.table({"feature_index": part.indices.astype("i4"), "weight": search.weights})
+        history = [value / (part.n_rows if objective.mean_loss else 1) for value in search.history]
+        return SparseFit(blocks.frame.sparkSession.createDataFrame(weights), history, part.n_rows, search.converged)
+
+    return {number: [as_fit(parts[number], *pair) for pair in zip(objectives, own)] for number, own in searches.items()}
+
+
 def _fit_parts(
-    rows: DataFrame, part: Column | None, objectives: Sequence[Objective], settings: SearchSettings
+    rows: DataFrame, part: Column, objectives: Sequence[Objective], settings: SearchSettings
 ) -> dict[int, list[SparseFit]]:
     with_bias = {objective.intercept != "none" for objective in objectives}
     if len(with_bias) != 1 or any(len(o.center) or o.parts is not None or np.ndim(o.l2) for o in objectives):
         raise ValueError("sparse objectives take plain penalties, and all or none of them has an intercept")
     bias = with_bias.pop()
     with Blocks(rows, part, _COLUMNS, lambda table: tuple(_signed_rows(table, bias))) as blocks:
-        parts = _describe_parts(blocks)
-        searches = {number: [_start_search(parts[number], o, settings) for o in objectives] for number in parts}
-        while running := [(number, s) for number, own in searches.items() for s in own if not s.finished]:
-            _advance(blocks, parts, running)
-
-    fits: dict[int, list[SparseFit]] = {number: [] for number in parts}
-    for number, (n_rows, indices, *_) in parts.items():
-        for objective, search in zip(objectives, searches[number]):
-            history = [value / (n_rows if objective.mean_loss else 1) for value in search.history]
-            fit = SparseFit(indices, search.weights, history, n_rows, search.converged)
-            level = logging.INFO if fit.converged else logging.WARNING
-            log.log(level, "sparse fit on %d rows: %d iterations, converged=%s", n_rows, fit.n_iter, fit.converged)
-            fits[number].append(fit)
+        if (parts := _describe_parts(blocks, MAX_WEIGHTS // len(objectives))) is not None:
+            fits = _search_together(blocks, parts, objectives, settings)
+        else:
+            numbers = [row.part for row in blocks.frame.select("part").distinct().collect()]
+            fits = {n: [fit_by_joins(rows.where(part == n), o, settings) for o in objectives] for n in numbers}
+    for fit in (fit for own in fits.values() for fit in own):
+        report(fit)
     return fits
 
 
@@ -163,7 +150,7 @@ def fit_sparse(
     rows: DataFrame, objectives: Sequence[Objective], settings: SearchSettings = SearchSettings()
 ) -> list[SparseFit]:
     """Minimise each objective by a quasi-Newton search from zero. Without rows there are no fits."""
-    return _fit_parts(rows, None, objectives, settings).get(0, [])
+    return _fit_parts(rows, F.lit(0), objectives, settings).get(0, [])
 
 
 def fit_quasi_newton(
@@ -184,9 +171,7 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
     n_shards, largest = sizes.agg(F.count("*"), F.max("entries")).first()
     if n_shards and largest > TASK_ENTRIES:
         return union_all(
-            fit.to_frame(rows.sparkSession).select(
-                F.lit(shard).alias("shard"), "*", F.lit(fit.converged).alias("converged")
-            )
+            fit.weights.select(F.lit(shard).alias("shard"), "*", F.lit(fit.converged).alias("converged"))
             for shard, (fit,) in _fit_parts(rows, F.col("shard"), [objective], settings).items()
         )
 
@@ -211,11 +196,14 @@ def average_sparse_models(weights: DataFrame, n_shards: int) -> DataFrame:
     return weights.groupBy("feature_index").agg(mean.alias("coef"), seen.alias("n_shards"))
 
 
-def score_with_fit(rows: DataFrame, fit: SparseFit) -> DataFrame:
-    """``label`` and the margin, as ``score``. Indices that the fit has not seen count for nothing."""
-    kept = fit.weights != 0
-    indices, weights = pa.array(fit.indices[kept]), np.append(fit.weights[kept], 0.0)
-    intercept = fit.weights[fit.indices == INTERCEPT_INDEX].sum()
+def score_with_weights(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """``label`` and the margin, as ``score``, under ``feature_index, weight``. Other indices count for nothing."""
+    kept = model.where("weight != 0").limit(MAX_WEIGHTS + 1).toArrow()
+    if len(kept) > MAX_WEIGHTS:
+        return score_by_join(rows, model)
+    # The weight of 0 at the end stands in for every index that the model lacks.
+    indices, weights = kept["feature_index"].combine_chunks(), np.append(kept["weight"], 0.0)
+    intercept = weights[pc.index(indices, INTERCEPT_INDEX).as_py()]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Queries that judge models by accuracy, loss and ROC statistics."""
+"""Queries that measure models by accuracy, loss and ROC statistics."""
 
 from __future__ import annotations
 

@@ -10,8 +10,8 @@ from shardfit.jobs.serving import score_with_saved, train_and_save
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators import chains, logistic, selection
 from shardfit.operators.descent import DescentSettings
-from shardfit.operators.logistic import Fit, Objective
 from shardfit.operators.models import long_form
+from shardfit.operators.objectives import Fit, Objective
 from shardfit.operators.scoring import mean_losses
 from shardfit.operators.sparse import fit_quasi_newton
 from shardfit.plans import inputs
@@ -44,11 +44,7 @@ def quasi_newton_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = {"l2": 1.0, "l1": 0.1}
     objectives = [Objective.of(*penalty, intercept="penalized", mean_loss=True) for penalty in weights.items()]
     fits = fit_quasi_newton(inputs.examples(spark, data_dir), N_FEATURES, objectives, SearchSettings(tol=1e-7))
-    records = [
-        (penalty, index, weight, fit.objective)
-        for penalty, fit in zip(weights, fits)
-        for index, weight in zip(fit.indices.tolist(), fit.weights.tolist())
-    ]
+    records = [(name, *row, fit.objective) for name, fit in zip(weights, fits) for row in fit.weights.collect()]
     return local_frame(spark, records, "penalty string, feature_index int, weight double, objective double")
 
 
@@ -99,8 +95,9 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of four ridge penalties. Folds follow the id, so copies stay together."""
-    fold = F.pmod("example_id", F.lit(5))
-    losses, n_rows = selection.cross_validate_ridge(inputs.examples(spark, data_dir), N_FEATURES, fold, 5, (1, 10, 100, 1000))
+    rows, n_folds = inputs.examples(spark, data_dir), 5
+    fold = F.pmod("example_id", F.lit(n_folds))
+    losses, n_rows = selection.cross_validate_ridge(rows, N_FEATURES, fold, n_folds, (1, 10, 100, 1000))
     best = min(losses, key=lambda weight: (losses[weight], -weight), default=None)
     records = [(weight, loss, n_rows, weight == best) for weight, loss in losses.items()]
     return local_frame(spark, records, "penalty_weight int, cv_loss double, n_rows bigint, is_best boolean")
@@ -109,7 +106,8 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_chained_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model per month, each pulled towards the last by 1000, with the loss that the last one had that month."""
     dated = inputs.examples(spark, data_dir).where("observed_at IS NOT NULL")
-    months = chains.refit_by_period(dated, N_FEATURES, F.expr("12 * year(observed_at) + month(observed_at) - 1"), 1000.0)
+    month = F.expr("12 * year(observed_at) + month(observed_at) - 1")
+    months = chains.refit_by_period(dated, N_FEATURES, month, weight=1000.0)
     fits = local_frame(spark, months, "month int, coef array<double>, n_rows bigint, prior_loss double")
     month_start = "add_months(make_date(0, 1, 1), month) AS month_start"
     return long_form(fits).selectExpr(month_start, "feature_idx", "coef", "n_rows", "prior_loss")

@@ -52,7 +52,8 @@ def libsvm_to_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid train and test LIBSVM lines as dense vectors, all as wide as the widest."""
     rows = inputs.sparse_lines(spark, data_dir, "libsvm_pair_lines")
     width = sparse_shape(rows).select("n_features").first()[0]
-    return rows.select("line_id", "dataset", "label", to_dense("feature_indices", "feature_values", width).alias("features"))
+    features = to_dense("feature_indices", "feature_values", width)
+    return rows.select("line_id", "dataset", "label", features.alias("features"))
 
 
 def dense_to_libsvm_files(spark: SparkSession, data_dir: str) -> DataFrame:

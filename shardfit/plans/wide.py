@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shardfit.jobs.sparse import publish_fit, train_lasso_from_libsvm, train_ridge_from_libsvm
 from shardfit.kernels.quasi_newton import SearchSettings
-from shardfit.operators.logistic import Objective
+from shardfit.operators.objectives import Objective
 from shardfit.operators.sharding import shard_by_order
 from shardfit.operators.sparse import average_sparse_models, fit_sparse, fit_sparse_shards
 from shardfit.plans import inputs
@@ -32,8 +32,8 @@ def libsvm_ridge_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame
     run = train_ridge_from_libsvm(spark, *paths, folder)
     if run is None:
         return local_frame(spark, [], schema)
-    every_index = spark.range(1, int(run.fit.indices[-1]) + 1).toDF("feature_index")
-    weights = every_index.join(run.fit.to_frame(spark), "feature_index", "left").fillna({"weight": 0.0})
+    every_index = spark.range(1, run.test.n_features + 1).toDF("feature_index")
+    weights = every_index.join(run.fit.weights, "feature_index", "left").fillna({"weight": 0.0})
     return _with_constants(weights, schema, objective=run.fit.objective, **run.test.asDict())
 
 
@@ -46,7 +46,7 @@ def libsvm_lasso_split_train_evaluate(spark: SparkSession, data_dir: str) -> Dat
     if run is None:
         return local_frame(spark, [], schema)
     held_out = run.sides.where("side = 'test'").selectExpr("explode(feature_indices) AS feature_index", "0D AS weight")
-    weights = held_out.union(run.fit.to_frame(spark)).groupBy("feature_index").agg(F.sum("weight").alias("weight"))
+    weights = held_out.union(run.fit.weights).groupBy("feature_index").agg(F.sum("weight").alias("weight"))
     return _with_constants(weights, schema, n_valid=run.test.n_train + run.test.n_test, **run.test.asDict())
 
 
@@ -56,7 +56,7 @@ def wide_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = fit_sparse(inputs.sparse_lines(spark, data_dir), [Objective(l2=1.0, intercept="penalized", mean_loss=True)])
     if not fits:
         return local_frame(spark, [], schema)
-    return _with_constants(fits[0].to_frame(spark), schema, objective=fits[0].objective)
+    return _with_constants(fits[0].weights, schema, objective=fits[0].objective)
 
 
 def wide_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def wide_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, regs = "reg double, feature_index int, weight double, objective double", (0.1, 0.01, 0.001)
     objectives = [Objective(l1=reg, intercept="penalized", mean_loss=True) for reg in regs]
     fits = fit_sparse(inputs.sparse_lines(spark, data_dir), objectives, SearchSettings(tol=3e-4))
-    models = (_with_constants(fit.to_frame(spark), schema, reg=reg, objective=fit.objective) for reg, fit in zip(regs, fits))
+    models = (_with_constants(fit.weights, schema, reg=reg, objective=fit.objective) for reg, fit in zip(regs, fits))
     return union_all([local_frame(spark, [], schema), *models])
 
 
@@ -82,4 +82,4 @@ def quasi_newton_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = fit_sparse(train, [Objective(l2=1.0, mean_loss=True)], SearchSettings(max_iter=20, tol=1e-4))
     if not fits:
         return local_frame(spark, [], "iteration int, objective double")
-    return publish_fit(spark, fits[0], new_run_dir(spark, "quasi_newton"))["history"].read()
+    return publish_fit(fits[0], new_run_dir(spark, "quasi_newton"))["history"].read()

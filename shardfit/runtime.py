@@ -71,9 +71,9 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A frame of a few model-sized records that Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*records)) or [[] for _ in struct]
     return spark.createDataFrame(pa.table(list(map(list, columns)), to_arrow_schema(struct)), struct)
 

@@ -15,15 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shardfit.operators.joins import latest_by
-from shardfit.runtime import concurrently
+from shardfit.runtime import concurrently, local_frame
 from shardfit.sources.folders import folders_holding, from_folder_name, to_folder_name
 
-# An upsert rewrites the whole table once readers would have to merge this many commits.
+# A table that readers have to merge is rewritten as a whole once it has this many commits.
 MAX_MERGED_COMMITS = 32
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small local frame together, which Spark would otherwise write as a file per core."""
+    return rows.coalesce(1) if rows.isLocal() else rows
+
+
 class _Commit(NamedTuple):
     version: int
     is_full: bool
@@ -59,7 +64,7 @@ class Table:
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no complete commit under {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(StructType(list(self.schema)).add("commit", "string"))
@@ -77,6 +82,12 @@ class Table:
         """Add ``rows`` to the table."""
         return self._commit(rows, version, "change")
 
+    def accumulate(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], version: int) -> Table:
+        """Append ``condense(rows)``, for a table that readers condense again, such as partial counts."""
+        if len(self._commits(version)) < MAX_MERGED_COMMITS:
+            return self.append(condense(rows), version)
+        return self.replace(condense(self.read(version).unionByName(rows)), version)
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> Table:
         """Insert ``rows``, one per key, in place of any earlier rows with their keys."""
         if not self.keys:
@@ -91,7 +102,7 @@ class Table:
         if version is None:
             version = max((commit.version for commit in self._commits()), default=-1) + 1
         folder = f"{self.path}/commit={version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = self._recode(rows, to_folder_name).write.option(_MARK_SUCCESS, "true")
+        writer = self._recode(in_few_files(rows), to_folder_name).write.option(_MARK_SUCCESS, "true")
         writer.parquet(folder, partitionBy=self.partition_by or None)
         self.schema = rows.schema
         return self

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from shardfit.kernels.mixture import EmSettings, condense
 from shardfit.operators.em import SKETCH_BINS, Sample
-from shardfit.operators.logistic import Objective, fit_all
+from shardfit.operators.logistic import fit_all
 from shardfit.operators.mixture_fits import fit_sketch, mixture_of
+from shardfit.operators.objectives import Objective
 from shardfit.operators.validation import finite_values, valid_rows
 from shardfit.runtime import concurrently, local_frame
 from shardfit.sources.tables import Table

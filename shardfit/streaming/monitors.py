@@ -44,7 +44,7 @@ def running_auc(scores: DataFrame, by: Sequence[str], output_dir: str) -> Stream
         so_far = batch.unionByName(tallies.read(before=number))
         concurrently(
             spark,
-            lambda: tallies.append(metrics.tally(batch, by), number),
+            lambda: tallies.accumulate(batch, lambda counts: metrics.tally(counts, by), number),
             lambda: auc.replace(metrics.roc_auc(so_far, by), number),
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardfit.operators.models import average_models, counting_fits
 from shardfit.operators.scoring import model_keys, score
@@ -62,10 +63,12 @@ def average_shard_fits(attempts: DataFrame, width: int, output_dir: str) -> Stre
     averages = Table(spark, f"{output_dir}/averages", run, averaged(attempts).schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        earlier = kept.read(before=number).join(batch.select(run).distinct(), run, "semi")
+        # The range of ids lets the scan skip the files of runs that ended long ago.
+        recent = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
+        earlier = kept.read(before=number).where(recent).join(batch.select(run).distinct(), run, "semi")
         concurrently(
             spark,
-            lambda: kept.append(counting_fits(batch, width), number),
+            lambda: kept.accumulate(batch, lambda some: counting_fits(some, width), number),
             lambda: averages.upsert(averaged(batch.unionByName(earlier)), number),
         )
 

@@ -20,7 +20,7 @@ SMALL_LIMITS = {
     "shardfit.operators.joins.HOT_KEY_ROWS": 40,
     "shardfit.operators.joins.MAX_BROADCAST_BYTES": 700,
     "shardfit.operators.mixture_fits.TASK_VALUES": 100,
-    "shardfit.operators.ranges.KEYS_PER_RANGE": 8,
+    "shardfit.operators.ranges.ROWS_PER_RANGE": 8,
     "shardfit.operators.sharding.TIED_ROWS_PER_TASK": 32,
 }
 

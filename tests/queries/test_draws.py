@@ -1,4 +1,4 @@
-"""Random and approximate queries, judged by the properties that they promise."""
+"""Random and approximate queries, checked against the properties that they promise."""
 
 from collections import Counter, defaultdict
 from itertools import combinations

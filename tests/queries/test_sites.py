@@ -65,6 +65,7 @@ def test_site_model_upsert(spark, data):
     models = current_models(data)
     merged = {site: (w, "kept", 0) for site, w in models.items()}
     for site, (x, y) in by_site(data.dense(source, tag="site_id", rest=where)).items():
-        merged[site] = plain.ridge(x, y, 1.0, models.get(site, 0.0)), "updated" if site in models else "inserted", len(y)
+        status = "updated" if site in models else "inserted"
+        merged[site] = plain.ridge(x, y, 1.0, models.get(site, 0.0)), status, len(y)
     expected = [(site, j, c, status, n) for site, (w, status, n) in merged.items() for j, c in enumerate(w)]
     assert_rows(sites.site_model_upsert(spark, data.path), expected, absolute=1e-9)

@@ -27,7 +27,8 @@ GOOD_CSV = [
 ]
 BAD_CSV = [
     *["", " \t\r", ",", "1", "\N{BYTE ORDER MARK}label,a,b", f"\N{BYTE ORDER MARK}1,1{_FIELDS}", f"1;1{_FIELDS}"],
-    *(f"1,{field}{_FIELDS}" for field in ["", '"1"', "NA", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1 1", ".", "1e"]),
+    *(f"1,{field}{_FIELDS}" for field in ["", '"1"', "NA", "NaN", "Infinity", "1e999", "1d", "0x1p3"]),
+    *(f"1,{field}{_FIELDS}" for field in ["1 1", ".", "1e", "e1", "1.2.3", "+", "1e1.5", "1-"]),
     *(f"1,{field}{_FIELDS}" for field in ["\N{ARABIC-INDIC DIGIT ONE}", "\N{NO-BREAK SPACE}1", "1\x00", "1_0", "--1"]),
     *[f"2,1{_FIELDS}", f"0.5,1{_FIELDS}", f"1,1{_FIELDS},", "1" + ",1.5" * 20_000],
 ]
@@ -61,11 +62,13 @@ class _Maker:
     def examples(self) -> list[tuple]:
         def row(number, site, label, features):
             observed = self.pick(None, self.moment(), self.moment())
-            return 2**62 - 7 * number if number % 2 else -number, site, observed, self.moment(), number % 4 == 0, label, features
+            example_id = 2**62 - 7 * number if number % 2 else -number
+            return example_id, site, observed, self.moment(), number % 4 == 0, label, features
 
-        rows = [row(i, self.pick(1, 1, 1, 2, 2, None, int(self.rng.integers(3, 25))), *self.labelled()) for i in range(600)]
-        rows += [row(601, 90, 1.0, [0.0] * 16), row(602, 91, -0.0, self.vector(scale=10)), row(604, 92, *self.labelled())]
-        rows += [row(610 + i, 93, 1.0, self.vector()) for i in range(6)]
+        sites = (self.pick(1, 1, 1, 2, 2, None, int(self.rng.integers(3, 25))) for _ in range(600))
+        rows = [row(i, site, *self.labelled()) for i, site in enumerate(sites)]
+        rows += [row(601, 90, 1.0, [0.0] * 16), row(602, 91, -0.0, self.vector(scale=10))]
+        rows += [row(604, 92, *self.labelled())] + [row(610 + i, 93, 1.0, self.vector()) for i in range(6)]
         rows += [row(620 + i, self.pick(1, 94), 1.0, features) for i, features in enumerate(_BROKEN_VECTORS)]
         rows += [row(640 + i, self.pick(1, None), label, self.vector()) for i, label in enumerate(_BROKEN_LABELS)]
         return rows + rows[::9] + [row(651, 2, 1.0, self.vector(scale=0.3))] * 340
@@ -89,7 +92,8 @@ class _Maker:
     def sparse_line(self, tail: int) -> str:
         label, features = self.labelled()
         rare = sorted({7 + int(tail * self.rng.random() ** 3) for _ in range(self.rng.integers(5))})
-        return " ".join([str(int(label)), *(f"{j + 1}:{x}" for j, x in enumerate(features[:5])), *(f"{j}:1" for j in rare)])
+        pairs = [*enumerate(features[:5], 1), *((index, 1) for index in rare)]
+        return " ".join([str(int(label)), *(f"{index}:{value}" for index, value in pairs)])
 
     def libsvm_pair_lines(self) -> list[tuple]:
         lines = [("train", f"{self.sparse_line(20)} 40:1") for _ in range(200)]
@@ -114,7 +118,10 @@ class _Maker:
         values = [(self.pick(1, 1, 2, 2, None, 3), level()) for _ in range(700)]
         values += [(1, odd) for odd in (None, nan, inf, -0.0, 1.00005, -2.34565, 0.00015, 41.5)]
         values += [(4, 2.5)] * 7 + [(5, 7.1), (6, nan), (7, 1.0), (7, 4.0)]
-        rows = [(i, sensor, self.pick(None, *[self.moment(4)] * 5), self.moment(), x) for i, (sensor, x) in enumerate(values)]
+        rows = [
+            (i, sensor, self.pick(None, *[self.moment(4)] * 5), self.moment(), value)
+            for i, (sensor, value) in enumerate(values)
+        ]
         return rows + rows[::11] + [(9000, 8, _START, _START, 3.25)] * 380
 
     def score_log(self) -> list[tuple]:

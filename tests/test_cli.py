@@ -38,8 +38,8 @@ def test_sharded_csv(run, spark, tmp_path):
     for row in metrics:
         w = plain.FITS[row.penalty](X, Y, 3.0)
         assert row.coef == pytest.approx(w, abs=1e-7) and row.auc == pytest.approx(plain.auc(X @ w, Y))
-    sizes = {name: Table(spark, tmp_path / name).read().count() for name in ("assignment", "shard_models", "quarantine")}
-    assert len(metrics) == 2 and sizes == {"assignment": 300, "shard_models": 2, "quarantine": 0}
+    sizes = {"metrics": 2, "assignment": 300, "shard_models": 2, "quarantine": 0}
+    assert {name: Table(spark, tmp_path / name).read().count() for name in sizes} == sizes
 
 
 def test_sharded_table(run):
@@ -49,9 +49,11 @@ def test_sharded_table(run):
 
 @pytest.mark.parametrize(("train", "is_bias"), [("train", True), ("test", False)])
 def test_libsvm_ridge(run, spark, tmp_path, train, is_bias):
-    (model,) = run(f"libsvm-ridge {{files}}/{train}.libsvm {{files}}/test.libsvm {{out}} --weight 2", "model")
+    command = f"libsvm-ridge {{files}}/{train}.libsvm {{files}}/test.libsvm {{out}} --weight 2"
+    coefficients = run(command, "coefficients")
+    intercept = Table(spark, tmp_path / "intercept").read().first().intercept
     expected = plain.ridge(plain.with_bias(X) if is_bias else X, Y, 2.0 * len(Y))
-    assert [*model.coef, model.intercept] == pytest.approx(expected, abs=1e-8)
+    assert [*(row.coef for row in sorted(coefficients)), intercept] == pytest.approx(expected, abs=1e-8)
     assert Table(spark, tmp_path / "metrics").read().first().last_is_bias == is_bias
 
 
@@ -71,7 +73,8 @@ def test_gradient_descent(run):
 
 
 def test_fit_mixture(run):
-    (fit,) = run("fit-mixture {files}/readings.parquet {out} --start-weights 1 1 --start-offsets -3 3 --tol 0.1", "mixture")
+    command = "fit-mixture {files}/readings.parquet {out} --start-weights 1 1 --start-offsets -3 3 --tol 0.1"
+    (fit,) = run(command, "mixture")
     assert len(fit.components) == 2 and fit.converged
 
 

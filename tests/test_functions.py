@@ -39,7 +39,8 @@ def test_gaussian_log_kernel_stays_finite(spark):
 
 def test_round_decimal_matches_decimal_arithmetic_on_and_around_halves(spark):
     rng = np.random.default_rng(0)
-    halves = np.array([float(f"{n}5e-5") for n in rng.integers(-(10**11), 10**11, 2000) // 10 ** rng.integers(0, 11, 2000)])
+    leading_digits = rng.integers(-(10**11), 10**11, 2000) // 10 ** rng.integers(0, 11, 2000)
+    halves = np.array([float(f"{digits}5e-5") for digits in leading_digits])
     values = np.concatenate([halves, np.nextafter(halves, 0), rng.normal(size=2000), [1e300, -1e15 + 0.5, 5e-324]])
     result = frame(spark, x=values).select(scalar.round_decimal("x")).collect()
     assert [row[0] for row in result] == [rounded(value) for value in values]
@@ -102,7 +103,7 @@ def test_draws_are_uniform_and_independent_across_purposes_and_seeds(spark):
 def test_constant_arrays_restore_every_value_exactly(spark):
     moment = datetime(2025, 9, 28, 2, 30, 0, 123_456)
     row = (2**63 - 1, 0.1 + 0.2, math.inf, '"\\\n\N{SNOWMAN}', moment, moment, Decimal("1.10"), None, [5e-324])
-    schema = "a long, b double, c double, d string, e timestamp_ntz, f timestamp, g decimal(5,2), h int, i array<double>"
-    rows = spark.createDataFrame([row], schema)
+    types = "long double double string timestamp_ntz timestamp decimal(5,2) int array<double>".split()
+    rows = spark.createDataFrame([row], ", ".join(f"c{i} {kind}" for i, kind in enumerate(types)))
     encoded = rows.select(literals.encode(F.struct("*"))).first()[0]
     assert value_of(spark, literals.constant_array([encoded], rows.schema)) == rows.collect()

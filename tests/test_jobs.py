@@ -126,6 +126,7 @@ def test_merging_the_same_refits_again_changes_nothing(spark, tmp_path):
     table = sites.create_current_table(versions, "site_id", 1, tmp_path)
     refits = sites.refit_on_new_rows(rows, table.read(), "site_id", 1)
     once = rows_of(table.upsert(refits).read())
-    assert_rows(table.read().select("site_id", "status", "n_new"), [(1, "kept", 0), (2, "updated", 1), (3, "inserted", 1)])
+    outcomes = table.read().select("site_id", "status", "n_new")
+    assert_rows(outcomes, [(1, "kept", 0), (2, "updated", 1), (3, "inserted", 1)])
     assert_rows(table.upsert(refits).read(), once)
     assert sites.refit_on_new_rows(rows, table.read(), "site_id", 1).count() == 0

@@ -9,12 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shardfit.kernels.newton import Stopping
+from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators import chains, derivatives, descent, sharded, sparse
 from shardfit.operators.dense import DenseLoss
 from shardfit.operators.descent import DescentSettings, fit_descent
 from shardfit.operators.grouped import fit_by_group
-from shardfit.operators.logistic import Objective, fit_all, fit_lasso, fit_ridge, fit_unpenalized, solve, trace_newton
+from shardfit.operators.logistic import fit_all, fit_lasso, fit_ridge, fit_unpenalized, solve, trace_newton
 from shardfit.operators.models import average_models
+from shardfit.operators.objectives import Objective
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
 from tests.support.samples import TINY, frame, labelled, logistic_sample
@@ -60,7 +62,8 @@ def test_newton_and_quasi_newton_agree_with_spark_ml(spark, penalty, mix, interc
     (dense,), (wide,) = fit_all(rows, 4, [objective]), sparse.fit_quasi_newton(rows, 4, [objective])
     expected = pytest.approx([*theirs.coefficients, theirs.intercept][: len(dense.weights)], abs=1e-5)
     assert dense.weights == expected
-    assert np.roll(wide.weights, 4 - len(wide.weights)) == expected
+    intercept_last = wide.weights.orderBy(F.col("feature_index") == 0, "feature_index")
+    assert [row.weight for row in intercept_last.collect()] == expected
 
 
 def test_a_fit_takes_few_passes_and_ignores_partitioning(spark, passes):
@@ -197,7 +200,8 @@ def sparse_rows(spark, n_rows: int = 90):
     x, y = logistic_sample(n_rows)
     indices = [[1, 2, 3 + i % 5, 2**31 - 1 - i % 2] for i in range(n_rows)]
     rows = list(zip(y.tolist(), indices, x.tolist(), [i % 2 for i in range(n_rows)]))
-    return spark.createDataFrame(rows, "label double, feature_indices array<int>, feature_values array<double>, shard int")
+    schema = "label double, feature_indices array<int>, feature_values array<double>, shard int"
+    return spark.createDataFrame(rows, schema)
 
 
 def test_sparse_shards_get_the_same_models_wherever_they_are_fitted(spark, monkeypatch):
@@ -205,3 +209,17 @@ def test_sparse_shards_get_the_same_models_wherever_they_are_fitted(spark, monke
     in_tasks = sparse.fit_sparse_shards(rows, objective).toArrow()
     monkeypatch.setattr(sparse, "TASK_ENTRIES", 10)
     assert_rows(sparse.fit_sparse_shards(rows, objective), in_tasks, absolute=1e-8)
+
+
+@pytest.mark.parametrize(
+    "objective", [Objective(l2=20.0), Objective(l1=0.05, intercept="free", mean_loss=True)], ids=["ridge", "lasso"]
+)
+def test_a_model_too_wide_to_send_is_fitted_and_applied_by_joins(spark, monkeypatch, objective):
+    rows = sparse_rows(spark).coalesce(2)
+    (sent,) = sparse.fit_sparse(rows, [objective])
+    scores = sparse.score_with_weights(rows, sent.weights)
+    monkeypatch.setattr(sparse, "MAX_WEIGHTS", 1)
+    (joined,) = sparse.fit_sparse(rows, [objective], SearchSettings(tol=1e-6))
+    assert joined.converged and joined.objective == pytest.approx(sent.objective, rel=1e-9)
+    assert_rows(joined.weights, sent.weights, absolute=1e-5)
+    assert_rows(sparse.score_with_weights(rows, sent.weights), scores)

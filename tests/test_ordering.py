@@ -27,7 +27,8 @@ def test_the_last_shard_takes_the_remainder(spark):
 
 @pytest.mark.parametrize("n_rows", [40, 700], ids=["few ties", "many ties"])
 def test_rows_with_one_key_are_divided_exactly_and_none_is_lost(spark, n_rows):
-    rows = spark.range(n_rows).selectExpr("CASE id % 3 WHEN 0 THEN 'm' WHEN 1 THEN string(id) END AS key", "id % 50 AS v")
+    key = "CASE id % 3 WHEN 0 THEN 'm' WHEN 1 THEN string(id) END"
+    rows = spark.range(n_rows).selectExpr(f"{key} AS key", "id % 50 AS v")
     result = rows_of(shard_by_order(rows, 9, ["key"]))
     assert Counter(row[:2] for row in result) == Counter(rows_of(rows))
     in_order = [shard for _, shard in sorted((key or "", shard) for key, _, shard in result)]
@@ -110,7 +111,8 @@ def test_asof_join_carries_versions_across_ranges(spark, strict):
             return None
         return max((t for k, t in versions if k == key and t <= time - strict), default=None)
 
-    assert_rows(joined.selectExpr("key", "time", "matched.time AS since"), [(*event, match(*event)) for event in events])
+    expected = [(*event, match(*event)) for event in events]
+    assert_rows(joined.selectExpr("key", "time", "matched.time AS since"), expected)
 
 
 def test_scoring_refuses_a_model_of_another_width(spark):

@@ -27,7 +27,9 @@ def test_csv_takes_its_width_from_the_first_line(spark, tmp_path):
 
 
 # These lines are corrupted on purpose, made up for the test.
-@pytest.mark.parametrize(("line", "status"), [("1,x,3", "number"), ("0,,1", "number"), ("1,2", "width"), ("3,1,1", "label")])
+@pytest.mark.parametrize(
+    ("line", "status"), [("1,x,3", "number"), ("0,,1", "number"), ("1,2", "width"), ("3,1,1", "label")]
+)
 def test_a_strict_csv_load_names_the_bad_line(spark, tmp_path, line, status):
     with pytest.raises(Exception, match=rf"data.txt \({status}\): {line}"):
         csv.read_labeled_csv(spark, text_file(tmp_path, f"1,2,3\n{line}\n")).count()

@@ -17,7 +17,10 @@ from tests.support.folders import DataFolder
 
 JOBS = {
     "ingest": ("csv_lines", lambda rows, out, _: serving.ingest_csv(rows, 16, out)),
-    "score": ("examples", lambda rows, out, at: serving.score_arrivals(rows, "example_id", inputs.dense_models(*at), 16, out)),
+    "score": (
+        "examples",
+        lambda rows, out, at: serving.score_arrivals(rows, "example_id", inputs.dense_models(*at), 16, out),
+    ),
     "average": ("shard_results", lambda rows, out, _: serving.average_shard_fits(rows, 16, out)),
     "accuracy": ("score_log", lambda rows, out, _: monitors.daily_accuracy(rows, out)),
     "auc": ("score_log", lambda rows, out, _: monitors.running_auc(rows, ["model_id"], out)),
