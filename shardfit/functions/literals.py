@@ -22,10 +22,15 @@ _MICROSECOND_FORMATS = {
 
 
 def encode(struct: ColumnOrName) -> Column:
-    """A struct as text that :func:`constant_array` restores exactly."""
+    """A struct as text that :func:`decode` restores exactly."""
     return F.to_json(struct, _MICROSECOND_FORMATS)
 
 
+def decode(text: ColumnOrName, kind: StructType | ArrayType) -> Column:
+    """The inverse of :func:`encode`."""
+    return F.from_json(text, kind, _MICROSECOND_FORMATS)
+
+
 def constant_array(encoded: Sequence[str], element: StructType) -> Column:
     """The encoded structs as one constant array."""
-    return F.from_json(F.lit(f"[{','.join(encoded)}]"), ArrayType(element), _MICROSECOND_FORMATS)
+    return decode(F.lit(f"[{','.join(encoded)}]"), ArrayType(element))

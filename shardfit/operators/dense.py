@@ -25,8 +25,8 @@ def signed_rows(table: pa.Table, width: int, bias: bool = False) -> np.ndarray:
     return np.hstack([rows, sign]) if bias else rows
 
 
-def _pilot_sums(rows: np.ndarray) -> np.ndarray:
-    """The loss of a block to second order around its own ridge fit, written around the origin."""
+def _rough_fit(rows: np.ndarray) -> np.ndarray:
+    """A loose ridge fit to some of a block's rows."""
     origin = np.zeros((1, rows.shape[1]))
     some = rows[:: 1 + len(rows) // (_PILOT_ROWS_PER_WEIGHT * rows.shape[1])]
     fit = minimise(
@@ -36,8 +36,7 @@ def _pilot_sums(rows: np.ndarray) -> np.ndarray:
         origin,
         Stopping(max_iter=20, eps_abs=1e-2, eps_rel=1e-2),
     )
-    about = Expansion.from_sums(fit.loss.point, dense_sums(rows, fit.loss.point)).moved_to(origin)
-    return np.concatenate([field.ravel() for field in about[1:]])
+    return fit.loss.point
 
 
 class DenseLoss(Blocks):
@@ -54,10 +53,19 @@ class DenseLoss(Blocks):
     def pilot(self) -> dict[int, np.ndarray]:
         """For each part that has rows, its exact count and a quadratic close to its loss.
 
-        Every block is expanded around its own fit. Newton's method started from the minimiser of
-        the sum needs about half the passes that it needs from zero.
+        Each task expands its blocks around a rough fit to its first one. Newton's method started
+        from the minimiser of the sum needs about half the passes that it needs from zero.
         """
-        return self.total(lambda part, rows: [(part, _pilot_sums(rows))], self.cells * self.n_parts)
+        anchors: dict[int, np.ndarray] = {}
+
+        def kernel(part: int, rows: np.ndarray):
+            if part not in anchors:
+                anchors[part] = _rough_fit(rows)
+            anchor = anchors[part]
+            around_origin = Expansion.from_sums(anchor, dense_sums(rows, anchor)).moved_to(0 * anchor)
+            yield part, np.concatenate([field.ravel() for field in around_origin[1:]])
+
+        return self.total(kernel, self.cells * self.n_parts)
 
     def approximate(self, parts: Sequence[Collection[int] | None]) -> Expansion:
         """The pilot quadratic of each set of parts, where None stands for all of them."""

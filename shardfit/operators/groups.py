@@ -1,8 +1,8 @@
 """An iterative fit for every group of a table, whatever the sizes of the groups.
 
 Groups are counted first. Those that are small enough for a task are shuffled once and fitted
-there, thousands at a time. Larger groups stay where they are and are fitted by passes in which
-every task sums its share of them.
+there, thousands at a time. Larger groups are never brought together: they are fitted by passes in
+which every task sums its share of them.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardfit.functions.literals import constant_array, encode
+from shardfit.functions.literals import decode, encode
+from shardfit.operators.joins import lookup
 from shardfit.operators.ranges import sort_key
-from shardfit.runtime import checkpoint, parallelism, union_all
+from shardfit.runtime import checkpoint, local_frame, new_run_dir, parallelism, union_all
+from shardfit.sources.tables import Table
 
 # When large groups are plenty they keep a cluster busy by themselves, and a task takes groups
 # that are this many times larger.
 HEADROOM = 16
+# Up to this many large groups are fitted where their rows lie.
+MAX_GROUPS_IN_PLACE = 32
 
 
 class GroupFitter(Protocol):
@@ -44,40 +48,64 @@ class GroupFitter(Protocol):
 
 def fit_groups(rows: DataFrame, by: Sequence[str], fitter: GroupFitter) -> DataFrame:
     """One row per group with its keys and results. Null is a key like any other."""
-    by, key = list(by), sort_key(*by)
-    sizes = rows.groupBy(by).count().select(key.alias("group_key"), "count")
-    key_type = sizes.schema["group_key"].dataType
+    by = list(by)
+    sizes = rows.groupBy(by).count().select(sort_key(*by).alias("group_key"), "count")
     census = (
         sizes.groupBy(F.when(F.col("count") > fitter.task_rows, encode("group_key")).alias("large_key"))
         .agg(F.sum("count"))
         .orderBy("large_key")
         .limit(fitter.max_groups + 2)
     )
-    counted = dict(census.collect())
-    n_small = counted.pop(None, 0)
-    if not counted:
+    large = dict(census.collect())
+    n_small = large.pop(None, 0)
+    if not large:
         return _fit_small(rows, by, fitter, n_small)
-
-    def numbered(keys: Sequence[str]) -> DataFrame:
-        each = F.posexplode(constant_array(keys, key_type)).alias("part", "group_key")
-        return F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(each))
-
-    def fit_large(keys: Sequence[str]) -> DataFrame:
-        members = rows.join(numbered(keys), key == F.col("group_key"))
-        results = _as_table(fitter.in_passes(members, len(keys)), StructType.fromDDL(fitter.schema))
-        frame = rows.sparkSession.createDataFrame(results.append_column("part", [np.arange(len(keys), dtype="i4")]))
-        group_key = F.get(constant_array(keys, key_type), "part")
-        return frame.select(*(group_key[f"k{i}"].alias(name) for i, name in enumerate(by)), *results.column_names)
-
-    if len(counted) <= fitter.max_groups:
-        large, fitted = numbered(list(counted)), [fit_large(list(counted))]
-    else:
-        sizes, is_large = checkpoint(sizes), F.col("count") > HEADROOM * fitter.task_rows
-        large, n_small = sizes.where(is_large), sizes.where(~is_large).agg(F.sum("count")).first()[0] or 0
-        keys = (row[0] for row in large.select(encode("group_key")).toLocalIterator())
-        fitted = [checkpoint(fit_large(wave)) for wave in batched(keys, fitter.max_groups)]
-    small = rows.join(large.select("group_key"), key == F.col("group_key"), "anti")
-    return union_all([_fit_small(small, by, fitter, n_small), *fitted])
+    if len(large) > fitter.max_groups:
+        return _fit_in_waves(rows, by, fitter, checkpoint(sizes))
+    small = rows.join(_numbered(rows, by, large), sort_key(*by) == F.col("group_key"), "anti")
+    return _fit_small(small, by, fitter, n_small).unionByName(_fit_large(rows, by, fitter, large))
+
+
+def _numbered(rows: DataFrame, by: list[str], sizes: dict[str, int]) -> DataFrame:
+    """``part, group_key, group_size`` for a bounded number of encoded keys, ready to be broadcast."""
+    records = [(part, key, size) for part, (key, size) in enumerate(sizes.items())]
+    listed = local_frame(rows.sparkSession, records, "part int, group_key string, group_size long")
+    key_type = rows.select(sort_key(*by)).schema[0].dataType
+    return F.broadcast(listed.withColumn("group_key", decode("group_key", key_type)))
+
+
+def _fit_large(rows: DataFrame, by: list[str], fitter: GroupFitter, sizes: dict[str, int]) -> DataFrame:
+    numbered = _numbered(rows, by, sizes)
+    members = rows.join(numbered, sort_key(*by) == F.col("group_key"))
+    if len(sizes) > MAX_GROUPS_IN_PLACE:
+        # In place, every task would hold a sliver of every group. Each is salted into task-sized pieces instead.
+        piece_rows = HEADROOM * fitter.task_rows
+        salted = members.withColumn("salt", F.spark_partition_id() % F.ceil(4 * F.col("group_size") / piece_rows))
+        n_tasks = max(parallelism(rows), sum(sizes.values()) // piece_rows)
+        members = salted.repartition(n_tasks, "part", "salt").sortWithinPartitions("part")
+    results = _as_table(fitter.in_passes(members, len(sizes)), StructType.fromDDL(fitter.schema))
+    fitted = rows.sparkSession.createDataFrame(results.append_column("part", [np.arange(len(sizes), dtype="i4")]))
+    return fitted.join(numbered, "part").select("group_key.*", *results.column_names).toDF(*by, *results.column_names)
+
+
+def _fit_in_waves(rows: DataFrame, by: list[str], fitter: GroupFitter, sizes: DataFrame) -> DataFrame:
+    """Fit more large groups than can share their passes. Their rows are written once, a folder per wave."""
+    spark, is_large = rows.sparkSession, F.col("count") > HEADROOM * fitter.task_rows
+    n_large, n_small = sizes.agg(F.count_if(is_large), F.sum(F.when(is_large, 0).otherwise(F.col("count")))).first()
+    if not n_large:
+        return _fit_small(rows, by, fitter, n_small)
+    n_waves = 1 + 2 * n_large // fitter.max_groups
+    large = sizes.where(is_large).withColumn("wave", F.pmod(F.hash("group_key"), F.lit(n_waves)))
+    tagged = lookup(rows.withColumn("group_key", sort_key(*by)), large.drop("count"), ["group_key"], "left")
+    waves = Table(spark, new_run_dir(spark, "waves"), partition_by=["wave"])
+    waves.replace(tagged.where("wave IS NOT NULL").drop("group_key"))
+
+    fitted = [_fit_small(tagged.where("wave IS NULL").select(rows.columns), by, fitter, n_small)]
+    for in_wave in (F.col("wave") == wave for wave in range(n_waves)):
+        members = waves.read().where(in_wave).select(rows.columns)
+        groups = large.where(in_wave).select(encode("group_key"), "count").collect()
+        fitted += [checkpoint(_fit_large(members, by, fitter, dict(g))) for g in batched(groups, fitter.max_groups)]
+    return union_all(fitted)
 
 
 def _as_table(results: Sequence, schema: StructType) -> pa.Table:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from shardfit.functions.scalar import log_loss, softplus
 from shardfit.operators.ranges import running_totals, sample_boundaries
 
+TASKS_PER_SKETCH = 64
+MAX_SKETCHES = 256
+
 
 def confusion(scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.0) -> DataFrame:
     """Confusion counts, ``n_rows``, ``accuracy`` and ``mean_loss`` per group, of a batch or a stream.
@@ -60,6 +63,12 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _share_of_pairs_won() -> Column:
+    # Pairs are counted in doubles, since they can outnumber a long; rounding must not push the share past 1.
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return F.try_divide(F.least(F.sum("wins"), pairs), pairs).alias("auc")
+
+
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows, n_positive, n_negative, accuracy, auc, mean_loss`` per group.
 
@@ -80,6 +89,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*by, "key_range")
         .agg(*_sums("pos", "neg", "wins", "right", "loss"))
     )
+    # This window sees one row per range, however large the group is.
     across = pos * (F.sum(neg).over(_so_far(by, "key_range")) - neg)
     return (
         ranges.withColumn("wins", F.col("wins") + across)
@@ -89,7 +99,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("coalesce(sum(pos), 0) AS n_positive"),
             F.expr("coalesce(sum(neg), 0) AS n_negative"),
             F.expr("sum(right) / sum(pos + neg) AS accuracy"),
-            F.expr("try_divide(sum(wins), double(sum(pos)) * sum(neg)) AS auc"),
+            _share_of_pairs_won(),
             F.expr("sum(loss) / sum(pos + neg) AS mean_loss"),
         )
     )
@@ -111,21 +121,24 @@ def approximate_auc(scored: DataFrame, by: Sequence[str] = (), max_error: float
     # Written as text, the levels cross into the JVM in one call.
     levels = F.split(F.lit(",".join(str((i + 0.5) / n_quantiles) for i in range(n_quantiles))), ",")
     quantiles = F.percentile_approx("score", levels.cast("array<double>"), accuracy)
-    sketched = (
+    # Runs of tasks feed separate sketches, so that no task has to merge all those of a huge group.
+    lane = (F.spark_partition_id() / TASKS_PER_SKETCH).cast("int") % MAX_SKETCHES
+    points = (
         as_counts(scored, by)
-        .groupBy(*by, "pos", "neg")
+        .withColumn("lane", lane)
+        .groupBy(*by, "lane", "pos", "neg")
         .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-        .withColumn("score", F.explode("quantiles"))
+        .select(*by, F.expr("pos * n AS pos"), F.expr("neg * n AS neg"), F.explode("quantiles").alias("score"))
     )
     in_order = Window.partitionBy(*by).orderBy("score")
     below_or_tied, tied = F.sum("neg").over(in_order), F.sum("neg").over(in_order.rangeBetween(0, 0))
     return (
-        sketched.withColumn("wins", F.col("pos") * (below_or_tied - tied / 2))
+        points.withColumn("wins", F.col("pos") * (below_or_tied - tied / 2))
         .groupBy(*by)
         .agg(
-            F.expr("coalesce(max(pos * n), 0) AS n_positive"),
-            F.expr("coalesce(max(neg * n), 0) AS n_negative"),
-            F.expr("try_divide(sum(wins), sum(pos) * sum(neg)) AS auc"),
+            F.expr(f"coalesce(sum(pos) DIV {n_quantiles}, 0) AS n_positive"),
+            F.expr(f"coalesce(sum(neg) DIV {n_quantiles}, 0) AS n_negative"),
+            _share_of_pairs_won(),
         )
     )
 

@@ -113,7 +113,7 @@ class _MixtureFitter:
     start: Start
     settings: EmSettings
     task_rows: int
-    max_groups: int = 2048
+    max_groups: int = 512
     schema: str = (
         "weight array<double>, mean array<double>, stddev array<double>, n_values bigint, n_iter int, converged boolean"
     )

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.functions import vectors
-from shardfit.operators.joins import asof_join, latest_by
+from shardfit.operators.joins import asof_join, latest_by, lookup
 from shardfit.operators.ranges import sort_key
+from shardfit.runtime import checkpoint
 
 
 def is_dense_model(width: int) -> Column:
@@ -101,7 +102,8 @@ def distance_from_average(models: DataFrame, by: Sequence[str], width: int) -> D
     """Add each model's Euclidean ``distance`` and greatest element-wise ``max_gap`` from its group's mean."""
     group = sort_key(*by).alias("group")
     averages = average_models(models.select(*by, "coef"), by, width).select(group, F.col("coef").alias("average"))
-    gaps = models.select("*", group).join(averages, "group").withColumn("gap", vectors.subtract("coef", "average"))
+    gaps = lookup(models.select("*", group), checkpoint(averages), ["group"])
+    gaps = gaps.withColumn("gap", vectors.subtract("coef", "average"))
     return gaps.select(
         *models.columns, vectors.l2_norm("gap").alias("distance"), vectors.max_norm("gap").alias("max_gap")
     )

@@ -78,7 +78,7 @@ def running_totals(ranged: DataFrame, by: Sequence[str], order: str, values: Seq
     ``ranged`` has a ``key_range`` column that never falls as ``order`` rises.
     """
     cells = ranged.withColumn("cell", sort_key(*by, "key_range"))
-    group = Window.partitionBy(*by or [F.lit(0)])
+    group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("key_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         ranged.groupBy(*by, "key_range")

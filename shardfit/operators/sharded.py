@@ -25,7 +25,7 @@ from shardfit.operators.sharding import cut_by_order, shard_starts
 from shardfit.runtime import checkpoint, local_frame, union_all
 
 # Up to this many shards are fitted in place. More are worth a shuffle, as groups.
-MAX_SHARDS_IN_PLACE = 256
+MAX_SHARDS_IN_PLACE = 32
 
 SHARD_MODELS = (
     "penalty string, shard int, coef array<double>, objective double, n_rows bigint, n_iter int, converged boolean"

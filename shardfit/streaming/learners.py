@@ -15,39 +15,33 @@ from pyspark.sql.types import StructType
 
 from shardfit.kernels.mixture import EmSettings, condense
 from shardfit.operators.em import SKETCH_BINS, Sample
-from shardfit.operators.logistic import fit_all
 from shardfit.operators.mixture_fits import fit_sketch, mixture_of
-from shardfit.operators.objectives import Objective
+from shardfit.operators.online import OnlineModel, absorb
 from shardfit.operators.validation import finite_values, valid_rows
 from shardfit.runtime import concurrently, local_frame
 from shardfit.sources.tables import Table
 from shardfit.streaming.job import StreamJob
 
-_LOGISTIC_STATE = "coef array<double>, curvature array<double>, n_rows bigint"
+_LOGISTIC_STATE = "coef array<double>, curvature array<double>, memory array<double>, n_rows bigint"
 _SKETCH = "value double, count double"
 
 
 def learn_logistic(rows: DataFrame, width: int, output_dir: str, weight: float = 1.0) -> StreamJob:
-    """Keep a ridge logistic ``model`` of all valid rows so far. Before the first batch it is all zeros.
-
-    Earlier rows are remembered as a quadratic: their optimum and the curvature around it. Each
-    batch is fitted with that quadratic as its penalty and then adds its own curvature (Luo and
-    Song, 2020). The result stays close to a fit of all rows at once.
-    """
+    """Keep a ridge logistic ``model`` close to the fit of all valid rows so far. It starts at all zeros."""
     spark = rows.sparkSession
     model = Table(spark, f"{output_dir}/model", schema=StructType.fromDDL(_LOGISTIC_STATE))
 
-    def save(coef, curvature: np.ndarray, n_rows: int, version: int) -> None:
-        model.replace(local_frame(spark, [(coef, curvature.ravel(), n_rows)], _LOGISTIC_STATE), version)
+    def save(state: OnlineModel, version: int) -> None:
+        record = state.coef, state.curvature.ravel(), state.memory.ravel(), state.n_rows
+        model.replace(local_frame(spark, [record], _LOGISTIC_STATE), version)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        state = model.read(before=number + 1).first()
-        curvature = np.reshape(state.curvature, (width, width))
-        (fit,) = fit_all(batch, width, [Objective(l2=curvature, center=state.coef)])
-        save(fit.coef, curvature + fit.hessian, state.n_rows + fit.n_rows, number + 1)
+        coef, curvature, memory, n_rows = model.read(before=number + 1).first()
+        state = OnlineModel(np.array(coef), np.reshape(curvature, (-1, width)), np.reshape(memory, (-1, width)), n_rows)
+        save(absorb(state, batch), number + 1)
 
     if not model.exists():
-        save(np.zeros(width), weight * np.eye(width), 0, 0)
+        save(OnlineModel.blank(width, weight), 0)
     return StreamJob(valid_rows(rows, width).select("label", "features"), on_batch, output_dir, {"model": model})
 
 

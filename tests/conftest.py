@@ -17,8 +17,10 @@ SMALL_LIMITS = {
     "shardfit.operators.em.SKETCH_BINS": 128,
     "shardfit.operators.em.SKETCH_FAN_IN": 2,
     "shardfit.operators.grouped.TASK_CELLS": 1600,
+    "shardfit.operators.groups.MAX_GROUPS_IN_PLACE": 2,
     "shardfit.operators.joins.HOT_KEY_ROWS": 40,
     "shardfit.operators.joins.MAX_BROADCAST_BYTES": 700,
+    "shardfit.operators.metrics.TASKS_PER_SKETCH": 2,
     "shardfit.operators.mixture_fits.TASK_VALUES": 100,
     "shardfit.operators.ranges.ROWS_PER_RANGE": 8,
     "shardfit.operators.sharding.TIED_ROWS_PER_TASK": 32,

@@ -17,6 +17,7 @@ from shardfit.operators.grouped import fit_by_group
 from shardfit.operators.logistic import fit_all, fit_lasso, fit_ridge, fit_unpenalized, solve, trace_newton
 from shardfit.operators.models import average_models
 from shardfit.operators.objectives import Objective
+from shardfit.operators.online import OnlineModel, absorb
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows
 from tests.support.samples import TINY, frame, labelled, logistic_sample
@@ -165,8 +166,13 @@ def test_a_chain_whose_periods_contradict_each_other(spark, monkeypatch):
         assert fit.coef == pytest.approx(w, abs=1e-7)
 
 
-@pytest.mark.parametrize("task_cells", [2**20, 400, 32], ids=["in tasks", "mixed", "in waves"])
-def test_groups_get_the_same_models_wherever_they_are_fitted(spark, monkeypatch, task_cells):
+@pytest.mark.parametrize(
+    ("task_cells", "in_place"),
+    [(2**20, 32), (400, 32), (400, 1), (32, 32)],
+    ids=["in tasks", "in place", "salted", "in waves"],
+)
+def test_groups_get_the_same_models_wherever_they_are_fitted(spark, monkeypatch, task_cells, in_place):
+    monkeypatch.setattr("shardfit.operators.groups.MAX_GROUPS_IN_PLACE", in_place)
     monkeypatch.setattr("shardfit.operators.grouped.TASK_CELLS", task_cells)
     keys = [("a", 1)] * 300 + [(None, 1)] * 150 + [("a", None)] * 140 + [("b", i % 9) for i in range(110)]
     x, y = logistic_sample(len(keys))
@@ -223,3 +229,16 @@ def test_a_model_too_wide_to_send_is_fitted_and_applied_by_joins(spark, monkeypa
     assert joined.converged and joined.objective == pytest.approx(sent.objective, rel=1e-9)
     assert_rows(joined.weights, sent.weights, absolute=1e-5)
     assert_rows(sparse.score_with_weights(rows, sent.weights), scores)
+
+
+@pytest.mark.parametrize("storm_at", [0, 1, 3])
+def test_online_learning_withstands_a_batch_that_is_mostly_copies_of_one_row(spark, storm_at):
+    batches = [logistic_sample(10_000, seed=seed) for seed in range(4)]
+    x, y = batches[storm_at]
+    batches[storm_at] = np.vstack([x, [[-1.5, 1.0, 2.0, 0.5]] * 20_000]), np.append(y, np.ones(20_000))
+    model = OnlineModel.blank(4)
+    for batch in batches:
+        model = absorb(model, labelled(spark, *batch))
+    x, y = map(np.concatenate, zip(*batches))
+    assert model.n_rows == len(y) and len(model.memory) < 1300
+    assert plain.mean_loss(x, y, model.coef) <= plain.mean_loss(x, y, plain.ridge(x, y)) + 0.001
