@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shardfit.jobs.progress import Progress
+from shardfit.jobs.progress import Progress, worth_saving
 from shardfit.operators.dense import DenseLoss
 from shardfit.operators.descent import DescentSettings, DescentState, descend, whole_table_objective
 from shardfit.operators.validation import valid_rows
@@ -38,7 +38,7 @@ def train_by_descent(
 ) -> DescentRun:
     """Descend on the valid rows, from zero or from the last step saved under ``output_dir``.
 
-    ``history`` gets every step's weights, batch size and objective as soon as a pass completes it.
+    ``history`` gets every step's weights, batch size and objective while the run goes on.
     ``model`` is published at the end, with its objective on all valid rows and the number of rows
     skipped. One call takes at most ``stop_after`` steps.
     """
@@ -50,7 +50,7 @@ def train_by_descent(
     cap = settings.max_iter if stop_after is None else min(settings.max_iter, state.iteration + stop_after)
 
     with DenseLoss(valid_rows(rows, width), width) as loss:
-        for steps in descend(loss, replace(settings, max_iter=cap), state):
+        for steps in worth_saving(descend(loss, replace(settings, max_iter=cap), state)):
             state = steps[-1]
             progress.save(local_frame(spark, [step[:5] for step in steps if step.batch_size], _HISTORY))
         if not state.converged and state.iteration == cap < settings.max_iter:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shardfit.jobs.progress import Progress
+from shardfit.jobs.progress import Progress, worth_saving
 from shardfit.kernels.mixture import EmSettings, Start
 from shardfit.operators.em import EmState, Sample, iterate
 from shardfit.operators.mixture_fits import FITTED, components_of, fit_mixture_by_group, mixture_of
@@ -43,7 +44,7 @@ def train_mixture(
 ) -> MixtureRun:
     """Fit a mixture to the finite values, rounded to ``digits``, resuming from what ``output_dir`` holds.
 
-    ``states`` gets the start and every iteration as soon as a pass completes it. ``mixture`` is
+    ``states`` gets the start and every iteration while the run goes on. ``mixture`` is
     published at the end, with the number of rows skipped; after that, a call changes nothing.
     One call runs at most ``stop_after`` iterations.
     """
@@ -58,14 +59,15 @@ def train_mixture(
         if not (n_values := sample.count()):
             return MixtureRun(progress.read(), result.read())
         if saved is None:
-            unsaved = [state := sample.first_state(start, settings)]
+            state = sample.first_state(start, settings)
         else:
-            unsaved, state = [], EmState(saved.iteration, mixture_of(saved.components), converged=saved.converged)
+            state = EmState(saved.iteration, mixture_of(saved.components), converged=saved.converged)
         cap = settings.max_iter if stop_after is None else min(settings.max_iter, state.iteration + stop_after)
-        for (completed,) in iterate(sample, [state], settings._replace(max_iter=cap)):
-            records = [(s.iteration, components_of(s.mixture), s.converged) for s in [*unsaved, *completed]]
+        passes = (completed for (completed,) in iterate(sample, [state], settings._replace(max_iter=cap)))
+        for states in worth_saving(chain([[state]] if saved is None else [], passes)):
+            records = [(each.iteration, components_of(each.mixture), each.converged) for each in states]
             progress.save(local_frame(spark, records, _STATES))
-            unsaved, state = [], completed[-1]
+            state = states[-1]
 
     if state.converged or state.iteration >= settings.max_iter:
         n_skipped = rows.count() - n_values

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.sources.tables import Table, in_few_files
 
+# The most finished work that a crash may cost. Passes over a large table take longer, so each is saved.
+SECONDS_BETWEEN_SAVES = 5.0
+
+
+def worth_saving(passes: Iterable[list]) -> Iterator[list]:
+    """Gather the iterations of quick passes, so that saving never takes longer than computing."""
+    unsaved, since = [], time.monotonic()
+    for completed in passes:
+        unsaved += completed
+        if time.monotonic() - since >= SECONDS_BETWEEN_SAVES:
+            yield unsaved
+            unsaved, since = [], time.monotonic()
+    if unsaved:
+        yield unsaved
+
 
 class Progress:
     """An append-only table of finished work, tied to the ``settings`` that produced it."""

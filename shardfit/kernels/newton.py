@@ -13,7 +13,7 @@ import numpy as np
 
 from shardfit.kernels.logistic import Expansion
 
-# Added to the diagonal, relative to it, so that dependent features still give a solvable system.
+# The least ridge in a Newton system, relative to its diagonal, so that dependent features leave it solvable.
 _DAMPING = 1e-13
 # Objectives that differ by less than this share cannot be told apart in double precision.
 NOISE = 1e-13
@@ -70,7 +70,8 @@ class Penalty(NamedTuple):
         slope = (loss.gradient + np.matvec(self.l2, loss.point - self.center)) * free
         curvature = (loss.hessian + self.l2) * (free[:, :, None] & free[:, None, :])
         diagonal = np.einsum("gii->gi", curvature)
-        diagonal += np.where(diagonal > 1e-100, _DAMPING * diagonal, 1.0)
+        lacking = np.maximum(_DAMPING * diagonal - np.einsum("gii->gi", self.l2), 0.0)
+        diagonal += np.where(diagonal > 1e-100, lacking, 1.0)
         if self.l1.any():
             return _lasso_minimiser(loss.point, slope, curvature, self.l1)
         return loss.point - np.linalg.solve(curvature, slope[..., None])[..., 0]

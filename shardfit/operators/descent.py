@@ -16,7 +16,7 @@ from shardfit.operators.lookahead import Step, run_ahead
 
 # Forecasts need Hessians. Wider models go without them and take one pass per step.
 MAX_FORECAST_WIDTH = 64
-HORIZON = 64
+HORIZON = 256
 
 
 @dataclass(frozen=True)

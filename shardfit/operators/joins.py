@@ -76,7 +76,8 @@ def for_all_models(models: DataFrame, query: Callable[[ModelBatch], DataFrame])
 def _model_batches(models: DataFrame) -> Iterator[ModelBatch]:
     batch: list[str] = []
     size = 0
-    for (model,) in models.select(encode(F.struct("*"))).toLocalIterator():
+    encoded = models.select(encode(F.struct("*")))
+    for (model,) in encoded.collect() if models.isLocal() else encoded.toLocalIterator():
         if batch and size + len(model) > MAX_BROADCAST_BYTES:
             yield ModelBatch(batch, models.schema)
             batch, size = [], 0
@@ -117,6 +118,7 @@ def asof_join(
     tasks and no row is ever paired with more than one version.
     """
     # Rows with the same key and time take turns by the task that read them, so even copies divide.
+    # A retried task has the same number, so its rows go the same way again.
     left = rows.select(on, at, F.spark_partition_id(), F.struct("*")).toDF("key", "time", "turn", "row")
     right = versions.select(on, valid_from, F.lit(2**31 - 1 if strict else -1), F.struct("*"))
     right = right.toDF("key", "time", "turn", "version").where("key IS NOT NULL AND time IS NOT NULL")

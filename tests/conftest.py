@@ -24,6 +24,7 @@ SMALL_LIMITS = {
     "shardfit.operators.mixture_fits.TASK_VALUES": 100,
     "shardfit.operators.ranges.ROWS_PER_RANGE": 8,
     "shardfit.operators.sharding.TIED_ROWS_PER_TASK": 32,
+    "shardfit.sources.tables.MAX_MERGED_COMMITS": 2,
 }
 
 
@@ -47,6 +48,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -44,7 +44,7 @@ def test_quasi_newton_fit(spark, data):
 def test_plain_logistic_fit(spark, data):
     x, y, _ = data.examples()
     expected = [(j, None, None, False) for j in range(16)]
-    if len(y):
+    if plain.has_unique_minimiser(x, y):
         w = plain.ridge(x, y, 0.0)
         errors = np.sqrt(np.diag(np.linalg.inv(plain.hessian(x, w))))
         expected = [(j, w[j], errors[j], True) for j in range(16)]
@@ -63,7 +63,9 @@ def test_ridge_refit_toward_prior(spark, data):
 def test_intercept_modes_fit(spark, data):
     x, y, _ = data.examples()
     expected = []
-    for mode, bias, price in [("penalized", 1, 1), ("free", 1, 0), ("none", 0, 1)] if len(y) else []:
+    for mode, bias, price in [("penalized", 1, 1), ("free", 1, 0), ("none", 0, 1)]:
+        if len(set(y)) < (2 if mode == "free" else 1):
+            continue
         design, prices = plain.with_bias(x) * ([1] * 16 + [bias]), np.array([1] * 16 + [price])
         w = plain.ridge(design, y, len(y) * prices)
         expected += [(mode, j, c, plain.mean_loss(design, y, w) + prices @ w**2 / 2) for j, c in enumerate(w)]
@@ -88,7 +90,8 @@ def test_ridge_cross_validation(spark, data):
     for weight in (1, 10, 100, 1000) if len(y) else ():
         folds = [ids % 5 == fold for fold in range(5)]
         losses[weight] = sum(plain.loss(x[f], y[f], plain.ridge(x[~f], y[~f], weight)) for f in folds) / len(y)
-    expected = [(weight, loss, len(y), loss == min(losses.values())) for weight, loss in losses.items()]
+    best = min(reversed(losses), key=losses.get, default=None)
+    expected = [(weight, loss, len(y), weight == best) for weight, loss in losses.items()]
     assert_rows(fits.ridge_cross_validation(spark, data.path), expected)
 
 
@@ -128,10 +131,12 @@ def test_minibatch_descent_fit(spark, data):
 def test_newton_history(spark, data):
     x, y, _ = data.examples()
     expected, w = [], np.zeros(16)
-    while len(y) and (not expected or expected[-1][2] >= max(4e-6, 1e-6 * np.linalg.norm(w))):
+    while len(y) and len(expected) < 100:
         step = np.linalg.solve(plain.hessian(x, w) + np.eye(16), plain.gradient(x, y, w) + w)
         w = w - step
         expected.append((len(expected) + 1, plain.loss(x, y, w) + w @ w / 2, np.linalg.norm(step)))
+        if np.linalg.norm(step) < max(4e-6, 1e-6 * np.linalg.norm(w)):
+            break
     assert_rows(fits.newton_history(spark, data.path), expected)
 
 

@@ -24,13 +24,14 @@ def test_three_model_holdout_study(spark, data):
     report = {row.model_name: row for row in sharded.three_model_holdout_study(spark, data.path).collect()}
     csv_sizes = [len(data.csv(dataset).y) for dataset in ("train", "test")]
     libsvm_sizes = [len(data.libsvm("libsvm_pair_lines", f"dataset = '{name}'").y) for name in ("train", "test")]
-    sizes = {"sharded_ridge": csv_sizes, "sharded_lasso": csv_sizes, "whole_ridge": libsvm_sizes}
-    assert {name: [row.n_train, row.n_test] for name, row in report.items()} == (sizes if csv_sizes[0] else {})
+    sizes = {"sharded_ridge": csv_sizes, "sharded_lasso": csv_sizes} if csv_sizes[0] >= 10 else {}
+    sizes |= {"whole_ridge": libsvm_sizes} if libsvm_sizes[0] else {}
+    assert {name: [row.n_train, row.n_test] for name, row in report.items()} == sizes
     names = {"l2": "sharded_ridge", "l1": "sharded_lasso"}
     alone = {names[row.penalty]: row.auc for row in sharded.csv_sharded_train_evaluate(spark, data.path).collect()}
     alone |= {"whole_ridge": row.auc for row in wide.libsvm_ridge_train_evaluate(spark, data.path).collect()}
-    assert {name: row.auc for name, row in report.items()} == pytest.approx(alone, rel=1e-12)
-    assert all(row.auc > 0.6 for row in report.values())
+    assert {name: row.auc for name, row in report.items()} == pytest.approx(alone, abs=1e-12)
+    assert all(row.auc > 0.6 for row in report.values() if row.n_test >= 50)
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,10 @@ def test_libsvm_lasso_split_train_evaluate(spark, data):
         assert n_valid == len(y) and abs(n_train - 0.6 * n_valid) <= 2.5 * np.sqrt(n_valid)
         least = lasso_objective(x, y, plain.lasso(x, y, 0.1 * len(y)), 0.1)
         assert lasso_objective(x, y, w, 0.1) <= least + 0.001 + 10 / n_train
-        assert abs(plain.auc(x @ w, y) - auc) <= 4 / np.sqrt(n_valid)
+        if auc is None:
+            assert n_valid - n_train < 20, "only a handful of held-out rows can all have one class"
+        else:
+            assert abs(plain.auc(x @ w, y) - auc) <= 4 / np.sqrt(n_valid)
         assert_rows(wide.libsvm_lasso_split_train_evaluate(spark, data.path), result)
 
 

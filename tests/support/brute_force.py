@@ -58,7 +58,9 @@ def hessian(x, w) -> np.ndarray:
 def _conjugate_gradient(multiply, target: np.ndarray) -> np.ndarray:
     solution, residual = np.zeros_like(target), target.copy()
     direction, size = residual.copy(), residual @ residual
-    while size > 1e-12 * (target @ target):
+    for _ in range(20 * len(target)):
+        if size <= 1e-12 * (target @ target):
+            break
         product = multiply(direction)
         length = size / (direction @ product)
         solution, residual = solution + length * direction, residual - length * product
@@ -85,6 +87,13 @@ def ridge(x, y, weight=1.0, center=0.0) -> np.ndarray:
     return w
 
 
+def has_unique_minimiser(x, y) -> bool:
+    """Whether the features are independent and the fit settles as its penalty fades, as it cannot if separable."""
+    if len(y) < x.shape[1] or np.linalg.matrix_rank(x) < x.shape[1]:
+        return False
+    return bool(np.abs(x @ (ridge(x, y, 1e-7) - ridge(x, y, 1e-9))).max() < 0.1)
+
+
 def soft(values, threshold):
     return np.sign(values) * np.maximum(np.abs(values) - threshold, 0)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shardfit import runtime
+from shardfit.jobs import descent as descent_jobs
 from shardfit.jobs import ingest, serving, sites
 from shardfit.jobs import sharded as sharded_jobs
 from shardfit.jobs.descent import train_by_descent
@@ -130,3 +131,20 @@ def test_merging_the_same_refits_again_changes_nothing(spark, tmp_path):
     assert_rows(outcomes, [(1, "kept", 0), (2, "updated", 1), (3, "inserted", 1)])
     assert_rows(table.upsert(refits).read(), once)
     assert sites.refit_on_new_rows(rows, table.read(), "site_id", 1).count() == 0
+
+
+def test_a_descent_that_crashes_keeps_the_steps_of_its_finished_passes(spark, tmp_path, monkeypatch):
+    x, y = logistic_sample(200)
+    rows, descend = labelled(spark, x, y), descent_jobs.descend
+
+    def crash_after_one_pass(*args):
+        yield next(descend(*args))
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr("shardfit.jobs.progress.SECONDS_BETWEEN_SAVES", 0)
+        patch.setattr(descent_jobs, "descend", crash_after_one_pass)
+        train_by_descent(rows, 4, tmp_path)
+    assert Table(spark, tmp_path / "history").read().count() == 1
+    history = train_by_descent(rows, 4, tmp_path).history.select("iteration", "objective")
+    assert_rows(history, list(enumerate(plain.descent(x, y)[1], 1)))

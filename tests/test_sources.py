@@ -65,6 +65,7 @@ def test_lines_parse_the_same_after_a_trip_through_files(spark, tmp_path, parse,
 
 
 def test_bytes_that_are_not_text_are_rejected_like_any_bad_line(spark, tmp_path):
+    # The first line is corrupted on purpose, made up for the test.
     (tmp_path / "binary").write_bytes(b"1 1:\xff\xfe\n1\n")
     lines = read_lines(spark, tmp_path / "binary")
     assert [row.status for row in libsvm.parse_libsvm(lines).select("status").collect()] == ["bad", "ok"]
