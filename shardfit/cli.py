@@ -167,7 +167,7 @@ _OPTIONS: dict[str, dict] = {
     "corrections": dict(type=int, help="past steps that L-BFGS remembers"),
     "digits": dict(type=int, help="decimals to which values are rounded"),
     "every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
-    "features": dict(type=int, help="features per row; CSV commands can take it from the first line"),
+    "features": dict(type=int, help="features per row; CSV commands can infer it, at the cost of a scan"),
     "fraction": dict(type=float, help="share of the rows in each step's batch"),
     "intercept": dict(choices=("none", "penalized", "free"), help="how the intercept is treated"),
     "loss": dict(choices=("mean", "sum"), help="whether the penalty is added to the mean or the summed loss"),

@@ -42,9 +42,9 @@ def train_sharded_from_csv(
     """Average ridge and lasso fits over shuffled shards of CSV files, and test both averages.
 
     Publishes ``quarantine``, the ``assignment`` of lines to shards, ``shard_models``, ``models``
-    and ``metrics``, and returns the last. Without ``n_features``, the first training line sets it.
+    and ``metrics``, and returns the last. Without ``n_features``, most training lines set it.
     """
-    width = csv.first_line_width(spark, train_path) if n_features is None else n_features
+    width = csv.usual_width(spark, train_path) if n_features is None else n_features
     with (
         cached(csv.parse_csv(read_lines(spark, train_path), width)) as train,
         cached(csv.parse_csv(read_lines(spark, test_path), width)) as test,

@@ -143,7 +143,7 @@ def fit_lasso_admm(
     for entry in trace:
         log.info("ADMM iteration %d: objective %r", *entry)
     coef, n_rows = last.sparse.tolist(), int(at.n_rows[-1])
-    return Fit(coef, None, objectives[-1], n_rows, last.position, last.converged, at.hessian[-1]), trace
+    return Fit(coef, None, objectives[-1], n_rows, last.position, last.converged), trace
 
 
 class PeriodFit(NamedTuple):

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.kernels.logistic import Expansion, expand_groups
@@ -15,11 +15,13 @@ from shardfit.kernels.newton import Penalty, Stopping, minimise
 from shardfit.operators.blocks import matrix, vectors
 from shardfit.operators.dense import DenseLoss, signed_rows
 from shardfit.operators.groups import fit_groups
-from shardfit.operators.objectives import Objective
+from shardfit.operators.objectives import PENALTIES, Objective
 
 # A task fits groups of up to this many feature values, and holds this many Hessian entries at a time.
 TASK_CELLS = 2**20
 
+_FIT_FIELDS = dict(coef="array<double>", objective="double", n_rows="bigint", n_iter="int", converged="boolean")
+
 
 class _Groups(NamedTuple):
     """Groups as a solver sees them, be they in a task's memory or spread over the cluster."""
@@ -76,6 +78,38 @@ def _with_priors(rows: DataFrame, by: Sequence[str], priors: DataFrame | None) -
     return data.unionByName(earlier, allowMissingColumns=True)
 
 
+def fit_penalties_by_group(
+    rows: DataFrame,
+    by: Sequence[str],
+    width: int,
+    penalties: Sequence[str] = PENALTIES,
+    weight: float = 1.0,
+    priors: DataFrame | None = None,
+    stopping: Stopping = Stopping(),
+) -> DataFrame:
+    """Like :func:`fit_by_group` with a row per group and ``penalty``. All penalties share one shuffle."""
+    if priors is not None and set(penalties) != {"l2"}:
+        raise ValueError("only a ridge penalty can shrink towards earlier models")
+    objectives = [Objective.of(penalty, weight) for penalty in penalties]
+
+    def solver(groups: _Groups) -> Sequence:
+        results = []
+        for objective in objectives:
+            cost = Penalty.uniform(groups.prior, objective.l1, objective.l2)
+            start = groups.prior if groups.pilot is None else cost.minimiser(groups.pilot)
+            found = minimise(groups.expand, groups.n_rows, cost, start, stopping)
+            results += [vectors(found.loss.point), found.objective, groups.n_rows, found.n_iter, found.converged]
+        return results
+
+    def model(penalty: str) -> Column:
+        fields = [F.col(f"{penalty}_{name}").alias(name) for name in _FIT_FIELDS]
+        return F.struct(F.lit(penalty).alias("penalty"), *fields)
+
+    schema = ", ".join(f"{penalty}_{name} {kind}" for penalty in penalties for name, kind in _FIT_FIELDS.items())
+    side_by_side = fit_groups(_with_priors(rows, by, priors), by, _LogisticFitter(width, solver, schema))
+    return side_by_side.select(*by, F.inline(F.array(*map(model, penalties)))).where("n_rows > 0")
+
+
 def fit_by_group(
     rows: DataFrame,
     by: Sequence[str],
@@ -90,20 +124,7 @@ def fit_by_group(
     Returns the keys with ``coef, objective, n_rows, n_iter, converged`` for every group that has
     rows. A group with a ``coef`` in ``priors`` is shrunk towards that model instead of zero.
     """
-    objective = Objective.of(penalty, weight)
-    if priors is not None and penalty != "l2":
-        raise ValueError("only a ridge penalty can shrink towards earlier models")
-    l1, l2 = objective.l1, objective.l2
-
-    def solver(groups: _Groups) -> Sequence:
-        cost = Penalty.uniform(groups.prior, l1, l2)
-        start = groups.prior if groups.pilot is None else cost.minimiser(groups.pilot)
-        found = minimise(groups.expand, groups.n_rows, cost, start, stopping)
-        return vectors(found.loss.point), found.objective, groups.n_rows, found.n_iter, found.converged
-
-    schema = "coef array<double>, objective double, n_rows bigint, n_iter int, converged boolean"
-    fits = fit_groups(_with_priors(rows, by, priors), by, _LogisticFitter(width, solver, schema))
-    return fits.where("n_rows > 0")
+    return fit_penalties_by_group(rows, by, width, [penalty], weight, priors, stopping).drop("penalty")
 
 
 def newton_step_by_group(

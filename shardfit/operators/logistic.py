@@ -28,7 +28,7 @@ def _penalty(objective: Objective, loss: DenseLoss, n_rows: float) -> Penalty:
     is_bias = np.arange(loss.n_weights) == loss.width
     pays = ~is_bias | (objective.intercept == "penalized")
     scale = max(n_rows, 1.0) if objective.mean_loss else 1.0
-    ridge = objective.l2 if np.ndim(objective.l2) else objective.l2 * np.diag(pays)
+    ridge = objective.l2 * np.diag(pays)
     center = np.pad(np.asarray(objective.center, float), (0, loss.n_weights - len(objective.center)))
     return Penalty(scale * objective.l1 * pays, scale * ridge, center, is_bias & (objective.intercept == "none"))
 
@@ -56,7 +56,6 @@ def solve(loss: DenseLoss, objectives: Sequence[Objective], stopping: Stopping =
             n_rows=n_rows,
             n_iter=int(solution.n_iter[i]),
             converged=bool(solution.converged[i]),
-            hessian=solution.loss.hessian[i],
         )
         report(fit)
         fits.append(fit)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
@@ -21,12 +20,12 @@ class Objective:
     """Logistic loss + ``l1 * |w|_1`` + ``l2 / 2 * |w - center|^2``.
 
     The loss is summed over the rows, or averaged with ``mean_loss``; the two agree when the
-    penalties differ by the row count. ``l2`` may also be a matrix. A ``penalized`` intercept pays
-    like a coefficient and a ``free`` one pays nothing. ``parts`` restricts the rows.
+    penalties differ by the row count. A ``penalized`` intercept pays like a coefficient
+    and a ``free`` one pays nothing. ``parts`` restricts the rows.
     """
 
     l1: float = 0.0
-    l2: float | np.ndarray = 0.0
+    l2: float = 0.0
     center: Sequence[float] = ()
     intercept: InterceptMode = "none"
     mean_loss: bool = False
@@ -35,7 +34,7 @@ class Objective:
     def __post_init__(self):
         if self.intercept not in ("none", "penalized", "free"):
             raise ValueError(f"unknown intercept mode {self.intercept!r}")
-        if self.l1 < 0 or (np.ndim(self.l2) == 0 and self.l2 < 0):
+        if self.l1 < 0 or self.l2 < 0:
             raise ValueError("penalty weights cannot be negative")
 
     @classmethod
@@ -48,7 +47,7 @@ class Objective:
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted dense model. ``hessian`` is that of the summed, unpenalised loss."""
+    """A fitted dense model."""
 
     coef: list[float]
     intercept: float | None
@@ -56,7 +55,6 @@ class Fit:
     n_rows: int
     n_iter: int
     converged: bool
-    hessian: np.ndarray = field(repr=False, compare=False)
 
     @property
     def weights(self) -> list[float]:

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from shardfit.functions.scalar import ColumnOrName
 from shardfit.kernels.newton import Penalty, Stopping
 from shardfit.operators.dense import DenseLoss
-from shardfit.operators.grouped import fit_by_group
+from shardfit.operators.grouped import fit_penalties_by_group
 from shardfit.operators.logistic import solve
+from shardfit.operators.models import average_models
 from shardfit.operators.objectives import Fit, Objective
-from shardfit.operators.sharding import cut_by_order, shard_starts
-from shardfit.runtime import checkpoint, local_frame, union_all
+from shardfit.operators.sampling import DEFAULT_SEED
+from shardfit.operators.sharding import cut_by_order, random_shard, shard_starts
+from shardfit.runtime import checkpoint, local_frame
 
 # Up to this many shards are fitted in place. More are worth a shuffle, as groups.
 MAX_SHARDS_IN_PLACE = 32
@@ -42,8 +44,8 @@ def fit_shards(
 ) -> DataFrame:
     """One model per penalty and ``shard`` of valid rows, already computed. Penalties share their passes."""
     if n_shards > MAX_SHARDS_IN_PLACE:
-        fits = {name: fit_by_group(rows, ["shard"], width, name, weight, stopping=stopping) for name in penalties}
-        return checkpoint(union_all(own.select(F.lit(name).alias("penalty"), "*") for name, own in fits.items()))
+        fits = fit_penalties_by_group(rows, ["shard"], width, penalties, weight, stopping=stopping)
+        return checkpoint(fits.select("penalty", *fits.drop("penalty").columns))
     with DenseLoss(rows, width, F.col("shard"), n_shards) as loss:
         wanted = [(name, shard) for name in penalties for shard in sorted(loss.pilot)]
         fits = solve(loss, [Objective.of(name, weight, parts=[shard]) for name, shard in wanted], stopping)
@@ -51,6 +53,20 @@ def fit_shards(
     return local_frame(rows.sparkSession, records, SHARD_MODELS)
 
 
+def fit_sharded(
+    rows: DataFrame,
+    width: int,
+    n_shards: int,
+    key: str,
+    penalties: Sequence[str] = ("l2",),
+    weight: float = 1.0,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The averaged model per ``penalty`` over shards drawn by ``key``, which needs no pass to place the rows."""
+    sharded = rows.withColumn("shard", random_shard(key, n_shards, seed))
+    return average_models(fit_shards(sharded, width, n_shards, penalties, weight), ["penalty"], width)
+
+
 def mean_coef(fits: Sequence[Fit]) -> list[float]:
     """The unweighted mean of shard fits, which must all have converged."""
     if not all(fit.converged for fit in fits):

@@ -132,7 +132,7 @@ def _fit_parts(
     rows: DataFrame, part: Column, objectives: Sequence[Objective], settings: SearchSettings
 ) -> dict[int, list[SparseFit]]:
     with_bias = {objective.intercept != "none" for objective in objectives}
-    if len(with_bias) != 1 or any(len(o.center) or o.parts is not None or np.ndim(o.l2) for o in objectives):
+    if len(with_bias) != 1 or any(len(o.center) or o.parts is not None for o in objectives):
         raise ValueError("sparse objectives take plain penalties, and all or none of them has an intercept")
     bias = with_bias.pop()
     with Blocks(rows, part, _COLUMNS, lambda table: tuple(_signed_rows(table, bias))) as blocks:

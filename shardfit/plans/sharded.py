@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shardfit.jobs.sharded import train_sharded, train_sharded_from_csv, train_sharded_resumably
 from shardfit.jobs.studies import compare_solvers, holdout_study
 from shardfit.operators.models import long_form
+from shardfit.operators.objectives import PENALTIES
 from shardfit.operators.scoring import mean_losses
-from shardfit.operators.sharded import average_and_correct, average_by_shard_count
+from shardfit.operators.sharded import average_and_correct, average_by_shard_count, fit_sharded
 from shardfit.operators.sharding import shard_by_order
 from shardfit.operators.validation import assemble, majority_label, valid_rows
 from shardfit.plans import inputs
@@ -59,6 +60,12 @@ def majority_sharded_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
     return _majority_average(spark, data_dir, "l1")
 
 
+def random_sharded_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge and lasso averaged over 64 shards drawn by example id, with the shards that kept each feature."""
+    models = fit_sharded(inputs.examples(spark, data_dir), N_FEATURES, 64, "example_id", PENALTIES)
+    return long_form(models, "coef", "n_nonzero").select("penalty", "feature_idx", "coef", "n_shards", "n_nonzero")
+
+
 def sharded_fit_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved shard models of the CSV training lines, from a run that stops halfway and is restarted."""
     folder = new_run_dir(spark, "resumed_shards")

@@ -65,6 +65,12 @@ def first_line_width(spark: SparkSession, path: str) -> int:
     return first.value.count(",")
 
 
+def usual_width(spark: SparkSession, path: str) -> int:
+    """The number of features on most lines under ``path``, which a header or a broken line does not upset."""
+    commas = F.regexp_count("line_text", F.lit(","))
+    return read_lines(spark, path).where(commas > 0).agg(F.mode(commas, deterministic=True)).first()[0] or 1
+
+
 def read_labeled_csv(spark: SparkSession, path: str, n_features: int | None = None) -> DataFrame:
     """Strictly load ``label, features``: any bad line fails the job.
 

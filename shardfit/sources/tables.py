@@ -54,9 +54,9 @@ class Table:
         self.spark, self.path = spark, str(path)
         self.keys, self.schema, self.partition_by = list(keys), schema, list(partition_by)
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything was committed, optionally under a version below ``before``."""
-        return bool(self._commits(before))
+    def exists(self) -> bool:
+        """Whether anything was committed."""
+        return bool(self._commits())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they stood before a version."""

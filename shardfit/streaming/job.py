@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shardfit.sources.tables import Table
@@ -20,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,22 +45,29 @@ class StreamJob:
             .foreachBatch(self.on_batch)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
         )
-        conf = self.stream.sparkSession.conf
-        settings = {name: conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
-        if state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        # A query copies the session's settings as it starts, so they are put back at once.
-        before = {name: conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                conf.set(name, value)
-            return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+        spark = self.stream.sparkSession
+        with _STARTING:
+            settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+            if state_partitions is not None:
+                settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            with _borrowed_settings(spark, settings):
+                return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+@contextmanager
+def _borrowed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are needed only for that moment."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def upserting(changes: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> StreamJob:

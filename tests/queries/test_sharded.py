@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from shardfit.operators.sharding import random_shard
 from shardfit.plans import inputs_sql, sharded, wide
+from shardfit.sources.catalog import load
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows, rows_of
 
@@ -44,6 +46,16 @@ def test_majority_average(spark, data, query, penalty):
     assert_rows(query(spark, data.path), [(j, c, len(x)) for j, c in enumerate(w)], absolute=1e-8)
 
 
+def test_random_sharded_fit(spark, data):
+    x, y, ids = data.examples()
+    drawn = dict(load(spark, data.path, "examples").select("example_id", random_shard("example_id", 64)).collect())
+    shards, expected = np.array([drawn[example_id] for example_id in ids]), []
+    for penalty, fit in plain.FITS.items():
+        models = np.array([fit(x[shards == shard], y[shards == shard]) for shard in set(shards)])
+        expected += [(penalty, j, c.mean(), len(c), np.count_nonzero(c)) for j, c in enumerate(models.T)]
+    assert_rows(sharded.random_sharded_fit(spark, data.path), expected, absolute=1e-7)
+
+
 def test_sharded_fit_restart(spark, data):
     x, y, _ = data.csv("train")
     expected = [

@@ -18,7 +18,7 @@ def files(tmp_path_factory):
     folder = tmp_path_factory.mktemp("files")
     DataFolder.write(folder, awkward.tables())
     pairs = [f"{y:.0f} " + " ".join(f"{j + 1}:{value}" for j, value in enumerate(x)) for x, y in zip(X, Y)]
-    np.savetxt(folder / "rows.csv", np.column_stack([Y, X]), delimiter=",")
+    np.savetxt(folder / "rows.csv", np.column_stack([Y, X]), delimiter=",", header="exported rows")
     (folder / "train.libsvm").write_text("".join(f"{line} 4:1\n" for line in pairs))
     (folder / "test.libsvm").write_text("\n".join(pairs))
     return folder
@@ -38,7 +38,7 @@ def test_sharded_csv(run, spark, tmp_path):
     for row in metrics:
         w = plain.FITS[row.penalty](X, Y, 3.0)
         assert row.coef == pytest.approx(w, abs=1e-7) and row.auc == pytest.approx(plain.auc(X @ w, Y))
-    sizes = {"metrics": 2, "assignment": 300, "shard_models": 2, "quarantine": 0}
+    sizes = {"metrics": 2, "assignment": 300, "shard_models": 2, "quarantine": 2}
     assert {name: Table(spark, tmp_path / name).read().count() for name in sizes} == sizes
 
 
