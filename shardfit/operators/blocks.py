@@ -14,12 +14,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Input that a task gathers before packing it.
-BLOCK_BYTES = 8 * 2**20
+# Input that a task gathers before packing it. The JVM holds several copies of a block in transit.
+BLOCK_BYTES = 2 * 2**20
 # The most numbers that one pass may return, and so also send out as parameters.
 MAX_PASS_CELLS = 2**25
 # Partial sums are fetched as they are up to this many numbers in all; beyond it Spark adds them first.
@@ -92,7 +91,7 @@ class Blocks:
                 yield pa.record_batch({"part": pa.array(parts, pa.int64()), "block": blocks})
 
         numbered = rows.select((F.lit(0) if part is None else part).cast("long").alias("part"), *columns)
-        self.frame = numbered.mapInArrow(pack_all, "part long, block binary").persist(StorageLevel.MEMORY_AND_DISK)
+        self.frame = numbered.mapInArrow(pack_all, "part long, block binary").persist()
         self.n_tasks = self.frame.rdd.getNumPartitions()
 
     def __enter__(self):

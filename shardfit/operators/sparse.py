@@ -29,6 +29,8 @@ from shardfit.runtime import union_all
 MAX_WEIGHTS = 2**22
 # A shard with at most this many entries is fitted inside one task.
 TASK_ENTRIES = 2**21
+# The most numbers that a process keeps about past steps.
+MAX_REMEMBERED_CELLS = 2**26
 
 _COLUMNS = ["label", "feature_indices", "feature_values"]
 _ROW_COUNT = -1
@@ -46,10 +48,10 @@ def _entries(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
 def _signed_rows(table: pa.Table, bias: bool) -> SparseRows:
     lengths, index, value = _entries(table)
     if bias:
-        ends = np.cumsum(lengths)
-        lengths, index, value = lengths + 1, np.insert(index, ends, INTERCEPT_INDEX), np.insert(value, ends, 1.0)
-    coded = pa.array(index).dictionary_encode()
-    indices, column = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        lengths, index, value = lengths + 1, np.insert(index, starts, INTERCEPT_INDEX), np.insert(value, starts, 1.0)
+    occurring = pa.array(index).unique().sort()
+    indices, column = occurring.to_numpy(), pc.index_in(index, occurring).to_numpy()
     is_full = (lengths == len(indices)).all() and (index.reshape(len(table), len(indices)) == indices).all()
     return SparseRows(lengths, indices, None if is_full else column, value * np.repeat(signs(table["label"]), lengths))
 
@@ -86,6 +88,11 @@ def _describe_parts(blocks: Blocks, max_weights: int) -> dict[int, _Part] | None
     return parts
 
 
+def _affordable(settings: SearchSettings, n_weights: int) -> SearchSettings:
+    """Remember fewer steps if the searches of one process would not fit its memory; that costs only iterations."""
+    return settings._replace(corrections=min(settings.corrections, MAX_REMEMBERED_CELLS // (2 * n_weights + 1)))
+
+
 def _start_search(part: _Part, objective: Objective, settings: SearchSettings) -> QuasiNewton:
     pays = (part.indices != INTERCEPT_INDEX) | (objective.intercept == "penalized")
     scale = pays * float(part.n_rows if objective.mean_loss else 1)
@@ -116,6 +123,7 @@ def _advance(blocks: Blocks, parts: dict[int, _Part], searches: list[tuple[int,
 def _search_together(
     blocks: Blocks, parts: dict[int, _Part], objectives: Sequence[Objective], settings: SearchSettings
 ) -> dict[int, list[SparseFit]]:
+    settings = _affordable(settings, len(objectives) * sum(len(part.indices) for part in parts.values()))
     searches = {number: [_start_search(part, o, settings) for o in objectives] for number, part in parts.items()}
     while running := [(number, s) for number, own in searches.items() for s in own if not s.finished]:
         _advance(blocks, parts, running)
@@ -178,7 +186,8 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
     def fit_in_task(table: pa.Table) -> pa.Table:
         shard = _signed_rows(table, objective.intercept != "none")
         width = len(shard.indices)
-        search = _start_search(_Part(len(table), shard.indices, *shard.sums(np.zeros(width))[1:]), objective, settings)
+        part = _Part(len(table), shard.indices, *shard.sums(np.zeros(width))[1:])
+        search = _start_search(part, objective, _affordable(settings, width))
         while not search.finished:
             search.update(*shard.sums(search.trial))
         columns = pa.repeat(table["shard"][0], width), shard.indices, search.weights, np.full(width, search.converged)

@@ -70,7 +70,8 @@ def wide_lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_sharded_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge averaged over ten consecutive shards of the wide lines; a shard without an index counts as 0."""
-    n_shards, settings = 10, SearchSettings(tol=1e-6, corrections=30)
+    # A weak penalty on rare features is badly conditioned, and a long memory halves the iterations.
+    n_shards, settings = 10, SearchSettings(tol=1e-6, corrections=100)
     with cached(inputs.sparse_lines(spark, data_dir)) as rows:
         weights = fit_sparse_shards(shard_by_order(rows, n_shards, ["line_id"]), Objective(l2=1.0), settings)
         return checkpoint(average_sparse_models(weights, n_shards))

@@ -39,8 +39,7 @@ def probability(margin):
 
 
 def loss(x, y, w) -> float:
-    margin = x @ w
-    return float(np.sum(np.logaddexp(0, margin) - y * margin))
+    return float(np.sum(np.logaddexp(0, (1 - 2 * y) * (x @ w))))
 
 
 def mean_loss(x, y, w) -> float | None:
