@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shardfit.operators.sampling import append_bias
 from shardfit.operators.validation import rejected_rows, valid_rows
-from shardfit.runtime import cached, concurrently
+from shardfit.runtime import concurrently
 from shardfit.sources import csv, libsvm
 from shardfit.sources.tables import Table, publish
-from shardfit.sources.text import accepted
+from shardfit.sources.text import accepted, cache_parsed
 
 
 def load_csv_lines(lines: DataFrame, width: int, output_dir: str) -> dict[str, Table]:
@@ -18,14 +18,14 @@ def load_csv_lines(lines: DataFrame, width: int, output_dir: str) -> dict[str, T
     spark = lines.sparkSession
     rows = Table(spark, f"{output_dir}/rows", partition_by=["dataset"])
     quarantine = Table(spark, f"{output_dir}/quarantine")
-    with cached(csv.parse_csv(lines, width)) as parsed:
+    with cache_parsed(csv.parse_csv(lines, width)) as parsed:
         concurrently(spark, lambda: rows.replace(accepted(parsed)), lambda: quarantine.replace(csv.rejected(parsed)))
     return {"rows": rows, "quarantine": quarantine}
 
 
 def load_libsvm_lines(lines: DataFrame, output_dir: str) -> dict[str, Table]:
     """Parse LIBSVM lines once into sparse ``rows``, their ``width``, a ``quarantine`` and the ``skipped`` lines."""
-    with cached(libsvm.parse_libsvm(lines)) as parsed:
+    with cache_parsed(libsvm.parse_libsvm(lines)) as parsed:
         return publish(
             output_dir,
             rows=accepted(parsed),

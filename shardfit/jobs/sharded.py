@@ -15,10 +15,10 @@ from shardfit.operators.sampling import DEFAULT_SEED
 from shardfit.operators.scoring import evaluate_models
 from shardfit.operators.sharded import SHARD_MODELS, fit_shards
 from shardfit.operators.sharding import shard_by_order, shard_shuffled
-from shardfit.runtime import cached, concurrently
+from shardfit.runtime import concurrently
 from shardfit.sources import csv
 from shardfit.sources.tables import Table, publish
-from shardfit.sources.text import accepted, read_lines
+from shardfit.sources.text import accepted, cache_parsed, read_lines
 
 
 def train_sharded(
@@ -41,13 +41,14 @@ def train_sharded_from_csv(
 ) -> DataFrame:
     """Average ridge and lasso fits over shuffled shards of CSV files, and test both averages.
 
-    Publishes ``quarantine``, the ``assignment`` of lines to shards, ``shard_models``, ``models``
-    and ``metrics``, and returns the last. Without ``n_features``, most training lines set it.
+    Publishes ``quarantine``, the ``assignment`` of each ``line_key`` to a shard, ``shard_models``,
+    ``models`` and ``metrics``, and returns the last. Without ``n_features``, the width is that of
+    most training lines.
     """
     width = csv.usual_width(spark, train_path) if n_features is None else n_features
     with (
-        cached(csv.parse_csv(read_lines(spark, train_path), width)) as train,
-        cached(csv.parse_csv(read_lines(spark, test_path), width)) as test,
+        cache_parsed(csv.parse_csv(read_lines(spark, train_path), width)) as train,
+        cache_parsed(csv.parse_csv(read_lines(spark, test_path), width)) as test,
     ):
         sharded, _ = concurrently(
             spark,

@@ -16,10 +16,10 @@ from shardfit.operators.objectives import Objective, SparseFit
 from shardfit.operators.profiles import sparse_shape
 from shardfit.operators.sampling import DEFAULT_SEED, TEST, TRAIN, split
 from shardfit.operators.sparse import fit_sparse, score_with_weights
-from shardfit.runtime import cached, concurrently, local_frame
+from shardfit.runtime import concurrently, local_frame
 from shardfit.sources import libsvm
 from shardfit.sources.tables import Table, publish
-from shardfit.sources.text import accepted, read_lines
+from shardfit.sources.text import accepted, cache_parsed, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -71,8 +71,8 @@ def train_ridge_from_libsvm(
     Returns None if the training files have no entries.
     """
     with (
-        cached(libsvm.parse_libsvm(read_lines(spark, train_path))) as train,
-        cached(libsvm.parse_libsvm(read_lines(spark, test_path))) as test,
+        cache_parsed(libsvm.parse_libsvm(read_lines(spark, train_path))) as train,
+        cache_parsed(libsvm.parse_libsvm(read_lines(spark, test_path))) as test,
     ):
         fits, shape, _ = concurrently(
             spark,
@@ -104,7 +104,7 @@ def train_lasso_from_libsvm(
     Returns None if no line is left to train on.
     """
     table = Table(spark, f"{output_dir}/sides", partition_by=["side"])
-    with cached(libsvm.parse_libsvm(read_lines(spark, path))) as parsed:
+    with cache_parsed(libsvm.parse_libsvm(read_lines(spark, path))) as parsed:
         drawn = split(accepted(parsed), "line_key", train_share, seed).select(*libsvm.SPARSE_COLUMNS, "side")
         bad_lines = libsvm.rejected(parsed)
         concurrently(spark, lambda: table.replace(drawn), lambda: publish(output_dir, quarantine=bad_lines))

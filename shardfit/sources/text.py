@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.runtime import cached
 from shardfit.sources.folders import from_folder_name, to_folder_name
 
 OK = "ok"
@@ -47,6 +50,11 @@ def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
     lines.select(*names, text.alias("value")).write.partitionBy(*folders).text(str(path), lineSep="\n")
 
 
+def cache_parsed(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep parsed lines for the length of a ``with`` block. Only lines that were not accepted keep their text."""
+    return cached(parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are in order, without their text."""
     return parsed.where(F.col("status") == OK).drop("status", "line_text")

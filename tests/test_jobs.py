@@ -1,6 +1,7 @@
 """What the batch jobs publish, and how they stop, resume and repeat."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -148,3 +149,10 @@ def test_a_descent_that_crashes_keeps_the_steps_of_its_finished_passes(spark, tm
     assert Table(spark, tmp_path / "history").read().count() == 1
     history = train_by_descent(rows, 4, tmp_path).history.select("iteration", "objective")
     assert_rows(history, list(enumerate(plain.descent(x, y)[1], 1)))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
+        runtime.shared_dir(session)
