@@ -95,6 +95,31 @@ def test_a_stream_takes_nothing_twice(run, files):
         assert sum(row.n_positive + row.n_negative for row in published) == n_scores
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "stored", "table"),
+    [
+        ("score", "examples", "stored_models", "predictions"),
+        ("shard-average", "shard_results", None, "averages"),
+        ("daily-accuracy", "score_log", None, "metrics"),
+        ("sensor-moments", "readings", None, "moments"),
+        ("mixture-stats", "readings", "stored_mixtures", "statistics"),
+        ("learn-logistic", "examples", None, "model"),
+        ("learn-mixtures", "readings", "stored_mixtures", "mixtures"),
+    ],
+)
+def test_each_stream_fills_its_table(run, job, source, stored, table):
+    models = f"--models {{files}}/{stored}.parquet" if stored else ""
+    assert run(f"stream {job} {{files}}/{source}.parquet {{out}} {models}", table)
+
+
+def test_csv_files_are_ingested_as_they_arrive(run, tmp_path):
+    for dataset in ("train", "test"):
+        (tmp_path / "inbox" / f"dataset={dataset}").mkdir(parents=True)
+        (tmp_path / "inbox" / f"dataset={dataset}" / "part.csv").write_text("label,x\n1,0.5\n")
+        rows = run("stream ingest-csv {out}/inbox {out} --features 1", "rows")
+    assert sorted(map(tuple, rows)) == [("test", 1.0, [0.5]), ("train", 1.0, [0.5])]
+
+
 def test_query(run):
     (row,) = run("query roc_auc_overall {files} --output {out}")
     assert 0.5 < row.auc < 1
