@@ -1,14 +1,32 @@
-"""Array helpers for the work inside one task."""
+"""Helpers for the work inside one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+MAX_MEMO_KEY = 64
+
+
+class Memo(dict):
+    """The results of a function by argument. It skips long arguments and starts afresh when it is full."""
+
+    def __init__(self, function: Callable, capacity: int):
+        super().__init__()
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, key: Sized):
+        result = self._function(key)
+        if len(key) <= MAX_MEMO_KEY:
+            if len(self) >= self._capacity:
+                self.clear()
+            self[key] = result
+        return result
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one (the SplitMix64 finaliser)."""
@@ -73,12 +91,17 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a column without nulls into slices that exceed ``max_bytes`` by at most one text."""
-    sizes = pc.binary_length(texts).to_numpy() + 1
+    """Cut a column into slices that exceed ``max_bytes`` by at most one text."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     cuts = np.flatnonzero(opens_run(offsets_of(sizes)[:-1] // max_bytes))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches cut by :func:`text_slices` of one column."""
+    return (batch[part] for batch in batches for part in text_slices(batch[column], max_bytes))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer column so that no value of it spans two of them."""
     held: list[pa.RecordBatch] = []

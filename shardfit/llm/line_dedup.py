@@ -61,14 +61,14 @@ def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
 
     marks = F.transform("lines", lambda line, number: _mark(number, F.hash(line)))
     kept = F.transform(F.array_except(marks, "removed"), lambda mark: F.get("lines", _line_number(mark)))
-    n_removed = F.nvl(F.array_size("removed"), F.lit(0))
-    return split.select(
+    n_removed = F.nvl(F.array_size("lines") - F.array_size("kept"), F.lit(0))
+    return split.withColumn("kept", F.when(F.isnotnull("removed"), kept)).select(
         "doc_id",
         "row",
-        F.when(n_removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(n_removed > 0, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"),
         F.nvl(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         n_removed.cast("long").alias("n_removed"),
-        ((n_removed > 0) & (n_removed == F.array_size(F.filter("lines", _is_filled)))).alias("is_emptied"),
+        ((n_removed > 0) & ~F.exists("kept", _is_filled)).alias("is_emptied"),
     )
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from shardfit.runtime import new_run_dir
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -18,6 +22,18 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared one, which is removed at the end of a ``with`` block."""
+    folder = new_run_dir(spark, purpose)
+    system, path = locate(folder)
+    system.create_dir(path)
+    try:
+        yield folder
+    finally:
+        system.delete_dir(path)
+
+
 class PendingFile:
     """A file that bears a hidden, unique name until it is complete, so that no reader sees half of it."""
 

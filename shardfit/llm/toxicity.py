@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.draws import uniform
 from shardfit.functions.scalar import sigmoid
-from shardfit.llm.arrays import find, list_array, mix, offsets_of, owners, text_slices
+from shardfit.llm.arrays import find, list_array, mix, offsets_of, opens_run, owners, text_chunks
 from shardfit.llm.frames import attach, id_and_text, materialize, text_function
 from shardfit.llm.words import Words, hash_spans, is_alphanumeric, split_words
 from shardfit.operators.logistic import fit_ridge
@@ -33,6 +33,8 @@ from shardfit.operators.logistic import fit_ridge
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Text whose features a task counts at a time.
 COUNTING_BYTES = 2**21
+# A feature's log-likelihood ratio must reach this multiple of the logarithm of the number of features.
+SIGNIFICANCE = 0.7
 # Intercept and slope that map evidence to log-odds where the labels say nothing else.
 PRIOR_CALIBRATION = (-4.0, 1.0)
 
@@ -60,7 +62,7 @@ def train_toxicity(
     labels: DataFrame,
     max_labels: int = 1_000_000,
     max_features: int = 1_000_000,
-    prior_count: float = 2.0,
+    prior_count: float = 0.5,
     min_log_odds: float = 2.5,
     gap_cost: float = 0.05,
 ) -> ToxicityModel:
@@ -132,7 +134,8 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
     """``feature, toxic, clean``: in how many documents of each class a feature occurs, copies counting once.
 
     Copies and near copies show a word between the same neighbours. A count is therefore held to the number
-    of distinct neighbourhoods, which a 64-bit linear counter estimates for as long as it is not full.
+    of distinct neighbourhoods, which a 64-bit linear counter estimates for as long as it is not full. A stem is
+    likewise held to its number of distinct words, so that one insult does not taint all that begin like it.
     """
 
     def independent(kind: str) -> Column:
@@ -152,7 +155,8 @@ def _lexicon(counts: DataFrame, prior_count: float, min_log_odds: float, max_fea
         ratio = F.log((toxic / share + prior_count) / (clean / (1 - share) + prior_count))
         terms = (n * F.log(F.try_divide(n, (toxic + clean) * p)) for n, p in ((toxic, share), (clean, 1 - share)))
         likelihood_ratio = sum(F.nvl(term, F.lit(0.0)) for term in terms)
-        return F.when((ratio >= min_log_odds) & (likelihood_ratio >= math.log1p(n_features) / 2), ratio).otherwise(0.0)
+        is_significant = likelihood_ratio >= SIGNIFICANCE * math.log1p(n_features)
+        return F.when(is_significant & (ratio >= min_log_odds), ratio).otherwise(0.0)
 
     toxic, clean = F.col("toxic"), F.col("clean")
     rated = counts.where(toxic >= 1).select(
@@ -173,7 +177,7 @@ def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
     model = replace(model, rate=(n_segments + 1) / (n_words + 1), decay=(n_segments + 1) / (mass + 1))
     features = F.array(F.lit(1.0), _evidence(model))
     rows = scanned.select(F.col("is_toxic").cast("double").alias("label"), features.alias("features"))
-    intercept, slope = fit_ridge(rows, 2, weight=1.0, center=PRIOR_CALIBRATION).coef.tolist()
+    intercept, slope = fit_ridge(rows, 2, weight=1.0, center=PRIOR_CALIBRATION).coef
     return replace(model, calibration=(intercept, max(slope, 0.0)))
 
 
@@ -216,27 +220,28 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[part] for batch in batches for part in text_slices(batch["text"], COUNTING_BYTES)):
+    for chunk in text_chunks(batches, COUNTING_BYTES):
         words, codes, features = _features(chunk["text"])
         doc, hashes = owners(np.diff(words.offsets)), features[codes, 0].view(np.uint64)
         neighbours, adjacent = np.zeros(len(doc), np.uint64), doc[1:] == doc[:-1]
         neighbours[1:] += hashes[:-1] * adjacent
         neighbours[:-1] -= hashes[1:] * adjacent
-        context = np.uint64(1) << (mix(neighbours) >> 58)
 
+        # One entry for each feature of each word's first occurrence in a document.
         numbers, distinct = pd.factorize(features.ravel())
-        word = np.unique(doc * len(features) + codes, return_index=True)[1]
-        feature = numbers.reshape(features.shape)[codes[word]].ravel()
-        word = np.repeat(word, features.shape[1])
-        once = np.unique(doc[word] * len(distinct) + feature, return_index=True)[1]
-        word, feature = word[once], feature[once]
+        firsts = np.unique(doc * len(features) + codes, return_index=True)[1]
+        is_stem = features[codes[firsts]] != features[codes[firsts], :1]
+        word, column = np.nonzero(is_stem | (np.arange(features.shape[1]) == 0))
+        word = firsts[word]
+        feature = numbers.reshape(features.shape)[codes[word], column]
+        context = np.uint64(1) << (np.where(column > 0, hashes[word], mix(neighbours)[word]) >> 58)
 
         columns = {"feature": distinct}
         is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[doc[word]]
         for kind, own in (("toxic", is_toxic), ("clean", ~is_toxic)):
-            contexts = np.zeros(len(distinct), np.uint64)
-            np.bitwise_or.at(contexts, feature[own], context[word[own]])
-            columns[f"{kind}_docs"] = np.bincount(feature[own], minlength=len(distinct))
+            contexts, pairs = np.zeros(len(distinct), np.uint64), np.sort(feature[own] * len(chunk) + doc[word[own]])
+            np.bitwise_or.at(contexts, feature[own], context[own])
+            columns[f"{kind}_docs"] = np.bincount(pairs[opens_run(pairs)] // len(chunk), minlength=len(distinct))
             columns[f"{kind}_contexts"] = contexts.view(np.int64)
         yield pa.record_batch(columns)
 
