@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import Memo, list_array, offsets_of, text_chunks
+from shardfit.llm.arrays import Memo, list_array, offsets_of, ranges, text_chunks
 from shardfit.llm.frames import CHUNK_BYTES, id_and_text
 from shardfit.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
@@ -40,12 +40,15 @@ def encode_documents(docs: DataFrame, model: PieceModel, round_trip: bool = Fals
     Null and empty texts have no ids. Repeated rows and null ids pass through, other columns are
     ignored, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": vars(model)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(PieceModel(**shared.value)), Decoder(PieceModel(**shared.value))
+        # A worker keeps a broadcast value between tasks, and with it what its encoder has learnt.
+        if "codec" not in shared.value:
+            shared.value["codec"] = [kind(PieceModel(**shared.value["model"])) for kind in (Encoder, Decoder)]
+        encoder, decoder = shared.value["codec"]
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            result = pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"].to_pylist())})
+            result = pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
             yield result.append_column("decoded", decoder.decode(result["ids"])) if round_trip else result
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * round_trip)
@@ -63,7 +66,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Encoder:
-    """Encodes texts one word at a time, since no piece reaches from a word into the spaces after it."""
+    """Cuts texts into *words* wherever no piece can reach across, and encodes each distinct word once."""
 
     def __init__(self, model: PieceModel):
         self._model = model
@@ -79,41 +82,50 @@ class Encoder:
             self._automaton.add_word(piece[::-1], (*filter(self._scores.__contains__, shorter), piece[0]))
         self._automaton.make_automaton()
 
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._scores)
-        self._split: Callable[[str], list[str]] = re.compile("(?s).+" if spans_words else " *[^ ]+| +").findall
+        # By two neighbouring bytes: whether they lie within one character, or next to each other in some piece.
+        self._is_bound = np.tile(np.arange(256) & 0xC0 == 0x80, (256, 1))
+        for piece in self._scores:
+            for first, second in pairwise(piece.replace(SPACE, " ").encode()):
+                self._is_bound[first, second] = True
         self._words = Memo(self._encode_word, REMEMBERED_WORDS)
         self._compatible = Memo(partial(_stay_apart, self._scores), REMEMBERED_PAIRS)
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self._words.__getitem__, self._split(self._normalized(text)))) for text in texts]
-        return list_array(offsets_of([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), np.int32))
-
-    def _normalized(self, text: str) -> str:
+        normalized = [self._normalized(text) for text in texts.cast(pa.binary()).to_pylist()]
+        data, bounds = np.frombuffer(b"".join(normalized), np.uint8), offsets_of(list(map(len, normalized)))
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_bound.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+
+        packed = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        lengths, codes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4, words.indices.to_numpy()
+        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(lengths)[codes], lengths[codes])]
+        return list_array(offsets_of(lengths[codes])[np.searchsorted(cuts, bounds)], ids)
+
+    def _normalized(self, text: bytes) -> bytes:
         if self._model.squeezes_spaces:
-            text = re.sub(" +", " ", text).strip(" ").rstrip(" " + SPACE)
-        return (" " + text if text and self._model.adds_prefix else text).replace(SPACE, " ")
+            text = re.sub(" +", " ", text.decode()).strip(" ").rstrip(" " + SPACE).encode()
+        return (b" " + text if text and self._model.adds_prefix else text).replace(SPACE.encode(), b" ")
 
     def _encode_word(self, word: str) -> bytes:
-        return b"".join([self._ids.get(piece) or self._spelled(piece) for piece in self._backtrack(word)])
-
-    def _backtrack(self, word: str) -> list[str]:
         """Positions count the characters that follow, so the last one is 0 and the end is -1."""
-        backwards, compatible = word.replace(" ", SPACE)[::-1], self._compatible
+        backwards, compatible, ids = word.replace(" ", SPACE)[::-1], self._compatible, self._ids
         longest_first = dict(reversed(list(self._automaton.iter(backwards))))
-        failed, chosen, position = bytearray(len(word) // 8 + 1), [], len(word) - 1
+        failed, chosen, position = bytearray(len(word) // 8 + 1), [""], len(word) - 1
         while position >= 0:
-            previous = chosen[-1] if chosen else ""
             for piece in longest_first.get(position) or backwards[position]:
                 following = position - len(piece)
-                if not failed[following >> 3] >> (following & 7) & 1 and compatible[previous, piece]:
+                if not failed[following >> 3] >> (following & 7) & 1 and compatible[chosen[-1], piece]:
                     chosen.append(piece)
                     position = following
                     break
             else:
                 failed[position >> 3] |= 1 << (position & 7)
                 position += len(chosen.pop())
-        return chosen
+        return b"".join([ids.get(piece) or self._spelled(piece) for piece in chosen[1:]])
 
     def _spelled(self, character: str) -> bytes:
         """The byte pieces of a character that the vocabulary lacks."""

@@ -32,7 +32,7 @@ def codecs(request, tmp_path_factory):
 @given(st.lists(st.text() | TRICKY.map("".join), max_size=4))
 def test_ids_are_the_librarys(codecs, texts):
     library, encoder, _ = codecs
-    assert encoder.encode(texts).to_pylist() == [library.encode(text) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
@@ -47,7 +47,7 @@ def test_runs_and_random_joins_of_pieces(codecs):
     rng, pieces = random.Random(0), piece_model().pieces[259:]
     texts = [unit * n for unit in (" ", "=", "-", ".", "a", "ab", "*/", "the") for n in (*range(70), 5001)]
     texts += ["".join(rng.choices(pieces, k=6)).replace("▁", rng.choice(["", " "])) for _ in range(3000)]
-    assert encoder.encode(texts).to_pylist() == library.encode(texts)
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library.encode(texts)
 
 
 def test_documents_are_encoded_and_decoded_whole(spark):
