@@ -78,4 +78,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="the folder that gets one table per stage")
     arguments = parser.parse_args()
-    run(SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate(), arguments.data_dir, arguments.output_dir)
+    run(SparkSession.builder.getOrCreate(), arguments.data_dir, arguments.output_dir)

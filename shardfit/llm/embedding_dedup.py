@@ -174,10 +174,12 @@ def _query_shards(folder: str, n_shards: int, closeness: Closeness, batches: Ite
                 continue
             nodes, layers = stored["nodes"], np.split(stored["links"].reshape(-1, 2 * LINKS), stored["layer_ends"][:-1])
             graph = SmallWorld(stored["vectors"].reshape(len(nodes), -1), layers)
-            query, cluster = np.divmod(_hits(graph, stored["clusters"], queries, stored["beam"][0], closeness), len(nodes))
+            hits = _hits(graph, stored["clusters"], queries, stored["beam"][0], closeness)
+            query, cluster = np.divmod(hits, len(nodes))
             # A vector belongs to its own cluster even if the search misses it, and a lone one needs no verifying.
             own = np.flatnonzero(np.isin(nodes, asking))
-            node, root = np.concatenate([asking[query], nodes[own]]), nodes[np.concatenate([cluster, stored["clusters"][own]])]
+            node = np.concatenate([asking[query], nodes[own]])
+            root = nodes[np.concatenate([cluster, stored["clusters"][own]])]
             node, root = node[node != root], root[node != root]
             roots = np.unique(root)
             yield pa.record_batch({"cluster": np.concatenate([root, roots]), "node": np.concatenate([node, roots])})

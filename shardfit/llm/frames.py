@@ -71,7 +71,8 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true",
     summed = salted.groupBy(key).agg(
         F.expr("bit_or(shiftleft(1L, salt))").alias("salts"), *(total.alias(name) for name, total in totals.items())
     )
-    used = summed.where(having).withColumn("salt", F.expr("explode(filter(sequence(0, 63), s -> getbit(salts, s) = 1))"))
+    each_salt = F.expr("explode(filter(sequence(0, 63), s -> getbit(salts, s) = 1))")
+    used = summed.where(having).withColumn("salt", each_salt)
     return salted.join(used.drop("salts"), [key, "salt"]).drop("salt")
 
 

@@ -41,6 +41,8 @@ SLACK = 4.5
 # Shingles per dense matrix product when two blocks of sets are intersected.
 PRODUCT_WIDTH = 4096
 
+_SKETCH = "fingerprint binary, n_bytes long, tokens array<short>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,9 +67,10 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     single document, whose text is chosen by hash if they differ. Other columns are ignored.
     """
     texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("choice", F.xxhash64("text"))
-    sketch = text_function(lambda: partial(_sketch, similarity), "fingerprint binary, n_bytes long, tokens array<short>")
+    sketch = text_function(lambda: partial(_sketch, similarity), _SKETCH)
     sketches = texts.select(F.col("doc_id").alias("id"), "choice", sketch().alias("sketch"))
-    members, nodes = fold_copies(sketches.groupBy("id").agg(F.min_by("sketch", "choice").alias("s")).select("id", "s.*"))
+    one_per_id = sketches.groupBy("id").agg(F.min_by("sketch", "choice").alias("sketch"))
+    members, nodes = fold_copies(one_per_id.select("id", "sketch.*"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         found = attach(texts.withColumnRenamed("doc_id", "node"), wanted, ["node"], "semi")

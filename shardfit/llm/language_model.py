@@ -35,6 +35,8 @@ SHARD_TOKENS = 3 * 2**19
 MAX_SHARDS = 2**16
 SAMPLES_PER_SHARD = 32
 
+_COUNTED_SHARDS = "shard long, edges string, arrays array<binary>"
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -90,7 +92,7 @@ def _train(blocks: DataFrame, scratch: str, folder: str, order: int) -> tuple[Ng
     model = NgramModel(folder, order, len(boundaries) + 1, vocabulary)
 
     counted = by_shard(blocks.mapInArrow(partial(_send_ngrams, scratch, model, True), PARCELS), model.n_shards)
-    shards = materialize(counted.mapInArrow(partial(_write_trie, model), "shard long, edges string, arrays array<binary>"))
+    shards = materialize(counted.mapInArrow(partial(_write_trie, model), _COUNTED_SHARDS))
     corrections = _corrections([json.loads(edges) for (edges,) in shards.select("edges").collect()], order)
     weigh = partial(_write_weights, model, blocks.sparkSession.sparkContext.broadcast(corrections))
     shards.mapInArrow(weigh, "shard long").write.format("noop").mode("overwrite").save()
@@ -104,8 +106,8 @@ def _score(blocks: DataFrame, scratch: str, model: NgramModel) -> DataFrame:
     # A corpus much larger than the model's gives each shard's questions to several tasks.
     n_tokens = blocks.selectExpr("sum(aggregate(n_tokens, 0L, (a, b) -> a + b))").first()[0] or 0
     n_turns = max(1, round(n_tokens / max(model.vocabulary.n_tokens, SHARD_TOKENS)))
-    questions = by_shard(blocks.mapInArrow(partial(_send_ngrams, scratch, model, False), PARCELS), model.n_shards, n_turns)
-    answers = questions.mapInArrow(partial(_answer, model), PARCELS)
+    questions = blocks.mapInArrow(partial(_send_ngrams, scratch, model, False), PARCELS)
+    answers = by_shard(questions, model.n_shards, n_turns).mapInArrow(partial(_answer, model), PARCELS)
     both = blocks.withColumn("shard", F.lit(-1)).unionByName(answers, allowMissingColumns=True)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     return materialize(gathered(both, "block", "shard").mapInArrow(partial(_sum_scores, scratch, model), schema))
@@ -176,7 +178,8 @@ def _write_trie(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterato
         "nodes": [[edge(depth, at) for at in (0, -1)[: len(level)]] for depth, level in enumerate(totals)],
         "rare": [[int(np.count_nonzero(level[1:-1] == times)) for times in (1, 2)] for level in totals],
     }
-    yield pa.record_batch({"shard": [shard], "edges": [json.dumps(edges)], "arrays": [list(map(pack, totals + fanouts))]})
+    arrays = [pack(values) for values in totals + fanouts]
+    yield pa.record_batch({"shard": [shard], "edges": [json.dumps(edges)], "arrays": [arrays]})
 
 
 def _corrections(shards: list[dict], order: int) -> tuple[dict, dict, list[float]]:
@@ -212,7 +215,8 @@ def _write_weights(model: NgramModel, corrections, batches: Iterator[pa.RecordBa
         for depth, children in enumerate(fanouts, 1):
             discount, contexts = discounts[depth], totals[depth - 1]
             weights[f"own{depth}"] = quantize((totals[depth] - discount) / np.repeat(contexts, children))
-            weights[f"backoff{depth}"] = quantize(discount * corrected(children, nodes[depth - 1], full_fanouts) / contexts)
+            all_children = corrected(children, nodes[depth - 1], full_fanouts)
+            weights[f"backoff{depth}"] = quantize(discount * all_children / contexts)
         write_arrays(model.folder, f"weights-{row['shard']}", weights)
         yield pa.record_batch({"shard": [row["shard"]]})
 

@@ -119,7 +119,8 @@ def _suspects(texts: DataFrame, distinct: DataFrame, tolerance: Tolerance) -> Da
     wanted = F.collect_list(F.struct("number", "key", "n_blocks")).alias("wanted")
     by_document = attach(entries, shared, ["key"]).groupBy("doc_id").agg(wanted)
 
-    split = attach(texts, by_document, ["doc_id"], values=4 * F.size("wanted")).withColumn("lines", F.split("text", "\n"))
+    holders = attach(texts, by_document, ["doc_id"], values=4 * F.size("wanted"))
+    split = holders.withColumn("lines", F.split("text", "\n"))
     lines = split.select("doc_id", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
     return materialize(
         lines.select(

@@ -48,8 +48,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, the decision that follows, and its toxic passages."""
     docs = spread(load(spark, data_dir, "documents"))
     scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted.alias("predicted"), "passages")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted, "passages")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

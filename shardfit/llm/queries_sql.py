@@ -22,7 +22,9 @@ def _classes(table: str, key: str) -> str:
 
 NEAR_DUPLICATE_CLASSES = rf"""
 WITH RECURSIVE
-    shingles AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM ({_shingles("documents", "doc_id", r"[^ \t-\r]+")})),
+    shingles AS (
+        SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM ({_shingles("documents", "doc_id", r"[^ \t-\r]+")})
+    ),
     links AS (
         SELECT x.doc_id AS a, y.doc_id AS b FROM shingles x JOIN shingles y USING (shingle)
         WHERE x.doc_id != y.doc_id
@@ -50,7 +52,8 @@ WARC_ROUND_TRIP = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
 ), linked AS (
-    SELECT *, if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
+    SELECT *,
+        if(payload_bytes >= 1000, nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,

@@ -107,7 +107,8 @@ def self_labelled_samples(docs: DataFrame, max_samples: int = 50_000) -> DataFra
     drawn = drawn.select("doc_id", "turn", words.alias("words"))
     capitalised = F.array_join(F.transform("words", lambda word: F.initcap(word)), "")
     styles = [F.array_join("words", joint) for joint in ("", "_", "-", "/")]
-    styles += [F.upper(styles[1]), capitalised, F.concat(F.lower(F.left(capitalised, F.lit(1))), F.substr(capitalised, F.lit(2)))]
+    camel = F.concat(F.lower(F.left(capitalised, F.lit(1))), F.substr(capitalised, F.lit(2)))
+    styles += [F.upper(styles[1]), capitalised, camel]
     number = below(10 ** (1 + below(4, "digits")), "number").cast("string")
     endings = [number, F.concat(F.lit("_"), number), F.concat(F.lit("-"), number, F.lit("-")), *[F.lit("")] * 9]
     identifier = F.concat(one_of("style", *styles), one_of("ending", *endings))
@@ -115,7 +116,8 @@ def self_labelled_samples(docs: DataFrame, max_samples: int = 50_000) -> DataFra
     digest = F.sha2(F.concat_ws(" ", "doc_id", "turn"), 512)
     base64 = F.regexp_replace(F.base64(F.unhex(digest)), r"[\s=]", "")
     base62 = F.translate(base64, "+/", "")
-    alphabets = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62)]
+    url_safe = F.translate(base64, "+/", "-_")
+    alphabets = [digest, F.upper(digest), base64, url_safe, base62, F.upper(base62), F.lower(base62)]
     key = F.left(one_of("alphabet", *alphabets), 16 + below(32, "length"))
     return drawn.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_secret"))
 

@@ -44,7 +44,8 @@ class SmallWorld:
     def _descend(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         nodes, cosines = np.zeros((len(queries), 1), np.int32), queries @ self.vectors[:1].T
         for layer in self.layers:
-            nodes, cosines = self._explore(layer, queries, nodes, cosines, beam if layer is self.layers[-1] else DESCENT_BEAM)
+            width = beam if layer is self.layers[-1] else DESCENT_BEAM
+            nodes, cosines = self._explore(layer, queries, nodes, cosines, width)
         return nodes, cosines
 
     def _explore(self, layer: np.ndarray, queries: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, beam: int):
@@ -82,7 +83,8 @@ class SmallWorld:
         nodes, cosines = self._descend(own, BUILD_BEAM)
         among = own @ own.T
         np.fill_diagonal(among, _NOTHING)
-        nodes, cosines = _nearest(np.hstack([nodes, np.tile(new, (len(new), 1))]), np.hstack([cosines, among]), BUILD_BEAM)
+        candidates = np.hstack([nodes, np.tile(new, (len(new), 1))])
+        nodes, cosines = _nearest(candidates, np.hstack([cosines, among]), BUILD_BEAM)
         layer[new, :LINKS] = chosen = self._diverse(nodes, cosines, LINKS, close)
 
         source, target = np.repeat(new, LINKS)[chosen.ravel() >= 0], chosen[chosen >= 0]
@@ -95,7 +97,8 @@ class SmallWorld:
         layer[targets] = both[:, : 2 * LINKS]
         overfull = np.flatnonzero(both[:, 2 * LINKS] >= 0)
         for part in (overfull[at : at + len(new)] for at in range(0, len(overfull), len(new))):
-            closeness = np.where(both[part] >= 0, _cosines(self.vectors, both[part], self.vectors[targets[part]]), _NOTHING)
+            closeness = _cosines(self.vectors, both[part], self.vectors[targets[part]])
+            closeness[both[part] < 0] = _NOTHING
             layer[targets[part]] = self._diverse(*_nearest(both[part], closeness, 3 * LINKS), 2 * LINKS, close)
         return new[np.nonzero(cosines >= close)[0]], nodes[cosines >= close]
 

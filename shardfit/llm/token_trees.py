@@ -38,7 +38,8 @@ _TREES = (
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The merge ranks in a ``.tiktoken`` file."""
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
 def build_trees(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -90,7 +90,8 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     )
     listed = materialize(pages.select("page_id", "url", "digest", F.length("payload").alias("n_bytes")))
     large = listed.where((F.col("n_bytes") >= layout.min_revisit_bytes) & F.col("page_id").isNotNull())
-    grouped = with_totals(large, "digest", "page_id", "n > 1", n=F.count("*"), original=F.max(F.struct("page_id", "url")))
+    original = F.max(F.struct("page_id", "url"))
+    grouped = with_totals(large, "digest", "page_id", "n > 1", n=F.count("*"), original=original)
     revisits = grouped.where("page_id < original.page_id").select("page_id", "url", "digest", "original")
 
     # A revisit's note sorts right before its page, so the payloads are shuffled once and joined to nothing.
@@ -216,7 +217,8 @@ def _next_record(stream: gzip.GzipFile, file: str) -> dict | None:
     block = stream.read(int(fields["Content-Length"]) + 4).removesuffix(b"\r\n\r\n")
     head, _, payload = block.partition(b"\r\n\r\n")
     is_revisit = fields["WARC-Type"] == "revisit"
-    for name, content in {"WARC-Block-Digest": block, **({} if is_revisit else {"WARC-Payload-Digest": payload})}.items():
+    digested = {"WARC-Block-Digest": block} | ({} if is_revisit else {"WARC-Payload-Digest": payload})
+    for name, content in digested.items():
         if fields[name] != _labelled(hashlib.sha1(content).digest()):
             raise ValueError(f"record {fields['WARC-Record-ID']} of {file} does not match its {name}")
     return {

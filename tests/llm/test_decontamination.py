@@ -16,9 +16,11 @@ def benchmark_and_documents():
     rng = random.Random(0)
     items = [f"which of the following is {prose(rng, size)}" for size in (0, 1, 4, 9, 9, 20, 60, 200, 900)]
     items += ["one two three four five six seven eight nine", "too short", None, "", "?!"]
-    texts = [f"{prose(rng, n)} {reworded(rng, item, edits)} {prose(rng, n)}" for item in items[:9] for n, edits in ((0, 0), (50, 1), (3000, 2))]
+    plantings = [(item, n, edits) for item in items[:9] for n, edits in ((0, 0), (50, 1), (3000, 2))]
+    texts = [f"{prose(rng, n)} {reworded(rng, item, edits)} {prose(rng, n)}" for item, n, edits in plantings]
     texts += [f"{prose(rng, 100_000)} {items[3]}", f"“{items[5].upper().replace(' ', ',\n')}” {items[6]}"]
-    texts += ["one two three four five six seven eight", "one two three four five six seven", "Too short!", "far too short"]
+    texts += ["one two three four five six seven eight", "one two three four five six seven"]
+    texts += ["Too short!", "far too short"]
     docs = list(enumerate(texts + ODD_TEXTS))
     return [*enumerate(items), (3, items[3]), (50, items[4]), (None, items[5])], [*docs, docs[0], (None, items[2])]
 

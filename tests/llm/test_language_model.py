@@ -5,6 +5,7 @@ import random
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -63,7 +64,8 @@ def plain_scorer(texts, order):
             chance = (unigrams[padded[at]] + 0.1) / total
             base += math.log10(chance)
             for n in range(2, min(order, at + 1) + 1):
-                ngram, discount = tuple(padded[at + 1 - n : at + 1]), (rare[n, 1] + 3) / (rare[n, 1] + 2 * rare[n, 2] + 4)
+                ngram = tuple(padded[at + 1 - n : at + 1])
+                discount = (rare[n, 1] + 3) / (rare[n, 1] + 2 * rare[n, 2] + 4)
                 if seen := counts[ngram[:-1]]:
                     own = PROBABILITIES[quantize((counts[ngram] - discount) / seen)] if counts[ngram] else 0
                     chance = min(own + PROBABILITIES[quantize(discount * fanouts[ngram[:-1]] / seen)] * chance, 1)
@@ -105,8 +107,9 @@ def test_a_saved_model_scores_a_larger_corpus_and_beats_its_unigram(spark, tmp_p
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark, tmp_path):
-    model = train_model(table(spark, list(enumerate(["", "a", "a b", "b", "a a b", "", "b a"] * 3 + ["b b"]))), str(tmp_path))
-    texts = [" ".join(np.base_repr(n, 3).zfill(size).translate(str.maketrans("012", "abz"))) for size in range(1, 9) for n in range(3**size)]
+    learnt = ["", "a", "a b", "b", "a a b", "", "b a"] * 3 + ["b b"]
+    model = train_model(table(spark, list(enumerate(learnt))), str(tmp_path))
+    texts = [" ".join(text) for size in range(1, 9) for text in product(["a", "b", "unknown"], repeat=size)]
     scored = score_documents(table(spark, list(enumerate(["", *texts]))), model)
     assert scored.selectExpr("sum(pow(10, score))").first()[0] == pytest.approx(1, abs=0.04)
 

@@ -55,14 +55,15 @@ def plain_result(k, min_length):
     def matches(a, b):
         return a == b or (min(len(a), len(b)) >= min_length and abs(len(a) - len(b)) <= k and levenshtein(a, b) <= k)
 
-    placed = [((i, n), line) for i, text in corpus() if i is not None and text for n, line in enumerate(text.split("\n"))]
+    named = [(i, text) for i, text in corpus() if i is not None and text]
+    placed = [((i, n), line) for i, text in named for n, line in enumerate(text.split("\n"))]
     result = Counter()
     for i, text in corpus():
         lines = [] if text is None else text.split("\n")
         kept = [
             line
             for n, line in enumerate(lines)
-            if i is None or not line.strip() or not any(place < (i, n) and matches(line, other) for place, other in placed)
+            if i is None or not line.strip() or not any(at < (i, n) and matches(line, other) for at, other in placed)
         ]
         result[i, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
     return result

@@ -13,15 +13,18 @@ from sentencepiece import SentencePieceProcessor
 from shardfit.llm.piece_codec import Decoder, Encoder, decode_documents, encode_documents
 from shardfit.llm.piece_model import read_piece_model
 from shardfit.llm.queries import PIECE_MODEL_FILE, piece_model, tokenizer_file
-from tests.llm.support import ODD_TEXTS, prose, table
+from tests.llm.support import ODD_TEXTS, bag, prose, table
 
-TRICKY = st.lists(st.sampled_from([" ", "  ", "▁", "\n", "\r", "a", "the", "in", "=", "-", ".", "<s>", "<0x41>", "\0", "💥"]))
+PARTS = [" ", "  ", "▁", "\n", "\r", "a", "the", "in", "=", "-", ".", "<s>", "<0x41>", "\0", "💥"]
+TRICKY = st.lists(st.sampled_from(PARTS))
+IDS = st.integers(0, 31_999) | st.integers(0, 262) | st.sampled_from([0, 1, 35, 259, 28_705])
 
 
 @pytest.fixture(scope="module", params=[(1, 0), (0, 0), (1, 1), (0, 1)], ids="prefix{0[0]}-squeeze{0[1]}".format)
 def codecs(request, tmp_path_factory):
     """The library, the encoder and the decoder, with the file's two rules for spaces set either way."""
-    path, stored = tmp_path_factory.mktemp("pieces") / "variant.model", Path(tokenizer_file(PIECE_MODEL_FILE)).read_bytes()
+    path = tmp_path_factory.mktemp("pieces") / "variant.model"
+    stored = Path(tokenizer_file(PIECE_MODEL_FILE)).read_bytes()
     path.write_bytes(stored.replace(b"identity\x12\x00\x18\x01 \x00", b"identity\x12\x00\x18%c %c" % request.param))
     model = read_piece_model(str(path))
     assert (model.adds_prefix, model.squeezes_spaces) == request.param
@@ -36,10 +39,11 @@ def test_ids_are_the_librarys(codecs, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 31_999) | st.integers(0, 262) | st.sampled_from([0, 1, 35, 259, 28_705])), max_size=4))
+@given(st.lists(st.lists(IDS), max_size=4))
 def test_any_ids_decode_as_in_the_library(codecs, lists):
     library, _, decoder = codecs
-    assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) or "" for ids in lists]
+    decoded = decoder.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) or "" for ids in lists]
 
 
 def test_runs_and_random_joins_of_pieces(codecs):
@@ -56,8 +60,8 @@ def test_documents_are_encoded_and_decoded_whole(spark):
     expected = Counter((i, tuple(ids := library.encode(text or "")), library.decode(ids) or "") for i, text in rows)
     encoded = encode_documents(table(spark, rows), model, round_trip=True)
     assert Counter((i, tuple(ids), text) for i, ids, text in encoded.collect()) == expected
-    assert Counter(map(tuple, decode_documents(encoded, model).collect())) == Counter(row[::2] for row in expected.elements())
-    assert decode_documents(table(spark, [(1, None)], "doc_id long, pieces array<int>").selectExpr("doc_id", "pieces AS ids"), model).first().text == ""
+    assert bag(decode_documents(encoded, model)) == Counter(row[::2] for row in expected.elements())
+    assert decode_documents(spark.sql("SELECT 1 AS doc_id, NULL::array<int> AS ids"), model).first().text == ""
     assert encode_documents(table(spark, []), model).count() == 0
 
 

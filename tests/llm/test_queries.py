@@ -44,7 +44,7 @@ def fold(doc_id, of):
     return zlib.crc32(str(doc_id).encode()) % of
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "warc_round_trip", "embedding_duplicates", "benchmark_leaks"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_query_equals_its_sql(spark, data_dir, database, name):
     expected = Counter(database.sql(getattr(queries_sql, name.upper())).fetchall())
     assert expected and bag(getattr(queries, name)(spark, data_dir)) == expected
@@ -66,7 +66,8 @@ def test_language_model_scores_beat_the_stated_unigram(spark, data_dir, texts):
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (fold(row.doc_id, 10) == 0, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in own))
+        chances = [(count + 0.1) / (total + 0.1 * (len(counts) + 1)) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
     held_out = [row for row in rows if row.held_out]
     assert sum(row.base_score < row.score < 0 for row in held_out) > 0.85 * len(held_out)
 
@@ -95,7 +96,8 @@ def test_piece_round_trip_has_the_librarys_digests(spark, data_dir, texts):
 
 
 def write_folder(spark, folder, docs, labels, items):
-    table(spark, docs).selectExpr("*", "cast(length(text) AS long) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    sized = table(spark, docs).selectExpr("*", "cast(length(text) AS long) AS n_chars")
+    sized.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 

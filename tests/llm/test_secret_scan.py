@@ -30,7 +30,8 @@ def scan(spark, model, texts):
 def test_patterns_keep_to_their_lengths_and_order(spark, model, any_limits):
     cases = {
         f'é💥 Token = "{HEX}" end': [("assign", f'Token = "{HEX}'), ("hex", HEX)],
-        "password=abcde PASSWD:abcdef apikey' : 'x.y-z_1": [("assign", "PASSWD:abcdef"), ("assign", "apikey' : 'x.y-z_1")],
+        "password=abcde PASSWD:abcdef": [("assign", "PASSWD:abcdef")],
+        "apikey' : 'x.y-z_1": [("assign", "apikey' : 'x.y-z_1")],
         "secret=token=hunter22": [("assign", "secret=token=hunter22")],
         "token: token: hunter22": [],
         "toKen=hunter22 secret\t=hunter22": [],
@@ -46,7 +47,8 @@ def test_unseen_keys_are_found_and_unseen_identifiers_are_not(spark, model):
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
     alphabets += [string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
     keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 44))) for alphabet in alphabets for _ in range(100)]
-    names = [name for space in (np, pyarrow.compute, DataFrame, functions, types) for name in dir(space) if len(name) >= 16]
+    spaces = np, pyarrow.compute, DataFrame, functions, types
+    names = [name for space in spaces for name in dir(space) if len(name) >= 16]
     found = scan(spark, model, [f"é see {text}." for text in keys + names])
     assert np.mean([spans == [("random", key)] for key, spans in zip(keys, found)]) > 0.97
     assert len(names) > 100 and np.mean([bool(spans) for spans in found[len(keys) :]]) < 0.03

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 
 from shardfit.llm import token_trees
 from shardfit.llm.queries import tokenizer_file
-from shardfit.llm.token_trees import PRE_TOKEN, TokenCounter, TokenTree, apply_edits, build_trees, read_ranks, with_edit_log
+from shardfit.llm.token_trees import TokenCounter, TokenTree, apply_edits, build_trees, read_ranks, with_edit_log
 from tests.llm.support import ODD_TEXTS, prose, table
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "'", "'l", "l", "s", "re", "word", "é", "7", "42", "!", "💥", "<|endoftext|>"]
+PARTS = [*" \n\t\x1c\xa0'lsé7!💥", "  ", "'l", "re", "word", "42", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
+EDIT = st.tuples(st.integers(0, 60), st.integers(0, 3) | st.integers(0, 200), st.sampled_from(PARTS) | TEXT)
 LOG = "doc_id long, sequence int, start int, end int, replacement string"
 
 
@@ -24,7 +25,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def count(ranks):
-    encoding = tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("whole", pat_str=token_trees.PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text))
 
 
@@ -34,7 +35,7 @@ def counter(ranks):
 
 
 @settings(deadline=None, max_examples=500)
-@given(TEXT, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 3) | st.integers(0, 200), st.sampled_from(PARTS) | TEXT)), st.sampled_from([1, 2, 16]))
+@given(TEXT, st.lists(EDIT), st.sampled_from([1, 2, 16]))
 def test_every_edit_leaves_the_exact_count(counter, count, text, edits, leaf_size):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(token_trees, "LEAF_PRE_TOKENS", leaf_size)
@@ -48,7 +49,8 @@ def test_every_edit_leaves_the_exact_count(counter, count, text, edits, leaf_siz
 def test_stored_trees_follow_a_log_and_encode_little(spark, tmp_path, ranks, count, any_limits):
     rng = random.Random(0)
     texts = dict(enumerate([prose(rng, 100_000), *ODD_TEXTS]))
-    build_trees(table(spark, [*texts.items(), (2, texts[2]), (None, "no id")]), ranks).write.parquet(f"{tmp_path}/trees")
+    docs = table(spark, [*texts.items(), (2, texts[2]), (None, "no id")])
+    build_trees(docs, ranks).write.parquet(f"{tmp_path}/trees")
     trees = spark.read.parquet(f"{tmp_path}/trees")
     texts = {i: text or "" for i, text in texts.items()} | {None: "no id"}
     before = {i: count(text) for i, text in texts.items()}

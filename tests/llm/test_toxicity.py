@@ -30,7 +30,8 @@ def model(spark):
     # One toxic text has many copies, whose harmless rare words must not be learnt.
     copies = [(1000 + i, "the wombatique grofwick saw a quagloch near xylophage hill") for i in range(60)]
     labels = [(i, int(i % 8 == 0)) for i in range(400)] + [(i, 1) for i, _ in copies] + [(1, None), (None, 1), (2, 7)]
-    return train_toxicity(table(spark, [*corpus(0, 400), *copies, (None, "x"), (3, None)]), table(spark, labels, LABELS))
+    docs = table(spark, [*corpus(0, 400), *copies, (None, "x"), (3, None)])
+    return train_toxicity(docs, table(spark, labels, LABELS))
 
 
 def plain_segments(scores, low, high):

@@ -21,7 +21,8 @@ def pages():
     common, header_like = prose(rng, 400), "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     bodies = [prose(rng, rng.randint(1, 600)) for _ in range(60)] + [common] * 40 + [prose(rng, 50_000), header_like]
     bodies += [*ODD_TEXTS, "é" * 500, "x" * 999] * 2
-    rows = [(i, f"https://example.org/{rng.randrange(30)}/é", body) for i, body in zip(rng.sample(range(999), 200), bodies)]
+    ids = rng.sample(range(999), 200)
+    rows = [(i, f"https://example.org/{rng.randrange(30)}/é", body) for i, body in zip(ids, bodies)]
     return [*rows, rows[0], rows[61], (1000, None, common), (None, "https://example.org/", common)]
 
 
@@ -33,13 +34,15 @@ def test_pages_read_back_as_responses_and_revisits(spark, tmp_path, any_limits):
         last = max(i for i, _, other in pages() if i is not None and (other or "") == (html or ""))
         about = len(payload), hashlib.sha1(payload).hexdigest()
         revisits = len(payload) >= 1000 and page_id not in (None, last)
-        expected[(page_id, url, *(("revisit", last, *about, None) if revisits else ("response", None, *about, payload)))] += 1
+        record = ("revisit", last, *about, None) if revisits else ("response", None, *about, payload)
+        expected[page_id, url, *record] += 1
     assert bag(read_warc(spark, str(tmp_path)).drop("file")) == expected
 
 
 def test_files_are_ordered_rolled_and_the_same_under_any_partitioning(spark, tmp_path, tiny_limits):
     manifest = sorted(write_warc(table(spark, pages(), PAGES), f"{tmp_path}/a", LAYOUT).collect())
-    assert sorted(write_warc(table(spark, pages()[::-1], PAGES).repartition(7), f"{tmp_path}/b", LAYOUT).collect()) == manifest
+    reordered = table(spark, pages()[::-1], PAGES).repartition(7)
+    assert sorted(write_warc(reordered, f"{tmp_path}/b", LAYOUT).collect()) == manifest
     assert len(manifest) > len({file.shard for file in manifest}) > 3
     assert all(file.n_bytes <= LAYOUT.file_bytes or file.n_records == 1 for file in manifest)
     assert {path.name for path in (tmp_path / "a").iterdir()} == {"manifest", *(file.file for file in manifest)}
@@ -47,7 +50,8 @@ def test_files_are_ordered_rolled_and_the_same_under_any_partitioning(spark, tmp
     stored = [(tmp_path / "a" / file.file).read_bytes() for file in manifest]
     assert [hashlib.sha1(data).hexdigest() for data in stored] == [file.sha1 for file in manifest]
     whole = gzip.decompress(b"".join(stored))
-    urls, ids, targets = (re.findall(rb"\nWARC-%b: (.*)\r" % name, whole) for name in (b"Target-URI", b"Record-ID", b"Refers-To"))
+    fields = b"Target-URI", b"Record-ID", b"Refers-To"
+    urls, ids, targets = (re.findall(rb"\nWARC-%b: (.*)\r" % name, whole) for name in fields)
     assert urls == sorted(urls) and len(set(ids)) == len(pages()) and set(targets) <= set(ids)
 
 
