@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardfit import plans
 from shardfit.jobs import descent, mixture, serving, sharded, sites, sparse, studies
 from shardfit.kernels.mixture import EmSettings, Start
+from shardfit.kernels.newton import Stopping
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators.descent import DescentSettings
 from shardfit.operators.mixture_fits import by_component
@@ -20,10 +21,12 @@ from shardfit.operators.models import is_dense_model
 from shardfit.operators.objectives import PENALTIES, Objective
 from shardfit.operators.sampling import DEFAULT_SEED
 from shardfit.operators.validation import valid_rows
+from shardfit.runtime import union_all
 from shardfit.sources.catalog import N_FEATURES, SCHEMAS
+from shardfit.sources.csv import usual_width
 from shardfit.sources.model_store import read_models
 from shardfit.sources.tables import Table
-from shardfit.sources.text import stream_lines
+from shardfit.sources.text import keyed_for_draws, read_lines, stream_lines
 from shardfit.streaming import learners, monitors
 from shardfit.streaming import serving as streamed
 from shardfit.streaming.job import StreamJob
@@ -32,18 +35,43 @@ from shardfit.streaming.job import StreamJob
 def sharded_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Average ridge and lasso over shuffled shards of CSV files, and test both."""
     return sharded.train_sharded_from_csv(
-        spark, args.train, args.test, args.output, args.shards, args.weight, args.features, args.seed
+        spark, args.train, args.test, args.output, args.shards, args.weight, args.features, args.seed, _stopping(args)
     )
 
 
 def sharded_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit ridge and lasso on consecutive shards of a table; run it again to resume."""
     rows = valid_rows(_rows(spark, args), args.features)
+    limits = dict(stop_after=args.stop_after, stopping=_stopping(args))
     return sharded.train_sharded_resumably(
-        rows, args.features, args.order_by, args.output, args.shards, args.weight, stop_after=args.stop_after
+        rows, args.features, args.order_by, args.output, args.shards, args.weight, **limits
     )
 
 
+def sharded_newton(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Average plain Newton fits over consecutive shards of a table, and count those that did not converge."""
+    rows, stoppings = valid_rows(_rows(spark, args), args.features), {"given": _stopping(args)}
+    return sharded.train_sharded_by_newton(
+        rows, args.features, args.order_by, args.output, stoppings, args.shards, args.penalty, args.weight
+    )["models"].read()
+
+
+def train_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save ridge and lasso averaged over shuffled shards of CSV files, for the score command."""
+    lines, width = keyed_for_draws(read_lines(spark, args.input)), args.features or usual_width(spark, args.input)
+    return sharded.train_sharded_from_lines(
+        lines, width, ["line_key"], args.output, args.shards, args.weight, _stopping(args)
+    )["models"].read()
+
+
+def train_libsvm(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save ridge and lasso models of LIBSVM files that end in a bias column, for the score command."""
+    weights = {"l2": args.weight, "l1": args.lasso_weight}
+    if not sparse.train_from_libsvm_lines(read_lines(spark, args.input), args.output, weights, _search(args)):
+        raise SystemExit(f"nothing to train on; see {args.output}/quarantine")
+    return union_all(Table(spark, f"{args.output}/{penalty}/intercept").read() for penalty in weights)
+
+
 def libsvm_ridge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit ridge on LIBSVM training files that end in a bias column, and test it."""
     run = sparse.train_ridge_from_libsvm(spark, args.train, args.test, args.output, args.weight, _search(args))
@@ -82,18 +110,21 @@ def fit_mixture(spark: SparkSession, args: Namespace) -> DataFrame:
 def by_group(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit one logistic model for every group of a table."""
     rows = valid_rows(_rows(spark, args), args.features)
-    return sites.train_by_group(rows, args.by, args.features, args.output, args.penalty, args.weight)
+    return sites.train_by_group(rows, args.by, args.features, args.output, args.penalty, args.weight, _stopping(args))
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit one logistic model on a table and save it in a model store."""
     objective = Objective.of(args.penalty, args.weight, intercept=args.intercept, mean_loss=args.loss == "mean")
-    serving.train_and_save(_rows(spark, args), args.features, args.store, objective, args.model_id)
+    serving.train_and_save(_rows(spark, args), args.features, args.store, objective, args.model_id, _stopping(args))
     return read_models(spark, args.store)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score a table with a saved model and write the predictions."""
+    """Score a table with a stored model, or CSV or LIBSVM files with the output of a job that trained on such."""
+    if args.format != "table":
+        score_lines = serving.score_csv if args.format == "csv" else serving.score_libsvm
+        return score_lines(read_lines(spark, args.input), args.store, args.output)
     return serving.score_with_saved(_rows(spark, args), args.features, args.store, args.output, args.model_id)
 
 
@@ -115,6 +146,10 @@ def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
     return (published.read() if published.exists() else spark.read.parquet(args.input)).where(args.where)
 
 
+def _stopping(args: Namespace) -> Stopping:
+    return Stopping(args.max_iter, args.eps_abs, args.eps_rel)
+
+
 def _search(args: Namespace) -> SearchSettings:
     return SearchSettings(args.max_iter, args.tol, args.corrections)
 
@@ -166,10 +201,14 @@ _OPTIONS: dict[str, dict] = {
     "column": dict(help="the column to fit"),
     "corrections": dict(type=int, help="past steps that L-BFGS remembers"),
     "digits": dict(type=int, help="decimals to which values are rounded"),
+    "eps_abs": dict(type=float, help="a fit ends once a step is shorter than this times the root of the width"),
+    "eps_rel": dict(type=float, help="a fit also ends once a step is shorter than this share of the weights"),
     "every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
     "features": dict(type=int, help="features per row; CSV commands can infer it, at the cost of a scan"),
+    "format": dict(choices=("table", "csv", "libsvm"), help="what the input is"),
     "fraction": dict(type=float, help="share of the rows in each step's batch"),
     "intercept": dict(choices=("none", "penalized", "free"), help="how the intercept is treated"),
+    "lasso_weight": dict(type=float, help="penalty weight of the lasso model"),
     "loss": dict(choices=("mean", "sum"), help="whether the penalty is added to the mean or the summed loss"),
     "max_iter": dict(type=int, help="iteration cap"),
     "model_id": dict(type=int, help="the model's key in the store"),
@@ -207,9 +246,13 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
 
     table = dict(features=N_FEATURES, where="true")
-    steps, start, em = DescentSettings(), Start(), EmSettings()
-    add(sharded_csv, "train test output", shards=10, weight=1.0, features=None, seed=DEFAULT_SEED)
-    add(sharded_table, "input output", **table, order_by=["example_id"], shards=10, weight=1.0, stop_after=None)
+    steps, start, em, newton = DescentSettings(), Start(), EmSettings(), Stopping()._asdict()
+    add(sharded_csv, "train test output", shards=10, weight=1.0, features=None, seed=DEFAULT_SEED, **newton)
+    consecutive = dict(**table, order_by=["example_id"], shards=10, weight=1.0, **newton)
+    add(sharded_table, "input output", **consecutive, stop_after=None)
+    add(sharded_newton, "input output", **consecutive, penalty="l2")
+    add(train_csv, "input output", shards=10, weight=1.0, features=None, **newton)
+    add(train_libsvm, "input output", weight=1.0, lasso_weight=0.1, **SearchSettings()._asdict())
     add(libsvm_ridge, "train test output", weight=1.0, **SearchSettings()._asdict())
     add(libsvm_lasso, "input output", weight=0.1, seed=DEFAULT_SEED, train_share=0.6, **sparse.LASSO_SEARCH._asdict())
     add(study, "csv_train csv_test libsvm_train libsvm_test output", shards=10, weight=1.0, features=None)
@@ -218,9 +261,10 @@ def build_parser() -> argparse.ArgumentParser:
     search = dict(start_weights=start.weights, start_offsets=start.offsets, tol=em.tol, max_iter=em.max_iter)
     values = dict(column="reading", where="true", digits=mixture.DEFAULT_DIGITS)
     add(fit_mixture, "input output", **values, **search, stop_after=None)
-    add(by_group, "input output", **table, by=["site_id"], penalty="l2", weight=1.0)
-    add(train, "input store", **table, penalty="l2", weight=1.0, intercept="penalized", loss="mean", model_id=0)
-    add(score, "input store output", **table, model_id=0)
+    penalised = dict(**table, penalty="l2", weight=1.0, **newton)
+    add(by_group, "input output", **penalised, by=["site_id"])
+    add(train, "input store", **penalised, intercept="penalized", loss="mean", model_id=0)
+    add(score, "input store output", **table, model_id=0, format="table")
     add(stream, "job input output", models=None, features=N_FEATURES, every=None)
     add(query, "name data", output=None)
     return parser

@@ -10,8 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shardfit.jobs.progress import Progress, worth_saving
-from shardfit.operators.dense import DenseLoss
-from shardfit.operators.descent import DescentSettings, DescentState, descend, whole_table_objective
+from shardfit.operators.descent import DescentRows, DescentSettings, DescentState, descend, whole_table_objective
 from shardfit.operators.validation import valid_rows
 from shardfit.runtime import concurrently, local_frame
 from shardfit.sources.tables import publish
@@ -49,7 +48,7 @@ def train_by_descent(
         state = DescentState(saved.iteration, np.array(saved.weights), converged=saved.converged)
     cap = settings.max_iter if stop_after is None else min(settings.max_iter, state.iteration + stop_after)
 
-    with DenseLoss(valid_rows(rows, width), width) as loss:
+    with DescentRows(valid_rows(rows, width), width, settings) as loss:
         for steps in worth_saving(descend(loss, replace(settings, max_iter=cap), state)):
             state = steps[-1]
             progress.save(local_frame(spark, [step[:5] for step in steps if step.batch_size], _HISTORY))

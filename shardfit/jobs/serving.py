@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.functions.scalar import predicted_class, sigmoid
+from shardfit.functions.vectors import INTERCEPT_INDEX
+from shardfit.kernels.newton import Stopping
 from shardfit.operators.logistic import fit_all
 from shardfit.operators.models import join_intercept
-from shardfit.operators.objectives import Fit, Objective
+from shardfit.operators.objectives import PENALTIES, Fit, Objective, SparseFit
 from shardfit.operators.scoring import score
+from shardfit.operators.sparse import score_with_weights
 from shardfit.operators.validation import scorable_rows, valid_rows
-from shardfit.runtime import local_frame
+from shardfit.runtime import local_frame, union_all
+from shardfit.sources import csv, libsvm
 from shardfit.sources.model_store import read_models, write_models
-from shardfit.sources.tables import Table
+from shardfit.sources.tables import Table, publish
+from shardfit.sources.text import accepted, cache_parsed
 
 DEFAULT_OBJECTIVE = Objective(l2=1.0, intercept="penalized", mean_loss=True)
 
 _MODEL = "model_id bigint, coef array<double>, intercept double, n_rows bigint, n_iter int, converged boolean"
 
 
+def fit_report(spark: SparkSession, fit: Fit | SparseFit) -> DataFrame:
+    """One row that tells how a fit ended."""
+    record = fit.n_rows, fit.n_iter, fit.converged, fit.objective
+    return local_frame(spark, [record], "n_rows bigint, n_iter int, converged boolean, objective double")
+
+
 def train_and_save(
-    rows: DataFrame, width: int, store_path: str, objective: Objective = DEFAULT_OBJECTIVE, model_id: int = 0
+    rows: DataFrame,
+    width: int,
+    store_path: str,
+    objective: Objective = DEFAULT_OBJECTIVE,
+    model_id: int = 0,
+    stopping: Stopping = Stopping(),
 ) -> Fit:
     """Fit the valid rows and save the model, as coefficients and intercept, under ``model_id``."""
-    (fit,) = fit_all(valid_rows(rows, width), width, [objective])
+    (fit,) = fit_all(valid_rows(rows, width), width, [objective], stopping)
     record = model_id, fit.coef, fit.intercept, fit.n_rows, fit.n_iter, fit.converged
     write_models(local_frame(rows.sparkSession, [record], _MODEL), store_path)
     return fit
@@ -43,3 +60,41 @@ def score_with_saved(rows: DataFrame, width: int, store_path: str, output_path:
     model = join_intercept(local_frame(spark, [saved], "coef array<double>, intercept double"))
     predictions = score(scorable_rows(rows, width), model, width).drop("features")
     return Table(spark, output_path).replace(predictions).read()
+
+
+def score_csv(lines: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Score CSV lines with the averaged ``models`` that any sharded job has published under ``model_dir``.
+
+    Publishes ``quarantine`` and ``predictions``, and returns the latter: each valid line once per model,
+    with ``penalty, margin, probability, prediction``. The models decide how wide a line must be.
+    """
+    saved = Table(lines.sparkSession, f"{model_dir}/models").read()
+    models = saved.selectExpr(*(name for name in ("setting", "penalty") if name in saved.columns), "coef AS weights")
+    width = models.agg(F.max(F.size("weights"))).first()[0] or 1
+    with cache_parsed(csv.parse_csv(lines, width)) as parsed:
+        predictions = score(accepted(parsed), models, width).drop("features")
+        return publish(output_dir, predictions=predictions, quarantine=csv.rejected(parsed))["predictions"].read()
+
+
+def score_libsvm(lines: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`score_csv`, for LIBSVM lines and the ``coefficients`` and ``intercept`` of any LIBSVM job.
+
+    ``model_dir`` holds one model, or one in a folder for each penalty. Indices that a model lacks count 0.
+    """
+    spark = lines.sparkSession
+    folders = [model_dir, *(f"{model_dir}/{penalty}" for penalty in PENALTIES)]
+    folders = [folder for folder in folders if Table(spark, f"{folder}/intercept").exists()]
+    if not folders:
+        raise LookupError(f"{model_dir} holds no sparse model")
+
+    def scored(folder: str) -> DataFrame:
+        coefficients, about = (Table(spark, f"{folder}/{name}").read() for name in ("coefficients", "intercept"))
+        intercept = about.select(F.lit(INTERCEPT_INDEX), F.nvl("intercept", F.lit(0.0)))
+        weights = coefficients.selectExpr("feature_index", "coef AS weight").union(intercept)
+        margins = score_with_weights(accepted(parsed), weights).withColumnRenamed("score", "margin")
+        return margins.withColumn("penalty", F.lit(about.first().penalty))
+
+    with cache_parsed(libsvm.parse_libsvm(lines)) as parsed:
+        decisions = {"probability": sigmoid("margin"), "prediction": predicted_class("margin")}
+        predictions = union_all(map(scored, folders)).withColumns(decisions)
+        return publish(output_dir, predictions=predictions, quarantine=libsvm.rejected(parsed))["predictions"].read()

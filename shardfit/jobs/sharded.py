@@ -2,31 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.jobs.progress import Progress
+from shardfit.kernels.newton import Stopping
+from shardfit.operators.logistic import fit_ridge
 from shardfit.operators.models import average_models
 from shardfit.operators.objectives import PENALTIES
 from shardfit.operators.sampling import DEFAULT_SEED
 from shardfit.operators.scoring import evaluate_models
-from shardfit.operators.sharded import SHARD_MODELS, fit_shards
+from shardfit.operators.sharded import SHARD_MODELS, fit_shards, newton_on_shards, vote_on_features
 from shardfit.operators.sharding import shard_by_order, shard_shuffled
-from shardfit.runtime import concurrently
+from shardfit.runtime import checkpoint, concurrently, local_frame
 from shardfit.sources import csv
 from shardfit.sources.tables import Table, publish
-from shardfit.sources.text import accepted, cache_parsed, read_lines
+from shardfit.sources.text import accepted, cache_parsed, keyed_for_draws, read_lines
+
+
+def _publish_average(fits: DataFrame, by: Sequence[str], width: int, output_dir: str) -> dict[str, Table]:
+    return publish(output_dir, shard_models=fits, models=average_models(fits, by, width, strict=False))
 
 
 def train_sharded(
-    sharded: DataFrame, width: int, n_shards: int, output_dir: str, penalties: Sequence[str], weight: float = 1.0
+    sharded: DataFrame,
+    width: int,
+    n_shards: int,
+    output_dir: str,
+    penalties: Sequence[str],
+    weight: float = 1.0,
+    stopping: Stopping = Stopping(),
+) -> dict[str, Table]:
+    """Publish ``shard_models`` with how each fit ended, and the averaged ``models`` with ``n_unconverged``."""
+    fits = fit_shards(sharded, width, n_shards, penalties, weight, stopping)
+    return _publish_average(fits, ["penalty"], width, output_dir)
+
+
+def train_sharded_by_newton(
+    rows: DataFrame,
+    width: int,
+    order_by: Sequence[str],
+    output_dir: str,
+    stoppings: Mapping[str, Stopping],
+    n_shards: int = 10,
+    penalty: str = "l2",
+    weight: float = 1.0,
+) -> dict[str, Table]:
+    """Like :func:`train_sharded` on consecutive shards, by plain Newton steps under each named ``setting``."""
+    sharded = shard_by_order(rows.select(*order_by, "label", "features"), n_shards, order_by)
+    fits = newton_on_shards(sharded, width, n_shards, penalty, weight, stoppings)
+    return _publish_average(fits, ["setting", "penalty"], width, output_dir)
+
+
+def train_sharded_from_lines(
+    lines: DataFrame,
+    width: int,
+    order_by: Sequence[str],
+    output_dir: str,
+    n_shards: int = 10,
+    weight: float = 1.0,
+    stopping: Stopping = Stopping(),
 ) -> dict[str, Table]:
-    """Publish ``shard_models``, with their iteration counts and convergence, and the averaged ``models``."""
-    fits = fit_shards(sharded, width, n_shards, penalties, weight)
-    return publish(output_dir, shard_models=fits, models=average_models(fits, ["penalty"], width))
+    """:func:`train_sharded` for ridge and lasso on consecutive shards of CSV lines, with a ``quarantine``."""
+    with cache_parsed(csv.parse_csv(lines, width)) as parsed:
+        publish(output_dir, quarantine=csv.rejected(parsed))
+        sharded = shard_by_order(accepted(parsed), n_shards, order_by)
+        return train_sharded(sharded, width, n_shards, output_dir, PENALTIES, weight, stopping)
+
+
+def select_and_refit(
+    train: DataFrame,
+    test: DataFrame,
+    width: int,
+    order_by: Sequence[str],
+    output_dir: str,
+    n_shards: int = 10,
+    lasso_weight: float = 0.01,
+    ridge_weight: float = 1.0,
+) -> DataFrame:
+    """Refit ridge on the features that more than half of the shards' lasso fits keep, and test that model.
+
+    Publishes the ``features`` with their votes, the ``model`` and its ``metrics``. Returns the features with
+    ``coef``, ``accuracy`` and ``auc``, or no rows if there are fewer training rows than shards.
+    """
+    spark, train = train.sparkSession, train.select(*order_by, "label", "features")
+    votes = vote_on_features(shard_by_order(train, n_shards, order_by), width, n_shards, lasso_weight)
+    selected = [j for j, n_votes in enumerate(votes) if 2 * n_votes > n_shards]
+    narrowed = train.withColumn("features", F.array(*(F.col("features")[j] for j in selected)))
+    refitted = dict(zip(selected, fit_ridge(narrowed, len(selected), ridge_weight).coef)) if selected else {}
+    coef = [refitted.get(j, 0.0) for j in range(width)]
+
+    records = [(j, n_votes, j in refitted, coef[j]) for j, n_votes in enumerate(votes)]
+    features = local_frame(spark, records, "feature_idx int, n_votes int, is_selected boolean, coef double")
+    model = local_frame(spark, [(coef,)] if votes else [], "weights array<double>")
+    tables = publish(output_dir, features=features, model=model, metrics=evaluate_models(test, model, width))
+    return features.withColumns({name: tables["metrics"].read().select(name).scalar() for name in ("accuracy", "auc")})
 
 
 def train_sharded_from_csv(
@@ -38,6 +111,7 @@ def train_sharded_from_csv(
     weight: float = 1.0,
     n_features: int | None = None,
     seed: int = DEFAULT_SEED,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Average ridge and lasso fits over shuffled shards of CSV files, and test both averages.
 
@@ -46,19 +120,17 @@ def train_sharded_from_csv(
     most training lines.
     """
     width = csv.usual_width(spark, train_path) if n_features is None else n_features
-    with (
-        cache_parsed(csv.parse_csv(read_lines(spark, train_path), width)) as train,
-        cache_parsed(csv.parse_csv(read_lines(spark, test_path), width)) as test,
-    ):
-        sharded, _ = concurrently(
-            spark,
-            lambda: shard_shuffled(accepted(train), n_shards, "line_key", seed),
-            lambda: publish(output_dir, quarantine=csv.rejected(train.unionByName(test))),
-        )
+    with cache_parsed(csv.parse_csv(read_lines(spark, test_path), width)) as test:
+        with cache_parsed(csv.parse_csv(read_lines(spark, train_path), width)) as train:
+            sharded, _ = concurrently(
+                spark,
+                lambda: shard_shuffled(checkpoint(keyed_for_draws(accepted(train))), n_shards, "line_key", seed),
+                lambda: publish(output_dir, quarantine=csv.rejected(train.unionByName(test))),
+            )
         trained, _ = concurrently(
             spark,
-            lambda: train_sharded(sharded, width, n_shards, output_dir, PENALTIES, weight),
-            lambda: publish(output_dir, assignment=sharded.select("file_name", "line_key", "shard")),
+            lambda: train_sharded(sharded, width, n_shards, output_dir, PENALTIES, weight, stopping),
+            lambda: publish(output_dir, assignment=sharded.select("line_key", "shard")),
         )
         models = trained["models"].read().selectExpr("penalty", "n_rows AS n_train", "coef AS weights")
         metrics = evaluate_models(accepted(test), models, width).selectExpr(
@@ -76,6 +148,7 @@ def train_sharded_resumably(
     weight: float = 1.0,
     shards_per_save: int = 5,
     stop_after: int | None = None,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Fit ridge and lasso on consecutive shards of valid rows, saving shards as they finish.
 
@@ -98,9 +171,10 @@ def train_sharded_resumably(
     now = missing[:stop_after]
     for start in range(0, len(now), shards_per_save):
         some = now[start : start + shards_per_save]
-        progress.save(fit_shards(shards.read().where(F.col("shard").isin(some)), width, len(some), PENALTIES, weight))
+        chosen = shards.read().where(F.col("shard").isin(some))
+        progress.save(fit_shards(chosen, width, len(some), PENALTIES, weight, stopping))
 
     models = Table(spark, f"{output_dir}/models")
     if now == missing and not models.exists():
-        models.replace(average_models(progress.read(), ["penalty"], width))
+        models.replace(average_models(progress.read(), ["penalty"], width, strict=False))
     return progress.read()

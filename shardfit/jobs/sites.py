@@ -9,35 +9,58 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import log_loss
 from shardfit.functions.vectors import linear_margin
+from shardfit.jobs.serving import fit_report
+from shardfit.kernels.newton import Stopping
 from shardfit.operators.grouped import fit_by_group
 from shardfit.operators.joins import lookup
 from shardfit.operators.logistic import fit_ridge
 from shardfit.operators.models import current_models
 from shardfit.operators.validation import valid_rows
-from shardfit.runtime import checkpoint, concurrently
+from shardfit.runtime import concurrently
 from shardfit.sources.tables import Table, publish
 
 
 def train_by_group(
-    rows: DataFrame, by: Sequence[str], width: int, output_dir: str, penalty: str = "l2", weight: float = 1.0
+    rows: DataFrame,
+    by: Sequence[str],
+    width: int,
+    output_dir: str,
+    penalty: str = "l2",
+    weight: float = 1.0,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Publish the ``models`` of every group of valid rows, and list as ``unconverged`` those that need a look."""
-    models = publish(output_dir, models=fit_by_group(rows, by, width, penalty, weight))["models"].read()
+    return _published(fit_by_group(rows, by, width, penalty, weight, stopping=stopping), output_dir)
+
+
+def _published(fits: DataFrame, output_dir: str) -> DataFrame:
+    models = publish(output_dir, models=fits)["models"].read()
     publish(output_dir, unconverged=models.where("NOT converged").drop("coef"))
     return models
 
 
-def compare_with_global(train: DataFrame, test: DataFrame, key: str, width: int, weight: float = 1.0) -> DataFrame:
+def compare_with_global(
+    train: DataFrame,
+    test: DataFrame,
+    key: str,
+    width: int,
+    output_dir: str,
+    weight: float = 1.0,
+    stopping: Stopping = Stopping(),
+) -> DataFrame:
     """For each non-null key with test rows, the mean test loss of its own ridge model and of the global one.
 
     The global model also learns from rows without a key. A key without training rows has zero weights.
+    Publishes the keys' ``models``, those that are ``unconverged``, and the global fit's ``report``.
     """
     has_key = F.col(key).isNotNull()
 
     def fit_own() -> DataFrame:
-        return checkpoint(fit_by_group(train.where(has_key), [key], width, weight=weight).select(key, "coef", "n_rows"))
+        models = train_by_group(train.where(has_key), [key], width, output_dir, "l2", weight, stopping)
+        return models.select(key, "coef", "n_rows")
 
-    own, overall = concurrently(train.sparkSession, fit_own, lambda: fit_ridge(train, width, weight))
+    own, overall = concurrently(train.sparkSession, fit_own, lambda: fit_ridge(train, width, weight, stopping))
+    publish(output_dir, report=fit_report(train.sparkSession, overall))
     paired = lookup(test.where(has_key).select(key, "label", "features"), own, [key], "left")
     margins = paired.withColumn("overall", F.lit(overall.coef)).select(
         key,
@@ -61,19 +84,28 @@ def create_current_table(versions: DataFrame, key: str, width: int, path: str) -
     return Table(versions.sparkSession, path, keys=[key]).replace(untouched)
 
 
-def refit_on_new_rows(rows: DataFrame, current: DataFrame, key: str, width: int, weight: float = 1.0) -> DataFrame:
+def refit_on_new_rows(
+    rows: DataFrame,
+    current: DataFrame,
+    key: str,
+    width: int,
+    output_dir: str,
+    weight: float = 1.0,
+    stopping: Stopping = Stopping(),
+) -> DataFrame:
     """Refit each key on the valid rows that arrived after its model was published, shrunk towards it.
 
     The result has the columns of the current table, ready to be upserted. ``status`` is ``updated``,
     or ``inserted`` for a key without a model, which is fitted on all its rows. Refits count as
     published at the last arrival in ``rows``, so the next run learns from no row twice.
+    A refit that did not converge is left out and published under ``unconverged``.
     """
     candidates = valid_rows(rows, width).where(F.col(key).isNotNull())
     dated = lookup(candidates, current.select(key, "published_at"), [key], "left")
     new = dated.where("published_at IS NULL OR arrived_at > published_at")
     # The publication time depends on the key alone, so grouping by it too carries it along for free.
-    refits = fit_by_group(new, [key, "published_at"], width, weight=weight, priors=current)
-    return refits.select(
+    refits = fit_by_group(new, [key, "published_at"], width, weight=weight, priors=current, stopping=stopping)
+    return _published(refits, output_dir).where("converged").select(
         key,
         rows.agg(F.max("arrived_at")).scalar().alias("published_at"),
         "coef",

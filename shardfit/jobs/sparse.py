@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -16,10 +17,10 @@ from shardfit.operators.objectives import Objective, SparseFit
 from shardfit.operators.profiles import sparse_shape
 from shardfit.operators.sampling import DEFAULT_SEED, TEST, TRAIN, split
 from shardfit.operators.sparse import fit_sparse, score_with_weights
-from shardfit.runtime import concurrently, local_frame
+from shardfit.runtime import cached, concurrently, local_frame
 from shardfit.sources import libsvm
 from shardfit.sources.tables import Table, publish
-from shardfit.sources.text import accepted, cache_parsed, read_lines
+from shardfit.sources.text import accepted, cache_parsed, keyed_for_draws, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -35,25 +36,50 @@ class SparseRun(NamedTuple):
     sides: DataFrame | None = None
 
 
-def publish_fit(fit: SparseFit, output_dir: str) -> dict[str, Table]:
+def publish_fit(fit: SparseFit, penalty: str, output_dir: str) -> dict[str, Table]:
     """Publish a fit's ``coefficients``, its ``intercept`` with how the fit ended, and its loss ``history``."""
     is_intercept = F.col("feature_index") == INTERCEPT_INDEX
     intercept = fit.weights.where(is_intercept).agg(F.max("weight").alias("intercept"))
+    about = {"penalty": F.lit(penalty), "n_iter": F.lit(fit.n_iter), "converged": F.lit(fit.converged)}
     return publish(
         output_dir,
         coefficients=fit.weights.where(~is_intercept).withColumnRenamed("weight", "coef"),
-        intercept=intercept.withColumns({"n_iter": F.lit(fit.n_iter), "converged": F.lit(fit.converged)}),
+        intercept=intercept.withColumns(about),
         history=local_frame(fit.weights.sparkSession, enumerate(fit.history), "iteration int, objective double"),
     )
 
 
-def _test_and_publish(fit: SparseFit, test: DataFrame, output_dir: str, **notes: int | bool) -> Row:
+def _test_and_publish(fit: SparseFit, penalty: str, test: DataFrame, output_dir: str, **notes: int | bool) -> Row:
     def measure() -> Row:
-        measured = metrics.evaluate(score_with_weights(test, fit.weights)).withColumnRenamed("n_rows", "n_test")
         extras = {"n_train": F.lit(fit.n_rows).cast("long"), **{name: F.lit(note) for name, note in notes.items()}}
-        return publish(output_dir, metrics=measured.withColumns(extras))["metrics"].read().first()
+        with cached(score_with_weights(test.select(*libsvm.SPARSE_COLUMNS), fit.weights)) as scores:
+            measured = metrics.evaluate(scores).withColumnRenamed("n_rows", "n_test")
+            return publish(output_dir, metrics=measured.withColumns(extras))["metrics"].read().first()
 
-    return concurrently(test.sparkSession, measure, lambda: publish_fit(fit, output_dir))[0]
+    return concurrently(test.sparkSession, measure, lambda: publish_fit(fit, penalty, output_dir))[0]
+
+
+def _last_as_intercept(fit: SparseFit, last_index: int) -> SparseFit:
+    return replace(fit, weights=fit.weights.replace(last_index, INTERCEPT_INDEX, "feature_index"))
+
+
+def train_from_libsvm_lines(
+    lines: DataFrame, output_dir: str, weights: Mapping[str, float], settings: SearchSettings = SearchSettings()
+) -> dict[str, SparseFit]:
+    """Fit the mean loss of lines that end in the bias, under each penalty of ``weights`` and in shared passes.
+
+    Publishes ``quarantine``, and the tables of :func:`publish_fit` in a folder named after each penalty.
+    Without training entries there are no fits.
+    """
+    objectives = [Objective.of(penalty, weight, mean_loss=True) for penalty, weight in weights.items()]
+    with cache_parsed(libsvm.parse_libsvm(lines)) as parsed:
+        publish(output_dir, quarantine=libsvm.rejected(parsed))
+        if not (last_index := sparse_shape(parsed).first().n_features):
+            return {}
+        fits = dict(zip(weights, fit_sparse(accepted(parsed), objectives, settings)))
+    for penalty, fit in fits.items():
+        publish_fit(_last_as_intercept(fit, last_index), penalty, f"{output_dir}/{penalty}")
+    return fits
 
 
 def train_ridge_from_libsvm(
@@ -85,8 +111,8 @@ def train_ridge_from_libsvm(
         if not shape.last_is_bias:
             log.warning("column %d of %s is used as the bias but is not always 1", shape.n_features, train_path)
         (fit,) = fits
-        model = replace(fit, weights=fit.weights.replace(shape.n_features, INTERCEPT_INDEX, "feature_index"))
-        return SparseRun(fit, _test_and_publish(model, accepted(test), output_dir, **shape.asDict()))
+        model = _last_as_intercept(fit, shape.n_features)
+        return SparseRun(fit, _test_and_publish(model, "l2", accepted(test), output_dir, **shape.asDict()))
 
 
 def train_lasso_from_libsvm(
@@ -105,7 +131,7 @@ def train_lasso_from_libsvm(
     """
     table = Table(spark, f"{output_dir}/sides", partition_by=["side"])
     with cache_parsed(libsvm.parse_libsvm(read_lines(spark, path))) as parsed:
-        drawn = split(accepted(parsed), "line_key", train_share, seed).select(*libsvm.SPARSE_COLUMNS, "side")
+        drawn = split(keyed_for_draws(accepted(parsed)), "line_key", train_share, seed)
         bad_lines = libsvm.rejected(parsed)
         concurrently(spark, lambda: table.replace(drawn), lambda: publish(output_dir, quarantine=bad_lines))
     sides = table.read()
@@ -113,4 +139,4 @@ def train_lasso_from_libsvm(
     fits = fit_sparse(sides.where(F.col("side") == TRAIN), [objective], settings)
     if not fits:
         return None
-    return SparseRun(fits[0], _test_and_publish(fits[0], sides.where(F.col("side") == TEST), output_dir), sides)
+    return SparseRun(fits[0], _test_and_publish(fits[0], "l1", sides.where(F.col("side") == TEST), output_dir), sides)

@@ -3,11 +3,15 @@
 This is L-BFGS, with the orthant-wise rule of Andrew and Gao (2007) under an L1 penalty. It scales
 each step by the Hessian's diagonal, which the same pass over the data provides. Sparse features
 differ in frequency by orders of magnitude, and that scaling is what keeps the passes few.
+
+The recurrence is in vector-free form (Chen, Wang and Zhou, 2014). A :class:`Search` decides from dot
+products alone, which add up over any slices of the weights, so it runs alike wherever those live.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -28,75 +32,170 @@ class SearchSettings(NamedTuple):
     tol: float = 1e-9
     corrections: int = 10
 
+    @property
+    def cells_per_weight(self) -> int:
+        """How many numbers a search keeps for each weight."""
+        return 2 * min(self.corrections, self.max_iter) + 10
 
-class QuasiNewton:
-    """Minimises ``loss(w) + l1.|w| + l2.w^2 / 2``: evaluate the loss at ``trial``, then call :meth:`update`."""
 
-    def __init__(self, start: np.ndarray, l1, l2, settings: SearchSettings):
-        self.l1, self.l2, self.settings = l1, l2, settings
-        self.weights = self.trial = start
+class Report(NamedTuple):
+    """What a slice knows about a trial. All but the first field add up over slices.
+
+    In the products, s are the past steps, y the gradient's changes, d the scale and q minus the slope.
+    """
+
+    longest_step: float
+    penalty: float
+    expected_change: float
+    remaining_gain: float
+    sy: np.ndarray
+    ydy: np.ndarray
+    sq: np.ndarray
+    ydq: np.ndarray
+
+
+class Move(NamedTuple):
+    """What every slice does next: ``accept`` the trial, ``restart`` without memory, or ``shorten`` the step.
+
+    After accepting, the direction is ``factor * d * (q - of_changes . y) + of_steps . s``.
+    """
+
+    kind: str
+    factor: float = 1.0
+    of_changes: np.ndarray | None = None
+    of_steps: np.ndarray | None = None
+
+
+@dataclass
+class Slice:
+    """Some weights of one search with their past steps.
+
+    ``current`` and ``evaluated`` hold the gradient and the scale at ``weights`` and at ``trial``.
+    """
+
+    l1: np.ndarray | float
+    l2: np.ndarray | float
+    corrections: int
+    weights: np.ndarray
+    trial: np.ndarray
+    steps: np.ndarray
+    changes: np.ndarray
+    direction: np.ndarray | None = None
+    current: tuple[np.ndarray, np.ndarray] | None = None
+    evaluated: tuple[np.ndarray, np.ndarray] | None = None
+
+    @classmethod
+    def at(cls, start: np.ndarray, l1, l2, corrections: int) -> Slice:
+        """A slice whose first trial is ``start``."""
+        return cls(l1, l2, corrections, start, start, *np.zeros((2, 0, len(start))))
+
+    def report(self, gradient: np.ndarray, diagonal: np.ndarray) -> Report:
+        """Take the loss's gradient and its Hessian's diagonal at ``trial``."""
+        trial = self.trial
+        gradient, scale = self.evaluated = gradient + self.l2 * trial, 1.0 / np.maximum(diagonal + self.l2, 1e-12)
+        slope = self._slope(trial, gradient)
+        free = self._is_free(trial, slope, scale)
+        (s, y), d, q = (past if free.all() else past[:, free] for past in self._memory()), scale[free], -slope[free]
+        scaled = y * np.sqrt(d)
+        return Report(
+            np.abs(scale * slope).max(initial=0.0),
+            np.sum(self.l1 * np.abs(trial) + 0.5 * self.l2 * trial * trial),
+            self._slope(self.weights, self.current[0]) @ (trial - self.weights) if self.current else 0.0,
+            (scale * slope) @ slope,
+            s @ y.T,
+            scaled @ scaled.T,
+            s @ q,
+            y @ (d * q),
+        )
+
+    def follow(self, move: Move) -> None:
+        """Set the next trial."""
+        if move.kind == "accept":
+            self.steps, self.changes = self._memory()
+            self.weights, self.current = self.trial, self.evaluated
+        elif move.kind == "restart":
+            self.steps, self.changes = self.steps[:0], self.changes[:0]
+        slope, scale = self._slope(self.weights, self.current[0]), self.current[1]
+        self.direction = move.factor * self.direction if move.kind == "shorten" else -scale * slope
+        if move.of_steps is not None:
+            mixed = move.factor * scale * (-slope - move.of_changes @ self.changes) + move.of_steps @ self.steps
+            self.direction = np.where(self._is_free(self.weights, slope, scale), mixed, self.direction)
+        trial, orthant = self.weights + self.direction, np.where(self.weights == 0, -slope, self.weights)
+        self.trial = np.where((trial * orthant <= 0) & (self.l1 > 0), 0.0, trial)
+
+    def _slope(self, weights: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        return np.where(weights == 0, shrink(gradient, self.l1), gradient + self.l1 * np.sign(weights))
+
+    def _is_free(self, weights: np.ndarray, slope: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        """Weights at or about to reach an L1 kink are not free: they take a plain scaled step."""
+        ahead = weights - 0.3 * scale * slope
+        return (self.l1 == 0) | (ahead != 0) & (ahead * weights >= 0)
+
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """The past steps and changes as they are once the trial is accepted."""
+        if not self.current or not self.corrections:
+            return self.steps, self.changes
+        kept = slice(int(len(self.steps) == self.corrections), None)
+        step, change = self.trial - self.weights, self.evaluated[0] - self.current[0]
+        return np.vstack([self.steps[kept], step]), np.vstack([self.changes[kept], change])
+
+
+class Search:
+    """The line search and stopping rule for ``loss(w) + l1.|w| + l2.w^2 / 2``. ``history`` never rises."""
+
+    def __init__(self, settings: SearchSettings):
+        self.settings = settings
         self.history: list[float] = []
         self.finished = self.converged = False
-        self._memory: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=settings.corrections)
-        self._gradient = self._slope = self._scale = self._direction = np.zeros_like(start)
         self._backtracks = 0
 
-    def update(self, loss: float, gradient: np.ndarray, diagonal: np.ndarray) -> None:
-        """Take the loss, its gradient and its Hessian's diagonal at ``trial``, and set the next trial."""
-        trial = self.trial
-        objective = float(loss + np.sum(self.l1 * np.abs(trial) + 0.5 * self.l2 * trial * trial))
-        gradient = gradient + self.l2 * trial
+    def decide(self, loss: float, reports: Sequence[Report]) -> Move:
+        """Judge the trial by its loss and the reports of all slices."""
+        longest, *additive = zip(*reports)
+        report = Report(max(longest), *map(sum, additive))
+        objective = float(loss + report.penalty)
         if self.history:
-            before, expected = self.history[-1], min(self._slope @ (trial - self.weights), 0.0)
+            before, expected = self.history[-1], min(report.expected_change, 0.0)
             if not objective <= before * (1 + NOISE) + 1e-4 * expected:
-                self._backtrack(-0.5 * expected / (objective - before - expected))
-                return
-            self._memory.append((trial - self.weights, gradient - self._gradient))
+                self._backtracks += 1
+                self.finished = self._backtracks > _MAX_BACKTRACKS
+                if self._backtracks == _RESTART_AFTER_BACKTRACKS and len(self.history) > 1:
+                    return Move("restart")
+                return Move("shorten", min(0.5, max(0.1, -0.5 * expected / (objective - before - expected))))
             objective = min(objective, before)
 
-        self.weights, self._gradient, self._backtracks = trial, gradient, 0
         self.history.append(objective)
-        self._slope = np.where(trial == 0, shrink(gradient, self.l1), gradient + self.l1 * np.sign(trial))
-        self._scale = 1.0 / np.maximum(diagonal + self.l2, 1e-12)
-        step, tol = self._scale * self._slope, self.settings.tol
-        self.converged = bool(np.abs(step).max(initial=0.0) <= tol and step @ self._slope <= tol * objective)
+        self._backtracks, tol = 0, self.settings.tol
+        self.converged = bool(report.longest_step <= tol and report.remaining_gain <= tol * objective)
         self.finished = self.converged or len(self.history) > self.settings.max_iter
-        if not self.finished:
-            self._head_along(self._descent_direction())
-
-    def _backtrack(self, interpolated: float) -> None:
-        self._backtracks += 1
-        self.finished = self._backtracks > _MAX_BACKTRACKS
-        if self._backtracks == _RESTART_AFTER_BACKTRACKS and self._memory:
-            self._memory.clear()
-            self._head_along(self._descent_direction())
-        else:
-            self._head_along(self._direction * min(0.5, max(0.1, interpolated)))
-
-    def _descent_direction(self) -> np.ndarray:
-        """The two-loop recursion. Weights at or about to reach an L1 kink take a plain scaled step."""
-        plain = -self._scale * self._slope
-        free = slice(None)
-        if np.any(self.l1):
-            ahead = self.weights + 0.3 * plain
-            free = np.flatnonzero((ahead != 0) & (ahead * self.weights >= 0))
-        memory = [(step[free], change[free]) for step, change in self._memory]
-        memory = [(step, change, bend) for step, change in memory if (bend := step @ change) > 0]
-        if not memory:
-            return plain
-        direction, scale, shares = -self._slope[free], self._scale[free], []
-        for step, change, bend in reversed(memory):
-            shares.append(step @ direction / bend)
-            direction -= shares[-1] * change
-        _, change, bend = memory[-1]
-        direction *= scale * (bend / (change @ (scale * change)))
-        for (step, change, bend), share in zip(memory, reversed(shares)):
-            direction += (share - change @ direction / bend) * step
-        plain[free] = direction
-        return plain
-
-    def _head_along(self, direction: np.ndarray) -> None:
-        self._direction = direction
-        trial = self.weights + direction
-        orthant = np.where(self.weights == 0, -self._slope, self.weights)
-        self.trial = np.where((trial * orthant <= 0) & (np.asarray(self.l1) > 0), 0.0, trial)
+        return _two_loops(report)
+
+
+def _two_loops(report: Report) -> Move:
+    """The two-loop recursion, over the past steps along which the objective bends upwards."""
+    bends = np.diag(report.sy)
+    usable = np.flatnonzero(bends > 0)
+    if not len(usable):
+        return Move("accept")
+    of_changes, of_steps = np.zeros((2, len(bends)))
+    for i in usable[::-1]:
+        of_changes[i] = (report.sq[i] - report.sy[i] @ of_changes) / bends[i]
+    factor = bends[usable[-1]] / report.ydy[usable[-1], usable[-1]]
+    along_changes = factor * (report.ydq - report.ydy @ of_changes)
+    for i in usable:
+        of_steps[i] = of_changes[i] - (along_changes[i] + report.sy[:, i] @ of_steps) / bends[i]
+    return Move("accept", factor, of_changes, of_steps)
+
+
+class QuasiNewton(Search):
+    """A search whose weights are one slice in this process: evaluate the loss at ``trial``, then :meth:`update`."""
+
+    def __init__(self, start: np.ndarray, l1, l2, settings: SearchSettings):
+        super().__init__(settings)
+        self._slice = Slice.at(start, l1, l2, settings.corrections)
+        self.weights = self.trial = start
+
+    def update(self, loss: float, gradient: np.ndarray, diagonal: np.ndarray) -> None:
+        """Take the loss, its gradient and its Hessian's diagonal at ``trial``, and set the next trial."""
+        self._slice.follow(self.decide(loss, [self._slice.report(gradient, diagonal)]))
+        self.weights, self.trial = self._slice.weights, self._slice.trial

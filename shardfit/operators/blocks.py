@@ -25,6 +25,7 @@ MAX_PASS_CELLS = 2**25
 MAX_FETCHED_CELLS = 2**22
 
 Kernel = Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]
+ScatterKernel = Callable[[int, Any], Iterable[tuple[np.ndarray | int, np.ndarray | float]]]
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -113,15 +114,35 @@ class Blocks:
             if sums:
                 yield pa.record_batch({"slot": pa.array(sums, pa.int64()), "sums": list(sums.values())})
 
-        blocks = self.frame
-        if parts is not None:
-            blocks = blocks.where(f"part IN ({', '.join(map(str, parts)) or 'NULL'})")
-        partial = blocks.mapInArrow(sum_task, "slot long, sums array<double>")
+        partial = self._of(parts).mapInArrow(sum_task, "slot long, sums array<double>")
         if cells * self.n_tasks <= MAX_FETCHED_CELLS:
             fetched = partial.toArrow()
             return _add_up(zip(fetched["slot"].to_pylist(), (sums.values.to_numpy() for sums in fetched["sums"])))
         return _add_up_in_spark(partial)
 
+    def scattered_total(self, kernel: ScatterKernel, cells: int, parts: Collection[int] | None = None) -> np.ndarray:
+        """One pass that adds ``(distinct positions, values)`` into a vector of ``cells`` numbers.
+
+        A task has one buffer for all its blocks and sends only the cells that they touched, so a pass
+        costs what the entries cost and not blocks times cells.
+        """
+
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(cells)
+            for at, values in (pair for batch in batches for block in unpack(batch) for pair in kernel(*block)):
+                sums[at] += values
+            touched = np.flatnonzero(sums != 0)
+            yield from pa.table({"at": touched, "value": sums[touched]}).to_batches(2**16)
+
+        partial = self._of(parts).mapInArrow(sum_task, "at long, value double")
+        if cells * self.n_tasks > MAX_FETCHED_CELLS:
+            partial = partial.groupBy("at").agg(F.sum("value").alias("value"))
+        fetched = partial.toArrow()
+        return np.bincount(fetched["at"].to_numpy(), fetched["value"].to_numpy(), cells).astype(float, copy=False)
+
+    def _of(self, parts: Collection[int] | None) -> DataFrame:
+        return self.frame if parts is None else self.frame.where(f"part IN ({', '.join(map(str, parts)) or 'NULL'})")
+
 
 def _add_up(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}

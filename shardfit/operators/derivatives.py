@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import log_loss, sigmoid
 from shardfit.functions.vectors import l1_norm, sparse_entries, squared_norm
-from shardfit.operators.joins import ModelBatch, for_all_models
+from shardfit.operators.joins import ModelBatch, fits_in_a_batch, for_all_models
 from shardfit.operators.models import long_form
-from shardfit.operators.scoring import model_keys, sparse_margins, with_margins
-from shardfit.runtime import local_frame
+from shardfit.operators.scoring import model_keys, oversized_margins, sparse_margins, with_margins
+from shardfit.runtime import checkpoint, local_frame, union_all
 
 
 def _counted(rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:
@@ -112,12 +112,24 @@ def sparse_gradient(rows: DataFrame, models: DataFrame) -> DataFrame:
             .select("residuals", F.inline(sparse_entries("feature_indices", "feature_values")))
             .select("feature_index", "value", F.posexplode_outer("residuals").alias("model_no", "residual"))
             .groupBy("model_no", "feature_index")
-            .agg(F.expr("sum(residual * value) AS total"), F.count("*").alias("n"))
+            .agg(*totals)
             .where(F.col("feature_index") < F.array_size(F.get(batch.constant["weights"], "model_no")))
         )
-        # Every row has the intercept's entry, and a model has no more sums than weights.
-        n_rows = F.max("n").over(Window.partitionBy("model_no"))
-        mean = (F.col("total") / n_rows).alias("gradient")
-        return sums.select(*batch.fields(model_keys(models)), "feature_index", mean)
+        return sums.select(*batch.fields(keys), "feature_index", "total", "n")
+
+    def joined(margins: DataFrame) -> DataFrame:
+        entries = F.inline(sparse_entries("feature_indices", "feature_values"))
+        residual = (sigmoid("margin") - F.col("label")).alias("residual")
+        return (
+            margins.select("model_no", *keys, "n_weights", residual, entries)
+            .where("feature_index < n_weights")
+            .groupBy("model_no", *keys, "feature_index")
+            .agg(*totals)
+            .drop("model_no")
+        )
 
-    return for_all_models(models, query)
+    keys, totals = model_keys(models), (F.expr("sum(residual * value) AS total"), F.count("*").alias("n"))
+    sent = for_all_models(models.where(fits_in_a_batch()), query)
+    sums = checkpoint(union_all([sent, *map(joined, oversized_margins(rows, models))]))
+    # Every row has the intercept's entry, so the greatest count is that of the rows.
+    return sums.select(*keys, "feature_index", (F.col("total") / sums.agg(F.max("n")).scalar()).alias("gradient"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardfit.kernels.logistic import Expansion, dense_sums
-from shardfit.operators.dense import DenseLoss
+from shardfit.operators.blocks import Blocks
+from shardfit.operators.copies import with_draw_keys
+from shardfit.operators.dense import signed_rows
 from shardfit.operators.lookahead import Step, run_ahead
 
 # Forecasts need Hessians. Wider models go without them and take one pass per step.
@@ -50,8 +53,23 @@ class DescentState(NamedTuple):
     finished: bool = False
 
 
+class DescentRows(Blocks):
+    """Blocks of signed rows, each with the keys that minibatches are drawn by if the settings call for any."""
+
+    def __init__(self, rows: DataFrame, width: int, settings: DescentSettings):
+        rows, is_drawn = rows.select("label", "features"), settings.fraction < 1
+        if is_drawn:
+            rows = with_draw_keys(rows, "key", F.xxhash64("label", "features"))
+
+        def pack(table: pa.Table) -> tuple:
+            return signed_rows(table, width), table["key"].to_numpy().view(np.uint64) if is_drawn else None
+
+        super().__init__(rows, None, rows.columns, pack)
+        self.width, self.cells = width, 2 + width * (1 + width)
+
+
 class _Descent:
-    def __init__(self, loss: DenseLoss, settings: DescentSettings):
+    def __init__(self, loss: DescentRows, settings: DescentSettings):
         self.loss, self.settings = loss, settings
         self.forecasts = loss.width <= MAX_FORECAST_WIDTH
 
@@ -60,13 +78,13 @@ class _Descent:
         steps = [state.iteration for state in requests]
         fraction, seed, curvature = self.settings.fraction, self.settings.seed, self.forecasts
 
-        def kernel(_: int, rows: np.ndarray):
+        def kernel(_: int, block: tuple):
+            rows, keys = block
             if fraction == 1:
                 return enumerate(dense_sums(rows, points, curvature))
-            # Seeded by the block's content, so every pass and every retry draws the same batch.
-            content = zlib.crc32(rows)
-            draws = (np.random.default_rng([seed, step, content]).random(len(rows), np.float32) for step in steps)
-            batches = (rows.take(np.flatnonzero(draw < fraction), axis=0) for draw in draws)
+            # The keys are uniform hashes, and each step's odd multiplier shuffles them anew.
+            multipliers = (np.random.default_rng([seed, step]).integers(2**64, dtype=np.uint64) | 1 for step in steps)
+            batches = (rows.take(np.flatnonzero(keys * odd < int(fraction * 2**64)), axis=0) for odd in multipliers)
             return enumerate(dense_sums(batch, point[None], curvature)[0] for batch, point in zip(batches, points))
 
         cells = self.loss.cells if curvature else 2 + self.loss.width
@@ -97,7 +115,7 @@ class _Descent:
 
 
 def descend(
-    loss: DenseLoss, settings: DescentSettings = DescentSettings(), resume: DescentState | None = None
+    loss: DescentRows, settings: DescentSettings = DescentSettings(), resume: DescentState | None = None
 ) -> Iterator[list[DescentState]]:
     """Run from zero weights, or on from ``resume``, yielding the steps that each pass completes."""
     descent = _Descent(loss, settings)
@@ -109,13 +127,15 @@ def descend(
 
 def fit_descent(rows: DataFrame, width: int, settings: DescentSettings = DescentSettings()) -> list[DescentState]:
     """Every step of a run over valid ``label, features`` rows; the last one holds the model."""
-    with DenseLoss(rows, width) as loss:
+    with DescentRows(rows, width, settings) as loss:
         return [state for steps in descend(loss, settings) for state in steps if state.batch_size]
 
 
-def whole_table_objective(loss: DenseLoss, weights: np.ndarray, settings: DescentSettings) -> tuple[int, float | None]:
+def whole_table_objective(
+    loss: DescentRows, weights: np.ndarray, settings: DescentSettings
+) -> tuple[int, float | None]:
     """The number of rows, and the penalised mean loss of ``weights`` on all of them."""
-    sums = loss.total(lambda _, rows: enumerate(dense_sums(rows, weights[None], curvature=False)), 2 + loss.width)
+    sums = loss.total(lambda _, block: enumerate(dense_sums(block[0], weights[None], curvature=False)), 2 + loss.width)
     if not sums:
         return 0, None
     n_rows, total = sums[0][:2]

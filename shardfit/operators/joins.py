@@ -63,16 +63,24 @@ def for_all_models(models: DataFrame, query: Callable[[ModelBatch], DataFrame])
     """Run ``query`` with every model of a table, without joining or shuffling the data it reads.
 
     Models are handed over in batches of bounded size. Usually there is one. A larger table takes
-    one scan per batch, and each result is checkpointed so that its models can be let go.
+    one scan per batch, and each result is checkpointed so that its models can be let go. A stream
+    cannot be checkpointed like that, so it takes one batch; streaming jobs score inside ``foreachBatch``.
     """
     results: list[DataFrame] = []
     for batch in _model_batches(models):
-        if results and not results[-1].isStreaming:
+        if results and results[-1].isStreaming:
+            raise ValueError("too many models for one streaming plan; apply them to each batch instead")
+        if results:
             results[-1] = checkpoint(results[-1])
         results.append(query(batch))
     return union_all(results)
 
 
+def fits_in_a_batch(weights: str = "weights") -> Column:
+    """Whether a model's array is short enough to travel in a plan, at up to 25 characters for each number."""
+    return F.array_size(weights) < MAX_BROADCAST_BYTES // 26
+
+
 def _model_batches(models: DataFrame) -> Iterator[ModelBatch]:
     batch: list[str] = []
     size = 0

@@ -63,7 +63,8 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _share_of_pairs_won() -> Column:
+def share_of_pairs_won() -> Column:
+    """The aggregate ``auc`` of rows with ``pos``, ``neg`` and ``wins``."""
     # Pairs are counted in doubles, since they can outnumber a long; rounding must not push the share past 1.
     pairs = F.sum("pos").cast("double") * F.sum("neg")
     return F.try_divide(F.least(F.sum("wins"), pairs), pairs).alias("auc")
@@ -99,7 +100,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("coalesce(sum(pos), 0) AS n_positive"),
             F.expr("coalesce(sum(neg), 0) AS n_negative"),
             F.expr("sum(right) / sum(pos + neg) AS accuracy"),
-            _share_of_pairs_won(),
+            share_of_pairs_won(),
             F.expr("sum(loss) / sum(pos + neg) AS mean_loss"),
         )
     )
@@ -138,7 +139,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str] = (), max_error: float
         .agg(
             F.expr(f"coalesce(sum(pos) DIV {n_quantiles}, 0) AS n_positive"),
             F.expr(f"coalesce(sum(neg) DIV {n_quantiles}, 0) AS n_negative"),
-            _share_of_pairs_won(),
+            share_of_pairs_won(),
         )
     )
 
@@ -156,6 +157,16 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def placements(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each distinct score, the share of its pairs that are ranked rightly ``as_positive`` and ``as_negative``."""
+    return running_totals(_ranged_tally(scored, by), by, "score", ["pos", "neg"]).select(
+        *by,
+        "score",
+        F.expr("try_divide(neg_before + neg / 2, neg_total) AS as_positive"),
+        F.expr("try_divide(pos_total - pos_before - pos / 2, pos_total) AS as_negative"),
+    )
+
+
 def best_threshold(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The least ``threshold`` among a group's scores and 0 that gives it the best ``accuracy``.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.kernels.mixture import EmSettings, Start, condense, fit_runs, run_moments, sufficient_sums
@@ -18,7 +18,7 @@ from shardfit.operators.em import EmState, Sample, run_to_end
 from shardfit.operators.groups import fit_groups
 from shardfit.operators.joins import ModelBatch, for_all_models
 from shardfit.operators.mixtures import COMPONENTS
-from shardfit.runtime import local_frame, parallelism
+from shardfit.runtime import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -152,54 +152,51 @@ def fit_mixture_by_group(
     )
 
 
-def _random_runs(spark: SparkSession, sketch: np.ndarray, sizes: list[int], seed: int, settings: EmSettings) -> list:
-    """Fit the sketch from one random start per entry of ``sizes``, spread over the cluster."""
-    spread = np.sqrt(run_moments(sketch, np.array([sketch.shape[1]]))[2][0])
+def _proposed_starts(sketch: np.ndarray, counts: range, n_starts: int, seed: int, settings: EmSettings) -> list:
+    """Random mixtures of 1, 2, ... components, each moved to a nearby optimum of the sketch.
 
-    def fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for attempt in (number for batch in batches for number in batch["id"].to_pylist()):
-            k = sizes[attempt]
-            means = np.random.default_rng([seed, attempt]).choice(sketch[0], k, p=sketch[1] / sketch[1].sum())
-            start = np.stack([np.full(k, 1 / k), means, np.full(k, max(spread / k, settings.min_stddev))])
-            mixture = fit_sketch(sketch, start, settings)[0].mixture
-            yield pa.record_batch({"id": [attempt], "mixture": [mixture.ravel()]})
-
-    attempts = spark.range(len(sizes))
-    fitted = attempts.repartition(parallelism(attempts)).mapInArrow(fit_task, "id long, mixture array<double>")
-    return [np.reshape(row.mixture, (3, -1)) for row in sorted(fitted.collect())]
+    Every second one is the best smaller mixture plus one light component of random place and width,
+    which finds the rare or broad components that evenly weighted starts pass over.
+    """
+    size, random, proposed = sketch.shape[1], np.random.default_rng(seed), []
+    spread = np.sqrt(run_moments(sketch, np.array([size]))[2][0])
+    for k in counts:
+        means = random.choice(sketch[0], (k, n_starts), p=sketch[1] / sketch[1].sum())
+        drawn = np.stack(np.broadcast_arrays(1 / k, means, spread / k))
+        if proposed:
+            grown = drawn[:, :, ::2]
+            grown[:, :-1] = max(proposed[-n_starts:], key=lambda start: sufficient_sums(sketch, start)[0][0])[..., None]
+            grown[0, -1], grown[2, -1] = 0.02, spread * np.geomspace(4, 1 / 16, grown.shape[-1])
+        drawn[0], drawn[2] = drawn[0] / drawn[0].sum(axis=0), np.maximum(drawn[2], settings.min_stddev)
+        fitted = fit_runs(np.tile(sketch, n_starts), np.full(n_starts, size), drawn, settings)[0]
+        proposed += list(np.moveaxis(fitted, -1, 0))
+    return proposed
 
 
 def search_components(
     rows: DataFrame,
     column: str,
     max_components: int = 6,
-    n_starts: int = 8,
+    n_starts: int = 16,
     seed: int = 11,
-    settings: EmSettings = EmSettings(max_iter=200),
-    exact_iterations: int = 20,
+    settings: EmSettings = EmSettings(max_iter=100_000),
 ) -> DataFrame:
-    """The best mixture found for each ``n_components``, with its ``mean_log_density`` and ``bic``.
+    """The best mixture found for each ``n_components``, with its ``mean_log_density``, ``bic`` and ``converged``.
 
-    Every count gets ``n_starts`` EM runs on the sketch, and one pass scores all of them on every
-    value. The mixture with the least BIC is marked ``is_best`` and gets ``exact_iterations`` more.
+    The sketch proposes ``n_starts`` starts for every count, and one pass scores them all on every value.
+    Each count's best then runs to its tolerance on the values themselves, in shared passes. Only
+    after that are the counts compared; the one with the least BIC is marked ``is_best``.
     """
-    records = []
+    records, counts = [], range(1, max_components + 1)
     with Sample(rows, column) as sample:
         if n_values := sample.count():
-            sizes = [1, *(k for k in range(2, max_components + 1) for _ in range(n_starts))]
-            candidates = _random_runs(rows.sparkSession, condense(sample.sketches[0], 256), sizes, seed, settings)
-            scored = sorted(zip(sample.mean_log_densities(candidates), range(len(sizes))))
-            best_of = {sizes[attempt]: (candidates[attempt], density) for density, attempt in scored}
-
-            def bic(k: int) -> float:
-                return (3 * k - 1) * math.log(n_values) - 2 * n_values * best_of[k][1]
-
-            winner = min(sorted(best_of), key=bic)
-            finishing = settings._replace(max_iter=exact_iterations)
-            (state,) = run_to_end(sample, [EmState(0, best_of[winner][0])], finishing)
-            best_of[winner] = state.mixture, sample.mean_log_densities([state.mixture])[0]
-            for k, (mixture, density) in sorted(best_of.items()):
-                ascending = components_of(mixture[:, np.argsort(mixture[1])])
-                records.append((k, ascending, n_values, density, bic(k), k == winner))
-    schema = f"n_components int, {COMPONENTS}, n_values bigint, mean_log_density double, bic double, is_best boolean"
+            starts = _proposed_starts(condense(sample.sketches[0], 256), counts, n_starts, seed, settings)
+            best = np.reshape(sample.mean_log_densities(starts), (-1, n_starts)).argmax(axis=1)
+            states = run_to_end(sample, [EmState(0, starts[i * n_starts + j]) for i, j in enumerate(best)], settings)
+            densities = sample.mean_log_densities([state.mixture for state in states])
+            bics = [(3 * k - 1) * math.log(n_values) - 2 * n_values * density for k, density in zip(counts, densities)]
+            for k, state, density, bic in zip(counts, states, densities, bics):
+                ascending = state._replace(mixture=state.mixture[:, np.argsort(state.mixture[1])])
+                records.append((k, *_record(ascending, n_values), density, bic, k == 1 + bics.index(min(bics))))
+    schema = f"n_components int, {FITTED}, mean_log_density double, bic double, is_best boolean"
     return local_frame(rows.sparkSession, records, schema)

@@ -73,13 +73,14 @@ def counting_fits(attempts: DataFrame, width: int) -> DataFrame:
     return latest_by(usable, ["run_id", "penalty", "shard"], ["finished_at", "fit_id"])
 
 
-def average_models(models: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+def average_models(models: DataFrame, by: Sequence[str], width: int, strict: bool = True) -> DataFrame:
     """Per group the unweighted mean ``coef``, ``n_shards``, and per feature ``n_nonzero``.
 
     Zeros count in the mean, which is not thresholded again: a feature that any lasso shard kept
-    survives. A model whose ``converged`` column is false fails the job.
+    survives. A model whose ``converged`` column is false fails the job, unless ``strict`` is off:
+    it is then averaged like the others and counted in ``n_unconverged``.
     """
-    if "converged" in models.columns:
+    if strict and "converged" in models.columns:
         refused = F.raise_error("a shard's fit did not converge, so its model cannot be averaged")
         models = models.withColumn("coef", F.when(F.col("converged"), F.col("coef")).otherwise(refused))
 
@@ -93,6 +94,7 @@ def average_models(models: DataFrame, by: Sequence[str], width: int) -> DataFram
             F.count("*").alias("n_shards"),
             per_feature("count_if(coef[{}] != 0)").alias("n_nonzero"),
             *([F.sum("n_rows").alias("n_rows")] if "n_rows" in models.columns else []),
+            *([] if strict else [F.expr("count_if(NOT converged) AS n_unconverged")]),
         )
         .where("n_shards > 0")
     )

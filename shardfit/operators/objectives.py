@@ -7,8 +7,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from shardfit.functions.vectors import INTERCEPT_INDEX
+from shardfit.kernels.quasi_newton import Search
+
 log = logging.getLogger(__name__)
 
 InterceptMode = Literal["none", "penalized", "free"]
@@ -44,6 +48,12 @@ class Objective:
             raise ValueError(f"penalty must be one of {PENALTIES}, got {penalty!r}")
         return cls(**{penalty: weight}, **options)
 
+    def sparse_penalties(self, indices: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The L1 and L2 weights of the given feature indices, against the summed loss of ``n_rows`` rows."""
+        pays = (indices != INTERCEPT_INDEX) | (self.intercept == "penalized")
+        scale = pays * float(n_rows if self.mean_loss else 1)
+        return self.l1 * scale, self.l2 * scale
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -74,6 +84,12 @@ class SparseFit:
     n_rows: int
     converged: bool
 
+    @classmethod
+    def of(cls, weights: DataFrame, search: Search, objective: Objective, n_rows: int) -> SparseFit:
+        """The outcome of a search on the summed loss, in the objective's own scale."""
+        history = [value / (n_rows if objective.mean_loss else 1) for value in search.history]
+        return cls(weights, history, n_rows, search.converged)
+
     @property
     def objective(self) -> float:
         """The objective at the final weights."""

@@ -16,8 +16,6 @@ from shardfit.kernels.logistic import Expansion, dense_sums
 from shardfit.kernels.newton import Penalty, Stopping, minimise
 from shardfit.operators.dense import DenseLoss, signed_rows
 
-MEMORY_ROWS_PER_FEATURE = 256
-
 # The last Newton step squares the error, which leaves it far below that of the memory.
 _STOPPING = Stopping(eps_abs=1e-3, eps_rel=1e-3)
 
@@ -50,18 +48,20 @@ def _earlier_objective(model: OnlineModel) -> tuple[float, Penalty]:
     return weight, _quadratic(rest, model.coef + np.linalg.solve(rest, weight * sample.gradient))
 
 
-def _refreshed_memory(model: OnlineModel, rows: DataFrame, n_rows: int) -> np.ndarray:
-    """A uniform sample of all ``n_rows`` rows, drawn from the old sample and the new rows."""
+def _refreshed_memory(model: OnlineModel, rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
+    """A uniform sample of about ``size`` of all ``n_rows`` rows, drawn from the old sample and the new rows."""
     width = len(model.coef)
-    size = MEMORY_ROWS_PER_FEATURE * width
     old_rate, rate = (size / max(count, size) for count in (model.n_rows, n_rows))
     kept = np.random.default_rng(n_rows).random(len(model.memory)) < rate / old_rate
-    drawn = rows.select("label", "features").sample(rate, seed=n_rows).limit(2 * size).toArrow()
+    drawn = rows.select("label", "features").sample(rate, seed=n_rows).toArrow()
     return np.vstack([model.memory[kept], signed_rows(drawn, width)])
 
 
-def absorb(model: OnlineModel, rows: DataFrame) -> OnlineModel:
-    """The model after one more batch of valid rows, all of which count exactly."""
+def absorb(model: OnlineModel, rows: DataFrame, memory_per_feature: int = 256) -> OnlineModel:
+    """The model after one more batch of valid rows, all of which count exactly.
+
+    The state keeps about ``memory_per_feature`` sampled rows for each feature, which shape later fits.
+    """
     with DenseLoss(rows, len(model.coef)) as loss:
         pilot = loss.approximate([None])
         if not pilot.n_rows[0]:
@@ -75,4 +75,5 @@ def absorb(model: OnlineModel, rows: DataFrame) -> OnlineModel:
         start = _quadratic(model.curvature, model.coef).minimiser(pilot)
         found = minimise(expand, pilot.n_rows + weight * len(model.memory), penalty, start, _STOPPING).loss.take(0)
     n_rows = model.n_rows + int(pilot.n_rows[0])
-    return OnlineModel(found.point, found.hessian + penalty.l2[0], _refreshed_memory(model, rows, n_rows), n_rows)
+    memory = _refreshed_memory(model, rows, n_rows, memory_per_feature * len(model.coef))
+    return OnlineModel(found.point, found.hessian + penalty.l2[0], memory, n_rows)

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 from shardfit.functions.scalar import log_loss, predicted_class, sigmoid
 from shardfit.functions.vectors import linear_margin, sparse_margin
 from shardfit.operators import metrics
-from shardfit.operators.joins import ModelBatch, asof_join, for_all_models
+from shardfit.operators.joins import ModelBatch, asof_join, fits_in_a_batch, for_all_models, lookup
+from shardfit.operators.sparse_joined import joined_margins
+from shardfit.runtime import checkpoint, union_all
 
 
 def model_keys(models: DataFrame) -> list[str]:
@@ -37,6 +39,18 @@ def sparse_margins(batch: ModelBatch) -> Column:
     return F.transform(batch.constant["weights"], lambda w: sparse_margin("feature_indices", "feature_values", w))
 
 
+def oversized_margins(rows: DataFrame, models: DataFrame) -> list[DataFrame]:
+    """Nothing, or the sparse rows once per model that fits no batch, with its keys, ``n_weights`` and ``margin``."""
+    oversized = models.where(~fits_in_a_batch())
+    if oversized.isEmpty():
+        return []
+    oversized = checkpoint(oversized.selectExpr("*", "monotonically_increasing_id() AS model_no"))
+    sized = oversized.withColumn("n_weights", F.size("weights"))
+    weights = sized.select("model_no", "n_weights", F.posexplode("weights").alias("position", "weight"))
+    indexed = weights.selectExpr("model_no", "(position + 1) % n_weights AS feature_index", "weight")
+    return [lookup(joined_margins(rows, indexed), checkpoint(sized.drop("weights")), ["model_no"])]
+
+
 def _with_decisions(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumns({"probability": sigmoid("margin"), "prediction": predicted_class("margin", threshold)})
 
@@ -51,13 +65,15 @@ def score(rows: DataFrame, models: DataFrame, width: int, threshold: float = 0.0
 
 
 def score_sparse(rows: DataFrame, models: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Like :func:`score`, for sparse rows and weights that end in the intercept."""
+    """Like :func:`score`, for sparse rows and weights that end in the intercept. Huge models are joined."""
 
     def query(batch: ModelBatch) -> DataFrame:
         paired = rows.select("*", F.posexplode(sparse_margins(batch)).alias("model_no", "margin"))
         return paired.select(*rows.columns, *batch.fields(model_keys(models)), "margin")
 
-    return _with_decisions(for_all_models(models, query), threshold)
+    sent = for_all_models(models.where(fits_in_a_batch()), query)
+    joined = [margins.select(sent.columns) for margins in oversized_margins(rows, models)]
+    return _with_decisions(union_all([sent, *joined]), threshold)
 
 
 def score_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, width: int) -> DataFrame:

@@ -7,8 +7,8 @@ how many tasks share the work.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -61,10 +61,44 @@ def fit_sharded(
     penalties: Sequence[str] = ("l2",),
     weight: float = 1.0,
     seed: int = DEFAULT_SEED,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """The averaged model per ``penalty`` over shards drawn by ``key``, which needs no pass to place the rows."""
     sharded = rows.withColumn("shard", random_shard(key, n_shards, seed))
-    return average_models(fit_shards(sharded, width, n_shards, penalties, weight), ["penalty"], width)
+    return average_models(fit_shards(sharded, width, n_shards, penalties, weight, stopping), ["penalty"], width)
+
+
+def newton_on_shards(
+    rows: DataFrame, width: int, n_shards: int, penalty: str, weight: float, stoppings: Mapping[str, Stopping]
+) -> DataFrame:
+    """Shard models by full, undamped (proximal) Newton steps from zero, under each named ``setting``.
+
+    Unlike :func:`fit_shards`, this takes no shortcut to a good start, so its iteration counts are those of
+    the textbook method. The settings only cut the same iterates short, and therefore share all passes.
+    """
+    objective, records = Objective.of(penalty, weight), []
+    with DenseLoss(rows, width, F.col("shard"), n_shards) as loss:
+        points, n_iter = np.zeros((n_shards, width)), 0
+        waiting = {(setting, shard) for setting in stoppings for shard in range(n_shards)}
+        while shards := sorted({shard for _, shard in waiting}):
+            pays = Penalty.uniform(np.zeros((len(shards), width)), objective.l1, objective.l2)
+            here, n_iter = loss.expand(points[shards], [[shard] for shard in shards]), n_iter + 1
+            points[shards] = pays.minimiser(here)
+            for setting, shard in sorted(waiting):
+                before, stopping = here.take(bisect_left(shards, shard)), stoppings[setting]
+                converged = bool(stopping.is_short(points[shard] - before.point, points[shard]))
+                if converged or n_iter >= stopping.max_iter or not before.n_rows:
+                    waiting.remove((setting, shard))
+                    ending = points[shard].tolist(), int(before.n_rows), n_iter, converged
+                    records += [(setting, penalty, shard, *ending)] if before.n_rows else []
+    return local_frame(rows.sparkSession, records, f"setting string, {SHARD_MODELS.replace('objective double, ', '')}")
+
+
+def vote_on_features(rows: DataFrame, width: int, n_shards: int, weight: float) -> list[int]:
+    """For each feature, the shards whose mean-loss lasso fit keeps it. Without rows the list is empty."""
+    with DenseLoss(rows, width, F.col("shard"), n_shards) as loss:
+        fits = solve(loss, [Objective(l1=weight, mean_loss=True, parts=[shard]) for shard in loss.pilot])
+    return np.count_nonzero([fit.coef for fit in fits], axis=0).tolist() if fits else []
 
 
 def mean_coef(fits: Sequence[Fit]) -> list[float]:

@@ -3,12 +3,13 @@
 Rows are ``label, feature_indices, feature_values``. Only indices that occur get a weight, so the
 cost follows the entries and not the greatest index. Each evaluation of the loss is one pass, which
 all objectives and shards share. Weights are counted before they are sent to the tasks; if there
-are too many, :mod:`~shardfit.operators.sparse_joined` takes over.
+are too many, :mod:`~shardfit.operators.sparse_joined` runs the same search with them in a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +23,14 @@ from shardfit.kernels.logistic import SparseRows
 from shardfit.kernels.quasi_newton import QuasiNewton, SearchSettings
 from shardfit.operators.blocks import Blocks, by_part, signs, unpack
 from shardfit.operators.objectives import Objective, SparseFit, report
-from shardfit.operators.sparse_joined import fit_by_joins, score_by_join
-from shardfit.runtime import union_all
+from shardfit.operators.sparse_joined import fit_by_joins, joined_margins
+from shardfit.runtime import local_frame, union_all
 
 # The most weights that are sent to the tasks at once.
 MAX_WEIGHTS = 2**22
 # A shard with at most this many entries is fitted inside one task.
 TASK_ENTRIES = 2**21
-# The most numbers that a process keeps about past steps.
+# The most numbers that a process keeps about its searches' weights and past steps.
 MAX_REMEMBERED_CELLS = 2**26
 
 _COLUMNS = ["label", "feature_indices", "feature_values"]
@@ -88,15 +89,8 @@ def _describe_parts(blocks: Blocks, max_weights: int) -> dict[int, _Part] | None
     return parts
 
 
-def _affordable(settings: SearchSettings, n_weights: int) -> SearchSettings:
-    """Remember fewer steps if the searches of one process would not fit its memory; that costs only iterations."""
-    return settings._replace(corrections=min(settings.corrections, MAX_REMEMBERED_CELLS // (2 * n_weights + 1)))
-
-
 def _start_search(part: _Part, objective: Objective, settings: SearchSettings) -> QuasiNewton:
-    pays = (part.indices != INTERCEPT_INDEX) | (objective.intercept == "penalized")
-    scale = pays * float(part.n_rows if objective.mean_loss else 1)
-    search = QuasiNewton(np.zeros(len(pays)), objective.l1 * scale, objective.l2 * scale, settings)
+    search = QuasiNewton(np.zeros(len(part.indices)), *objective.sparse_penalties(part.indices, part.n_rows), settings)
     search.update(part.n_rows * np.log(2), part.gradient, part.diagonal)
     return search
 
@@ -105,33 +99,29 @@ def _advance(blocks: Blocks, parts: dict[int, _Part], searches: list[tuple[int,
     """Evaluate every search's trial in one pass and hand it the result."""
     indices = {part: parts[part].indices for part, _ in searches}
     trials = [(part, search.trial) for part, search in searches]
+    *starts, cells = accumulate((1 + 2 * len(trial) for _, trial in trials), initial=0)
 
     def kernel(part: int, block: tuple):
         rows = SparseRows(*block)
         at = np.searchsorted(indices[part], rows.indices)
-        for slot, (owner, trial) in enumerate(trials):
+        for start, (owner, trial) in zip(starts, trials):
             if owner == part:
-                sums = np.zeros(1 + 2 * len(trial))
-                sums[0], sums[1 + at], sums[1 + len(trial) + at] = rows.sums(trial[at])
-                yield slot, sums
+                yield from zip((start, start + 1 + at, start + 1 + len(trial) + at), rows.sums(trial[at]))
 
-    totals = blocks.total(kernel, sum(1 + 2 * len(trial) for _, trial in trials), list(indices))
-    for slot, (_, search) in enumerate(searches):
-        search.update(totals[slot][0], *np.split(totals[slot][1:], 2))
+    for (_, search), sums in zip(searches, np.split(blocks.scattered_total(kernel, cells, list(indices)), starts[1:])):
+        search.update(sums[0], *np.split(sums[1:], 2))
 
 
 def _search_together(
     blocks: Blocks, parts: dict[int, _Part], objectives: Sequence[Objective], settings: SearchSettings
 ) -> dict[int, list[SparseFit]]:
-    settings = _affordable(settings, len(objectives) * sum(len(part.indices) for part in parts.values()))
     searches = {number: [_start_search(part, o, settings) for o in objectives] for number, part in parts.items()}
     while running := [(number, s) for number, own in searches.items() for s in own if not s.finished]:
         _advance(blocks, parts, running)
 
     def as_fit(part: _Part, objective: Objective, search: QuasiNewton) -> SparseFit:
         weights = pa.table({"feature_index": part.indices.astype("i4"), "weight": search.weights})
-        history = [value / (part.n_rows if objective.mean_loss else 1) for value in search.history]
-        return SparseFit(blocks.frame.sparkSession.createDataFrame(weights), history, part.n_rows, search.converged)
+        return SparseFit.of(blocks.frame.sparkSession.createDataFrame(weights), search, objective, part.n_rows)
 
     return {number: [as_fit(parts[number], *pair) for pair in zip(objectives, own)] for number, own in searches.items()}
 
@@ -144,11 +134,11 @@ def _fit_parts(
         raise ValueError("sparse objectives take plain penalties, and all or none of them has an intercept")
     bias = with_bias.pop()
     with Blocks(rows, part, _COLUMNS, lambda table: tuple(_signed_rows(table, bias))) as blocks:
-        if (parts := _describe_parts(blocks, MAX_WEIGHTS // len(objectives))) is not None:
+        max_weights = min(MAX_WEIGHTS, MAX_REMEMBERED_CELLS // settings.cells_per_weight)
+        if (parts := _describe_parts(blocks, max_weights // len(objectives))) is not None:
             fits = _search_together(blocks, parts, objectives, settings)
         else:
-            numbers = [row.part for row in blocks.frame.select("part").distinct().collect()]
-            fits = {n: [fit_by_joins(rows.where(part == n), o, settings) for o in objectives] for n in numbers}
+            fits = fit_by_joins(blocks, objectives, settings)
     for fit in (fit for own in fits.values() for fit in own):
         report(fit)
     return fits
@@ -177,7 +167,8 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
     """
     sizes = rows.groupBy("shard").agg(F.sum(F.size("feature_indices") + 1).alias("entries"))
     n_shards, largest = sizes.agg(F.count("*"), F.max("entries")).first()
-    if n_shards and largest > TASK_ENTRIES:
+    max_width = MAX_REMEMBERED_CELLS // settings.cells_per_weight
+    if n_shards and (largest > TASK_ENTRIES or (largest > max_width and _widest_shard(rows) > max_width)):
         return union_all(
             fit.weights.select(F.lit(shard).alias("shard"), "*", F.lit(fit.converged).alias("converged"))
             for shard, (fit,) in _fit_parts(rows, F.col("shard"), [objective], settings).items()
@@ -187,7 +178,7 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
         shard = _signed_rows(table, objective.intercept != "none")
         width = len(shard.indices)
         part = _Part(len(table), shard.indices, *shard.sums(np.zeros(width))[1:])
-        search = _start_search(part, objective, _affordable(settings, width))
+        search = _start_search(part, objective, settings)
         while not search.finished:
             search.update(*shard.sums(search.trial))
         columns = pa.repeat(table["shard"][0], width), shard.indices, search.weights, np.full(width, search.converged)
@@ -198,6 +189,11 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
     return one_task_each.groupBy("shard").applyInArrow(fit_in_task, schema)
 
 
+def _widest_shard(rows: DataFrame) -> int:
+    entries = rows.select("shard", F.explode_outer("feature_indices").alias("index"))
+    return entries.groupBy("shard").agg(F.approx_count_distinct("index").alias("width")).agg(F.max("width")).first()[0]
+
+
 def average_sparse_models(weights: DataFrame, n_shards: int) -> DataFrame:
     """``feature_index, coef, n_shards``: the mean over all shards, of which ``n_shards`` saw the index."""
     checked = F.when(F.col("converged"), F.col("weight")).otherwise(F.raise_error("a shard's fit did not converge"))
@@ -206,10 +202,12 @@ def average_sparse_models(weights: DataFrame, n_shards: int) -> DataFrame:
 
 
 def score_with_weights(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """``label`` and the margin, as ``score``, under ``feature_index, weight``. Other indices count for nothing."""
+    """Replace each row's entries by its margin, ``score``, under ``feature_index, weight``; other indices count 0."""
     kept = model.where("weight != 0").limit(MAX_WEIGHTS + 1).toArrow()
     if len(kept) > MAX_WEIGHTS:
-        return score_by_join(rows, model)
+        no_intercept = local_frame(rows.sparkSession, [(INTERCEPT_INDEX, 0.0)], "feature_index int, weight double")
+        joined = joined_margins(rows, model.unionByName(no_intercept).withColumn("model_no", F.lit(0)))
+        return joined.drop("model_no", *_COLUMNS[1:]).withColumnRenamed("margin", "score")
     # The weight of 0 at the end stands in for every index that the model lacks.
     indices, weights = kept["feature_index"].combine_chunks(), np.append(kept["weight"], 0.0)
     intercept = weights[pc.index(indices, INTERCEPT_INDEX).as_py()]
@@ -219,6 +217,6 @@ def score_with_weights(rows: DataFrame, model: DataFrame) -> DataFrame:
             lengths, index, value = _entries(batch)
             at = pc.index_in(index, indices).fill_null(len(indices)).to_numpy()
             margin = np.bincount(np.repeat(np.arange(len(batch)), lengths), value * weights[at], len(batch)) + intercept
-            yield pa.record_batch({"label": batch["label"], "score": margin})
+            yield batch.drop_columns(_COLUMNS[1:]).append_column("score", pa.array(margin, pa.float64()))
 
-    return rows.select(_COLUMNS).mapInArrow(score, "label double, score double")
+    return rows.mapInArrow(score, rows.drop(*_COLUMNS[1:]).withColumn("score", F.lit(None).cast("double")).schema)

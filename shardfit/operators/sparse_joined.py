@@ -1,97 +1,160 @@
-"""Sparse logistic regression with more weights than any one machine should hold.
+"""Sparse models with more weights than one machine should hold. The weights stay a table.
 
-The weights stay a table and meet the rows' entries in joins, so only a few scalars per iteration
-leave the cluster. That costs several shuffles per iteration, which is why
-:mod:`~shardfit.operators.sparse` comes here only after measuring that the model is too wide.
-
-The method is proximal gradient descent, scaled by the Hessian's diagonal, with Barzilai-Borwein
-step lengths and a non-monotone line search (Wright, Nowak and Figueiredo, 2009).
+A fit runs the same search as a narrow one. Its weights and past steps are kept in slices of bounded
+size, and only their dot products leave the cluster. The rows' blocks are partitioned once; an
+evaluation moves one weight to, and one pair of sums from, each distinct index of each block. All
+parts and objectives share those joins.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.functions.scalar import log_loss, shrink, sigmoid
 from shardfit.functions.vectors import INTERCEPT_INDEX, sparse_entries
-from shardfit.kernels.newton import NOISE
-from shardfit.kernels.quasi_newton import SearchSettings
+from shardfit.kernels.logistic import SparseRows
+from shardfit.kernels.quasi_newton import Move, Report, Search, SearchSettings, Slice
+from shardfit.operators.blocks import Blocks, unpack, vectors
 from shardfit.operators.joins import lookup
 from shardfit.operators.objectives import Objective, SparseFit
-from shardfit.runtime import checkpoint, new_run_dir
+from shardfit.runtime import cached, checkpoint, local_frame, new_run_dir
 from shardfit.sources.tables import Table
 
-# A step may raise the objective, as long as it stays below the greatest of this many recent ones.
-_LOOK_BACK = 5
-_MIN_LENGTH = 1e-12
-
-
-def _entries(rows: DataFrame) -> DataFrame:
-    """``row, label, feature_index, value``. The checkpoint fixes the row numbers, which later joins rely on."""
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    return checkpoint(numbered.select("row", "label", F.inline(sparse_entries("feature_indices", "feature_values"))))
-
-
-def _margins(entries: DataFrame, weights: DataFrame) -> DataFrame:
-    terms = lookup(entries, weights.select("feature_index", "weight").where("weight != 0"), ["feature_index"], "left")
-    return terms.groupBy("row", "label").agg(F.expr("coalesce(sum(value * weight), 0D) AS score"))
-
-
-def score_by_join(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """``label`` and the margin, as ``score``, under a table of ``feature_index, weight``."""
-    return _margins(_entries(rows), weights).select("label", "score")
-
-
-def _evaluate(entries: DataFrame, weights: DataFrame, l1: Column, l2: Column) -> tuple[float, DataFrame]:
-    """The objective, and the weights with the ``slope`` and ``bend`` of its smooth part."""
-    margins = checkpoint(_margins(entries, weights))
-    value, weight, p = F.col("value"), F.col("weight"), sigmoid("score")
-    sums = (
-        entries.join(margins, ["row", "label"])
-        .groupBy("feature_index")
-        .agg(F.sum(value * (p - F.col("label"))).alias("slope"), F.sum(value * value * p * (1 - p)).alias("bend"))
-    )
-    state = weights.join(sums, "feature_index").withColumns(
-        {"slope": F.col("slope") + l2 * weight, "bend": F.greatest(F.col("bend") + l2, F.lit(1e-12))}
-    )
-    costs = margins.select(log_loss("score", "label")).union(weights.select(l1 * F.abs(weight) + l2 * weight**2 / 2))
-    return costs.toDF("cost").agg(F.sum("cost")).first()[0], state
-
-
-def _stepped(length: float, l1: Column) -> Column:
-    return shrink(F.col("weight") - length * F.col("slope") / F.col("bend"), length * l1 / F.col("bend"))
-
-
-def fit_by_joins(rows: DataFrame, objective: Objective, settings: SearchSettings) -> SparseFit:
-    """Minimise the objective from zero weights over one or more sparse rows."""
-    entries, is_coef = _entries(rows), F.col("feature_index") != INTERCEPT_INDEX
-    n_rows = entries.where(~is_coef).count()
-    scale = n_rows if objective.mean_loss else 1
-    pays = (is_coef | (objective.intercept == "penalized")).cast("double") * scale
-    l1, l2 = pays * objective.l1, pays * objective.l2
-
-    used = entries.where(is_coef | (objective.intercept != "none")).select("feature_index").distinct()
-    trial = used.selectExpr("feature_index", "0D AS weight", "0D AS last_weight", "0D AS last_slope")
-    # Unlike a checkpoint, a written table also resets the size estimate, which every join would square.
-    saved = Table(rows.sparkSession, new_run_dir(rows.sparkSession, "joined_fit"))
-    state, history, length, converged = trial, [], 1.0, False
-    while not converged and len(history) <= settings.max_iter and length > _MIN_LENGTH:
-        value, evaluated = _evaluate(entries, checkpoint(trial), l1, l2)
-        if value <= max(history[-_LOOK_BACK:], default=math.inf) * (1 + NOISE):
-            state = saved.replace(evaluated).read()
-            history.append(value)
-            step, ratio = state.agg(
-                F.coalesce(F.max(F.abs(_stepped(1.0, l1) - F.col("weight"))), F.lit(0.0)),
-                F.try_divide(
-                    F.expr("sum(bend * pow(weight - last_weight, 2))"),
-                    F.expr("sum((weight - last_weight) * (slope - last_slope))"),
-                ),
-            ).first()
-            converged, length = step <= settings.tol, ratio if ratio and ratio > 0 else 1.0
+# The numbers in one slice of weights, past steps and all objectives included.
+SLICE_CELLS = 2**22
+
+# The loss rides along as the gradient of an index that no feature has.
+_LOSS = -1
+_STATE = "part long, slice int, state binary, reports binary"
+_BY_SLICE = "part", "slice"
+
+
+def joined_margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each sparse row once per model, with ``model_no`` and ``margin``.
+
+    ``weights`` has ``model_no, feature_index, weight``, and for every model an intercept, be it 0.
+    """
+    used = weights.where((F.col("weight") != 0) | (F.col("feature_index") == INTERCEPT_INDEX))
+    table = checkpoint(used.groupBy("feature_index").agg(F.expr("collect_list(struct(model_no, weight)) AS models")))
+    # The checkpoint fixes the row numbers, which the last join relies on.
+    numbered = checkpoint(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")))
+    entries = numbered.select("row_no", F.inline(sparse_entries("row.feature_indices", "row.feature_values")))
+    terms = lookup(entries, table, ["feature_index"]).select("row_no", "value", F.inline("models"))
+    margins = terms.groupBy("row_no", "model_no").agg(F.expr("sum(value * weight) AS margin"))
+    return numbered.join(margins, "row_no").select("row.*", "model_no", "margin")
+
+
+def fit_by_joins(
+    blocks: Blocks, objectives: Sequence[Objective], settings: SearchSettings
+) -> dict[int, list[SparseFit]]:
+    """Minimise every objective on every part of the blocks, from zero weights."""
+    spark = blocks.frame.sparkSession
+    # Written tables fix the blocks' numbers and, unlike checkpoints, reset the size estimates that joins multiply.
+    stored, saved = (Table(spark, new_run_dir(spark, name)) for name in ("sparse_blocks", "weight_slices"))
+    stored.replace(blocks.frame.withColumn("block_no", F.monotonically_increasing_id()))
+    blocks.frame.unpersist()
+    with (
+        cached(stored.read().repartition(blocks.n_tasks, "block_no")) as placed,
+        cached(stored.read().mapInArrow(_list_indices, "block_no long, part long, index long, n_rows long")) as needs,
+    ):
+        sizes = needs.groupBy("part").agg(F.sum("n_rows"), F.approx_count_distinct("index")).collect()
+        n_rows, widest = {part: n for part, n, _ in sizes}, max(width for *_, width in sizes)
+        n_slices = math.ceil(widest * len(objectives) * settings.cells_per_weight / SLICE_CELLS)
+        searches = {part: [Search(settings) for _ in objectives] for part in n_rows}
+        state, moves = local_frame(spark, [], _STATE), {}
+        trials = needs.withColumn("weights", F.array_repeat(F.lit(0.0), len(objectives)))
+        while running := {(p, i) for p, own in searches.items() for i, search in enumerate(own) if not search.finished}:
+            sums = _sums(placed, trials.repartition(blocks.n_tasks, "block_no"), running, len(objectives))
+            sums = sums.withColumn("slice", F.pmod(F.hash("index"), F.lit(n_slices)))
+            met = sums.groupBy(*_BY_SLICE).cogroup(state.groupBy(*_BY_SLICE))
+            report = _reporter(objectives, settings, n_rows, moves, running)
+            state = saved.replace(met.applyInArrow(report, _STATE)).read()
+            reports = [(part, pickle.loads(found)) for part, found in state.select("part", "reports").collect()]
+            moves = {}
+            for part, i in running:
+                losses, own = zip(*(found[i] for owner, found in reports if owner == part))
+                moves[part, i] = searches[part][i].decide(sum(losses), [Report(*fields) for fields in own])
+            trials = needs.join(_weights(state, moves, "trial"), ["part", "index"])
+
+    weights = checkpoint(_weights(state, moves, "weights").where(F.col("index") != _LOSS))
+
+    def as_fit(part: int, i: int) -> SparseFit:
+        own = weights.where(F.col("part") == part).selectExpr("int(index) AS feature_index", f"weights[{i}] AS weight")
+        return SparseFit.of(own, searches[part][i], objectives[i], n_rows[part])
+
+    return {part: [as_fit(part, i) for i in range(len(objectives))] for part in searches}
+
+
+def _list_indices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for number, (part, block) in zip(batch["block_no"].to_pylist(), unpack(batch)):
+            rows = SparseRows(*block)
+            index = np.append(_LOSS, rows.indices)
+            columns = np.stack(np.broadcast_arrays(number, part, index, (index == _LOSS) * len(rows.lengths)))
+            yield pa.record_batch(list(columns), ["block_no", "part", "index", "n_rows"])
+
+
+def _sums(placed: DataFrame, trials: DataFrame, running: set, n_objectives: int) -> DataFrame:
+    """Per ``part`` and ``index``, each objective's gradient and Hessian diagonal at its trial, as ``sums``."""
+
+    def evaluate(blocks: pa.Table, sent: pa.Table) -> pa.Table:
+        ((part, block),), sent = unpack(blocks), sent.sort_by("index")
+        weights = sent["weights"].combine_chunks().flatten().to_numpy().reshape(len(sent), -1)
+        sums = np.zeros((len(sent), n_objectives, 2))
+        for i in range(n_objectives):
+            if (part, i) in running:
+                sums[0, i, 0], sums[1:, i, 0], sums[1:, i, 1] = SparseRows(*block).sums(weights[1:, i])
+        return sent.select(["part", "index"]).append_column("sums", vectors(sums.reshape(len(sent), -1)))
+
+    met = placed.groupBy("block_no").cogroup(trials.groupBy("block_no"))
+    total = F.array(*(F.sum(F.col("sums")[at]) for at in range(2 * n_objectives)))
+    by_block = met.applyInArrow(evaluate, "part long, index long, sums array<double>")
+    return by_block.groupBy("part", "index").agg(total.alias("sums"))
+
+
+def _moved(state: pa.Scalar, part: int, moves: dict[tuple[int, int], Move]) -> tuple[np.ndarray, list[Slice]]:
+    """A stored slice's indices, and each objective's weights after the move that its report led to."""
+    index, stored = pickle.loads(state.as_buffer())
+    slices = [Slice(**fields) for fields in stored]
+    for i, own in enumerate(slices):
+        if (part, i) in moves:
+            own.follow(moves[part, i])
+    return index, slices
+
+
+def _reporter(objectives: Sequence[Objective], settings: SearchSettings, n_rows: dict, moves: dict, running: set):
+    """The function that hands a slice its sums, and stores it with each running search's loss and report."""
+
+    def report(sums: pa.Table, before: pa.Table) -> pa.Table:
+        sums, part = sums.sort_by("index"), sums["part"][0].as_py()
+        index = sums["index"].to_numpy()
+        values = sums["sums"].combine_chunks().flatten().to_numpy().reshape(len(sums), -1, 2)
+        losses, values = values[index == _LOSS, :, 0].sum(axis=0), np.where(index[:, None, None] == _LOSS, 0, values)
+        if len(before):
+            slices = _moved(before["state"][0], part, moves)[1]
         else:
-            length /= 4
-        trial = state.select("feature_index", _stepped(length, l1), "weight", "slope").toDF(*trial.columns)
-    return SparseFit(state.select("feature_index", "weight"), [value / scale for value in history], n_rows, converged)
+            penalties = (objective.sparse_penalties(index, n_rows[part]) for objective in objectives)
+            slices = [Slice.at(np.zeros(len(index)), *own, settings.corrections) for own in penalties]
+        reports = {i: (losses[i], tuple(slices[i].report(*values[:, i].T))) for owner, i in running if owner == part}
+        stored = {"state": [pickle.dumps((index, list(map(vars, slices))))], "reports": [pickle.dumps(reports)]}
+        return pa.table({name: sums[name][:1] for name in _BY_SLICE} | stored)
+
+    return report
+
+
+def _weights(state: DataFrame, moves: dict[tuple[int, int], Move], which: str) -> DataFrame:
+    """``part, index, weights``: each objective's ``trial`` or accepted ``weights``, after the moves."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, stored in (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["state"])):
+            index, slices = _moved(stored, part, moves)
+            weights = vectors(np.column_stack([getattr(own, which) for own in slices]))
+            yield pa.record_batch({"part": np.full(len(index), part), "index": index, "weights": weights})
+
+    return state.select("part", "state").mapInArrow(expand, "part long, index long, weights array<double>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shardfit.operators import metrics
+from shardfit.operators.comparison import auc_differences
 from shardfit.operators.scoring import evaluate_models
 from shardfit.plans import inputs
 from shardfit.sources.catalog import N_FEATURES
@@ -45,3 +46,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision threshold with each model's best accuracy, next to its accuracy at zero."""
     return metrics.best_threshold(inputs.scores(spark, data_dir), ["model_id"])
+
+
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two stored dense models, the difference of their held-out AUCs and its paired standard error."""
+    _, test = inputs.train_and_test(spark, data_dir)
+    return auc_differences(test, inputs.dense_models(spark, data_dir), N_FEATURES)

@@ -57,3 +57,31 @@ SELECT model_id, first(score ORDER BY n_right DESC, score) AS threshold, max(n_r
        max(n_right) FILTER (score = 0) / n_rows AS default_accuracy, n_rows
 FROM candidates GROUP BY model_id, n_rows
 """
+
+AUC_DIFFERENCE_TEST = f"""
+WITH held_out AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {EXAMPLES} WHERE holdout),
+scored AS (SELECT row_no, model_id, label = 1 AS is_positive, {MARGIN} AS score FROM held_out, {DENSE_MODELS}),
+ranked AS (
+    SELECT *,
+           rank() OVER (PARTITION BY model_id ORDER BY score)
+           - rank() OVER (PARTITION BY model_id, is_positive ORDER BY score) AS below,
+           count(*) OVER (PARTITION BY model_id, score)
+           - count(*) OVER (PARTITION BY model_id, is_positive, score) AS tied,
+           count(*) OVER (PARTITION BY model_id) - count(*) OVER (PARTITION BY model_id, is_positive) AS rivals
+    FROM scored
+),
+placed AS (
+    SELECT *, if(is_positive, below + tied / 2, rivals - below - tied / 2) / nullif(rivals, 0) AS placement FROM ranked
+),
+gaps AS (
+    SELECT a.model_id AS model_a, b.model_id AS model_b, a.is_positive, a.placement - b.placement AS gap
+    FROM placed a JOIN placed b USING (row_no)
+),
+ids AS (SELECT model_id FROM {DENSE_MODELS})
+SELECT model_a, model_b, avg(gap) FILTER (is_positive) AS auc_difference,
+       sqrt(var_samp(gap) FILTER (is_positive) / count(gap) FILTER (is_positive)
+            + var_samp(gap) FILTER (NOT is_positive) / count(gap) FILTER (NOT is_positive)) AS std_error
+FROM (SELECT a.model_id AS model_a, b.model_id AS model_b FROM ids a JOIN ids b ON a.model_id < b.model_id)
+LEFT JOIN gaps USING (model_a, model_b)
+GROUP BY model_a, model_b
+"""

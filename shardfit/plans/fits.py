@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.jobs.descent import train_by_descent
-from shardfit.jobs.serving import score_with_saved, train_and_save
+from shardfit.jobs.serving import fit_report, score_with_saved, train_and_save
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators import chains, logistic, selection
 from shardfit.operators.descent import DescentSettings
@@ -17,25 +17,27 @@ from shardfit.operators.sparse import fit_quasi_newton
 from shardfit.plans import inputs
 from shardfit.runtime import local_frame, new_run_dir
 from shardfit.sources.catalog import N_FEATURES, load
+from shardfit.sources.tables import publish
 
 
 def _coefficients(spark: SparkSession, fit: Fit) -> DataFrame:
+    publish(new_run_dir(spark, "fit"), report=fit_report(spark, fit))
     records = [(j, coef, fit.objective, fit.n_rows) for j, coef in enumerate(fit.coef)]
     return local_frame(spark, records, "feature_idx int, coef double, objective double, n_rows bigint")
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge model of all valid examples. Iterations and convergence are logged."""
+    """The ridge model of all valid examples. Iterations and convergence are published as ``report``."""
     return _coefficients(spark, logistic.fit_ridge(inputs.examples(spark, data_dir), N_FEATURES))
 
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasso model of all valid examples. Iterations and convergence are logged."""
+    """The lasso model of all valid examples. Iterations and convergence are published as ``report``."""
     return _coefficients(spark, logistic.fit_lasso(inputs.examples(spark, data_dir), N_FEATURES))
 
 
 def admm_lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lasso model of all valid examples as ADMM leaves it at its default tolerances."""
+    """The lasso model of all valid examples as ADMM leaves it at its default tolerances, with a ``report``."""
     return _coefficients(spark, chains.fit_lasso_admm(inputs.examples(spark, data_dir), N_FEATURES)[0])
 
 

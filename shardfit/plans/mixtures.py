@@ -80,4 +80,4 @@ def mixture_fit_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_component_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixture of one to six components, each count tried from many random starts, with the least BIC."""
     best = mixture_fits.search_components(inputs.readings(spark, data_dir), "reading").where("is_best")
-    return by_component(best).select("n_components", *_COMPONENT, "n_values", "mean_log_density", "bic")
+    return by_component(best).select("n_components", *_COMPONENT, "n_values", "mean_log_density", "bic", "converged")

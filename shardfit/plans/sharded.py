@@ -5,9 +5,19 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shardfit.jobs.sharded import train_sharded, train_sharded_from_csv, train_sharded_resumably
+from pyspark.sql import functions as F
+
+from shardfit.jobs.serving import score_csv
+from shardfit.jobs.sharded import (
+    select_and_refit,
+    train_sharded,
+    train_sharded_by_newton,
+    train_sharded_from_csv,
+    train_sharded_from_lines,
+    train_sharded_resumably,
+)
 from shardfit.jobs.studies import compare_solvers, holdout_study
+from shardfit.kernels.newton import Stopping
 from shardfit.operators.models import long_form
 from shardfit.operators.objectives import PENALTIES
 from shardfit.operators.scoring import mean_losses
@@ -99,3 +109,29 @@ def solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = inputs.train_and_test(spark, data_dir)
     rows = train.select("example_id", "label", "features")
     return compare_solvers(rows, test, N_FEATURES, ["example_id"], new_run_dir(spark, "solvers"), N_SHARDS)
+
+
+def sharded_train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save ridge and lasso averaged over the CSV training lines, then score the test lines from the saved copies."""
+    folder, lines = new_run_dir(spark, "sharded_scoring"), load(spark, data_dir, "csv_lines")
+    train, test = (spread(lines.where(F.col("dataset") == name)) for name in ("train", "test"))
+    train_sharded_from_lines(train, N_FEATURES, ["line_id"], f"{folder}/trained", N_SHARDS)
+    predictions = score_csv(test, f"{folder}/trained", f"{folder}/scored")
+    return predictions.select("penalty", "line_id", "margin", "probability", "prediction")
+
+
+def sharded_fit_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge average of ten shards under three stopping rules, with the shards that met each and their steps."""
+    stoppings = {"default": Stopping(), "loose": Stopping(100, 1e-3, 1e-3), "short": Stopping(max_iter=3)}
+    rows, folder = inputs.examples(spark, data_dir), new_run_dir(spark, "shard_convergence")
+    tables = train_sharded_by_newton(rows, N_FEATURES, ["example_id"], folder, stoppings, N_SHARDS)
+    totals = F.expr("int(count_if(converged)) AS n_converged"), F.expr("int(sum(n_iter)) AS total_iter")
+    models = tables["models"].read().join(tables["shard_models"].read().groupBy("setting").agg(*totals), "setting")
+    return long_form(models).select("setting", "feature_idx", "coef", "n_converged", "total_iter")
+
+
+def sharded_select_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's votes from ten lasso shards, and the ridge refit on the majority's choice with its metrics."""
+    train, test = inputs.train_and_test(spark, data_dir)
+    features = select_and_refit(train, test, N_FEATURES, ["example_id"], new_run_dir(spark, "selection"), N_SHARDS)
+    return features.drop("is_selected")

@@ -40,12 +40,14 @@ def newton_step_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_vs_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's held-out loss under its own ridge model and under the global one."""
-    return sites.compare_with_global(*inputs.train_and_test(spark, data_dir), "site_id", N_FEATURES)
+    folder = new_run_dir(spark, "site_comparison")
+    return sites.compare_with_global(*inputs.train_and_test(spark, data_dir), "site_id", N_FEATURES, folder)
 
 
 def site_model_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current site models after merging in refits on the examples that arrived since."""
-    versions = load(spark, data_dir, "site_models")
-    table = sites.create_current_table(versions, "site_id", N_FEATURES, new_run_dir(spark, "current_site_models"))
-    table.upsert(sites.refit_on_new_rows(load(spark, data_dir, "examples"), table.read(), "site_id", N_FEATURES))
+    folder, versions = new_run_dir(spark, "site_refits"), load(spark, data_dir, "site_models")
+    table = sites.create_current_table(versions, "site_id", N_FEATURES, f"{folder}/current")
+    examples = load(spark, data_dir, "examples")
+    table.upsert(sites.refit_on_new_rows(examples, table.read(), "site_id", N_FEATURES, folder))
     return long_form(table.read()).select("site_id", "feature_idx", "coef", "status", "n_new")

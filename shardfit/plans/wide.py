@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shardfit.jobs.sparse import publish_fit, train_lasso_from_libsvm, train_ridge_from_libsvm
+from shardfit.jobs.serving import fit_report, score_libsvm
+from shardfit.jobs.sparse import publish_fit, train_from_libsvm_lines, train_lasso_from_libsvm, train_ridge_from_libsvm
 from shardfit.kernels.quasi_newton import SearchSettings
 from shardfit.operators.objectives import Objective
 from shardfit.operators.sharding import shard_by_order
@@ -14,6 +15,7 @@ from shardfit.operators.sparse import average_sparse_models, fit_sparse, fit_spa
 from shardfit.plans import inputs
 from shardfit.runtime import cached, checkpoint, local_frame, new_run_dir, spread, union_all
 from shardfit.sources.catalog import load
+from shardfit.sources.tables import publish
 from shardfit.sources.text import write_lines
 
 
@@ -51,11 +53,12 @@ def libsvm_lasso_split_train_evaluate(spark: SparkSession, data_dir: str) -> Dat
 
 
 def wide_ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean-loss ridge model of the wide lines, the intercept at index 0. Convergence is logged."""
+    """The mean-loss ridge model of the wide lines, the intercept at index 0. Its ``report`` is published."""
     schema = "feature_index int, weight double, objective double"
     fits = fit_sparse(inputs.sparse_lines(spark, data_dir), [Objective(l2=1.0, intercept="penalized", mean_loss=True)])
     if not fits:
         return local_frame(spark, [], schema)
+    publish(new_run_dir(spark, "wide_ridge"), report=fit_report(spark, fits[0]))
     return _with_constants(fits[0].weights, schema, objective=fits[0].objective)
 
 
@@ -83,4 +86,14 @@ def quasi_newton_history(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = fit_sparse(train, [Objective(l2=1.0, mean_loss=True)], SearchSettings(max_iter=20, tol=1e-4))
     if not fits:
         return local_frame(spark, [], "iteration int, objective double")
-    return publish_fit(fits[0], new_run_dir(spark, "quasi_newton"))["history"].read()
+    return publish_fit(fits[0], "l2", new_run_dir(spark, "quasi_newton"))["history"].read()
+
+
+def libsvm_train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save ridge and lasso models of the LIBSVM training lines, then score the test lines from the saved copies."""
+    schema = "penalty string, line_id bigint, label double, probability double"
+    folder, lines = new_run_dir(spark, "libsvm_scoring"), load(spark, data_dir, "libsvm_pair_lines")
+    train, test = (spread(lines.where(F.col("dataset") == name)) for name in ("train", "test"))
+    if not train_from_libsvm_lines(train, f"{folder}/trained", {"l2": 1.0, "l1": 0.1}):
+        return local_frame(spark, [], schema)
+    return _with_constants(score_libsvm(test, f"{folder}/trained", f"{folder}/scored"), schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RUNS_SETTING = "spark.shardfit.runs.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,8 +38,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/shardfit/{job}-{uuid.uuid4().hex[:12]}"
+    """A path that no other run uses, under ``spark.shardfit.runs.dir`` or else the shared folder. It is logged."""
+    parent = spark.conf.get(RUNS_SETTING, None) or f"{shared_dir(spark)}/shardfit"
+    folder = f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 Every write goes to a new ``commit=...`` folder and counts only once Spark has marked that folder
 complete. A crashed or repeated write therefore never damages what readers see, and nothing is
 ever deleted. A table has one writer at a time.
+
+Changes are merged in tiers, like the digits of a counter. A row is therefore rewritten, and a reader
+opens commits, only in proportion to the logarithm of the number of writes.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +22,8 @@ from shardfit.operators.joins import latest_by
 from shardfit.runtime import concurrently, local_frame
 from shardfit.sources.folders import folders_holding, from_folder_name, to_folder_name
 
-# A table that readers have to merge is rewritten as a whole once it has this many commits.
-MAX_MERGED_COMMITS = 32
+# This many commits of one tier are merged into one of the next.
+MAX_MERGED_COMMITS = 16
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -31,7 +35,8 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 class _Commit(NamedTuple):
     version: int
-    is_full: bool
+    first_version: int
+    tier: int
     folder: str
 
 
@@ -60,7 +65,15 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they stood before a version."""
-        commits = self._commits(before)
+        return self._read(self._commits(before))
+
+    def superseded(self) -> list[str]:
+        """Folders that neither readers nor a retry of the last write need any more, for their owner to expire."""
+        live = self._commits()
+        needed = {commit.folder for commit in live + (self._commits(live[-1].version) if live else [])}
+        return [f"{self.path}/{commit.folder}" for commit in self._complete() if commit.folder not in needed]
+
+    def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no complete commit under {self.path}")
@@ -79,24 +92,33 @@ class Table:
         return self._commit(rows, version, "full")
 
     def append(self, rows: DataFrame, version: int | None = None) -> Table:
-        """Add ``rows`` to the table."""
-        return self._commit(rows, version, "change")
+        """Add ``rows`` to the table. Merging appended commits takes no shuffle."""
+        return self._change(rows, version, lambda earlier, new: earlier.unionByName(new))
 
     def accumulate(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], version: int) -> Table:
         """Append ``condense(rows)``, for a table that readers condense again, such as partial counts."""
-        if len(self._commits(version)) < MAX_MERGED_COMMITS:
-            return self.append(condense(rows), version)
-        return self.replace(condense(self.read(version).unionByName(rows)), version)
+        return self._change(condense(rows), version, lambda earlier, new: condense(earlier.unionByName(new)))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> Table:
         """Insert ``rows``, one per key, in place of any earlier rows with their keys."""
         if not self.keys:
             raise ValueError(f"the table at {self.path} was opened without keys")
-        if len(self._commits(version)) < MAX_MERGED_COMMITS:
-            return self.append(rows, version)
-        earlier = self.read(version).selectExpr("*", "0 AS commit")
-        both = earlier.unionByName(rows.selectExpr("*", "1 AS commit"))
-        return self.replace(latest_by(both, self.keys, ["commit"]).select(rows.columns), version)
+
+        def merge(earlier: DataFrame, new: DataFrame) -> DataFrame:
+            both = earlier.selectExpr("*", "0 AS commit").unionByName(new.selectExpr("*", "1 AS commit"))
+            return latest_by(both, self.keys, ["commit"]).select(new.columns)
+
+        return self._change(rows, version, merge)
+
+    def _change(self, rows: DataFrame, version: int | None, merge: Callable[..., DataFrame]) -> Table:
+        """Commit ``rows``, merged with the latest commits of every tier that they fill."""
+        commits, tier, fill = self._commits(version), 0, MAX_MERGED_COMMITS - 1
+        while [commit.tier for commit in commits[::-1][tier * fill : (tier + 1) * fill]] == [tier] * fill:
+            tier += 1
+        if not tier:
+            return self._commit(rows, version, "change")
+        merged = commits[-tier * fill :]
+        return self._commit(merge(self._read(merged), rows), version, f"tier{tier}from{merged[0].first_version}")
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> Table:
         if version is None:
@@ -112,17 +134,19 @@ class Table:
         texts = [name for name in self.partition_by if (name, "string") in rows.dtypes]
         return rows.withColumns({name: code(rows[name]) for name in texts}) if texts else rows
 
+    def _complete(self) -> Iterator[_Commit]:
+        for folder in folders_holding(self.spark, self.path, "_SUCCESS"):
+            if named := re.fullmatch(r"commit=(\d+)-(full|change|tier(\d+)from(\d+))-\w+", folder):
+                version, kind, tier, first = named.groups()
+                yield _Commit(int(version), 0 if kind == "full" else int(first or version), int(tier or 0), folder)
+
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table, oldest first."""
         live: list[_Commit] = []
-        for folder in folders_holding(self.spark, self.path, "_SUCCESS"):
-            if not folder.startswith("commit="):
-                continue
-            version, kind, _ = folder.removeprefix("commit=").split("-")
-            commit = _Commit(int(version), kind == "full", folder)
+        for commit in self._complete():
             repeated = bool(live) and live[-1].version == commit.version
             if not repeated and (before is None or commit.version < before):
-                live = [commit] if commit.is_full else [*live, commit]
+                live = [*(kept for kept in live if kept.version < commit.first_version), commit]
         return live
 
 

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.operators.copies import with_draw_keys
 from shardfit.runtime import cached
 from shardfit.sources.folders import from_folder_name, to_folder_name
 
@@ -17,17 +18,24 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``line_key, file_name, line_text``. Only a line feed ends a line.
 
-    ``line_key`` is for random draws. It hashes the text with its place in the scan's split, so
-    repeated lines draw independently, and a retried task or a rerun draws the same again.
+    ``line_key`` is a hash of the text; :func:`keyed_for_draws` tells its copies apart.
     """
-    place_in_split = F.monotonically_increasing_id() % (1 << 33)
     return spark.read.text(str(path), lineSep="\n").select(
-        F.xxhash64("value", place_in_split).alias("line_key"),
+        F.xxhash64("value").alias("line_key"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
     )
 
 
+def keyed_for_draws(lines: DataFrame) -> DataFrame:
+    """Lines, parsed or not, whose ``line_key`` hashes their text's hash with their number among equal lines.
+
+    Repeated lines thus draw independently, and the draws do not depend on how the lines are ordered,
+    spread over files or split into tasks. Equal lines are interchangeable, so ``file_name`` is dropped.
+    """
+    return with_draw_keys(lines.drop("file_name"), "line_key", F.col("line_key"))
+
+
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """``dataset, line_text`` of the files arriving in ``dataset=NAME`` folders, at any depth under ``path``."""
     arriving = spark.readStream.text(str(path), lineSep="\n", recursiveFileLookup=True)

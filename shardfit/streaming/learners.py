@@ -26,8 +26,13 @@ _LOGISTIC_STATE = "coef array<double>, curvature array<double>, memory array<dou
 _SKETCH = "value double, count double"
 
 
-def learn_logistic(rows: DataFrame, width: int, output_dir: str, weight: float = 1.0) -> StreamJob:
-    """Keep a ridge logistic ``model`` close to the fit of all valid rows so far. It starts at all zeros."""
+def learn_logistic(
+    rows: DataFrame, width: int, output_dir: str, weight: float = 1.0, memory_per_feature: int = 256
+) -> StreamJob:
+    """Keep a ridge logistic ``model`` close to the fit of all valid rows so far. It starts at all zeros.
+
+    The state holds a uniform sample of about ``memory_per_feature`` earlier rows for each feature.
+    """
     spark = rows.sparkSession
     model = Table(spark, f"{output_dir}/model", schema=StructType.fromDDL(_LOGISTIC_STATE))
 
@@ -38,7 +43,7 @@ def learn_logistic(rows: DataFrame, width: int, output_dir: str, weight: float =
     def on_batch(batch: DataFrame, number: int) -> None:
         coef, curvature, memory, n_rows = model.read(before=number + 1).first()
         state = OnlineModel(np.array(coef), np.reshape(curvature, (-1, width)), np.reshape(memory, (-1, width)), n_rows)
-        save(absorb(state, batch), number + 1)
+        save(absorb(state, batch, memory_per_feature), number + 1)
 
     if not model.exists():
         save(OnlineModel.blank(width, weight), 0)
@@ -46,12 +51,12 @@ def learn_logistic(rows: DataFrame, width: int, output_dir: str, weight: float =
 
 
 def learn_mixtures(
-    rows: DataFrame, column: str, starts: DataFrame, output_dir: str, settings: EmSettings = EmSettings(max_iter=20)
+    rows: DataFrame, column: str, starts: DataFrame, output_dir: str, settings: EmSettings = EmSettings()
 ) -> StreamJob:
     """Keep ``mixtures``: each of ``starts`` refitted to all finite values so far, with ``n_values``.
 
     The state is a ``sketch`` of the values, into which each batch is merged. Every mixture then
-    iterates from its start on that sketch, so an unusual early batch cannot lead it astray for good.
+    iterates on that sketch from its start to the tolerance, so no early batch leads it astray for good.
     """
     spark = rows.sparkSession
     sketches = Table(spark, f"{output_dir}/sketch", schema=StructType.fromDDL(_SKETCH))

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shardfit.operators import metrics
+from shardfit.operators.comparison import extended_auc
 from shardfit.operators.mixtures import sufficient_statistics
 from shardfit.operators.profiles import moments
 from shardfit.operators.validation import finite_values, valid_scores
-from shardfit.runtime import concurrently
+from shardfit.runtime import cached, checkpoint, concurrently, local_frame
 from shardfit.sources.tables import Table
 from shardfit.streaming.job import StreamJob, first_deliveries, upserting
 
@@ -33,7 +35,7 @@ def running_auc(scores: DataFrame, by: Sequence[str], output_dir: str) -> Stream
     """Publish each group's exact ``auc`` after every batch.
 
     A new score forms a pair with every earlier one, so class counts per score are kept in
-    ``tallies``; the scores themselves are never read again.
+    ``tallies``. A batch adds only its own pairs, for which it scans those counts without shuffling them.
     """
     spark, counts = scores.sparkSession, metrics.as_counts(valid_scores(scores), by)
     tallies = Table(spark, f"{output_dir}/tallies", schema=counts.schema)
@@ -41,12 +43,10 @@ def running_auc(scores: DataFrame, by: Sequence[str], output_dir: str) -> Stream
     auc = Table(spark, f"{output_dir}/auc", schema=StructType([*counts.select(*by).schema, *results]))
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        so_far = batch.unionByName(tallies.read(before=number))
-        concurrently(
-            spark,
-            lambda: tallies.accumulate(batch, lambda counts: metrics.tally(counts, by), number),
-            lambda: auc.replace(metrics.roc_auc(so_far, by), number),
-        )
+        earlier = auc.read(before=number), tallies.read(before=number)
+        with cached(metrics.tally(batch, by)) as new:
+            extended = extended_auc(*earlier, new, by)
+            concurrently(spark, lambda: tallies.append(new, number), lambda: auc.replace(extended, number))
 
     return StreamJob(counts, on_batch, output_dir, {"auc": auc})
 
@@ -61,7 +61,16 @@ def sensor_moments(readings: DataFrame, output_dir: str) -> StreamJob:
 def daily_mixture_statistics(readings: DataFrame, mixtures: DataFrame, output_dir: str) -> StreamJob:
     """Keep ``statistics``: each component's ``s0, s1, s2`` per day of ``measured_at``, which show its drift."""
     dated = finite_values(readings, "reading").where("measured_at IS NOT NULL")
-    days = sufficient_statistics(
-        dated.selectExpr("date(measured_at) AS measured_day", "reading"), "reading", mixtures, ["measured_day"]
-    )
-    return upserting(days, days.drop("s0", "s1", "s2").columns, output_dir, "statistics")
+    dated, mixtures = dated.selectExpr("date(measured_at) AS measured_day", "reading"), checkpoint(mixtures)
+    spark, sums = readings.sparkSession, ("s0", "s1", "s2")
+
+    def by_day(batch: DataFrame) -> DataFrame:
+        return sufficient_statistics(batch, "reading", mixtures, ["measured_day"])
+
+    statistics = Table(spark, f"{output_dir}/statistics", schema=by_day(local_frame(spark, [], dated.schema)).schema)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        both = by_day(batch).unionByName(statistics.read(before=number))
+        statistics.replace(both.groupBy(both.drop(*sums).columns).agg(*(F.sum(s).alias(s) for s in sums)), number)
+
+    return StreamJob(dated, on_batch, output_dir, {"statistics": statistics})

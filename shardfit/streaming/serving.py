@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardfit.operators.models import average_models, counting_fits
 from shardfit.operators.scoring import model_keys, score
 from shardfit.operators.validation import scorable_rows
-from shardfit.runtime import cached, concurrently
+from shardfit.runtime import cached, checkpoint, concurrently, local_frame
 from shardfit.sources import csv
 from shardfit.sources.tables import Table
 from shardfit.sources.text import accepted
@@ -37,15 +37,19 @@ def score_arrivals(rows: DataFrame, key: str, models: DataFrame, width: int, out
 
     The job holds no state: a redelivered row is scored again and replaces its earlier prediction.
     """
-    keys = [key, *model_keys(models)]
-    scored = score(scorable_rows(rows, width).select(key, "features"), models, width)
-    scored = scored.select(*keys, "probability", "prediction")
-    predictions = Table(rows.sparkSession, f"{output_dir}/predictions", keys, scored.schema)
+    spark, keys, models = rows.sparkSession, [key, *model_keys(models)], checkpoint(models)
+    arriving = scorable_rows(rows, width).select(key, "features")
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return score(batch, models, width).select(*keys, "probability", "prediction").dropDuplicates(keys)
+
+    schema = scored(local_frame(spark, [], arriving.schema)).schema
+    predictions = Table(spark, f"{output_dir}/predictions", keys, schema)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        predictions.upsert(batch.dropDuplicates(keys), number)
+        predictions.upsert(scored(batch), number)
 
-    return StreamJob(scored, on_batch, output_dir, {"predictions": predictions})
+    return StreamJob(arriving, on_batch, output_dir, {"predictions": predictions})
 
 
 def average_shard_fits(attempts: DataFrame, width: int, output_dir: str) -> StreamJob:

@@ -14,6 +14,7 @@ from tests.support.folders import DataFolder
 SMALL_LIMITS = {
     "shardfit.operators.blocks.BLOCK_BYTES": 4096,
     "shardfit.operators.blocks.MAX_FETCHED_CELLS": 2000,
+    "shardfit.operators.copies.COPIES_PER_RUN": 8,
     "shardfit.operators.em.SKETCH_BINS": 128,
     "shardfit.operators.em.SKETCH_FAN_IN": 2,
     "shardfit.operators.grouped.TASK_CELLS": 1600,
@@ -24,6 +25,7 @@ SMALL_LIMITS = {
     "shardfit.operators.mixture_fits.TASK_VALUES": 100,
     "shardfit.operators.ranges.ROWS_PER_RANGE": 8,
     "shardfit.operators.sharding.TIED_ROWS_PER_TASK": 32,
+    "shardfit.operators.sparse.TASK_ENTRIES": 50,
     "shardfit.sources.tables.MAX_MERGED_COMMITS": 2,
 }
 
@@ -66,10 +68,20 @@ def small_limits(monkeypatch):
         monkeypatch.setattr(name, value)
 
 
+@pytest.fixture
+def weights_in_a_table(monkeypatch):
+    """Every sparse model counts as too wide to send, and is cut into several slices."""
+    monkeypatch.setattr("shardfit.operators.sparse.MAX_WEIGHTS", 1)
+    monkeypatch.setattr("shardfit.operators.sparse.TASK_ENTRIES", 1)
+    monkeypatch.setattr("shardfit.operators.sparse_joined.SLICE_CELLS", 200)
+
+
 @pytest.fixture(scope="session")
 def folder(request, tmp_path_factory):
     builders = {"awkward": awkward.tables, "unusable": awkward.unusable_tables, "empty": dict}
     if request.param not in builders:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {request.param}", pytrace=False)
         return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / request.param)
     return DataFolder.write(tmp_path_factory.mktemp(request.param), builders[request.param]())
 

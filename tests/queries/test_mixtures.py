@@ -76,6 +76,7 @@ def test_mixture_component_search(spark, data):
         assert result[0].bic == pytest.approx((3 * k - 1) * np.log(n) - 2 * n * density)
         fixed_start = plain.mean_log_density(values, plain.em(values)[-1])
         assert result[0].bic <= 8 * np.log(n) - 2 * n * (fixed_start - 1e-4)
+        assert result[0].converged and (data.name != "sf0.01" or result[0].bic <= 34245.6)
 
 
 def test_stream_online_mixture(spark, data):

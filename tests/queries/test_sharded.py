@@ -99,3 +99,41 @@ def test_solver_comparison(spark, data):
             margin = (plain.with_bias(test.x)[:, : len(w)] * w).sum(axis=1)
             expected.append((name, len(test.y), plain.accuracy(margin, test.y), plain.auc(margin, test.y)))
     assert_rows(sharded.solver_comparison(spark, data.path), expected)
+
+
+def test_sharded_train_save_score(spark, data):
+    (x, y, _), expected = data.csv("train"), []
+    test = data.dense(inputs_sql.CSV_ROWS, tag="line_id", rest="WHERE status = 'ok' AND dataset = 'test'")
+    for penalty in plain.FITS if len(y) >= 10 else ():
+        margins = test.x @ plain.shard_average(x, y, 10, penalty)
+        expected += [(penalty, i, m, plain.probability(m), float(m > 0)) for i, m in zip(test.tag.tolist(), margins)]
+    assert_rows(sharded.sharded_train_save_score(spark, data.path), expected, absolute=1e-5)
+
+
+def test_sharded_fit_convergence(spark, data):
+    def newton(x, y, max_iter, eps):
+        w = np.zeros(16)
+        for n_iter in range(1, max_iter + 1):
+            step = np.linalg.solve(plain.hessian(x, w) + np.eye(16), plain.gradient(x, y, w) + w)
+            w = w - step
+            if converged := np.linalg.norm(step) < eps * max(4, np.linalg.norm(w)):
+                break
+        return w, int(converged), n_iter
+
+    (x, y, _), expected = data.examples(), []
+    settings = {"default": (100, 1e-6), "loose": (100, 1e-3), "short": (3, 1e-6)} if len(y) >= 10 else {}
+    for name, limits in settings.items():
+        models, converged, n_iter = zip(*(newton(x[rows], y[rows], *limits) for rows in plain.shards(len(y), 10)))
+        expected += [(name, j, c, sum(converged), sum(n_iter)) for j, c in enumerate(np.mean(models, axis=0))]
+    assert_rows(sharded.sharded_fit_convergence(spark, data.path), expected, absolute=1e-9)
+
+
+def test_sharded_select_refit(spark, data):
+    (x, y, _), test, expected = data.examples("NOT holdout"), data.examples("holdout"), []
+    if len(y) >= 10:
+        fits = [plain.lasso(x[rows], y[rows], 0.01 * len(y[rows])) for rows in plain.shards(len(y), 10)]
+        votes, w = np.count_nonzero(fits, axis=0), np.zeros(16)
+        w[votes >= 6] = plain.ridge(x[:, votes >= 6], y)
+        measures = plain.accuracy(test.x @ w, test.y), plain.auc((test.x * w).sum(axis=1), test.y)
+        expected = [(j, int(votes[j]), w[j], *measures) for j in range(16)]
+    assert_rows(sharded.sharded_select_refit(spark, data.path), expected, absolute=1e-7)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shardfit.plans import wide
+from shardfit.plans import inputs_sql, wide
 from tests.support import brute_force as plain
 from tests.support.compare import assert_rows, rows_of
 
@@ -81,3 +81,22 @@ def test_quasi_newton_history(spark, data):
         assert list(iterations) == list(range(len(result))) and len(result) <= 21
         assert objectives[0] == pytest.approx(np.log(2)) and list(objectives) == sorted(objectives, reverse=True)
         assert least - 1e-12 <= objectives[-1] <= least * (1 + 1e-6)
+
+
+def test_libsvm_train_save_score(spark, data):
+    (x, y, _), test = (data.libsvm("libsvm_pair_lines", f"dataset = '{name}'") for name in ("train", "test"))
+    lines, expected = inputs_sql.libsvm_rows("libsvm_pair_lines"), []
+    ids = data.rows(f"SELECT line_id, label FROM {lines} WHERE status = 'ok' AND dataset = 'test' ORDER BY line_id")
+    if len(x.indices):
+        dense = np.column_stack([x @ unit for unit in np.eye(len(x.indices))])
+        for penalty, weight in (("l2", 1.0), ("l1", 0.1)):
+            w = dict(zip(x.indices.tolist(), plain.FITS[penalty](dense, y, weight * len(y))))
+            margins = test.x @ test.x.align(w | {max(w): 0.0}) + w[max(w)]
+            expected += [(penalty, *line, p) for line, p in zip(ids, plain.probability(margins))]
+    assert_rows(wide.libsvm_train_save_score(spark, data.path), expected, absolute=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["awkward"], indirect=True)
+@pytest.mark.parametrize("test", [test_libsvm_ridge_train_evaluate, test_wide_ridge_fit, test_quasi_newton_history])
+def test_queries_hold_with_the_weights_in_a_table(spark, folder, weights_in_a_table, test):
+    test(spark, folder)

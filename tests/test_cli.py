@@ -123,3 +123,36 @@ def test_csv_files_are_ingested_as_they_arrive(run, tmp_path):
 def test_query(run):
     (row,) = run("query roc_auc_overall {files} --output {out}")
     assert 0.5 < row.auc < 1
+
+
+@pytest.mark.parametrize("training", ["sharded-csv {files}/rows.csv {files}/rows.csv", "train-csv {files}/rows.csv"])
+def test_csv_files_are_scored_with_a_sharded_average(run, training):
+    run(f"{training} {{out}}/trained --shards 1", "trained/models")
+    scored = run("score {files}/rows.csv {out}/trained {out} --format csv", "predictions")
+    for penalty, fit in plain.FITS.items():
+        found = sorted(row.probability for row in scored if row.penalty == penalty)
+        assert found == pytest.approx(np.sort(plain.probability(X @ fit(X, Y))), abs=1e-7)
+
+
+@pytest.mark.parametrize(
+    ("training", "penalties"),
+    [
+        ("libsvm-ridge {files}/train.libsvm {files}/test.libsvm {out}/trained", ["l2"]),
+        ("libsvm-lasso {files}/test.libsvm {out}/trained --train-share 1 --tol 1e-9", ["l1"]),
+        ("train-libsvm {files}/train.libsvm {out}/trained --lasso-weight 0.02", ["l2", "l1"]),
+    ],
+)
+def test_libsvm_files_are_scored_with_any_saved_model(run, training, penalties):
+    run(f"{training} --weight 0.02", "trained/quarantine")
+    scored, x = run("score {files}/test.libsvm {out}/trained {out} --format libsvm", "predictions"), plain.with_bias(X)
+    assert len(scored) == len(penalties) * len(Y)
+    for penalty in penalties:
+        expected = np.sort(plain.probability(x @ plain.FITS[penalty](x, Y, 0.02 * len(Y))))
+        assert sorted(row.probability for row in scored if row.penalty == penalty) == pytest.approx(expected, abs=1e-7)
+
+
+@pytest.mark.parametrize("command", ["sharded-table", "sharded-newton", "sharded-newton --penalty l1"])
+def test_unconverged_shards_are_reported_and_do_not_fail_the_run(run, command):
+    limits = "--max-iter 1 --eps-abs 1e-15 --eps-rel 1e-15"
+    models = run(f"{command} {{files}}/examples.parquet {{out}} --shards 2 {limits}", "models")
+    assert models and all(model.n_unconverged == 2 for model in models)

@@ -64,3 +64,13 @@ def test_the_search_finds_the_true_number_of_components(spark):
     held_out, truth = three_levels(20_000, seed=9), np.array([[0.54, 0.10, 0.36], [0, 10, 22], [1, 2, 5**0.5]])
     reached = plain.mean_log_density(held_out, mixture_of(found[2].components))
     assert reached == pytest.approx(plain.mean_log_density(held_out, truth), abs=2e-3)
+
+
+def test_further_iterations_change_neither_the_chosen_count_nor_its_mixture(spark):
+    values = three_levels(3000)
+    found = search_components(frame(spark, x=values), "x", max_components=5).collect()
+    further = [plain.em(values, mixture_of(row.components), max_iter=200, tol=0)[-1] for row in found]
+    bics = [(mixture.size - 1) * np.log(3000) - 6000 * plain.mean_log_density(values, mixture) for mixture in further]
+    best = int(np.argmin(bics))
+    assert all(row.converged for row in found) and found[best].is_best
+    assert mixture_of(found[best].components) == pytest.approx(further[best], abs=1e-3)

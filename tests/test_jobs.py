@@ -125,13 +125,13 @@ def test_merging_the_same_refits_again_changes_nothing(spark, tmp_path):
         [(site, arrived, 1.0, [1.0]) for site, arrived in [(1, published), (2, old), (2, new), (3, old)]],
         "site_id long, arrived_at timestamp_ntz, label double, features array<double>",
     )
-    table = sites.create_current_table(versions, "site_id", 1, tmp_path)
-    refits = sites.refit_on_new_rows(rows, table.read(), "site_id", 1)
+    table = sites.create_current_table(versions, "site_id", 1, tmp_path / "current")
+    refits = sites.refit_on_new_rows(rows, table.read(), "site_id", 1, tmp_path)
     once = rows_of(table.upsert(refits).read())
     outcomes = table.read().select("site_id", "status", "n_new")
     assert_rows(outcomes, [(1, "kept", 0), (2, "updated", 1), (3, "inserted", 1)])
     assert_rows(table.upsert(refits).read(), once)
-    assert sites.refit_on_new_rows(rows, table.read(), "site_id", 1).count() == 0
+    assert sites.refit_on_new_rows(rows, table.read(), "site_id", 1, tmp_path).count() == 0
 
 
 def test_a_descent_that_crashes_keeps_the_steps_of_its_finished_passes(spark, tmp_path, monkeypatch):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardfit.kernels.newton import Stopping
 from shardfit.kernels.quasi_newton import SearchSettings
-from shardfit.operators import chains, derivatives, descent, sharded, sparse
+from shardfit.operators import chains, derivatives, descent, joins, scoring, sharded, sparse
 from shardfit.operators.dense import DenseLoss
 from shardfit.operators.descent import DescentSettings, fit_descent
 from shardfit.operators.grouped import fit_by_group
@@ -217,18 +217,37 @@ def test_sparse_shards_get_the_same_models_wherever_they_are_fitted(spark, monke
     assert_rows(sparse.fit_sparse_shards(rows, objective), in_tasks, absolute=1e-8)
 
 
-@pytest.mark.parametrize(
-    "objective", [Objective(l2=20.0), Objective(l1=0.05, intercept="free", mean_loss=True)], ids=["ridge", "lasso"]
-)
-def test_a_model_too_wide_to_send_is_fitted_and_applied_by_joins(spark, monkeypatch, objective):
-    rows = sparse_rows(spark).coalesce(2)
-    (sent,) = sparse.fit_sparse(rows, [objective])
-    scores = sparse.score_with_weights(rows, sent.weights)
-    monkeypatch.setattr(sparse, "MAX_WEIGHTS", 1)
-    (joined,) = sparse.fit_sparse(rows, [objective], SearchSettings(tol=1e-6))
-    assert joined.converged and joined.objective == pytest.approx(sent.objective, rel=1e-9)
-    assert_rows(joined.weights, sent.weights, absolute=1e-5)
-    assert_rows(sparse.score_with_weights(rows, sent.weights), scores)
+def test_a_model_too_wide_to_send_takes_the_same_steps_and_is_applied_by_joins(spark, request):
+    rows, settings = sparse_rows(spark).coalesce(2), SearchSettings(tol=1e-6, corrections=3)
+    objectives = [Objective(l2=20.0, intercept="penalized"), Objective(l1=0.05, intercept="free", mean_loss=True)]
+    fits = sparse.fit_sparse(rows, objectives, settings)
+    scores = sparse.score_with_weights(rows, fits[1].weights)
+    shards = sparse.fit_sparse_shards(rows, objectives[0], settings)
+    request.getfixturevalue("weights_in_a_table")
+    for sent, joined in zip(fits, sparse.fit_sparse(rows, objectives, settings), strict=True):
+        assert joined.converged and joined.history == sorted(joined.history, reverse=True)
+        assert joined.history == pytest.approx(sent.history, rel=1e-12)
+        assert_rows(joined.weights, sent.weights, absolute=1e-10)
+    assert_rows(sparse.score_with_weights(rows, fits[1].weights), scores)
+    assert_rows(sparse.fit_sparse_shards(rows, objectives[0], settings), shards, absolute=1e-10)
+
+
+def test_a_model_too_large_for_a_plan_is_joined(spark, monkeypatch):
+    rows, weights = sparse_rows(spark).coalesce(2), np.random.default_rng(0).normal(size=60).tolist()
+    records = [(1, weights), (2, weights[:4]), (3, [0.0] * 40)]
+    models = spark.createDataFrame(records, "model_id long, weights array<double>").coalesce(1)
+    queries = scoring.score_sparse, derivatives.sparse_gradient
+    sent, sizes, constant_array = [query(rows, models).toArrow() for query in queries], [], joins.constant_array
+
+    def measured(encoded, schema):
+        sizes.append(sum(map(len, encoded)))
+        return constant_array(encoded, schema)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    monkeypatch.setattr(joins, "constant_array", measured)
+    for query, expected in zip(queries, sent):
+        assert_rows(query(rows, models), expected)
+    assert 0 < max(sizes) <= 500
 
 
 @pytest.mark.parametrize("storm_at", [0, 1, 3])

@@ -6,7 +6,7 @@ import pytest
 from shardfit.sources import csv, libsvm, tables
 from shardfit.sources.model_store import read_models, write_models
 from shardfit.sources.tables import Table
-from shardfit.sources.text import read_lines, write_lines
+from shardfit.sources.text import keyed_for_draws, read_lines, write_lines
 from tests.support import awkward
 from tests.support.compare import assert_rows
 from tests.support.samples import frame, labelled
@@ -82,7 +82,7 @@ def test_libsvm_values_read_back_bit_for_bit(spark, tmp_path):
 
 def test_repeated_lines_get_different_keys_and_the_same_ones_again(spark, tmp_path):
     path = text_file(tmp_path, "1,1\n" * 50)
-    first, second = ({row.line_key for row in read_lines(spark, path).collect()} for _ in range(2))
+    first, second = ({row.line_key for row in keyed_for_draws(read_lines(spark, path)).collect()} for _ in range(2))
     assert len(first) == 50 and first == second
 
 
@@ -126,6 +126,18 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
         assert len(table.read().inputFiles()) <= 2
 
 
+def test_appends_are_merged_in_tiers_and_superseded_commits_are_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_MERGED_COMMITS", 3)
+    table = Table(spark, tmp_path)
+    for version in [*range(9), 8, 9, 10, 11]:
+        table.append(spark.range(version, version + 1, numPartitions=1), version)
+    now, before = ({file.split("/")[-2] for file in table.read(version).inputFiles()} for version in (None, 11))
+    superseded = {folder.split("/")[-1] for folder in table.superseded()}
+    assert len(now) == 2 and superseded == {path.name for path in tmp_path.iterdir()} - now - before
+    assert_rows(table.read(), list(zip(range(12))))
+    assert_rows(table.read(before=11), list(zip(range(11))))
+
+
 def test_saving_a_model_again_replaces_it(spark, tmp_path):
     schema = "model_id long, coef array<double>, intercept double"
     write_models(spark.createDataFrame([(1, [1.0, 2.0], 0.5), (2, [0.1 + 0.2], None)], schema), tmp_path)

@@ -24,6 +24,11 @@ JOBS = {
     "average": ("shard_results", lambda rows, out, _: serving.average_shard_fits(rows, 16, out)),
     "accuracy": ("score_log", lambda rows, out, _: monitors.daily_accuracy(rows, out)),
     "auc": ("score_log", lambda rows, out, _: monitors.running_auc(rows, ["model_id"], out)),
+    "moments": ("readings", lambda rows, out, _: monitors.sensor_moments(rows, out)),
+    "statistics": (
+        "readings",
+        lambda rows, out, at: monitors.daily_mixture_statistics(rows, inputs.mixtures(*at), out),
+    ),
     "logistic": ("examples", lambda rows, out, _: learners.learn_logistic(rows, 16, out)),
     "mixtures": ("readings", lambda rows, out, at: learners.learn_mixtures(rows, "reading", inputs.mixtures(*at), out)),
 }
