@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardfit.functions.scalar import computed_once
 from shardfit.llm.edit_distance import bounded_edit_distance, character_profile, profile_distance
 from shardfit.llm.frames import attach, materialize
 
@@ -21,6 +22,8 @@ from shardfit.llm.frames import attach, materialize
 LENGTH_STEP = 16
 # The lines under one key are cut into blocks of about this many.
 BLOCK_LINES = 512
+# Character profiles rule out pairs cheaply, which pays for making them once a key has more lines than this.
+PROFILED_LINES = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     marks = F.transform("lines", lambda line, number: _mark(number, F.hash(line)))
     kept = F.transform(F.array_except(marks, "removed"), lambda mark: F.get("lines", _line_number(mark)))
     n_removed = F.nvl(F.array_size("lines") - F.array_size("kept"), F.lit(0))
-    return split.withColumn("kept", F.when(F.isnotnull("removed"), kept)).select(
+    # Left as a plain column, a later filter would split the text again for every line.
+    return split.select("*", computed_once(kept=F.when(F.isnotnull("removed"), kept))).select(
         "doc_id",
         "row",
         F.when(n_removed > 0, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"),
@@ -79,35 +83,45 @@ def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     lines = lines.withColumn("place", F.struct("doc_id", "number"))
 
     # Equal lines are folded first, so that a line on every page weighs no more than any other.
-    keyed = lines.withColumn("length", F.length("line")).withColumn("keys", _keys(tolerance))
     totals = [F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")]
-    distinct = materialize(keyed.groupBy("hash", "check").agg(*totals))
+    distinct = materialize(_with_keys(lines, tolerance).groupBy("hash", "check").agg(*totals))
     copies = attach(lines, distinct.where("copies > 1").select("hash", "check", "first"), ["hash", "check"])
     exact = copies.where("place != first").select("doc_id", _mark(F.col("number"), F.col("check")).alias("mark"))
     return exact.unionByName(_near_repeats(_suspects(texts, distinct, tolerance), tolerance))
 
 
-def _keys(tolerance: Tolerance) -> Column:
-    """Hashes of a line's own ``max_edits + 1`` segments, followed by those of the other substrings it probes with.
+def _with_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Add ``keys``: hashes of a line's own ``max_edits + 1`` segments, then of the other substrings it probes with.
 
     Segment i can be taken to have at most i edits before it and ``max_edits - i`` after it, and it is the
     longer line of a pair that probes. That leaves few shifts, and none for the first and last segments.
+    They are cut from the line's UTF-32 form, in which a character's place takes no walk from the start.
     """
     k, length = tolerance.max_edits, F.col("length")
     shifted = [(i, shift) for i in range(1, k) for shift in range(max(-i, i - k), i + 1) if shift]
 
-    def probes(rounded: Column) -> Column:
-        size = (rounded / (k + 1)).cast("int")
-
+    def probes(rounded: str, size: Column) -> Column:
         def key(i: int, shift: int) -> Column:
-            start = length - size if 0 < i == k else i * size + shift
-            return F.xxhash64(rounded, F.lit(i), F.substring("line", start + 1, size))
+            start = -size if 0 < i == k else i * size + (4 * shift + 1)
+            return F.xxhash64(rounded, F.lit(i), F.substring("utf32", start, size))
 
         return F.array(*(key(i, 0) for i in range(k + 1)), *(key(i, shift) for i, shift in shifted))
 
-    own, shortest = length - length % LENGTH_STEP, F.greatest(length - k, F.lit(tolerance.min_length))
-    below = F.when(shortest < own, probes(own - LENGTH_STEP)).otherwise(F.array())
-    return F.when(length >= tolerance.min_length, F.concat(probes(own), below))
+    def segment_bytes(rounded: str) -> Column:
+        return 4 * (F.col(rounded) / (k + 1)).cast("int")
+
+    reaches_below = F.greatest(length - k, F.lit(tolerance.min_length)) < F.col("own")
+    own = probes("own", F.col("own_size"))
+    below = F.when(reaches_below, probes("below", F.col("below_size"))).otherwise(F.array())
+    # Two steps keep each generated method small enough for the JVM to compile it.
+    return (
+        lines.withColumn("utf32", F.encode("line", "UTF-32"))
+        .withColumn("length", F.shiftright(F.length("utf32"), 2))
+        .withColumns({"own": length - length % LENGTH_STEP, "below": length - length % LENGTH_STEP - LENGTH_STEP})
+        .withColumns({"own_size": segment_bytes("own"), "below_size": segment_bytes("below")})
+        .select("*", computed_once(below_keys=below))
+        .withColumn("keys", F.when(length >= tolerance.min_length, F.concat(own, "below_keys")))
+    )
 
 
 def _suspects(texts: DataFrame, distinct: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -115,22 +129,21 @@ def _suspects(texts: DataFrame, distinct: DataFrame, tolerance: Tolerance) -> Da
     entries = distinct.select("first.*", F.posexplode("keys").alias("slot", "key"))
     sizes = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("slot").alias("slot"))
     shared = sizes.where((F.col("size") > 1) & (F.col("slot") <= tolerance.max_edits))
-    shared = shared.select("key", F.ceil(F.col("size") / BLOCK_LINES).alias("n_blocks"))
-    wanted = F.collect_list(F.struct("number", "key", "n_blocks")).alias("wanted")
-    by_document = attach(entries, shared, ["key"]).groupBy("doc_id").agg(wanted)
+    wanted = F.collect_list(F.struct("number", "key", "size")).alias("wanted")
+    by_document = attach(entries, shared.drop("slot"), ["key"]).groupBy("doc_id").agg(wanted)
 
     holders = attach(texts, by_document, ["doc_id"], values=4 * F.size("wanted"))
     split = holders.withColumn("lines", F.split("text", "\n"))
     lines = split.select("doc_id", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
     return materialize(
-        lines.select(
+        lines.withColumn("n_blocks", F.ceil(F.col("size") / BLOCK_LINES)).select(
             "key",
             "n_blocks",
             F.pmod(F.xxhash64("line"), "n_blocks").alias("block"),
             F.struct("doc_id", _mark(F.col("number"), F.hash("line")).alias("mark")).alias("place"),
             "line",
             F.length("line").alias("length"),
-            character_profile(F.col("line")).alias("profile"),
+            F.when(F.col("size") > PROFILED_LINES, character_profile(F.col("line"))).alias("profile"),
         )
     )
 
@@ -144,7 +157,7 @@ def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     k, gap = tolerance.max_edits, F.abs(F.col("a.length") - F.col("b.length"))
     is_plausible = (
         (gap <= k)
-        & (profile_distance(F.col("a.profile"), F.col("b.profile")) <= 2 * k - gap)
+        & (F.isnull("a.profile") | (profile_distance(F.col("a.profile"), F.col("b.profile")) <= 2 * k - gap))
         & (F.col("b.place") < F.col("a.place"))
     )
     is_match = F.when(is_plausible, bounded_edit_distance(F.col("a.line"), F.col("b.line"), k) <= k)
