@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.llm.decontamination import drop_contaminated
+from shardfit.llm.frames import ready_for_python
 from shardfit.llm.jaccard_join import drop_near_duplicates
 from shardfit.llm.line_dedup import drop_repeated_lines
 from shardfit.llm.piece_codec import encode_documents
 from shardfit.llm.queries import TOXIC_FROM, load, piece_model, toxicity_model
 from shardfit.llm.toxicity import drop_toxic
-from shardfit.runtime import new_run_dir, spread
+from shardfit.runtime import new_run_dir
 from shardfit.sources.tables import Table
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's ``labels`` and drop the documents that the model rejects."""
-    docs = spread(docs)
+    docs = ready_for_python(docs)
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir), TOXIC_FROM)
 
 
@@ -36,17 +37,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each class of near duplicates, and one of any repeated rows."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(ready_for_python(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark``."""
-    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
+    return drop_contaminated(ready_for_python(docs), load(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens, text``: each document's SentencePiece ids and the text that they decode to."""
-    encoded = encode_documents(spread(docs), piece_model(), round_trip=True)
+    encoded = encode_documents(ready_for_python(docs), piece_model(), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "cast(size(ids) AS long) AS n_tokens", "decoded AS text")
 
 

@@ -90,8 +90,15 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would otherwise keep every peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a column into slices that exceed ``max_bytes`` by at most one text."""
+    release_memory()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     cuts = np.flatnonzero(opens_run(offsets_of(sizes)[:-1] // max_bytes))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))

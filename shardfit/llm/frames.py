@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import ColumnOrName, as_column
 from shardfit.llm.arrays import text_slices
-from shardfit.runtime import checkpoint, parallelism
+from shardfit.runtime import checkpoint, parallelism, spread
 
 # Text that a task works on at a time, which bounds its temporary arrays.
 CHUNK_BYTES = 2**20
 # The most 8-byte values that a join sends to every executor.
 MAX_BROADCAST_VALUES = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +31,16 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias(id_column), clean_text().alias("text"))
 
 
+def ready_for_python(docs: DataFrame) -> DataFrame:
+    """Give every core a share of the texts, and keep the session's Arrow batches small unless it has its own limit.
+
+    Spark's default of 64 MB is held several times over, off the heap and in each Python worker.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or "8m")
+    return spread(docs)
+
+
 def text_function(make_kernel: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[..., Column]:
     """A column function over texts. Each task makes one kernel and feeds it chunks of bounded size."""
     chunk_bytes = CHUNK_BYTES

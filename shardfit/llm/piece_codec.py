@@ -27,9 +27,9 @@ from shardfit.llm.frames import CHUNK_BYTES, id_and_text
 from shardfit.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 
 SPACE = "▁"
-# Encoded words, and verdicts on pairs of pieces, that a task remembers.
-REMEMBERED_WORDS = 2**19
-REMEMBERED_PAIRS = 2**19
+# Encoded words, and verdicts on pairs of pieces, that a worker remembers.
+REMEMBERED_WORDS = 2**18
+REMEMBERED_PAIRS = 2**18
 
 _NO_MERGE = float("-inf")
 
@@ -70,25 +70,12 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        normal = [number for number, kind in enumerate(model.types) if kind == NORMAL]
-        self._scores = {model.pieces[number]: model.scores[number] for number in normal}
-        self._ids = {model.pieces[number]: _packed([number]) for number in normal}
-        self._byte_ids = {_byte_of(model.pieces[n]): n for n, kind in enumerate(model.types) if kind == BYTE}
-
-        # Run over a reversed word, the automaton reports at each character the pieces that begin there.
-        self._automaton = ahocorasick.Automaton()
-        for piece in self._scores:
-            shorter = (piece[:length] for length in range(len(piece), 1, -1))
-            self._automaton.add_word(piece[::-1], (*filter(self._scores.__contains__, shorter), piece[0]))
-        self._automaton.make_automaton()
-
         # By two neighbouring bytes: whether they lie within one character, or next to each other in some piece.
         self._is_bound = np.tile(np.arange(256) & 0xC0 == 0x80, (256, 1))
-        for piece in self._scores:
+        for piece in (piece for piece, kind in zip(model.pieces, model.types) if kind == NORMAL):
             for first, second in pairwise(piece.replace(SPACE, " ").encode()):
                 self._is_bound[first, second] = True
-        self._words = Memo(self._encode_word, REMEMBERED_WORDS)
-        self._compatible = Memo(partial(_stay_apart, self._scores), REMEMBERED_PAIRS)
+        self._words = Memo(_Backtracker(model).encode, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -110,7 +97,25 @@ class Encoder:
             text = re.sub(" +", " ", text.decode()).strip(" ").rstrip(" " + SPACE).encode()
         return (b" " + text if text and self._model.adds_prefix else text).replace(SPACE.encode(), b" ")
 
-    def _encode_word(self, word: str) -> bytes:
+
+class _Backtracker:
+    """Finds the pieces of one word, as packed ids."""
+
+    def __init__(self, model: PieceModel):
+        normal = [number for number, kind in enumerate(model.types) if kind == NORMAL]
+        self._scores = {model.pieces[number]: model.scores[number] for number in normal}
+        self._ids = {model.pieces[number]: _packed([number]) for number in normal}
+        self._byte_ids = {_byte_of(model.pieces[n]): n for n, kind in enumerate(model.types) if kind == BYTE}
+
+        # Run over a reversed word, the automaton reports at each character the pieces that begin there.
+        self._automaton = ahocorasick.Automaton()
+        for piece in self._scores:
+            shorter = (piece[:length] for length in range(len(piece), 1, -1))
+            self._automaton.add_word(piece[::-1], (*filter(self._scores.__contains__, shorter), piece[0]))
+        self._automaton.make_automaton()
+        self._compatible = Memo(partial(_stay_apart, self._scores), REMEMBERED_PAIRS)
+
+    def encode(self, word: str) -> bytes:
         """Positions count the characters that follow, so the last one is 0 and the end is -1."""
         backwards, compatible, ids = word.replace(" ", SPACE)[::-1], self._compatible, self._ids
         longest_first = dict(reversed(list(self._automaton.iter(backwards))))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.decontamination import find_contamination
 from shardfit.llm.embedding_dedup import embedding_classes
+from shardfit.llm.frames import ready_for_python
 from shardfit.llm.jaccard_join import jaccard_classes
 from shardfit.llm.language_model import train_and_score
 from shardfit.llm.line_dedup import dedup_lines
@@ -17,7 +18,7 @@ from shardfit.llm.piece_model import PieceModel, read_piece_model
 from shardfit.llm.secret_scan import RULES, find_secrets, self_labelled_samples, train_secret_model
 from shardfit.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from shardfit.llm.warc import read_warc, write_warc
-from shardfit.runtime import new_run_dir, spread
+from shardfit.runtime import new_run_dir
 
 # Documents count as toxic from this probability, since keeping one costs more than losing a clean one.
 TOXIC_FROM = 0.3
@@ -29,6 +30,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents, for an operator that runs Python."""
+    return ready_for_python(load(spark, data_dir, "documents"))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary, in the folder that ``TOKENIZER_DIR`` names unless another is given."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -46,7 +52,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, the decision that follows, and its toxic passages."""
-    docs = spread(load(spark, data_dir, "documents"))
+    docs = documents(spark, data_dir)
     scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted, "passages")
@@ -54,14 +60,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of near duplicates, its class, and whether it is the one of that class to keep."""
-    classes = jaccard_classes(spread(load(spark, data_dir, "documents")))
+    classes = jaccard_classes(documents(spark, data_dir))
     return classes.selectExpr("doc_id", "class_id", "n_links", "doc_id = class_id AS kept")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a trigram model of nine tenths of the corpus."""
     held_out = _in_fold(0, of=10)
-    docs = spread(load(spark, data_dir, "documents"))
+    docs = documents(spark, data_dir)
     model, scores = train_and_score(docs, ~held_out, new_run_dir(spark, "ngram-model"))
     return scores.select(
         "doc_id",
@@ -92,7 +98,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     docs = load(spark, data_dir, "documents")
-    return find_secrets(spread(docs), train_secret_model(self_labelled_samples(docs))).select(
+    return find_secrets(ready_for_python(docs), train_secret_model(self_labelled_samples(docs))).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
@@ -102,7 +108,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    encoded = encode_documents(spread(load(spark, data_dir, "documents")), piece_model(tokenizer_dir), round_trip=True)
+    encoded = encode_documents(documents(spark, data_dir), piece_model(tokenizer_dir), round_trip=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -124,7 +130,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item such that the document holds four fifths of the item's shingles."""
-    return find_contamination(spread(load(spark, data_dir, "documents")), load(spark, data_dir, "benchmark"))
+    return find_contamination(documents(spark, data_dir), load(spark, data_dir, "benchmark"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -32,7 +32,7 @@ from shardfit.operators.logistic import fit_ridge
 # A word is known by itself and by its first so many bytes, which covers inflections that training lacks.
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Text whose features a task counts at a time.
-COUNTING_BYTES = 2**21
+COUNTING_BYTES = 2**19
 # A feature's log-likelihood ratio must reach this multiple of the logarithm of the number of features.
 SIGNIFICANCE = 0.7
 # Intercept and slope that map evidence to log-odds where the labels say nothing else.
