@@ -145,10 +145,10 @@ def _send_ngrams(scratch: str, model: NgramModel, counted: bool, batches: Iterat
         block = Block.read(scratch, row)
         codes = _ngram_codes(block, model.order)
         if counted:
-            codes = codes[:, np.repeat(block.learns, block.n_tokens)]
+            codes = codes.compress(np.repeat(block.learns, block.n_tokens), axis=1)
         if codes.size:
             distinct, ranks = sort_ngrams(codes)
-            ngrams = block.ids[codes[:, distinct]]
+            ngrams = block.ids.take(codes.take(distinct, axis=1))
             cuts = [0, *np.searchsorted(_keys(ngrams), boundaries), len(distinct)]
             arrays = [*ngrams, np.bincount(ranks)] if counted else ngrams
             yield parcels(np.arange(model.n_shards), row["block"], cuts, arrays)
@@ -166,7 +166,7 @@ def _write_trie(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterato
         write_arrays(model.folder, f"trie-{shard}", {})
         return
     distinct, ranks = sort_ngrams(received[:-1])
-    ngrams, counts = received[:-1, distinct], np.bincount(ranks, received[-1]).astype(np.int64)
+    ngrams, counts = received[:-1].take(distinct, axis=1), np.bincount(ranks, received[-1]).astype(np.int64)
     levels, totals, fanouts = build_levels(ngrams, counts)
     write_arrays(model.folder, f"trie-{shard}", levels)
 
@@ -222,14 +222,11 @@ def _write_weights(model: NgramModel, corrections, batches: Iterator[pa.RecordBa
 
 
 def _answer(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = TaskContext.get().partitionId() % model.n_shards
-    levels = map_arrays(model.folder, f"trie-{shard}")
-    weights = levels and map_arrays(model.folder, f"weights-{shard}")
-    for rows in loads(batches, SHARD_TOKENS // 4):
-        ngrams, lengths = opened(rows)
-        if levels:
-            distinct, ranks = sort_ngrams(ngrams)
-            codes = walk(levels, weights, ngrams[:, distinct])[:, ranks]
+    for rows in loads(batches, SHARD_TOKENS // 2):
+        shard, (ngrams, lengths) = rows[0]["shard"], opened(rows)
+        if levels := map_arrays(model.folder, f"trie-{shard}"):
+            weights, (distinct, ranks) = map_arrays(model.folder, f"weights-{shard}"), sort_ngrams(ngrams)
+            codes = walk(levels, weights, ngrams.take(distinct, axis=1)).take(ranks, axis=1)
         else:
             codes = np.tile([[IMPOSSIBLE], [CERTAIN]], (model.order - 1, ngrams.shape[1]))
         yield parcels(shard, [row["block"] for row in rows], offsets_of(lengths), codes)
@@ -239,7 +236,7 @@ def _sum_scores(scratch: str, model: NgramModel, batches: Iterator[pa.RecordBatc
     smoothed_total = model.vocabulary.n_tokens + ADDED_COUNT * (model.vocabulary.n_words + 1)
     for row, *answers in map(pa.RecordBatch.to_pylist, groups(batches, "block")):
         block = Block.read(scratch, row)
-        codes = opened(answers)[0].astype(np.uint8)[:, sort_ngrams(_ngram_codes(block, model.order))[1]]
+        codes = opened(answers)[0].astype(np.uint8).take(sort_ngrams(_ngram_codes(block, model.order))[1], axis=1)
         counts, place, starts = block.counts[block.codes], ranges(0, block.n_tokens), offsets_of(block.n_tokens)[:-1]
         probability = unigram = (counts + ADDED_COUNT) / smoothed_total
         for earlier in range(model.order - 1):

@@ -72,7 +72,7 @@ def loads(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[list[dict]
 
 
 def by_shard(rows: DataFrame, n_shards: int, n_turns: int = 1) -> DataFrame:
-    """Deal each shard's parcels to ``n_turns`` tasks. A task's number modulo ``n_shards`` is its shard."""
+    """Deal each shard's parcels to ``n_turns`` tasks that get no other's; with one turn, task i has shard i."""
     turn = F.pmod(F.hash("block"), F.lit(n_turns))
     return rows.repartitionById(n_shards * n_turns, F.col("shard") + n_shards * turn)
 

@@ -131,8 +131,8 @@ def _write_shard(folder: str, n_shards: int, batches: Iterator[pa.RecordBatch])
 
 
 def _answer(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stored = map_arrays(vocabulary.folder, f"words-{TaskContext.get().partitionId() % vocabulary.n_shards}")
     for row in each_row(batches):
+        stored = map_arrays(vocabulary.folder, f"words-{row['shard']}")
         asked = unpack(row["arrays"][0]).view(np.uint64)
         known, at = find(stored["hashes"], asked)
         answer = np.zeros((2, len(asked)), np.int64)
