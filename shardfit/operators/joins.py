@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,9 +18,9 @@ from shardfit.runtime import checkpoint, local_frame, union_all
 
 # The most that is sent to every executor at once, measured as JSON text.
 MAX_BROADCAST_BYTES = 16 * 2**20
-# A key with more rows than this is kept out of a shuffled join, up to this many keys.
+# A shuffled join cuts busy keys into pieces of this many rows. The pieces grow once there are this many of them.
 HOT_KEY_ROWS = 2**18
-MAX_HOT_KEYS = 4096
+MAX_HOT_PIECES = 2**18
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -97,21 +98,37 @@ def _model_batches(models: DataFrame) -> Iterator[ModelBatch]:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored or checkpointed ``table`` that has at most one row per key.
 
-    A table measured to be small is broadcast. Otherwise only its rows for the busiest keys are,
-    and the remaining keys, none of which can swamp a task, are joined by a shuffle.
+    A table measured to be small is broadcast, and any other takes a :func:`salted_join`.
     """
-    on = list(on)
     size = table.agg(F.sum(F.octet_length(encode(F.struct("*"))))).first()[0]
     if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), on, how)
-    keyed = rows.dropna(subset=on)
-    busiest = keyed.groupBy(on).count().where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    hot = F.broadcast(checkpoint(busiest.limit(MAX_HOT_KEYS).select(on)))
-    # Rows with a null key match nothing, so they too stay out of the shuffle.
-    flagged = rows.join(hot.withColumn("is_hot", F.lit(True)), on, "left")
-    stays = F.col("is_hot").isNotNull() | F.array_contains(F.array(*map(F.isnull, on)), True)
-    in_place = flagged.where(stays).join(F.broadcast(table.join(hot, on, "semi")), on, how)
-    return in_place.unionByName(flagged.where(~stays).join(table, on, how)).drop("is_hot")
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join by a shuffle in which no key of ``rows`` swamps a task.
+
+    Every busy key is cut into pieces in proportion to its rows, and each piece gets a copy of the key's part of
+    ``table``. Null keys match nothing and are spread too. Only the keys that exceed one piece are broadcast, so
+    there are fewer than ``MAX_HOT_PIECES``. ``counts``, with ``on`` and ``count``, saves a scan of ``rows``.
+    """
+    on = list(on)
+    counts = rows.dropna(subset=on).groupBy(on).count() if counts is None else counts
+    busy = checkpoint(counts.where(F.col("count") > HOT_KEY_ROWS))
+    piece = max(HOT_KEY_ROWS, math.ceil((busy.agg(F.sum("count")).first()[0] or 0) / MAX_HOT_PIECES))
+    cuts = busy.where(F.col("count") > piece).select(*on, F.ceil(F.col("count") / piece).alias("key_pieces"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(cuts), on, "left").withColumn("key_salt", salt).drop("key_pieces")
+
+    # Rows take turns by the task that read them, so even copies divide, and a retried task deals them alike.
+    task, n_pieces = F.spark_partition_id().cast("long"), F.nvl("key_pieces", F.lit(1))
+    turn = F.when(F.array_contains(F.array(*map(F.isnull, on)), True), task).otherwise(task % n_pieces)
+    every_turn = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+    return salted(rows, turn).join(salted(table, every_turn).hint("merge"), [*on, "key_salt"], how).drop("key_salt")
 
 
 def asof_join(
