@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.scalar import ColumnOrName, as_column
 from shardfit.llm.arrays import text_slices
+from shardfit.operators.joins import salted_join
 from shardfit.runtime import checkpoint, parallelism, spread
 
 # Text that a task works on at a time, which bounds its temporary arrays.
@@ -88,14 +89,20 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true",
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", values: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    values: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join wide or many ``rows`` to a ``table``, without shuffling them if the table is measured to be small.
 
     ``values`` counts the numbers in the arrays of a table row; its other columns must be of fixed width.
-    A larger table is joined by a shuffle, in a form whose skewed partitions Spark can split.
+    A larger table takes a :func:`~shardfit.operators.joins.salted_join`, which is handed ``counts``.
     """
     table = materialize(table)
     width = F.lit(len(table.columns)) + (0 if values is None else values)
-    is_small = (table.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_VALUES
-    return rows.join(F.broadcast(table) if is_small else table.hint("merge"), list(on), how)
+    if (table.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_VALUES:
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, counts)

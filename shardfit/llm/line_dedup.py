@@ -83,9 +83,10 @@ def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     lines = lines.withColumn("place", F.struct("doc_id", "number"))
 
     # Equal lines are folded first, so that a line on every page weighs no more than any other.
-    totals = [F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")]
+    totals = [F.min("place").alias("first"), F.count("*").alias("count"), F.first("keys").alias("keys")]
     distinct = materialize(_with_keys(lines, tolerance).groupBy("hash", "check").agg(*totals))
-    copies = attach(lines, distinct.where("copies > 1").select("hash", "check", "first"), ["hash", "check"])
+    repeated = distinct.where("count > 1")
+    copies = attach(lines, repeated.select("hash", "check", "first"), ["hash", "check"], counts=repeated)
     exact = copies.where("place != first").select("doc_id", _mark(F.col("number"), F.col("check")).alias("mark"))
     return exact.unionByName(_near_repeats(_suspects(texts, distinct, tolerance), tolerance))
 

@@ -23,6 +23,7 @@ TINY_LIMITS = {
 def tiny_limits(monkeypatch):
     for name, value in TINY_LIMITS.items():
         monkeypatch.setattr(f"shardfit.llm.{name}", value)
+    monkeypatch.setattr("shardfit.operators.joins.HOT_KEY_ROWS", 3)
 
 
 @pytest.fixture(params=["usual limits", "tiny limits"])
