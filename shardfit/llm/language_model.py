@@ -26,7 +26,7 @@ from shardfit.llm.frames import gathered, materialize
 from shardfit.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, build_levels, quantize, sort_ngrams, walk
 from shardfit.llm.parcels import PARCELS, by_shard, each_row, loads, opened, pack, parcels, unpack
 from shardfit.llm.storage import map_arrays, scratch_folder, write_arrays
-from shardfit.llm.vocabulary import Block, Vocabulary, count_words, look_up_words, write_blocks
+from shardfit.llm.vocabulary import Block, Vocabulary, learn_words, number_words
 
 # Added to the count of every word, and of the unknown word, at the lowest order.
 ADDED_COUNT = 0.1
@@ -57,7 +57,7 @@ class NgramModel:
 def train_model(docs: DataFrame, folder: str, order: int = 3) -> NgramModel:
     """Learn from all texts, a null one being empty, and write the model to a new shared ``folder``."""
     with scratch_folder(docs.sparkSession, "ngram-blocks") as scratch:
-        return _train(write_blocks(docs, F.lit(True), scratch), scratch, folder, order)[0]
+        return _train(docs, F.lit(True), scratch, folder, order)[0]
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -68,22 +68,20 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     token, and other columns are ignored. A model of no texts knows no token and scores everything 0.
     """
     with scratch_folder(docs.sparkSession, "ngram-blocks") as scratch:
-        blocks = write_blocks(docs, F.lit(False), scratch)
-        return _score(look_up_words(blocks, scratch, model.vocabulary), scratch, model)
+        return _score(number_words(docs, scratch, model.vocabulary), scratch, model)
 
 
 def train_and_score(docs: DataFrame, learns: Column, folder: str, order: int = 3) -> tuple[NgramModel, DataFrame]:
     """:func:`train_model` where ``learns`` is true, then :func:`score_documents` on all rows, splitting texts once."""
     with scratch_folder(docs.sparkSession, "ngram-blocks") as scratch:
-        model, blocks = _train(write_blocks(docs, learns, scratch), scratch, folder, order)
+        model, blocks = _train(docs, learns, scratch, folder, order)
         return model, _score(blocks, scratch, model)
 
 
-def _train(blocks: DataFrame, scratch: str, folder: str, order: int) -> tuple[NgramModel, DataFrame]:
+def _train(docs: DataFrame, learns: Column, scratch: str, folder: str, order: int) -> tuple[NgramModel, DataFrame]:
     if order < 2:
         raise ValueError("the order must be at least 2")
-    vocabulary = count_words(blocks, scratch, folder)
-    blocks = look_up_words(blocks, scratch, vocabulary)
+    vocabulary, blocks = learn_words(docs, learns, scratch, folder)
 
     stride = math.ceil(max(SHARD_TOKENS, vocabulary.n_tokens / MAX_SHARDS) / SAMPLES_PER_SHARD)
     sample = blocks.mapInArrow(partial(_sample_ngrams, scratch, order, stride), "key binary").toArrow()["key"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shardfit.llm.arrays import find, groups, list_array, text_chunks
 from shardfit.llm.frames import clean_text, gathered, materialize
 from shardfit.llm.parcels import PARCELS, by_shard, each_row, opened, pack, parcels, unpack
-from shardfit.llm.storage import map_arrays, write_arrays
+from shardfit.llm.storage import map_arrays, scratch_folder, write_arrays
 from shardfit.llm.words import is_not_blank, split_words
 
 # The id of the end token. That of unknown words is 0, and all others are greater.
@@ -57,31 +57,48 @@ class Block:
 
     @classmethod
     def read(cls, folder: str, row: dict) -> Block:
-        """Load the block that a row of :func:`look_up_words` describes."""
+        """Load the block that a row of :func:`number_words` describes."""
         ids, counts = opened([row])[0]
         ids, first, renumbered = np.unique(ids, return_index=True, return_inverse=True)
-        codes = renumbered[unpack(map_arrays(f"{folder}/tokens", row["name"])["codes"].tobytes())]
+        codes = renumbered[unpack(map_arrays(folder, row["name"])["codes"].tobytes())]
         return cls(codes, ids, counts[first], np.array(row["n_tokens"]), np.array(row["learns"]))
 
 
-def write_blocks(docs: DataFrame, learns: Column, folder: str) -> DataFrame:
-    """Split all texts once, into files under ``folder``. Returns one narrow row for each block."""
+def number_words(docs: DataFrame, blocks_folder: str, vocabulary: Vocabulary) -> DataFrame:
+    """Split all texts once, into files under ``blocks_folder``. Returns a row for each block, with its words' ids.
+
+    The blocks' lists of word hashes are larger than their tokens, so they last only until they are looked up.
+    """
+    with scratch_folder(docs.sparkSession, "word-lists") as lists:
+        return _look_up_words(_split_texts(docs, F.lit(False), blocks_folder, lists), lists, vocabulary)
+
+
+def learn_words(docs: DataFrame, learns: Column, blocks_folder: str, folder: str) -> tuple[Vocabulary, DataFrame]:
+    """Write the vocabulary of the texts where ``learns`` is true to ``folder``, and :func:`number_words` by it."""
+    with scratch_folder(docs.sparkSession, "word-lists") as lists:
+        blocks = _split_texts(docs, learns, blocks_folder, lists)
+        vocabulary = _count_words(blocks, lists, folder)
+        return vocabulary, _look_up_words(blocks, lists, vocabulary)
+
+
+def _split_texts(docs: DataFrame, learns: Column, blocks_folder: str, lists: str) -> DataFrame:
+    """Write each block's tokens and its list of words. Returns one narrow row for each block."""
     rows = docs.select(F.col("doc_id").cast("long"), F.nvl(learns, F.lit(False)), clean_text())
-    blocks = rows.toDF("doc_id", "learns", "text").mapInArrow(partial(_write_blocks, folder), _BLOCKS)
+    blocks = rows.toDF("doc_id", "learns", "text").mapInArrow(partial(_write_blocks, blocks_folder, lists), _BLOCKS)
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def count_words(blocks: DataFrame, blocks_folder: str, folder: str) -> Vocabulary:
+def _count_words(blocks: DataFrame, lists: str, folder: str) -> Vocabulary:
     """Count the tokens of the texts that are learnt from. Within a shard, commoner words get smaller ids."""
     n_shards = _n_shards(blocks)
-    words = blocks.select("block", "name").mapInArrow(partial(_send_words, blocks_folder, n_shards, True), PARCELS)
+    words = blocks.select("block", "name").mapInArrow(partial(_send_words, lists, n_shards, True), PARCELS)
     totals = by_shard(words, n_shards).mapInArrow(partial(_write_shard, folder, n_shards), "tokens long, words long")
     return Vocabulary(folder, n_shards, *materialize(totals).agg(F.sum("tokens"), F.sum("words")).first())
 
 
-def look_up_words(blocks: DataFrame, blocks_folder: str, vocabulary: Vocabulary) -> DataFrame:
+def _look_up_words(blocks: DataFrame, lists: str, vocabulary: Vocabulary) -> DataFrame:
     """Add ``arrays`` to each block: the ids and counts of its words, both 0 for an unknown one."""
-    ask = partial(_send_words, blocks_folder, vocabulary.n_shards, False)
+    ask = partial(_send_words, lists, vocabulary.n_shards, False)
     n_turns = math.ceil(_n_shards(blocks) / vocabulary.n_shards)
     questions = by_shard(blocks.select("block", "name").mapInArrow(ask, PARCELS), vocabulary.n_shards, n_turns)
     answers = gathered(questions.mapInArrow(partial(_answer, vocabulary), PARCELS), "block", "shard")
@@ -93,7 +110,7 @@ def _n_shards(blocks: DataFrame) -> int:
     return math.ceil((blocks.agg(F.sum("n_words")).first()[0] or 1) / SHARD_ENTRIES)
 
 
-def _write_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_blocks(folder: str, lists: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, BLOCK_BYTES):
         words = split_words(pc.ascii_lower(chunk["text"]), is_not_blank)
         # The end token has the hash 0.
@@ -101,17 +118,17 @@ def _write_blocks(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         n_tokens = np.diff(words.offsets) + 1
         is_learnt = np.repeat(chunk["learns"].to_numpy(zero_copy_only=False), n_tokens)
         counts, name = np.bincount(codes[is_learnt], minlength=len(hashes)), uuid.uuid4().hex
-        write_arrays(f"{folder}/words", name, {"hashes": hashes, "counts": counts.astype(np.uint32)})
-        write_arrays(f"{folder}/tokens", name, {"codes": np.frombuffer(pack(codes), np.uint8)})
+        write_arrays(lists, name, {"hashes": hashes, "counts": counts.astype(np.uint32)})
+        write_arrays(folder, name, {"codes": np.frombuffer(pack(codes), np.uint8)})
         per_text = {"doc_ids": chunk["doc_id"], "learns": chunk["learns"], "n_tokens": n_tokens}
-        lists = {column: list_array([0, len(chunk)], values) for column, values in per_text.items()}
-        yield pa.record_batch({"name": [name], **lists, "n_words": [len(hashes)]})
+        columns = {column: list_array([0, len(chunk)], values) for column, values in per_text.items()}
+        yield pa.record_batch({"name": [name], **columns, "n_words": [len(hashes)]})
 
 
-def _send_words(folder: str, n_shards: int, counted: bool, batches: Iterator[pa.RecordBatch]):
+def _send_words(lists: str, n_shards: int, counted: bool, batches: Iterator[pa.RecordBatch]):
     boundaries = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
     for row in each_row(batches):
-        stored = map_arrays(f"{folder}/words", row["name"])
+        stored = map_arrays(lists, row["name"])
         arrays = [values[stored["counts"] > 0] for values in stored.values()] if counted else [stored["hashes"]]
         cuts = [*np.searchsorted(arrays[0], boundaries), len(arrays[0])]
         yield parcels(np.arange(n_shards), row["block"], cuts, arrays)
