@@ -7,6 +7,7 @@ parts are sized. The cache keeps its lineage, so blocks lost with an executor ar
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import Any
@@ -23,6 +24,10 @@ BLOCK_BYTES = 2 * 2**20
 MAX_PASS_CELLS = 2**25
 # Partial sums are fetched as they are up to this many numbers in all; beyond it Spark adds them first.
 MAX_FETCHED_CELLS = 2**22
+# A long vector of sums travels in slices of this many cells.
+SLICE_CELLS = 2**15
+
+_SLICES = "slice int, at binary, value binary"
 
 Kernel = Callable[[int, Any], Iterable[tuple[int, np.ndarray]]]
 ScatterKernel = Callable[[int, Any], Iterable[tuple[np.ndarray | int, np.ndarray | float]]]
@@ -124,26 +129,46 @@ class Blocks:
         """One pass that adds ``(distinct positions, values)`` into a vector of ``cells`` numbers.
 
         A task has one buffer for all its blocks and sends only the cells that they touched, so a pass
-        costs what the entries cost and not blocks times cells.
+        costs what the entries cost and not blocks times cells. They travel as one row per slice of the vector.
         """
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(cells)
-            for at, values in (pair for batch in batches for block in unpack(batch) for pair in kernel(*block)):
-                sums[at] += values
-            touched = np.flatnonzero(sums != 0)
-            yield from pa.table({"at": touched, "value": sums[touched]}).to_batches(2**16)
+            terms = (pair for batch in batches for block in unpack(batch) for pair in kernel(*block))
+            return _to_slices(_scatter(terms, cells))
+
+        def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _to_slices(_scatter(_from_slices(batches), cells))
 
-        partial = self._of(parts).mapInArrow(sum_task, "at long, value double")
+        partial = self._of(parts).mapInArrow(sum_task, _SLICES)
         if cells * self.n_tasks > MAX_FETCHED_CELLS:
-            partial = partial.groupBy("at").agg(F.sum("value").alias("value"))
-        fetched = partial.toArrow()
-        return np.bincount(fetched["at"].to_numpy(), fetched["value"].to_numpy(), cells).astype(float, copy=False)
+            n_mergers = min(math.ceil(cells / SLICE_CELLS), self.n_tasks)
+            partial = partial.repartitionById(n_mergers, "slice").mapInArrow(merge_task, _SLICES)
+        return _scatter(_from_slices(partial.toArrow().to_batches()), cells)
 
     def _of(self, parts: Collection[int] | None) -> DataFrame:
         return self.frame if parts is None else self.frame.where(f"part IN ({', '.join(map(str, parts)) or 'NULL'})")
 
 
+def _scatter(terms: Iterable[tuple[np.ndarray | int, np.ndarray | float]], cells: int) -> np.ndarray:
+    sums = np.zeros(cells)
+    for at, values in terms:
+        sums[at] += values
+    return sums
+
+
+def _to_slices(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each slice that is not all zero, with the positions and values of its other cells."""
+    for number, start in enumerate(range(0, len(sums), SLICE_CELLS)):
+        at = (start + np.flatnonzero(sums[start : start + SLICE_CELLS] != 0)).astype(np.int32)
+        if len(at):
+            yield pa.record_batch({"slice": np.int32([number]), "at": [at.tobytes()], "value": [sums[at].tobytes()]})
+
+
+def _from_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for at, values in (pair for batch in batches for pair in zip(batch["at"], batch["value"])):
+        yield np.frombuffer(at.as_buffer(), np.int32), np.frombuffer(values.as_buffer(), float)
+
+
 def _add_up(pairs: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for slot, vector in pairs:

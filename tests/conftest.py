@@ -14,6 +14,7 @@ from tests.support.folders import DataFolder
 SMALL_LIMITS = {
     "shardfit.operators.blocks.BLOCK_BYTES": 4096,
     "shardfit.operators.blocks.MAX_FETCHED_CELLS": 2000,
+    "shardfit.operators.blocks.SLICE_CELLS": 64,
     "shardfit.operators.copies.COPIES_PER_RUN": 8,
     "shardfit.operators.em.SKETCH_BINS": 128,
     "shardfit.operators.em.SKETCH_FAN_IN": 2,
