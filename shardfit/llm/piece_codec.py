@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import Memo, list_array, offsets_of, ranges, text_chunks
+from shardfit.llm.arrays import Memo, list_array, offsets_of, opens_run, ranges, text_chunks
 from shardfit.llm.frames import CHUNK_BYTES, id_and_text
-from shardfit.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from shardfit.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
+from shardfit.llm.piece_normalizer import Normalizer
 
-SPACE = "▁"
 # Encoded words, and verdicts on pairs of pieces, that a worker remembers.
 REMEMBERED_WORDS = 2**18
 REMEMBERED_PAIRS = 2**18
@@ -66,46 +66,60 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Encoder:
-    """Cuts texts into *words* wherever no piece can reach across, and encodes each distinct word once."""
+    """Cuts texts into *words* wherever no piece can reach across, and encodes each distinct word once.
+
+    A user-defined piece is a word by itself. Without byte pieces, a run of unknown characters is one unknown id.
+    """
 
     def __init__(self, model: PieceModel):
-        self._model = model
+        self._normalizer = Normalizer(model)
         # By two neighbouring bytes: whether they lie within one character, or next to each other in some piece.
         self._is_bound = np.tile(np.arange(256) & 0xC0 == 0x80, (256, 1))
-        for piece in (piece for piece, kind in zip(model.pieces, model.types) if kind == NORMAL):
+        for piece in model.ids_of(NORMAL):
             for first, second in pairwise(piece.replace(SPACE, " ").encode()):
                 self._is_bound[first, second] = True
+        fixed = sorted((piece.replace(SPACE, " ").encode() for piece in model.ids_of(USER_DEFINED)), reverse=True)
+        self._fixed = re.compile(b"|".join(map(re.escape, fixed))) if fixed else None
+        self._unknown = None if BYTE in model.types else model.types.index(UNKNOWN)
         self._words = Memo(_Backtracker(model).encode, REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        normalized = [self._normalized(text) for text in texts.cast(pa.binary()).to_pylist()]
+        normalized = list(map(self._normalizer.normalize, texts.cast(pa.binary()).to_pylist()))
         data, bounds = np.frombuffer(b"".join(normalized), np.uint8), offsets_of(list(map(len, normalized)))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._is_bound.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        cuts = self._cuts(data, bounds)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
         packed = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
         lengths, codes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4, words.indices.to_numpy()
         ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(lengths)[codes], lengths[codes])]
-        return list_array(offsets_of(lengths[codes])[np.searchsorted(cuts, bounds)], ids)
-
-    def _normalized(self, text: bytes) -> bytes:
-        if self._model.squeezes_spaces:
-            text = re.sub(" +", " ", text.decode()).strip(" ").rstrip(" " + SPACE).encode()
-        return (b" " + text if text and self._model.adds_prefix else text).replace(SPACE.encode(), b" ")
+        offsets = offsets_of(lengths[codes])[np.searchsorted(cuts, bounds)]
+        if self._unknown is not None:
+            is_kept = (ids != self._unknown) | opens_run(ids)
+            is_kept[offsets[offsets < len(ids)]] = True
+            ids, offsets = ids[is_kept], offsets_of(is_kept)[offsets]
+        return list_array(offsets, ids)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the words begin, and where the last one ends, in texts that lie end to end."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._is_bound.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[bounds] = True
+        for text in pairwise(bounds.tolist()) if self._fixed else ():
+            for start, end in map(re.Match.span, self._fixed.finditer(data, *text)):
+                is_cut[start + 1 : end], is_cut[[start, end]] = False, True
+        return np.flatnonzero(is_cut).astype(np.int32)
 
 
 class _Backtracker:
     """Finds the pieces of one word, as packed ids."""
 
     def __init__(self, model: PieceModel):
-        normal = [number for number, kind in enumerate(model.types) if kind == NORMAL]
-        self._scores = {model.pieces[number]: model.scores[number] for number in normal}
-        self._ids = {model.pieces[number]: _packed([number]) for number in normal}
-        self._byte_ids = {_byte_of(model.pieces[n]): n for n, kind in enumerate(model.types) if kind == BYTE}
+        self._scores = {piece: model.scores[number] for piece, number in model.ids_of(NORMAL).items()}
+        self._ids = {piece: _packed([number]) for piece, number in model.ids_of(NORMAL).items()}
+        self._fixed_ids = {piece.replace(SPACE, " "): _packed([n]) for piece, n in model.ids_of(USER_DEFINED).items()}
+        self._byte_ids = {_byte_of(piece): number for piece, number in model.ids_of(BYTE).items()}
+        self._unknown = model.types.index(UNKNOWN)
 
         # Run over a reversed word, the automaton reports at each character the pieces that begin there.
         self._automaton = ahocorasick.Automaton()
@@ -117,6 +131,8 @@ class _Backtracker:
 
     def encode(self, word: str) -> bytes:
         """Positions count the characters that follow, so the last one is 0 and the end is -1."""
+        if word in self._fixed_ids:
+            return self._fixed_ids[word]
         backwards, compatible, ids = word.replace(" ", SPACE)[::-1], self._compatible, self._ids
         longest_first = dict(reversed(list(self._automaton.iter(backwards))))
         failed, chosen, position = bytearray(len(word) // 8 + 1), [""], len(word) - 1
@@ -133,8 +149,8 @@ class _Backtracker:
         return b"".join([ids.get(piece) or self._spelled(piece) for piece in chosen[1:]])
 
     def _spelled(self, character: str) -> bytes:
-        """The byte pieces of a character that the vocabulary lacks."""
-        return _packed([self._byte_ids[byte] for byte in character.encode()])
+        """The byte pieces of a character that the vocabulary lacks, or else the unknown id."""
+        return _packed([self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown])
 
 
 class Decoder:
@@ -142,7 +158,7 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         def surface(piece: str, kind: int) -> bytes:
-            text = {NORMAL: piece.replace(SPACE, " "), UNKNOWN: model.unknown_text}.get(kind, "")
+            text = {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, piece.replace(SPACE, " "))
             return bytes([_byte_of(piece)]) if kind == BYTE else text.encode()
 
         self._model = model

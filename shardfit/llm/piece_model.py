@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 # Piece types, and the model type, as the file format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 _MERGE_TYPE = 2
+# What stands for a space within a piece.
+SPACE = "▁"
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Text, merge priority and type of each piece by id, and how spaces are treated."""
+    """Text, merge priority and type of each piece by id, and how spaces and other characters are rewritten."""
 
     pieces: list[str]
     scores: list[float]
@@ -22,32 +25,62 @@ class PieceModel:
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_text: str
+    character_map: dict[str, str]
+
+    def ids_of(self, kind: int) -> dict[str, int]:
+        """The pieces of one type with their ids."""
+        return {self.pieces[number]: number for number, own in enumerate(self.types) if own == kind}
 
 
 def read_piece_model(path: str) -> PieceModel:
     """Read a model file. Models with rules that the encoder lacks are refused, not approximated."""
     sections = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in sections if number == 1]
-    trainer, normalizer, denormalizer = (dict(_fields(dict(sections).get(number, b""))) for number in (2, 3, 5))
-    types = [entry.get(3, NORMAL) for entry in entries]
-    unsupported = {
-        "a type other than BPE": trainer.get(3) != _MERGE_TYPE,
-        "spaces at the end of pieces": trainer.get(24),
-        "a character map": normalizer.get(2) or denormalizer.get(2),
-        "unescaped spaces": not normalizer.get(5, True),
-        "no byte fallback": types.count(BYTE) != 256,
-        "user-defined or unused pieces": set(types) - {NORMAL, UNKNOWN, CONTROL, BYTE},
-    }
-    if reasons := [reason for reason, applies in unsupported.items() if applies]:
-        raise ValueError(f"{path} uses {' and '.join(reasons)}")
-    return PieceModel(
+    trainer, normalizer, denormalizer = (
+        dict(_fields(b"".join(value for number, value in sections if number == wanted))) for wanted in (2, 3, 5)
+    )
+    model = PieceModel(
         pieces=[entry[1].decode() for entry in entries],
         scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
-        types=types,
+        types=[entry.get(3, NORMAL) for entry in entries],
         adds_prefix=bool(normalizer.get(3, True)),
         squeezes_spaces=bool(normalizer.get(4, True)),
         unknown_text=trainer.get(44, " ⁇ ".encode()).decode(),
+        character_map=dict(_character_rules(normalizer[2])) if normalizer.get(2) else {},
     )
+    unsupported = {
+        "a type other than BPE": trainer.get(3) != _MERGE_TYPE,
+        "spaces at the end of pieces": trainer.get(24),
+        "a character map for decoding": denormalizer.get(2),
+        "unescaped spaces": not normalizer.get(5, True) or any(" " in piece for piece in model.ids_of(USER_DEFINED)),
+        "rules that write runs of spaces": any("  " in text for text in model.character_map.values()),
+        "unused pieces": UNUSED in model.types,
+    }
+    if reasons := [reason for reason, applies in unsupported.items() if applies]:
+        raise ValueError(f"{path} uses {' and '.join(reasons)}")
+    return model
+
+
+def _character_rules(compiled: bytes) -> Iterator[tuple[str, str]]:
+    """Each source and its replacement, out of a double-array trie of bytes that points into a list of texts.
+
+    A node's children lie at its base XOR their labels, and its value, if it has one, lies at the base.
+    """
+    size = int.from_bytes(compiled[:4], "little")
+    units, texts = struct.unpack_from(f"<{size // 4}I", compiled, 4), compiled[4 + size :]
+    is_value, has_value, has_long_offset = 1 << 31, 1 << 8, 1 << 9
+    labels = defaultdict(list)
+    for place, unit in enumerate(units):
+        if (label := unit & 0xFF) and not unit & is_value:
+            labels[place ^ label].append(label)
+    waiting = [(0, b"")]
+    while waiting:
+        place, source = waiting.pop()
+        base = place ^ (units[place] >> 10 << (8 if units[place] & has_long_offset else 0))
+        if units[place] & has_value:
+            start = units[base] & ~is_value
+            yield source.decode(), texts[start : texts.index(0, start)].decode()
+        waiting += [(base ^ label, source + bytes([label])) for label in labels[base]]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
