@@ -136,6 +136,8 @@ def _suspects(texts: DataFrame, distinct: DataFrame, tolerance: Tolerance) -> Da
     holders = attach(texts, by_document, ["doc_id"], values=4 * F.size("wanted"))
     split = holders.withColumn("lines", F.split("text", "\n"))
     lines = split.select("doc_id", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
+    # Another row with the same id can have a line in that place that is too short for a near match.
+    lines = lines.where(F.length("line") >= tolerance.min_length)
     return materialize(
         lines.withColumn("n_blocks", F.ceil(F.col("size") / BLOCK_LINES)).select(
             "key",

@@ -86,6 +86,12 @@ def test_very_long_lines_are_compared_whole_and_emptied_documents_go(spark):
     assert bag(drop_repeated_lines(table(spark, rows))) == bag(table(spark, [rows[0], (3, "new"), *rows[3:]]))
 
 
+def test_short_lines_stay_exact_in_rows_that_share_an_id(spark):
+    line = prose(random.Random(2), 20)
+    rows = [(1, line), (1, "yes"), (2, f"{line}!"), (2, "no")]
+    assert bag(drop_repeated_lines(table(spark, rows))) == bag(table(spark, [*rows[:2], rows[3]]))
+
+
 def test_no_plan_runs_python_or_a_cross_join(spark, monkeypatch):
     plans, checkpoint = [], frames.checkpoint
 
