@@ -39,7 +39,8 @@ from shardfit.sources.tables import Table
 MIN_SHARDS = 32
 MIN_SHARD_BYTES = 2**20
 SAMPLES_PER_SHARD = 16
-# Records are ordered by this many characters of their URL and then by id, which bounds the boundaries' size.
+# Records are ordered by this many characters of their URL, which bounds the boundaries' size, then by id, and then
+# by a hash of the page, so that many pages with one URL and no id of their own still divide.
 ORDERED_URL_LENGTH = 200
 
 _NO_URL = "about:invalid"
@@ -95,7 +96,7 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     revisits = grouped.where("page_id < original.page_id").select("page_id", "url", "digest", "original")
 
     # A revisit's note sorts right before its page, so the payloads are shuffled once and joined to nothing.
-    key = F.left("url", F.lit(ORDERED_URL_LENGTH)), F.col("page_id")
+    key = F.left("url", F.lit(ORDERED_URL_LENGTH)), F.col("page_id"), F.xxhash64("url", "digest")
     boundaries = _boundaries(listed.select(sort_key(*key).alias("key"), "n_bytes"), layout)
     located = boundaries.locate(pages.unionByName(revisits, allowMissingColumns=True), *key, name="shard")
     ordered = located.repartitionById(len(boundaries.encoded) + 1, "shard")

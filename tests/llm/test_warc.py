@@ -68,3 +68,10 @@ def test_only_the_last_manifest_counts_and_damage_is_noticed(spark, tmp_path):
 
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     assert write_warc(table(spark, [], PAGES), str(tmp_path)).count() == read_warc(spark, str(tmp_path)).count() == 0
+
+
+def test_pages_without_url_or_id_are_spread_over_shards(spark, tmp_path, tiny_limits):
+    rng = random.Random(3)
+    rows = [(None, None, prose(rng, 200)) for _ in range(300)]
+    manifest = write_warc(table(spark, rows, PAGES), str(tmp_path)).collect()
+    assert sum(file.n_records for file in manifest) == 300 and max(file.n_records for file in manifest) < 100
