@@ -73,7 +73,11 @@ def apply_edits(trees: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def with_edit_log(trees: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``edits`` from a log of ``doc_id, sequence, start, end, replacement``, in that order of columns."""
+    """Add ``edits`` from a log of ``doc_id, sequence, start, end, replacement``, in that order of columns.
+
+    Edits without a ``doc_id`` are ignored. Those of one document travel in its row, since each builds on the last.
+    """
+    log = log.where("doc_id IS NOT NULL")
     edits = F.sort_array(F.collect_list(F.struct("sequence", "start", "end", "replacement")))
     size = F.aggregate("edits", F.lit(0.0), lambda n, edit: n + 5 + F.octet_length(clean_text(edit["replacement"])) / 8)
     return attach(trees.drop("edits"), log.groupBy("doc_id").agg(edits.alias("edits")), ["doc_id"], "left", size)
