@@ -57,7 +57,9 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
 
 def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.struct("*").alias("row"))
+    # The row keeps only the place of its text, which a shuffled join would otherwise carry twice.
+    row = F.struct("*").withField("text", F.lit(False))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), row.alias("row"))
     repeats = _repeats(rows.select("doc_id", "text").dropna(), tolerance)
     removals = repeats.groupBy("doc_id").agg(F.collect_set("mark").alias("removed"))
     split = attach(rows, removals, ["doc_id"], "left", F.size("removed")).withColumn("lines", F.split("text", "\n"))

@@ -106,3 +106,16 @@ def test_no_plan_runs_python_or_a_cross_join(spark, monkeypatch):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).count() == 0
+
+
+def test_a_large_corpus_shuffles_each_text_once_to_rewrite_it(spark, tmp_path, tiny_limits):
+    table(spark, [(1, "again"), (2, "new\nagain")]).write.parquet(f"{tmp_path}/docs")
+    kept = drop_repeated_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    waiting, shuffled = [kept._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.schema().catalogString())
+    assert "".join(shuffled).count("text:string") == 1
+    assert bag(kept) == bag(table(spark, [(1, "again"), (2, "new")]))
