@@ -26,20 +26,26 @@ from shardfit.functions.draws import uniform
 from shardfit.functions.scalar import sigmoid
 from shardfit.llm.arrays import find, list_array, mix, offsets_of, opens_run, owners, text_chunks
 from shardfit.llm.frames import attach, id_and_text, materialize, text_function
+from shardfit.llm.parcels import PARCELS, by_shard, loads, opened, parcels
 from shardfit.llm.words import Words, hash_spans, is_alphanumeric, split_words
 from shardfit.operators.logistic import fit_ridge
+from shardfit.runtime import parallelism
 
 # A word is known by itself and by its first so many bytes, which covers inflections that training lacks.
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Text whose features a task counts at a time.
 COUNTING_BYTES = 2**19
+# Contexts that a task gathers before it folds the equal ones.
+HELD_CONTEXTS = 2**20
+# The features are dealt to one counting task for each so many bytes of text.
+SHARD_BYTES = 2**23
 # A feature's log-likelihood ratio must reach this multiple of the logarithm of the number of features.
 SIGNIFICANCE = 0.7
 # Intercept and slope that map evidence to log-odds where the labels say nothing else.
 PRIOR_CALIBRATION = (-4.0, 1.0)
 
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, score: double>>"
-_COUNTS = "feature long, toxic_docs long, toxic_contexts long, clean_docs long, clean_contexts long"
+_COUNTS = "feature long, toxic long, clean long"
 
 
 @dataclass(frozen=True)
@@ -71,23 +77,30 @@ def train_toxicity(
     Beyond ``max_labels`` labels, a hashed sample of about that size is used. ``prior_count`` is the Dirichlet
     pseudo-count of each feature. The model holds up to ``max_features`` features that are significant and reach
     ``min_log_odds``; every other word scores ``-gap_cost``. Null ids and other labels are ignored, and a
-    document labelled both ways is toxic. Without toxic examples the model finds no passage anywhere.
+    document labelled both ways is toxic. Equal texts with the same label are one example. Without toxic examples
+    the model finds no passage anywhere.
     """
     known = labels.selectExpr("cast(doc_id AS long)", "cast(toxic AS double)").dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
     sample = known.where(uniform("toxicity-sample", 0, "doc_id") * known.count() < max_labels)
-    examples = attach(id_and_text(docs), sample, ["doc_id"]).select("text", "is_toxic")
+    texts = id_and_text(docs).withColumn("fingerprint", F.xxhash64("text"))
+    copies = attach(texts, sample, ["doc_id"]).groupBy("fingerprint", "is_toxic")
+    originals = materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("n_bytes")))
+    examples = attach(texts, originals.drop("n_bytes"), ["doc_id", "fingerprint"])
 
-    lexicon = _lexicon(_feature_counts(examples), prior_count, min_log_odds, max_features)
+    counts = _feature_counts(examples, originals.agg(F.sum("n_bytes")).first()[0] or 0)
+    lexicon = _lexicon(counts, prior_count, min_log_odds, max_features)
     model = ToxicityModel(lexicon["feature"], lexicon["log_odds"], gap_cost)
 
     def left_out(rows: DataFrame, log_odds: str) -> DataFrame:
         scan = _scanner(docs.sparkSession, replace(model, log_odds=lexicon[log_odds]))
-        return rows.select("is_toxic", scan().alias("found")).select("is_toxic", "found.*")
+        return rows.select("fingerprint", "is_toxic", scan().alias("found"))
 
     # Each example is scanned as if it had not been counted, or calibration would trust memorised words.
     toxic, clean = examples.where("is_toxic"), examples.where("NOT is_toxic")
-    return _calibrated(model, materialize(left_out(toxic, "less_toxic").unionByName(left_out(clean, "less_clean"))))
+    scanned = left_out(toxic, "less_toxic").unionByName(left_out(clean, "less_clean"))
+    # Copies that share their id as well have come this far.
+    return _calibrated(model, materialize(scanned.distinct().select("is_toxic", "found.*")))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.05) -> DataFrame:
@@ -130,20 +143,17 @@ def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[tu
     return [(first, last) for first, last, _ in stack]
 
 
-def _feature_counts(examples: DataFrame) -> DataFrame:
+def _feature_counts(examples: DataFrame, n_bytes: int) -> DataFrame:
     """``feature, toxic, clean``: in how many documents of each class a feature occurs, copies counting once.
 
     Copies and near copies show a word between the same neighbours. A count is therefore held to the number
-    of distinct neighbourhoods, which a 64-bit linear counter estimates for as long as it is not full. A stem is
+    of distinct neighbourhoods, which are told apart by 64-bit hashes however many there are. A stem is
     likewise held to its number of distinct words, so that one insult does not taint all that begin like it.
+    ``n_bytes``, the size of the texts, only decides how many tasks share the features.
     """
-
-    def independent(kind: str) -> Column:
-        unset = 1 - F.bit_count(F.bit_or(f"{kind}_contexts")) / 64
-        return F.least(F.sum(f"{kind}_docs"), F.round(-64 * F.log(unset))).alias(kind)
-
-    counts = examples.mapInArrow(_count_features, _COUNTS)
-    return materialize(counts.groupBy("feature").agg(independent("toxic"), independent("clean")))
+    n_shards = max(parallelism(examples), math.ceil(n_bytes / SHARD_BYTES))
+    sent = examples.select("text", "is_toxic").mapInArrow(partial(_send_contexts, n_shards, HELD_CONTEXTS), PARCELS)
+    return materialize(by_shard(sent, n_shards).mapInArrow(partial(_count_contexts, HELD_CONTEXTS), _COUNTS))
 
 
 def _lexicon(counts: DataFrame, prior_count: float, min_log_odds: float, max_features: int) -> dict[str, np.ndarray]:
@@ -219,31 +229,60 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, codes, features.view(np.int64)
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contexts(chunk: pa.RecordBatch) -> np.ndarray:
+    """Four rows: feature, class, context, and the number of documents in which the feature first has that context."""
+    words, codes, features = _features(chunk["text"])
+    doc, hashes = owners(np.diff(words.offsets)), features[codes, 0].view(np.uint64)
+    neighbours, adjacent = np.zeros(len(doc), np.uint64), doc[1:] == doc[:-1]
+    neighbours[1:] += mix(hashes[:-1]) * adjacent
+    neighbours[:-1] -= hashes[1:] * adjacent
+
+    # One entry for each feature of each word's first occurrence in a document.
+    numbers, distinct = pd.factorize(features.ravel())
+    firsts = np.sort(np.unique(doc * len(features) + codes, return_index=True)[1])
+    is_stem = features[codes[firsts]] != features[codes[firsts], :1]
+    word, column = np.nonzero(is_stem | (np.arange(features.shape[1]) == 0))
+    word = firsts[word]
+    feature = numbers.reshape(features.shape)[codes[word], column]
+    context = np.where(column > 0, hashes[word], mix(neighbours)[word]).view(np.int64)
+    is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[doc[word]]
+    is_first = ~pd.Index(feature * len(chunk) + doc[word]).duplicated()
+    return _folded(np.stack([distinct[feature], is_toxic, context, is_first]))
+
+
+def _folded(*parts: np.ndarray) -> np.ndarray:
+    """The distinct :func:`_contexts` of all parts in ascending order, with their documents added up."""
+    entries = np.hstack(parts)
+    entries = entries[:, np.lexsort(entries[2::-1])]
+    starts = np.flatnonzero(opens_run(entries[0]) | opens_run(entries[1]) | opens_run(entries[2]))
+    return np.vstack([entries[:3, starts], np.add.reduceat(entries[3], starts)])
+
+
+def _send_contexts(n_shards: int, max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(entries: np.ndarray) -> pa.RecordBatch:
+        shards = ((entries[0] >> 32) + 2**31) * n_shards >> 32
+        cuts = np.searchsorted(shards, np.arange(n_shards + 1))
+        return parcels(np.arange(n_shards), 0, cuts, entries.view(np.uint64))
+
+    held = []
     for chunk in text_chunks(batches, COUNTING_BYTES):
-        words, codes, features = _features(chunk["text"])
-        doc, hashes = owners(np.diff(words.offsets)), features[codes, 0].view(np.uint64)
-        neighbours, adjacent = np.zeros(len(doc), np.uint64), doc[1:] == doc[:-1]
-        neighbours[1:] += hashes[:-1] * adjacent
-        neighbours[:-1] -= hashes[1:] * adjacent
-
-        # One entry for each feature of each word's first occurrence in a document.
-        numbers, distinct = pd.factorize(features.ravel())
-        firsts = np.unique(doc * len(features) + codes, return_index=True)[1]
-        is_stem = features[codes[firsts]] != features[codes[firsts], :1]
-        word, column = np.nonzero(is_stem | (np.arange(features.shape[1]) == 0))
-        word = firsts[word]
-        feature = numbers.reshape(features.shape)[codes[word], column]
-        context = np.uint64(1) << (np.where(column > 0, hashes[word], mix(neighbours)[word]) >> 58)
-
-        columns = {"feature": distinct}
-        is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[doc[word]]
-        for kind, own in (("toxic", is_toxic), ("clean", ~is_toxic)):
-            contexts, pairs = np.zeros(len(distinct), np.uint64), np.sort(feature[own] * len(chunk) + doc[word[own]])
-            np.bitwise_or.at(contexts, feature[own], context[own])
-            columns[f"{kind}_docs"] = np.bincount(pairs[opens_run(pairs)] // len(chunk), minlength=len(distinct))
-            columns[f"{kind}_contexts"] = contexts.view(np.int64)
-        yield pa.record_batch(columns)
+        held.append(_contexts(chunk))
+        if sum(part.shape[1] for part in held) >= max_held:
+            yield packed(_folded(*held))
+            held = []
+    if held:
+        yield packed(_folded(*held))
+
+
+def _count_contexts(max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = np.empty((4, 0), np.int64)
+    for load in loads(batches, max_held):
+        entries = _folded(entries, opened(load)[0])
+    feature, is_toxic, _, n_docs = entries
+    is_new = opens_run(feature)
+    cell, n_cells = 2 * (np.cumsum(is_new) - 1) + is_toxic, 2 * np.count_nonzero(is_new)
+    counts = np.minimum(np.bincount(cell, minlength=n_cells), np.bincount(cell, n_docs, n_cells).astype(np.int64))
+    yield pa.record_batch({"feature": feature[is_new], "toxic": counts[1::2], "clean": counts[::2]})
 
 
 def _scan(known: np.ndarray, log_odds: np.ndarray, gap_cost: float, texts: pa.Array) -> pa.Array:

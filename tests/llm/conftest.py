@@ -12,6 +12,8 @@ TINY_LIMITS = {
     "language_model.SHARD_TOKENS": 1500,
     "line_dedup.BLOCK_LINES": 8,
     "linking.BLOCK_NODES": 16,
+    "toxicity.HELD_CONTEXTS": 500,
+    "toxicity.SHARD_BYTES": 30_000,
     "vocabulary.BLOCK_BYTES": 4000,
     "vocabulary.SHARD_ENTRIES": 500,
     "warc.MIN_SHARD_BYTES": 20_000,

@@ -68,6 +68,36 @@ def test_words_of_one_much_copied_text_are_not_blamed(spark, model):
     assert score_toxicity(table(spark, [(1, "wombatique xylophage hill")]), model).first().passages == []
 
 
+def trained_with(spark, toxic_rows):
+    """A model of these rows and of 4,000 texts in which "everyday" has over 300 contexts in either class."""
+    rng = random.Random(4)
+    toxic = [(i, f"{prose(rng, 3)} everyday {insulting(rng, 3)}") for i in range(800)] + toxic_rows
+    clean = [(i, f"{prose(rng, 1)} {'everyday' if i < 1200 else ''} {prose(rng, 1)}") for i in range(800, 4000)]
+    labels = [(i, 1) for i, _ in toxic] + [(i, 0) for i, _ in clean]
+    return train_toxicity(table(spark, toxic + clean), table(spark, labels, LABELS))
+
+
+def test_copies_with_a_third_of_the_labels_teach_no_more_than_one(spark, any_limits):
+    text = "an everyday remark"
+    one = trained_with(spark, [(5000, text)])
+    many = trained_with(spark, [(5000 + i, text) for i in range(2000)] + [(5000, text)] * 50)
+    assert many.features.tolist() == one.features.tolist() and many.log_odds == pytest.approx(one.log_odds)
+    assert (many.rate, many.decay, *many.calibration) == pytest.approx((one.rate, one.decay, *one.calibration))
+    kept = drop_toxic(table(spark, [(1, "an everyday word"), (2, "you quagloch")]), many, 0.3)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+@pytest.mark.parametrize("n_contexts", [40, 1000])
+def test_near_copies_add_one_context_however_many_a_word_has(spark, any_limits, n_contexts):
+    # "x" and "y" have equally many contexts, but one of those of "x" is in 2,000 near copies.
+    toxic = [f"{i} x and {i} y" for i in range(n_contexts)] + [f"a x b {i}" for i in range(2000)] + ["a y b"]
+    texts = toxic + [f"calm {i}" for i in range(3000)]
+    labels = table(spark, [(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    taught = train_toxicity(table(spark, list(enumerate(texts))), labels)
+    x, y = score_toxicity(table(spark, [(1, "x"), (2, "y")]), taught, max_e_value=1.0).collect()
+    assert x.passages[0].score == y.passages[0].score
+
+
 def test_odd_and_repeated_rows_are_clean_and_kept(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, "twice"), (50, "twice")]
     scored = score_toxicity(table(spark, clean), model).collect()
