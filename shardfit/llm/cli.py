@@ -121,6 +121,7 @@ def _settings(kind: type, args: Namespace):
 _OPTIONS = {
     "date": "WARC-Date of all records",
     "file_bytes": "compressed size at which a new file begins",
+    "full_length": "characters from which two lines may differ by all the edits",
     "max_edits": "edits within which two lines match",
     "min_length": "characters below which two lines must be equal",
     "min_revisit_bytes": "size from which a repeated payload is stored once",

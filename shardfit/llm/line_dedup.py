@@ -10,6 +10,7 @@ verified. Everything here is built-in Spark SQL.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +29,33 @@ PROFILED_LINES = 8
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines of at least ``min_length`` characters match within ``max_edits``; shorter ones must be equal."""
+    """The edits within which two lines match, by the length of the shorter one.
+
+    Below ``min_length`` characters they must be equal, since one edit there makes another word or number. From
+    there the edits rise evenly from one, to ``max_edits`` at ``full_length``.
+    """
 
     max_edits: int = 3
-    min_length: int = 32
+    min_length: int = 16
+    full_length: int = 24
 
     def __post_init__(self):
         if not 0 <= self.max_edits < LENGTH_STEP <= self.min_length:
             raise ValueError(f"needs 0 <= max_edits < {LENGTH_STEP} <= min_length: {self}")
 
+    @property
+    def long_from(self) -> int:
+        """The least length at which all of ``max_edits`` are allowed."""
+        return max(self.min_length, self.full_length) if self.max_edits > 1 else self.min_length
+
+    @property
+    def short_bands(self) -> list[tuple[int, int, int]]:
+        """Least length, greatest length and edits of each run of lengths that gets only some edits, longest first."""
+        short = range(self.min_length, self.long_from)
+        runs = groupby(short, lambda length: 1 + (self.max_edits - 1) * (length - short.start) // len(short))
+        bands = [(list(lengths), edits) for edits, lengths in runs]
+        return [(lengths[0], lengths[-1], edits) for lengths, edits in reversed(bands)]
+
 
 def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` for every row, the text without its repeated lines.
@@ -94,36 +113,44 @@ def _repeats(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _with_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Add ``keys``: hashes of a line's own ``max_edits + 1`` segments, then of the other substrings it probes with.
+    """Add ``keys``: hashes of a line's own segments, then of the other substrings it probes with.
 
-    Segment i can be taken to have at most i edits before it and ``max_edits - i`` after it, and it is the
+    Of k edits, segment i can be taken to have at most i before it and k - i after it, and it is the
     longer line of a pair that probes. That leaves few shifts, and none for the first and last segments.
     They are cut from the line's UTF-32 form, in which a character's place takes no walk from the start.
+    Short lines, which are allowed fewer edits, have fewer segments.
     """
-    k, length = tolerance.max_edits, F.col("length")
-    shifted = [(i, shift) for i in range(1, k) for shift in range(max(-i, i - k), i + 1) if shift]
+    length, long_from = F.col("length"), F.lit(tolerance.long_from)
 
-    def probes(rounded: str, size: Column) -> Column:
+    def probes(rounded: Column, size: Column, k: int = tolerance.max_edits) -> Column:
         def key(i: int, shift: int) -> Column:
             start = -size if 0 < i == k else i * size + (4 * shift + 1)
             return F.xxhash64(rounded, F.lit(i), F.substring("utf32", start, size))
 
+        shifted = [(i, shift) for i in range(1, k) for shift in range(max(-i, i - k), i + 1) if shift]
         return F.array(*(key(i, 0) for i in range(k + 1)), *(key(i, shift) for i, shift in shifted))
 
     def segment_bytes(rounded: str) -> Column:
-        return 4 * (F.col(rounded) / (k + 1)).cast("int")
-
-    reaches_below = F.greatest(length - k, F.lit(tolerance.min_length)) < F.col("own")
-    own = probes("own", F.col("own_size"))
-    below = F.when(reaches_below, probes("below", F.col("below_size"))).otherwise(F.array())
-    # Two steps keep each generated method small enough for the JVM to compile it.
+        return 4 * (F.col(rounded) / (tolerance.max_edits + 1)).cast("int")
+
+    def band_probes(least: int, greatest: int, k: int) -> Column:
+        keys = probes(F.lit(least), F.lit(4 * (least // (k + 1))), k)
+        return F.when(length.between(least, greatest + k), keys).otherwise(F.array())
+
+    step = length - length % LENGTH_STEP
+    reaches_below = F.greatest(length - tolerance.max_edits, long_from) < F.col("own")
+    own = F.when(length >= long_from, probes(F.col("own"), F.col("own_size"))).otherwise(F.array())
+    below = F.when(reaches_below, probes(F.col("below"), F.col("below_size"))).otherwise(F.array())
+    short = F.concat(F.array().cast("array<long>"), *(band_probes(*band) for band in tolerance.short_bands))
+    # Separate steps keep each generated method small enough for the JVM to compile it.
     return (
         lines.withColumn("utf32", F.encode("line", "UTF-32"))
         .withColumn("length", F.shiftright(F.length("utf32"), 2))
-        .withColumns({"own": length - length % LENGTH_STEP, "below": length - length % LENGTH_STEP - LENGTH_STEP})
+        .withColumns({"own": F.greatest(step, long_from), "below": F.greatest(step - LENGTH_STEP, long_from)})
         .withColumns({"own_size": segment_bytes("own"), "below_size": segment_bytes("below")})
+        .select("*", computed_once(short_keys=short))
         .select("*", computed_once(below_keys=below))
-        .withColumn("keys", F.when(length >= tolerance.min_length, F.concat(own, "below_keys")))
+        .withColumn("keys", F.concat(own, "below_keys", "short_keys"))
     )
 
 
@@ -160,12 +187,15 @@ def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     the rest go on to the key's other blocks.
     """
     k, gap = tolerance.max_edits, F.abs(F.col("a.length") - F.col("b.length"))
+    allowed = F.lit(k)
+    for _, greatest, edits in tolerance.short_bands:
+        allowed = F.when(F.least("a.length", "b.length") <= greatest, edits).otherwise(allowed)
     is_plausible = (
-        (gap <= k)
-        & (F.isnull("a.profile") | (profile_distance(F.col("a.profile"), F.col("b.profile")) <= 2 * k - gap))
+        (gap <= allowed)
+        & (F.isnull("a.profile") | (profile_distance(F.col("a.profile"), F.col("b.profile")) <= 2 * allowed - gap))
         & (F.col("b.place") < F.col("a.place"))
     )
-    is_match = F.when(is_plausible, bounded_edit_distance(F.col("a.line"), F.col("b.line"), k) <= k)
+    is_match = F.when(is_plausible, bounded_edit_distance(F.col("a.line"), F.col("b.line"), k) <= allowed)
 
     def matched(probes: DataFrame) -> DataFrame:
         meets = F.expr("a.key = b.key AND a.block = b.block")

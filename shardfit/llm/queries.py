@@ -118,7 +118,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one within three edits, and how many those were."""
+    """Each document without the lines that repeat an earlier one within three edits, and how many those were.
+
+    Where the shorter line has under 24 characters, two edits are allowed; under 20, one; and under 16, none.
+    """
     return dedup_lines(load(spark, data_dir, "documents"))
 
 

@@ -51,9 +51,11 @@ def corpus():
 
 
 @cache
-def plain_result(k, min_length):
+def plain_result(k, min_length, fewer_edits=()):
     def matches(a, b):
-        return a == b or (min(len(a), len(b)) >= min_length and abs(len(a) - len(b)) <= k and levenshtein(a, b) <= k)
+        shorter = min(len(a), len(b))
+        edits = min([k, *(fewer for below, fewer in fewer_edits if shorter < below)])
+        return a == b or (shorter >= min_length and abs(len(a) - len(b)) <= edits and levenshtein(a, b) <= edits)
 
     named = [(i, text) for i, text in corpus() if i is not None and text]
     placed = [((i, n), line) for i, text in named for n, line in enumerate(text.split("\n"))]
@@ -70,12 +72,26 @@ def plain_result(k, min_length):
 
 
 def test_lines_go_exactly_if_an_earlier_one_matches(spark, any_limits):
-    assert bag(dedup_lines(table(spark, corpus()))) == plain_result(3, 32)
+    assert bag(dedup_lines(table(spark, corpus()))) == plain_result(3, 16, ((20, 1), (24, 2)))
 
 
-@pytest.mark.parametrize("k, min_length", [(0, 32), (1, 16), (4, 20)])
+def test_allowed_edits_shrink_with_the_length(spark):
+    rng = random.Random(3)
+    stock = ["".join(rng.choices("abcdefghijklmnopé💥", k=length)) for length in range(13, 37) for _ in range(40)]
+    pairs = [rng.sample([line, edited(rng, line, rng.randint(1, 4))], 2) for line in stock]
+    rows = list(enumerate(line for pair in pairs for line in pair))
+
+    def allowed(*pair):
+        return sum(min(map(len, pair)) >= length for length in (16, 20, 24))
+
+    removed = {row.doc_id for row in dedup_lines(table(spark, rows)).collect() if row.n_removed}
+    assert removed == {2 * n + 1 for n, pair in enumerate(pairs) if levenshtein(*pair) <= allowed(*pair)}
+
+
+@pytest.mark.parametrize("k, min_length", [(0, 32), (1, 16), (3, 32), (4, 20)])
 def test_other_tolerances(spark, k, min_length):
-    assert bag(dedup_lines(table(spark, corpus()), Tolerance(k, min_length))) == plain_result(k, min_length)
+    tolerance = Tolerance(k, min_length, full_length=min_length)
+    assert bag(dedup_lines(table(spark, corpus()), tolerance)) == plain_result(k, min_length)
 
 
 def test_very_long_lines_are_compared_whole_and_emptied_documents_go(spark):
