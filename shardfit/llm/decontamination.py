@@ -10,19 +10,20 @@ every length. An item that agrees with a document in any bin is verified on all
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import find, list_array, offsets_of, owners, ranges
 from shardfit.llm.frames import id_and_text, materialize, text_function
-from shardfit.llm.words import is_alphanumeric, shingle_sets
+from shardfit.llm.words import is_alphanumeric, shingle_sets, split_words
 from shardfit.runtime import union_all
 
 # Item text per index. Each index is sent to all executors; a larger benchmark takes a scan per index.
@@ -50,7 +51,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
     """``doc_id, item_id, n_shared, n_shingles, containment`` for each item (``item_id, text``) in a document.
 
     Words are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing. Ties
-    with the threshold match. An item shorter than a shingle matches only a document of just its words, and
+    with the threshold match. An item shorter than a shingle matches wherever all its words stand in a row, and
     null or wordless texts match nothing. Null ids are reported as they are. A repeated document row repeats
     its matches, a repeated item row does not, and other columns are ignored. The documents are not shuffled.
     """
@@ -86,9 +87,13 @@ def _searches(items: DataFrame, containment: Containment) -> Iterator[Column]:
         yield text_function(lambda index=index: partial(_search, index.value, containment), _MATCHES)()
 
 
-def _signatures(texts: pa.Array, containment: Containment) -> tuple[np.ndarray, ...]:
+def _word_counts(texts: pa.Array) -> np.ndarray:
+    return np.diff(split_words(pc.utf8_lower(texts), is_alphanumeric).offsets)
+
+
+def _signatures(texts: pa.Array, containment: Containment, shorter: Sequence[int] = ()) -> tuple[np.ndarray, ...]:
     """Shingle hashes, offsets, size partitions and leads. A hash is the least of any bin no wider than its lead."""
-    hashes, offsets = shingle_sets(texts, containment.shingle_words, is_alphanumeric)
+    hashes, offsets = shingle_sets(texts, containment.shingle_words, is_alphanumeric, shorter)
     sizes = np.diff(offsets)
     leads = hashes ^ np.roll(hashes, 1)
     leads[offsets[:-1][sizes > 0]] = 2**63
@@ -97,7 +102,8 @@ def _signatures(texts: pa.Array, containment: Containment) -> tuple[np.ndarray,
 
 def _build_index(items: pa.Table, containment: Containment) -> dict:
     """The items' sets, and the entries of all their signatures in ascending order of hash."""
-    hashes, offsets, partitions, leads = _signatures(items["text"].combine_chunks(), containment)
+    texts = items["text"].combine_chunks()
+    hashes, offsets, partitions, leads = _signatures(texts, containment)
     order = np.argsort(hashes)
     occupied = np.zeros(8 << len(hashes).bit_length(), bool)
     occupied[hashes & np.uint64(len(occupied) - 1)] = True
@@ -111,11 +117,12 @@ def _build_index(items: pa.Table, containment: Containment) -> dict:
         "leads": leads[order],
         "items": owners(np.diff(offsets))[order].astype(np.int32),
         "widths": bin_widths(containment),
+        "shorter": [n for n in np.unique(_word_counts(texts)).tolist() if 0 < n < containment.shingle_words],
     }
 
 
 def _search(index: dict, containment: Containment, texts: pa.Array) -> pa.Array:
-    hashes, offsets, partitions, leads = _signatures(texts, containment)
+    hashes, offsets, partitions, leads = _signatures(texts, containment, index["shorter"])
     finest = index["widths"][:, np.unique(index["partitions"])].min(axis=1, initial=2**63)
     probes = np.flatnonzero(leads >= np.repeat(finest[partitions], np.diff(offsets)))
     probes = probes[index["occupied"][hashes[probes] & np.uint64(len(index["occupied"]) - 1)]]

@@ -1,11 +1,12 @@
 """What some corpus queries return, stated by brute force in DuckDB SQL."""
 
 
-def _shingles(table: str, key: str, word: str) -> str:
+def _shingles(table: str, key: str, word: str, shortest: int = 5) -> str:
     return f"""
-    SELECT DISTINCT {key}, array_to_string(words[place : place + 4], ' ') AS shingle
+    SELECT DISTINCT {key}, array_to_string(words[place : place + run - 1], ' ') AS shingle
     FROM (SELECT {key}, regexp_extract_all(lower(text), '{word}') AS words FROM {table}),
-        unnest(range(1, greatest(len(words) - 3, 2))) AS places(place)
+        range({shortest}, 6) AS runs(run),
+        unnest(range(1, greatest(len(words) - run + 2, 2))) AS places(place)
     WHERE len(words) > 0"""
 
 
@@ -62,7 +63,7 @@ FROM linked
 """
 
 BENCHMARK_LEAKS = rf"""
-WITH held AS ({_shingles("documents", "doc_id", r"[\pL\pM\pN]+")}),
+WITH held AS ({_shingles("documents", "doc_id", r"[\pL\pM\pN]+", shortest=1)}),
     items AS (
         SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles
         FROM ({_shingles("benchmark", "item_id", r"[\pL\pM\pN]+")})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -86,20 +86,27 @@ def _load(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarr
     return overlapping[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
 
 
-def shingle_sets(texts: pa.Array, n_words: int, in_word: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(
+    texts: pa.Array, n_words: int, in_word: Callable[[str], bool], shorter: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """Each lower-cased text's distinct runs of ``n_words`` words: their ascending hashes, and the texts' offsets.
 
-    A shorter text has the one shingle of all its words, and a text without words has none.
+    A shorter text has the one shingle of all its words, and a text without words has none. The runs of each
+    length in ``shorter`` are added, hashed like a text of just those words.
     """
     words = split_words(pc.utf8_lower(texts), in_word)
-    lengths = np.diff(words.offsets)
+    lengths, runs = np.diff(words.offsets), [n_words, *shorter]
     padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], n_words), 0)
-    rolled = np.zeros(len(padded), np.uint64)
-    for ahead in range(n_words):
-        rolled *= _ODD
-        rolled[: len(padded) - ahead] += padded[ahead:]
-    sizes = np.maximum(lengths - n_words + 1, np.minimum(lengths, 1))
-    hashes = mix(rolled[ranges(words.offsets[:-1] + n_words * np.arange(len(sizes)), sizes)])
+    rolled = np.zeros((len(runs), len(padded)), np.uint64)
+    for run, row in zip(runs, rolled):
+        for ahead in range(n_words):
+            row *= _ODD
+            if ahead < run:
+                row[: len(padded) - ahead] += padded[ahead:]
+    counts = np.maximum(lengths[:, None] - runs + 1, 0)
+    counts[:, 0] = np.maximum(counts[:, 0], lengths > 0)
+    starts = (words.offsets[:-1] + n_words * np.arange(len(lengths)))[:, None] + len(padded) * np.arange(len(runs))
+    hashes, sizes = mix(rolled.ravel()[ranges(starts.ravel(), counts.ravel())]), counts.sum(axis=1)
     offsets = offsets_of(sizes)
     for start, stop in pairwise(offsets.tolist()):
         hashes[start:stop].sort()

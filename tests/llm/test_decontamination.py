@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 
 from shardfit.llm.decontamination import Containment, bin_widths, drop_contaminated, find_contamination
+from shardfit.llm.queries_sql import BENCHMARK_LEAKS
 from tests.llm.support import ODD_TEXTS, bag, prose, reworded, shingles, table
 
 ITEMS = "item_id long, text string"
@@ -26,11 +28,12 @@ def benchmark_and_documents():
 
 
 def all_pairs(items, docs):
-    def sets(rows):
-        return [(i, shingles(re.findall(r"[^\W_]+", (text or "").lower()))) for i, text in rows]
+    def sets(rows, sizes):
+        split = [(i, re.findall(r"[^\W_]+", (text or "").lower())) for i, text in rows]
+        return [(i, set().union(*(shingles(tokens, size) for size in sizes))) for i, tokens in split]
 
-    wanted = [(i, item) for i, item in sets(set(items)) if item]
-    pairs = [(d, i, len(item & doc), len(item)) for d, doc in sets(docs) for i, item in wanted]
+    wanted = [(i, item) for i, item in sets(set(items), [5]) if item]
+    pairs = [(d, i, len(item & doc), len(item)) for d, doc in sets(docs, range(1, 6)) for i, item in wanted]
     return Counter((*pair, pair[2] / pair[3]) for pair in pairs if pair[2] / pair[3] >= 0.8)
 
 
@@ -42,6 +45,19 @@ def test_matches_are_those_of_all_pairs(spark, any_limits):
     assert bag(drop_contaminated(*frames)) == bag(table(spark, clean))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, any_limits):
+    rng = random.Random(2)
+    items = list(enumerate(["Quartz", "red fox", "one, two, three", "who wrote this book?"]))
+    places = [(0, 0), (0, 1), (1, 0), (30, 30), (5000, 0)]
+    quoted = [(i, f"{prose(rng, before)} {text} {prose(rng, after)}") for i, text in items for before, after in places]
+    texts = [text for _, text in quoted] + ["quartzite", "fox red", "fox", "one two and three", "so who wrote this"]
+    documents, benchmark = table(spark, list(enumerate(texts))), table(spark, items, ITEMS)
+    expected = Counter((doc, item, 1, 1, 1.0) for doc, (item, _) in enumerate(quoted))
+    assert bag(find_contamination(documents, benchmark)) == expected
+    database = duckdb.connect().register("documents", documents.toArrow()).register("benchmark", benchmark.toArrow())
+    assert Counter(database.sql(BENCHMARK_LEAKS).fetchall()) == expected
+
+
 def test_signatures_lengthen_with_the_document_and_shorten_with_the_item():
     widths = bin_widths(Containment()).astype(float)
     assert (np.diff(widths, axis=0) <= 0).all() and (np.diff(widths[20, :15]) >= 0).all()
