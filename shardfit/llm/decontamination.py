@@ -5,12 +5,15 @@ length suits all pairs. As in LSH Ensemble (Zhu et al., 2016), documents and ite
 number of shingles, and each pair of partitions gets the length that its size bounds call for. Signatures are
 one-permutation MinHashes, the least hash in each of 2^b equal bins, so that one sorted set yields those of
 every length. An item that agrees with a document in any bin is verified on all its shingles.
+
+A benchmark that is measured to be small becomes one index for all tasks. Any other is signed in tasks and
+joined to the documents' signatures, with the same result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,16 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import find, list_array, offsets_of, owners, ranges
-from shardfit.llm.frames import id_and_text, materialize, text_function
+from shardfit.llm.frames import attach, clean_text, id_and_text, materialize, text_function
 from shardfit.llm.words import is_alphanumeric, shingle_sets, split_words
-from shardfit.runtime import union_all
+from shardfit.operators.joins import salted_join
 
-# Item text per index. Each index is sent to all executors; a larger benchmark takes a scan per index.
+# The most item text whose index is sent to all executors. A larger benchmark is joined to the documents.
 INDEX_BYTES = 2**24
 # Partition p holds the sets of more than 2^(p-1) and at most 2^p shingles.
 N_PARTITIONS = 32
 
 _MATCHES = "array<struct<item_id: long, n_shared: long, n_shingles: long, containment: double>>"
+_SIGNED = "size_partition long, shingles array<long>, signature array<struct<hash: long, lead_bits: long>>"
 
 
 @dataclass(frozen=True)
@@ -53,17 +57,23 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
     Words are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing. Ties
     with the threshold match. An item shorter than a shingle matches wherever all its words stand in a row, and
     null or wordless texts match nothing. Null ids are reported as they are. A repeated document row repeats
-    its matches, a repeated item row does not, and other columns are ignored. The documents are not shuffled.
+    its matches, a repeated item row does not, and other columns are ignored. The documents are shuffled only
+    for a benchmark of more than ``INDEX_BYTES``.
     """
-    return union_all(docs.select("doc_id", F.inline(matches)) for matches in _searches(items, containment))
+    items = _distinct_items(items)
+    if _fits_an_index(items):
+        return docs.select("doc_id", F.inline(_indexed_matches(items, containment)))
+    matches = _joined_matches(docs, items, containment)
+    return attach(docs.select("doc_id", _digest()), matches, ["digest"]).drop("digest")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    for number, matches in enumerate(_searches(items, containment)):
-        # Cutting the plan between two indexes keeps one of them in memory at a time.
-        docs = (materialize(docs) if number else docs).where(F.size(matches) == 0)
-    return docs
+    items = _distinct_items(items)
+    if _fits_an_index(items):
+        return docs.where(F.size(_indexed_matches(items, containment)) == 0)
+    contaminated = _joined_matches(docs, items, containment).select("digest").distinct()
+    return attach(docs.select(F.struct("*").alias("row"), _digest()), contaminated, ["digest"], "anti").select("row.*")
 
 
 def bin_widths(containment: Containment) -> np.ndarray:
@@ -77,14 +87,76 @@ def bin_widths(containment: Containment) -> np.ndarray:
     return np.uint64(1) << np.maximum(64 - bits, 0).astype(np.uint64)
 
 
-def _searches(items: DataFrame, containment: Containment) -> Iterator[Column]:
-    """For each index over a part of the items, the column of a text's matches in it."""
-    items = materialize(id_and_text(items, "item_id").distinct())
-    n_indexes = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / INDEX_BYTES)
-    for number in range(n_indexes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == number).toArrow()
-        index = items.sparkSession.sparkContext.broadcast(_build_index(part, containment))
-        yield text_function(lambda index=index: partial(_search, index.value, containment), _MATCHES)()
+def _distinct_items(items: DataFrame) -> DataFrame:
+    return materialize(id_and_text(items, "item_id").distinct().withColumn("item_no", F.monotonically_increasing_id()))
+
+
+def _fits_an_index(items: DataFrame) -> bool:
+    return (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) <= INDEX_BYTES
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(clean_text(), 256)).alias("digest")
+
+
+def _indexed_matches(items: DataFrame, containment: Containment) -> Column:
+    """The column of a text's matches in one index of all items."""
+    built = _build_index(items.select("item_id", "text").toArrow(), containment)
+    index = items.sparkSession.sparkContext.broadcast(built)
+    return text_function(lambda: partial(_search, index.value, containment), _MATCHES)()
+
+
+def _joined_matches(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+    """The matches of each distinct text under its ``digest``, from joins in which all items stay in tasks."""
+
+    def signed(finest: np.ndarray, shorter: Sequence[int] = ()) -> Column:
+        return text_function(lambda: partial(_sign, containment, finest, shorter), _SIGNED)().alias("signed")
+
+    widths = bin_widths(containment)
+    n_words = text_function(lambda: lambda texts: pa.array(_word_counts(texts)), "long")()
+    run = F.least(n_words, F.lit(containment.shingle_words)).alias("run")
+    items = items.select("item_no", "item_id", run, signed(widths.min(axis=0)))
+    items = materialize(items.select("item_no", "item_id", "run", "signed.*").where("run > 0"))
+    runs, partitions = items.agg(F.collect_set("run"), F.collect_set("size_partition")).first()
+    finest, shorter = widths[:, partitions].min(axis=1, initial=2**63), sorted(set(runs) - {containment.shingle_words})
+
+    # Copies are folded first, so that they are signed and verified once.
+    texts = docs.select(clean_text().alias("text")).distinct()
+    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    probes = texts.select("text_no", signed(finest, shorter))
+    probes = probes.select("text_no", "signed.size_partition", F.inline("signed.signature"))
+    entries = items.select("item_no", "size_partition", F.inline("signature"))
+    entries = entries.toDF("item_no", "item_partition", "hash", "item_lead_bits")
+    width_bits = F.expr(f"array({', '.join(map(str, _bit_lengths(widths).ravel()))})")
+    needed = F.get(width_bits, (F.col("size_partition") * N_PARTITIONS + F.col("item_partition")).cast("int"))
+    agreeing = salted_join(probes, entries, ["hash"]).where(F.least("lead_bits", "item_lead_bits") >= needed)
+    candidates = materialize(agreeing.select("text_no", "item_no").distinct())
+
+    suspects = attach(texts, candidates.select("text_no").distinct(), ["text_no"])
+    held = materialize(suspects.select("text_no", _digest(), signed(finest, shorter)["shingles"].alias("held")))
+    wanted = salted_join(candidates, items.select("item_no", "item_id", "shingles"), ["item_no"])
+    verified = salted_join(wanted, held, ["text_no"], counts=candidates.groupBy("text_no").count()).selectExpr(
+        "digest",
+        "item_id",
+        "cast(size(array_intersect(held, shingles)) AS long) AS n_shared",
+        "cast(size(shingles) AS long) AS n_shingles",
+    )
+    shares = verified.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    return shares.where(F.col("containment") >= containment.threshold)
+
+
+def _sign(containment: Containment, finest: np.ndarray, shorter: Sequence[int], texts: pa.Array) -> pa.Array:
+    """Each text's set, and its signature for the ``finest`` bins that its partition needs."""
+    hashes, offsets, partitions, leads = _signatures(texts, containment, shorter)
+    hashes, is_least = hashes.view(np.int64), leads >= np.repeat(finest[partitions], np.diff(offsets))
+    entries = pa.StructArray.from_arrays([hashes[is_least], _bit_lengths(leads[is_least])], ["hash", "lead_bits"])
+    columns = [partitions, list_array(offsets, hashes), list_array(offsets_of(is_least)[offsets], entries)]
+    return pa.StructArray.from_arrays(columns, ["size_partition", "shingles", "signature"])
+
+
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    """Bin widths are powers of two, so these order a lead and a width as the unsigned values do."""
+    return np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, "right")
 
 
 def _word_counts(texts: pa.Array) -> np.ndarray:

@@ -94,6 +94,20 @@ def data(folder, request):
     return folder
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """A list of the tables that ``toArrow`` has brought out of Spark."""
+    kind = type(spark.range(0))
+    tables, to_arrow = [], kind.toArrow
+
+    def recorded(self):
+        tables.append(to_arrow(self))
+        return tables[-1]
+
+    monkeypatch.setattr(kind, "toArrow", recorded)
+    return tables
+
+
 @pytest.fixture
 def passes(monkeypatch):
     """A list that grows by one for every pass over cached blocks."""

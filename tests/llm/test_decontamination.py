@@ -72,6 +72,19 @@ def test_short_signatures_keep_to_their_miss_rate(spark):
     assert 0.7 * len(items) <= found < len(items)
 
 
+def test_a_large_benchmark_stays_in_tasks_and_gives_the_same_matches(spark, monkeypatch, fetched):
+    rng = random.Random(3)
+    items = [(i, prose(rng, 37)) for i in range(200)]
+    docs = [(i, f"{prose(rng, 470)} {text}") for i, text in items]
+    arguments = table(spark, docs), table(spark, items, ITEMS), Containment(miss_rate=0.3)
+    indexed = find_contamination(*arguments)
+    fetched.clear()
+    monkeypatch.setattr("shardfit.llm.decontamination.INDEX_BYTES", 20_000)
+    joined = find_contamination(*arguments)
+    assert joined.dtypes == indexed.dtypes and bag(joined) == bag(indexed) and not fetched
+    assert find_contamination(table(spark, []), arguments[1]).count() == 0
+
+
 def test_empty_tables_match_nothing(spark):
     docs, items = table(spark, [(1, "some text")]), table(spark, [(1, "some text")], ITEMS)
     assert drop_contaminated(docs, table(spark, [], ITEMS)).count() == 1
