@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from shardfit.operators import metrics
 from shardfit.operators.joins import lookup
 from shardfit.operators.scoring import score
-from shardfit.runtime import checkpoint, union_all
+from shardfit.runtime import checkpoint
 
-# The most tallies of a batch that are sent to the tasks at once.
+# The most tallies of a batch that are sent to the tasks.
 MAX_SENT_TALLIES = 2**20
 
 
@@ -50,16 +49,17 @@ def auc_differences(rows: DataFrame, models: DataFrame, width: int) -> DataFrame
 def extended_auc(before: DataFrame, history: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
     """The :func:`~shardfit.operators.metrics.roc_auc` of two sets of tallies, given that of ``history`` alone.
 
-    Only pairs with a new score are counted. The history is scanned where it lies and never shuffled:
-    the ``new`` tallies go to it instead, in lots of bounded size with one scan each.
+    Up to ``MAX_SENT_TALLIES`` of ``new`` tallies go to the history, which is scanned once where it lies, and only
+    pairs with a new score are counted. More are ranked together with the history, range by range.
     """
-    n_lots = math.ceil(new.count() / MAX_SENT_TALLIES)
-    lots = (new.where(F.pmod(F.hash(*by, "score"), F.lit(n_lots)) == lot) for lot in range(n_lots))
+    n_new = new.count()
+    if n_new > MAX_SENT_TALLIES:
+        return metrics.roc_auc(metrics.as_counts(history, by).unionByName(metrics.as_counts(new, by)), by)
     within = before.unionByName(metrics.roc_auc(new, by)).selectExpr(
         *by, "n_positive AS pos", "n_negative AS neg", "nvl(auc * n_positive * n_negative, 0) AS wins"
     )
     counts = F.expr("nvl(sum(pos), 0) AS n_positive"), F.expr("nvl(sum(neg), 0) AS n_negative")
-    all_wins = union_all([within, *(_wins_across(history, lot, by) for lot in lots)])
+    all_wins = within.unionByName(_wins_across(history, new, by)) if n_new else within
     return all_wins.groupBy(*by).agg(*counts, metrics.share_of_pairs_won())
 
 
@@ -67,9 +67,9 @@ def _group(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *by, *map(F.isnull, by)).alias("group")
 
 
-def _wins_across(history: DataFrame, lot: DataFrame, by: Sequence[str]) -> DataFrame:
+def _wins_across(history: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and task, the pairs of an old and a new score that the positive one wins, ties counting half."""
-    table = lot.select(_group(by), "score", "pos", "neg").toArrow()
+    table = new.select(_group(by), "score", "pos", "neg").toArrow()
     table = table.sort_by([("group", "ascending"), ("score", "ascending")])
     sent = history.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 

@@ -36,6 +36,7 @@ def running_auc(scores: DataFrame, by: Sequence[str], output_dir: str) -> Stream
 
     A new score forms a pair with every earlier one, so class counts per score are kept in
     ``tallies``. A batch adds only its own pairs, for which it scans those counts without shuffling them.
+    A batch too large to send to every task is ranked together with them instead.
     """
     spark, counts = scores.sparkSession, metrics.as_counts(valid_scores(scores), by)
     tallies = Table(spark, f"{output_dir}/tallies", schema=counts.schema)

@@ -97,12 +97,14 @@ def test_unconverged_sites_are_reported_and_not_merged(spark, tmp_path):
 
 
 @pytest.mark.parametrize("by", [[], ["model"]])
-def test_an_auc_is_extended_in_lots_without_ranking_its_history(spark, monkeypatch, by):
-    monkeypatch.setattr(comparison, "MAX_SENT_TALLIES", 40)
+@pytest.mark.parametrize("limit", [40, 1000])
+def test_an_auc_is_extended_without_fetching_more_than_the_limit(spark, monkeypatch, fetched, by, limit):
+    monkeypatch.setattr(comparison, "MAX_SENT_TALLIES", limit)
     rng = np.random.default_rng(0)
     old, new = (
         frame(spark, model=rng.choice(names, 300), score=rng.normal(size=300).round(1), label=rng.integers(2, size=300))
         for names in ([None, "a", "b"], [None, "b", "c"])
     )
     extended = comparison.extended_auc(metrics.roc_auc(old, by), metrics.tally(old, by), metrics.tally(new, by), by)
+    assert sum(map(len, fetched)) <= limit and bool(fetched) == (limit == 1000)
     assert_rows(extended, metrics.roc_auc(old.union(new), by))
