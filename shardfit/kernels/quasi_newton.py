@@ -10,7 +10,7 @@ products alone, which add up over any slices of the weights, so it runs alike wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -53,6 +53,12 @@ class Report(NamedTuple):
     sq: np.ndarray
     ydq: np.ndarray
 
+    @classmethod
+    def total(cls, reports: Iterable[tuple]) -> Report:
+        """The report of several slices together."""
+        longest, *additive = zip(*reports)
+        return cls(max(longest), *map(sum, additive))
+
 
 class Move(NamedTuple):
     """What every slice does next: ``accept`` the trial, ``restart`` without memory, or ``shorten`` the step.
@@ -151,8 +157,7 @@ class Search:
 
     def decide(self, loss: float, reports: Sequence[Report]) -> Move:
         """Judge the trial by its loss and the reports of all slices."""
-        longest, *additive = zip(*reports)
-        report = Report(max(longest), *map(sum, additive))
+        report = Report.total(reports)
         objective = float(loss + report.penalty)
         if self.history:
             before, expected = self.history[-1], min(report.expected_change, 0.0)

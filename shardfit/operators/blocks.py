@@ -99,6 +99,7 @@ class Blocks:
         numbered = rows.select((F.lit(0) if part is None else part).cast("long").alias("part"), *columns)
         self.frame = numbered.mapInArrow(pack_all, "part long, block binary").persist()
         self.n_tasks = self.frame.rdd.getNumPartitions()
+        self._scattered_cells = 0
 
     def __enter__(self):
         return self
@@ -130,6 +131,7 @@ class Blocks:
 
         A task has one buffer for all its blocks and sends only the cells that they touched, so a pass
         costs what the entries cost and not blocks times cells. They travel as one row per slice of the vector.
+        Passes may be many, so the limit on fetching partial sums holds for all of them together.
         """
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,8 @@ class Blocks:
             return _to_slices(_scatter(_from_slices(batches), cells))
 
         partial = self._of(parts).mapInArrow(sum_task, _SLICES)
-        if cells * self.n_tasks > MAX_FETCHED_CELLS:
+        self._scattered_cells += cells * self.n_tasks
+        if self._scattered_cells > MAX_FETCHED_CELLS and self.n_tasks > 1:
             n_mergers = min(math.ceil(cells / SLICE_CELLS), self.n_tasks)
             partial = partial.repartitionById(n_mergers, "slice").mapInArrow(merge_task, _SLICES)
         return _scatter(_from_slices(partial.toArrow().to_batches()), cells)

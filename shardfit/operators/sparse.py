@@ -4,18 +4,20 @@ Rows are ``label, feature_indices, feature_values``. Only indices that occur get
 cost follows the entries and not the greatest index. Each evaluation of the loss is one pass, which
 all objectives and shards share. Weights are counted before they are sent to the tasks; if there
 are too many, :mod:`~shardfit.operators.sparse_joined` runs the same search with them in a table.
+Shards with more rows than a task holds run it in :mod:`~shardfit.operators.sparse_pieces`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import INTERCEPT_INDEX
@@ -24,11 +26,12 @@ from shardfit.kernels.quasi_newton import QuasiNewton, SearchSettings
 from shardfit.operators.blocks import Blocks, by_part, signs, unpack
 from shardfit.operators.objectives import Objective, SparseFit, report
 from shardfit.operators.sparse_joined import fit_by_joins, joined_margins
+from shardfit.operators.sparse_pieces import SHARD_WEIGHTS, Shard, fit_in_pieces
 from shardfit.runtime import local_frame, union_all
 
 # The most weights that are sent to the tasks at once.
 MAX_WEIGHTS = 2**22
-# A shard with at most this many entries is fitted inside one task.
+# A shard with at most this many entries is fitted inside one task, and a longer one in pieces of this size.
 TASK_ENTRIES = 2**21
 # The most numbers that a process keeps about its searches' weights and past steps.
 MAX_REMEMBERED_CELLS = 2**26
@@ -46,15 +49,20 @@ def _entries(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
     return lengths, index, value
 
 
-def _signed_rows(table: pa.Table, bias: bool) -> SparseRows:
+def _signed_entries(table: pa.Table, bias: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths, index, value = _entries(table)
     if bias:
         starts = np.cumsum(lengths) - lengths
         lengths, index, value = lengths + 1, np.insert(index, starts, INTERCEPT_INDEX), np.insert(value, starts, 1.0)
+    return lengths, index, value * np.repeat(signs(table["label"]), lengths)
+
+
+def _signed_rows(table: pa.Table, bias: bool) -> SparseRows:
+    lengths, index, value = _signed_entries(table, bias)
     occurring = pa.array(index).unique().sort()
     indices, column = occurring.to_numpy(), pc.index_in(index, occurring).to_numpy()
     is_full = (lengths == len(indices)).all() and (index.reshape(len(table), len(indices)) == indices).all()
-    return SparseRows(lengths, indices, None if is_full else column, value * np.repeat(signs(table["label"]), lengths))
+    return SparseRows(lengths, indices, None if is_full else column, value)
 
 
 class _Part(NamedTuple):
@@ -162,17 +170,19 @@ def fit_quasi_newton(
 def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """``shard, feature_index, weight, converged`` of an independent fit on each ``shard``.
 
-    Shards are measured first. If each fits a task, each is fitted in one; otherwise all stay in
-    place and share their passes.
+    Shards are measured first. If each fits a task, each is fitted in one; otherwise they are cut into
+    pieces and share their passes. Either way the searches run in tasks and no weights are fetched.
     """
-    sizes = rows.groupBy("shard").agg(F.sum(F.size("feature_indices") + 1).alias("entries"))
+    sizes = rows.groupBy("shard").agg(F.count("*").alias("n_rows"), F.expr("sum(size(feature_indices) + 1) AS entries"))
     n_shards, largest = sizes.agg(F.count("*"), F.max("entries")).first()
-    max_width = MAX_REMEMBERED_CELLS // settings.cells_per_weight
-    if n_shards and (largest > TASK_ENTRIES or (largest > max_width and _widest_shard(rows) > max_width)):
+    max_width = min(MAX_WEIGHTS, MAX_REMEMBERED_CELLS // settings.cells_per_weight)
+    if n_shards and largest > max_width and _widest_shard(rows) > max_width:
         return union_all(
             fit.weights.select(F.lit(shard).alias("shard"), "*", F.lit(fit.converged).alias("converged"))
             for shard, (fit,) in _fit_parts(rows, F.col("shard"), [objective], settings).items()
         )
+    if n_shards and largest > TASK_ENTRIES:
+        return _fit_long_shards(rows, sizes.collect(), objective, settings)
 
     def fit_in_task(table: pa.Table) -> pa.Table:
         shard = _signed_rows(table, objective.intercept != "none")
@@ -185,8 +195,19 @@ def fit_sparse_shards(rows: DataFrame, objective: Objective, settings: SearchSet
         return pa.table(list(columns), ["shard", "feature_index", "weight", "converged"])
 
     one_task_each = rows.select("shard", *_COLUMNS).repartitionById(max(n_shards, 1), "shard")
-    schema = "shard int, feature_index int, weight double, converged boolean"
-    return one_task_each.groupBy("shard").applyInArrow(fit_in_task, schema)
+    return one_task_each.groupBy("shard").applyInArrow(fit_in_task, SHARD_WEIGHTS)
+
+
+def _fit_long_shards(rows: DataFrame, sizes: list[Row], objective: Objective, settings: SearchSettings) -> DataFrame:
+    edges = accumulate((math.ceil(size.entries / TASK_ENTRIES) for size in sizes), initial=0)
+    shards = [Shard(size.shard, size.n_rows, range(*run)) for size, run in zip(sizes, pairwise(edges))]
+    records = [(shard.number, shard.pieces.start, len(shard.pieces)) for shard in shards]
+    runs = local_frame(rows.sparkSession, records, "number int, first_piece int, n_pieces int")
+    placed = rows.select("shard", *_COLUMNS).join(F.broadcast(runs), F.expr("shard <=> number"))
+    # The reading task is part of the draw, so that copies of one row do not all meet in one piece.
+    piece = F.col("first_piece") + F.pmod(F.xxhash64(F.spark_partition_id(), *_COLUMNS), "n_pieces")
+    with Blocks(placed, piece, _COLUMNS, lambda table: _signed_entries(table, objective.intercept != "none")) as blocks:
+        return fit_in_pieces(blocks, shards, objective, settings)
 
 
 def _widest_shard(rows: DataFrame) -> int:

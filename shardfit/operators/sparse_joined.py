@@ -32,6 +32,7 @@ SLICE_CELLS = 2**22
 # The loss rides along as the gradient of an index that no feature has.
 _LOSS = -1
 _STATE = "part long, slice int, state binary, reports binary"
+_REPORTS = "part long, reports binary"
 _BY_SLICE = "part", "slice"
 
 
@@ -75,11 +76,12 @@ def fit_by_joins(
             met = sums.groupBy(*_BY_SLICE).cogroup(state.groupBy(*_BY_SLICE))
             report = _reporter(objectives, settings, n_rows, moves, running)
             state = saved.replace(met.applyInArrow(report, _STATE)).read()
-            reports = [(part, pickle.loads(found)) for part, found in state.select("part", "reports").collect()]
+            totals = state.select("part", "reports").groupBy("part").applyInArrow(_add_reports, _REPORTS)
+            reports = {part: pickle.loads(found) for part, found in totals.collect()}
             moves = {}
             for part, i in running:
-                losses, own = zip(*(found[i] for owner, found in reports if owner == part))
-                moves[part, i] = searches[part][i].decide(sum(losses), [Report(*fields) for fields in own])
+                loss, fields = reports[part][i]
+                moves[part, i] = searches[part][i].decide(loss, [Report(*fields)])
             trials = needs.join(_weights(state, moves, "trial"), ["part", "index"])
 
     weights = checkpoint(_weights(state, moves, "weights").where(F.col("index") != _LOSS))
@@ -148,6 +150,17 @@ def _reporter(objectives: Sequence[Objective], settings: SearchSettings, n_rows:
     return report
 
 
+def _add_reports(slices: pa.Table) -> pa.Table:
+    """One loss and report per running search of a part, so that what is fetched does not grow with its slices."""
+    totals = {}
+    for found in slices["reports"]:
+        for i, (loss, fields) in pickle.loads(found.as_buffer()).items():
+            if i in totals:
+                loss, fields = totals[i][0] + loss, tuple(Report.total([totals[i][1], fields]))
+            totals[i] = loss, fields
+    return pa.table({"part": slices["part"][:1], "reports": [pickle.dumps(totals)]})
+
+
 def _weights(state: DataFrame, moves: dict[tuple[int, int], Move], which: str) -> DataFrame:
     """``part, index, weights``: each objective's ``trial`` or accepted ``weights``, after the moves."""
 

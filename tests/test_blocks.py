@@ -23,3 +23,12 @@ def test_scattered_sums_equal_a_plain_sum(spark, monkeypatch, max_fetched_cells)
         for parts, chosen in [(None, ids), ([1], ids[1::2]), ([], ids[:0])]:
             expected = np.bincount(chosen * chosen % CELLS, chosen - 200.0, CELLS)
             np.testing.assert_array_equal(cached.scattered_total(kernel, CELLS, parts), expected)
+
+
+def test_many_passes_fetch_one_vector_each_however_many_the_tasks(spark, monkeypatch, fetched):
+    monkeypatch.setattr(blocks, "MAX_FETCHED_CELLS", 5 * CELLS)
+    with blocks.Blocks(spark.range(5, numPartitions=5), None, ["id"], len) as cached:
+        for _ in range(3):
+            total = cached.scattered_total(lambda _, n_rows: [(np.arange(CELLS), n_rows)], CELLS)
+            np.testing.assert_array_equal(total, np.full(CELLS, 5.0))
+    assert [len(table) for table in fetched] == [5, 1, 1]

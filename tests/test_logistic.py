@@ -217,6 +217,23 @@ def test_sparse_shards_get_the_same_models_wherever_they_are_fitted(spark, monke
     assert_rows(sparse.fit_sparse_shards(rows, objective), in_tasks, absolute=1e-8)
 
 
+@pytest.mark.parametrize(
+    ("objective", "corrections"),
+    [(Objective(l2=0.5), 2), (Objective(l1=0.02, intercept="free", mean_loss=True), 100), (Objective(l2=0.5), 0)],
+)
+def test_long_sparse_shards_take_the_same_steps_without_fetching_sums(
+    spark, monkeypatch, fetched, objective, corrections
+):
+    rows, settings = sparse_rows(spark), SearchSettings(max_iter=5, corrections=corrections)
+    rows = rows.union(spark.createDataFrame([(1.0, [], [], 7), (0.0, [4], [2.0], -3)], rows.schema)).coalesce(2)
+    in_tasks = sparse.fit_sparse_shards(rows, objective, settings).toArrow()
+    monkeypatch.setattr(sparse, "TASK_ENTRIES", 100)
+    fetched.clear()
+    in_pieces = sparse.fit_sparse_shards(rows, objective, settings)
+    assert not fetched
+    assert_rows(in_pieces, in_tasks, absolute=1e-11)
+
+
 def test_a_model_too_wide_to_send_takes_the_same_steps_and_is_applied_by_joins(spark, request):
     rows, settings = sparse_rows(spark).coalesce(2), SearchSettings(tol=1e-6, corrections=3)
     objectives = [Objective(l2=20.0, intercept="penalized"), Objective(l1=0.05, intercept="free", mean_loss=True)]
