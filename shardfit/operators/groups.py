@@ -7,8 +7,9 @@ which every task sums its share of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import accumulate, batched
 from typing import Protocol
 
 import numpy as np
@@ -29,6 +30,8 @@ from shardfit.sources.tables import Table
 HEADROOM = 16
 # Up to this many large groups are fitted where their rows lie.
 MAX_GROUPS_IN_PLACE = 32
+# More are shuffled, and a task then gets this many times the rows of the largest group that it would fit.
+SHARE = 4
 
 
 class GroupFitter(Protocol):
@@ -67,9 +70,9 @@ def fit_groups(rows: DataFrame, by: Sequence[str], fitter: GroupFitter) -> DataF
 
 
 def _numbered(rows: DataFrame, by: list[str], sizes: dict[str, int]) -> DataFrame:
-    """``part, group_key, group_size`` for a bounded number of encoded keys, ready to be broadcast."""
-    records = [(part, key, size) for part, (key, size) in enumerate(sizes.items())]
-    listed = local_frame(rows.sparkSession, records, "part int, group_key string, group_size long")
+    """``part, group_key, group_size, group_start`` for a bounded number of encoded keys, ready to be broadcast."""
+    records = zip(range(len(sizes)), sizes, sizes.values(), accumulate(sizes.values(), initial=0))
+    listed = local_frame(rows.sparkSession, records, "part int, group_key string, group_size long, group_start long")
     key_type = rows.select(sort_key(*by)).schema[0].dataType
     return F.broadcast(listed.withColumn("group_key", decode("group_key", key_type)))
 
@@ -78,11 +81,14 @@ def _fit_large(rows: DataFrame, by: list[str], fitter: GroupFitter, sizes: dict[
     numbered = _numbered(rows, by, sizes)
     members = rows.join(numbered, sort_key(*by) == F.col("group_key"))
     if len(sizes) > MAX_GROUPS_IN_PLACE:
-        # In place, every task would hold a sliver of every group. Each is salted into task-sized pieces instead.
-        piece_rows = HEADROOM * fitter.task_rows
-        salted = members.withColumn("salt", F.spark_partition_id() % F.ceil(4 * F.col("group_size") / piece_rows))
-        n_tasks = max(parallelism(rows), sum(sizes.values()) // piece_rows)
-        members = salted.repartition(n_tasks, "part", "salt").sortWithinPartitions("part")
+        # In place, every task would hold a sliver of every group. Instead the groups are laid end to end and
+        # cut into equal shares, and a row draws a place in its group. The reading task is part of the draw, so
+        # that copies of one row do not all meet.
+        n_rows = sum(sizes.values())
+        n_tasks = max(parallelism(rows), math.ceil(n_rows / (SHARE * fitter.task_rows)))
+        place = F.col("group_start") + F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "group_size")
+        task = F.floor(place / math.ceil(n_rows / n_tasks)).cast("int")
+        members = members.withColumn("salt", task).repartitionById(n_tasks, "salt").sortWithinPartitions("part")
     results = _as_table(fitter.in_passes(members, len(sizes)), StructType.fromDDL(fitter.schema))
     fitted = rows.sparkSession.createDataFrame(results.append_column("part", [np.arange(len(sizes), dtype="i4")]))
     return fitted.join(numbered, "part").select("group_key.*", *results.column_names).toDF(*by, *results.column_names)
