auc_difference_test: place rows by score band, not by score

Symptom: Comparing the models on 45 MB of examples wrote 162 MB to shuffles and read 182 MB.
Evidence: The placement table had 1.45 million rows, one per model and distinct score. Building it wrote 43 MB, joining it back to the rows 84 MB, and regrouping them as lists of mostly one entry 35 MB.
Fix: Take placements for a bounded number of score bands, which broadcast at any table size, and rank the rows inside each band with one window. Very common scores get their own band and skip the sort. Rows are regrouped as plain counts.
Effect: at 1 GB of input CPU 753 -> 535 s, shuffle 1.62 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2656 -> 1522 s, shuffle 9.65 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 820 -> 519 s, shuffle 1.62 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -6,11 +6,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardfit.operators import metrics
 from shardfit.operators.joins import lookup
+from shardfit.operators.ranges import sample_boundaries
 from shardfit.operators.scoring import score
 from shardfit.runtime import checkpoint
 
@@ -27,8 +28,9 @@ def auc_differences(rows: DataFrame, models: DataFrame, width: int) -> DataFrame
     """
     numbered = checkpoint(rows.select(F.monotonically_increasing_id().alias("row_no"), "label", "features"))
     scored = score(numbered, models, width).selectExpr("row_no", "label", "model_id", "margin + 0 AS score")
-    placed = lookup(scored, checkpoint(metrics.placements(scored, ["model_id"])), ["model_id", "score"])
-    own = F.expr("collect_list(struct(model_id, if(label = 1, as_positive, as_negative) AS placement))")
+    # A row's scores are ranked in different tasks, so lists begun before the shuffle would only add to its size.
+    placed = _wins_by_row(scored).repartition("row_no")
+    own = F.expr("collect_list(struct(model_id, try_divide(wins, n_pairs) AS placement))")
 
     def pairs(frame: DataFrame) -> DataFrame:
         both = frame.withColumn("a", F.explode("models")).withColumn("b", F.explode("models"))
@@ -63,6 +65,47 @@ def extended_auc(before: DataFrame, history: DataFrame, new: DataFrame, by: Sequ
     return all_wins.groupBy(*by).agg(*counts, metrics.share_of_pairs_won())
 
 
+def _wins_by_row(scored: DataFrame) -> DataFrame:
+    """For each row and model, its ``n_pairs`` with the other class and the ``wins`` among them, ties counting half.
+
+    Scores are cut into a bounded number of bands: each sampled score is one, and so is the stretch up to the next.
+    Bands are placed from their class counts, as if all scores in one were tied, and only the rows inside a stretch
+    are sorted to correct that. A very common score is all but sure to be sampled, so no task gathers its rows.
+    """
+    boundaries = sample_boundaries(scored, "model_id", "score")
+    banded = (
+        boundaries.locate(scored, "model_id", "score")
+        .withColumn("is_sampled", boundaries.opens_range("model_id", "score"))
+        .withColumn("band", F.expr("2 * key_range - int(is_sampled)"))
+    )
+    counts = checkpoint(metrics.tally(banded.selectExpr("model_id", "label", "band AS score"), ["model_id"]))
+    bands = metrics.placements(counts, ["model_id"]).selectExpr(
+        "model_id", "int(score) AS band", "positive_wins", "negative_wins", "pos_total", "neg_total"
+    )
+    tied = banded.where("is_sampled").withColumn("lead", F.lit(0))
+    ranked = banded.where("NOT is_sampled").withColumn("lead", _lead_within("model_id", "band"))
+    return lookup(ranked.unionByName(tied), checkpoint(bands), ["model_id", "band"]).selectExpr(
+        "row_no",
+        "model_id",
+        "label",
+        "if(label = 1, neg_total, pos_total) AS n_pairs",
+        "if(label = 1, positive_wins + lead / 2, negative_wins - lead / 2) AS wins",
+    )
+
+
+def _lead_within(*group: str) -> Column:
+    """How many more rows of the other class score below a row than above it, within its group."""
+    is_positive = F.col("label") == 1
+
+    def rivals(start: int, end: int) -> Column:
+        span = Window.partitionBy(*group).orderBy("score").rangeBetween(start, end)
+        return F.when(is_positive, F.count_if(~is_positive).over(span)).otherwise(F.count_if(is_positive).over(span))
+
+    lowest, own, highest = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    # Those above are all but those up to the row, since Spark recounts a frame with a moving start for every score.
+    return 2 * rivals(lowest, own) - rivals(own, own) - rivals(lowest, highest)
+
+
 def _group(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *by, *map(F.isnull, by)).alias("group")
 

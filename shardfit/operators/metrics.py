@@ -158,12 +158,20 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def placements(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each distinct score, the share of its pairs that are ranked rightly ``as_positive`` and ``as_negative``."""
+    """For each distinct score, the share of its pairs that are ranked rightly ``as_positive`` and ``as_negative``.
+
+    As counts, these are ``positive_wins`` of ``neg_total`` and ``negative_wins`` of ``pos_total``, ties counting half.
+    """
+    positive_wins, negative_wins = F.expr("neg_before + neg / 2"), F.expr("pos_total - pos_before - pos / 2")
     return running_totals(_ranged_tally(scored, by), by, "score", ["pos", "neg"]).select(
         *by,
         "score",
-        F.expr("try_divide(neg_before + neg / 2, neg_total) AS as_positive"),
-        F.expr("try_divide(pos_total - pos_before - pos / 2, pos_total) AS as_negative"),
+        F.try_divide(positive_wins, "neg_total").alias("as_positive"),
+        F.try_divide(negative_wins, "pos_total").alias("as_negative"),
+        positive_wins.alias("positive_wins"),
+        negative_wins.alias("negative_wins"),
+        "pos_total",
+        "neg_total",
     )
 
 

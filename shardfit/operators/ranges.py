@@ -51,6 +51,11 @@ class Boundaries:
         at_root = rows.select("*", sort_key(*key).alias("_key"), F.lit(0).alias(f"_node{depth}"), *levels)
         return at_root.selectExpr("*", *reversed(steps)).select(*rows.columns, computed_once(**{name: F.col("_node0")}))
 
+    def opens_range(self, *key: ColumnOrName) -> Column:
+        """Whether the key of a row that :meth:`locate` gave its ``key_range`` is itself a boundary."""
+        opening = F.get(constant_array(self.encoded, self.key_type), F.col("key_range") - 1)
+        return opening.eqNullSafe(sort_key(*key))
+
 
 def sample_boundaries(rows: DataFrame, *key: ColumnOrName, one_in: int | None = None) -> Boundaries:
     """Boundaries that cut ``rows`` into ranges of similar size, as far as equal keys allow.
