@@ -47,9 +47,9 @@ def parcels(shards: Sequence[int], blocks: Sequence[int], cuts: Sequence[int], a
     )
 
 
-def opened(rows: Sequence[dict]) -> tuple[np.ndarray, list[int]]:
+def opened(rows: Sequence[dict], column: str = "arrays") -> tuple[np.ndarray, list[int]]:
     """The arrays of one or more parcels end to end, as the rows of a matrix, and each parcel's length."""
-    matrices = [np.stack([unpack(packed) for packed in row["arrays"]]) for row in rows]
+    matrices = [np.stack([unpack(packed) for packed in row[column]]) for row in rows]
     return np.hstack(matrices), [matrix.shape[1] for matrix in matrices]
 
 

@@ -27,15 +27,15 @@ from shardfit.functions.scalar import sigmoid
 from shardfit.llm.arrays import find, list_array, mix, offsets_of, opens_run, owners, text_chunks
 from shardfit.llm.frames import attach, id_and_text, materialize, text_function
 from shardfit.llm.parcels import PARCELS, by_shard, loads, opened, parcels
-from shardfit.llm.words import Words, hash_spans, is_alphanumeric, split_words
+from shardfit.llm.words import Words, hash_prefixes, hash_spans, is_alphanumeric, split_words
 from shardfit.operators.logistic import fit_ridge
 from shardfit.runtime import parallelism
 
-# A word is known by itself and by its first so many bytes, which covers inflections that training lacks.
+# A word is known by itself and by its first so many bytes, at most eight, which covers inflections that training lacks.
 STEM_BYTES = (4, 5, 6, 7, 8)
 # Text whose features a task counts at a time.
 COUNTING_BYTES = 2**19
-# Contexts that a task gathers before it folds the equal ones.
+# Contexts that a task gathers before it folds the equal ones. A vocabulary entry counts as two.
 HELD_CONTEXTS = 2**20
 # The features are dealt to one counting task for each so many bytes of text.
 SHARD_BYTES = 2**23
@@ -45,6 +45,7 @@ SIGNIFICANCE = 0.7
 PRIOR_CALIBRATION = (-4.0, 1.0)
 
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, score: double>>"
+_CONTEXTS = f"{PARCELS}, vocabulary array<binary>"
 _COUNTS = "feature long, toxic long, clean long"
 
 
@@ -152,8 +153,10 @@ def _feature_counts(examples: DataFrame, n_bytes: int) -> DataFrame:
     ``n_bytes``, the size of the texts, only decides how many tasks share the features.
     """
     n_shards = max(parallelism(examples), math.ceil(n_bytes / SHARD_BYTES))
-    sent = examples.select("text", "is_toxic").mapInArrow(partial(_send_contexts, n_shards, HELD_CONTEXTS), PARCELS)
-    return materialize(by_shard(sent, n_shards).mapInArrow(partial(_count_contexts, HELD_CONTEXTS), _COUNTS))
+    sent = examples.select("text", "is_toxic").mapInArrow(partial(_send_contexts, n_shards, HELD_CONTEXTS), _CONTEXTS)
+    # Stems are cut only after equal words have met in one task, so the tasks' counts of a stem add up.
+    counted = by_shard(sent, n_shards).mapInArrow(partial(_count_contexts, n_shards, HELD_CONTEXTS), PARCELS)
+    return materialize(by_shard(counted, n_shards).mapInArrow(partial(_add_counts, HELD_CONTEXTS), _COUNTS))
 
 
 def _lexicon(counts: DataFrame, prior_count: float, min_log_odds: float, max_features: int) -> dict[str, np.ndarray]:
@@ -229,60 +232,102 @@ def _features(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, codes, features.view(np.int64)
 
 
-def _contexts(chunk: pa.RecordBatch) -> np.ndarray:
-    """Four rows: feature, class, context, and the number of documents in which the feature first has that context."""
+def _contexts(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of the words and their vocabulary, as two matrices in ascending order of word and class.
+
+    The rows of the first are word, class and context. Those of the second are word, class, the word's head, and for
+    each stem the number of documents in which no earlier word has it.
+    """
     words, codes, features = _features(chunk["text"])
     doc, hashes = owners(np.diff(words.offsets)), features[codes, 0].view(np.uint64)
     neighbours, adjacent = np.zeros(len(doc), np.uint64), doc[1:] == doc[:-1]
     neighbours[1:] += mix(hashes[:-1]) * adjacent
     neighbours[:-1] -= hashes[1:] * adjacent
 
-    # One entry for each feature of each word's first occurrence in a document.
-    numbers, distinct = pd.factorize(features.ravel())
+    # One entry for each word's first occurrence in a document.
     firsts = np.sort(np.unique(doc * len(features) + codes, return_index=True)[1])
-    is_stem = features[codes[firsts]] != features[codes[firsts], :1]
-    word, column = np.nonzero(is_stem | (np.arange(features.shape[1]) == 0))
-    word = firsts[word]
-    feature = numbers.reshape(features.shape)[codes[word], column]
-    context = np.where(column > 0, hashes[word], mix(neighbours)[word]).view(np.int64)
-    is_toxic = chunk["is_toxic"].to_numpy(zero_copy_only=False)[doc[word]]
-    is_first = ~pd.Index(feature * len(chunk) + doc[word]).duplicated()
-    return _folded(np.stack([distinct[feature], is_toxic, context, is_first]))
-
-
-def _folded(*parts: np.ndarray) -> np.ndarray:
-    """The distinct :func:`_contexts` of all parts in ascending order, with their documents added up."""
+    code, doc = codes[firsts], doc[firsts]
+    key = features[code, 0], chunk["is_toxic"].to_numpy(zero_copy_only=False)[doc]
+    is_first = [~pd.Index(pd.factorize(stems)[0][code] * len(chunk) + doc).duplicated() for stems in features.T[1:]]
+    contexts = np.stack([*key, mix(neighbours[firsts]).view(np.int64)])
+    vocabulary = np.stack([*key, words.heads(firsts).view(np.int64), *is_first])
+    return _fold_contexts(contexts), _fold_vocabulary(vocabulary)
+
+
+def _folded(*parts: np.ndarray, n_keys: int, n_sums: int) -> np.ndarray:
+    """One entry for each value of the first ``n_keys`` rows, ascending, with the last ``n_sums`` rows added up."""
     entries = np.hstack(parts)
-    entries = entries[:, np.lexsort(entries[2::-1])]
-    starts = np.flatnonzero(opens_run(entries[0]) | opens_run(entries[1]) | opens_run(entries[2]))
-    return np.vstack([entries[:3, starts], np.add.reduceat(entries[3], starts)])
+    entries = entries[:, np.lexsort(entries[:n_keys][::-1])]
+    starts = np.flatnonzero(np.any([opens_run(key) for key in entries[:n_keys]], axis=0))
+    kept, added = np.split(entries, [len(entries) - n_sums])
+    return np.vstack([kept[:, starts], np.add.reduceat(added, starts, axis=1)])
+
+
+_fold_contexts = partial(_folded, n_keys=3, n_sums=0)
+_fold_vocabulary = partial(_folded, n_keys=2, n_sums=len(STEM_BYTES))
+_fold_counts = partial(_folded, n_keys=2, n_sums=2)
+
+
+def _dealt(n_shards: int, features: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    """The entries as parcels for the shards of their features, which ascend."""
+    shards = ((features >> 32) + 2**31) * n_shards >> 32
+    cuts = np.searchsorted(shards, np.arange(n_shards + 1))
+    return parcels(np.arange(n_shards), 0, cuts, entries.view(np.uint64))
 
 
 def _send_contexts(n_shards: int, max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(entries: np.ndarray) -> pa.RecordBatch:
-        shards = ((entries[0] >> 32) + 2**31) * n_shards >> 32
-        cuts = np.searchsorted(shards, np.arange(n_shards + 1))
-        return parcels(np.arange(n_shards), 0, cuts, entries.view(np.uint64))
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, is_toxic, context = _fold_contexts(*(contexts for contexts, _ in held))
+        vocabulary = _fold_vocabulary(*(entries for _, entries in held))
+        # The vocabulary has the same words and classes in the same order, so contexts need not repeat them.
+        sent = _dealt(n_shards, word, np.stack([opens_run(word) | opens_run(is_toxic), context]))
+        return sent.append_column("vocabulary", _dealt(n_shards, vocabulary[0], vocabulary)["arrays"])
 
     held = []
     for chunk in text_chunks(batches, COUNTING_BYTES):
         held.append(_contexts(chunk))
-        if sum(part.shape[1] for part in held) >= max_held:
-            yield packed(_folded(*held))
+        if sum(contexts.shape[1] + 2 * vocabulary.shape[1] for contexts, vocabulary in held) >= max_held:
+            yield packed(held)
             held = []
     if held:
-        yield packed(_folded(*held))
+        yield packed(held)
+
+
+def _received(max_held: int, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's vocabulary, and the number of distinct contexts of each of its entries."""
+    contexts, vocabulary = np.empty((3, 0), np.int64), np.empty((3 + len(STEM_BYTES), 0), np.int64)
+    # Each context may bring a vocabulary entry along.
+    for load in loads(batches, max_held // 3):
+        (opens_entry, context), entries = opened(load)[0], opened(load, "vocabulary")[0]
+        contexts = _fold_contexts(contexts, np.vstack([entries[:2, np.cumsum(opens_entry) - 1], context]))
+        vocabulary = _fold_vocabulary(vocabulary, entries)
+    return vocabulary, np.bincount(np.cumsum(opens_run(contexts[0]) | opens_run(contexts[1])) - 1)
+
+
+def _count_contexts(n_shards: int, max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of feature, class, contexts and documents, for a shard's words and for their stems."""
+    vocabulary, n_contexts = _received(max_held, batches)
+    word, is_toxic, head, *stem_docs = vocabulary
+    # A document gives a word one context, so the documents are never the lesser number and need no counting.
+    yield _dealt(n_shards, word, np.stack([word, is_toxic, n_contexts, n_contexts]))
+
+    def counted(size: int, n_docs: np.ndarray) -> np.ndarray:
+        long, hashes = hash_prefixes(head, size)
+        return _fold_counts(np.stack([~hashes.view(np.int64), is_toxic[long], np.ones_like(long), n_docs[long]]))
+
+    stems = _fold_counts(*map(counted, STEM_BYTES, stem_docs))
+    yield _dealt(n_shards, stems[0], stems)
 
 
-def _count_contexts(max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(max_held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = np.empty((4, 0), np.int64)
     for load in loads(batches, max_held):
-        entries = _folded(entries, opened(load)[0])
-    feature, is_toxic, _, n_docs = entries
+        entries = _fold_counts(entries, opened(load)[0])
+    feature, is_toxic, n_contexts, n_docs = entries
     is_new = opens_run(feature)
-    cell, n_cells = 2 * (np.cumsum(is_new) - 1) + is_toxic, 2 * np.count_nonzero(is_new)
-    counts = np.minimum(np.bincount(cell, minlength=n_cells), np.bincount(cell, n_docs, n_cells).astype(np.int64))
-    yield pa.record_batch({"feature": feature[is_new], "toxic": counts[1::2], "clean": counts[::2]})
+    counts = np.zeros((2, np.count_nonzero(is_new)), np.int64)
+    counts[is_toxic, np.cumsum(is_new) - 1] = np.minimum(n_contexts, n_docs)
+    yield pa.record_batch({"feature": feature[is_new], "toxic": counts[1], "clean": counts[0]})
 
 
 def _scan(known: np.ndarray, log_odds: np.ndarray, gap_cost: float, texts: pa.Array) -> pa.Array:

@@ -41,6 +41,10 @@ class Words:
         """One hash per word."""
         return hash_spans(self.data, self.starts, self.lengths)
 
+    def heads(self, which: np.ndarray) -> np.ndarray:
+        """The first eight bytes of the given words, one integer each; see :func:`hash_prefixes`."""
+        return _load(self.data, self.starts[which], self.lengths[which])
+
     def code_points(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Positions in ``data`` as counts of code points from the start of the given texts."""
         continuing = np.flatnonzero(self.data & 0xC0 == 0x80)
@@ -80,6 +84,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mix(hashes)
 
 
+def hash_prefixes(heads: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``heads`` are of words with at least ``size`` bytes, none of them zero, and the hashes of those bytes."""
+    data = np.pad(heads, (0, 1)).view(np.uint8)
+    long = np.flatnonzero(data[size - 1 :: 8])
+    return long, hash_spans(data, 8 * long, np.full(len(long), size))
+
+
 def _load(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Up to eight bytes from each start as one integer."""
     overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=1)

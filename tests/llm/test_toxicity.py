@@ -1,14 +1,27 @@
 """Toxic passages: the segment search against brute force, and the model on held-out texts."""
 
 import random
-from itertools import accumulate
+from collections import Counter, defaultdict
+from itertools import accumulate, groupby
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shardfit.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity
+from shardfit.llm.frames import clean_text
+from shardfit.llm.toxicity import (
+    STEM_BYTES,
+    _feature_counts,
+    drop_toxic,
+    maximal_segments,
+    score_toxicity,
+    train_toxicity,
+)
+from shardfit.llm.words import hash_spans, is_alphanumeric
+from shardfit.runtime import checkpoint
 from tests.llm.support import ODD_TEXTS, SYLLABLES, bag, prose, table, words
+from tests.support.shuffles import shuffled_by
 
 # Made up for the test: these stand in for insults.
 INSULTS = [f"grofwick{ending}" for ending in ("", *SYLLABLES)] + ["quagloch", "jyxnard"] * 8
@@ -98,6 +111,52 @@ def test_near_copies_add_one_context_however_many_a_word_has(spark, any_limits,
     assert x.passages[0].score == y.passages[0].score
 
 
+def plain_counts(examples):
+    """``(feature, toxic, clean)``: the lesser of its distinct contexts and its documents, by class."""
+
+    def hashed(word):
+        return hash_spans(np.frombuffer(word + bytes(8), np.uint8), np.array([0]), np.array([len(word)])).view("i8")[0]
+
+    contexts, docs = defaultdict(set), defaultdict(set)
+    for doc, (text, is_toxic) in enumerate(examples):
+        lowered = (character.lower()[0] for character in text or "")
+        found = ["".join(run).encode() for is_word, run in groupby(lowered, is_alphanumeric) if is_word]
+        for at, (left, word, right) in enumerate(zip([None, *found], found, [*found[1:], None])):
+            if found.index(word) == at:
+                stems = [(~hashed(word[:size]), word) for size in STEM_BYTES if size <= len(word)]
+                for feature, context in [(hashed(word), (left, right)), *stems]:
+                    contexts[feature, is_toxic].add(context)
+                    docs[feature, is_toxic].add(doc)
+    features = {feature for feature, _ in docs}
+    return Counter((f, *(min(len(contexts[f, c]), len(docs[f, c])) for c in (True, False))) for f in features)
+
+
+def varied_texts():
+    rng = random.Random(5)
+    one_stem = [f"customer{i} or Customer{i % 7} customs" for i in range(60)]
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(100)] + one_stem + ["abc abcd abcdefgh abcdefghi abcé"]
+    return (texts + ODD_TEXTS) * 2
+
+
+@pytest.mark.parametrize("texts", [varied_texts(), ["a bc", "bc a"], [None, "", "?"], []], ids=len)
+def test_every_word_and_stem_is_counted_exactly(spark, any_limits, texts):
+    examples = [(text, at % 5 < 2) for at, text in enumerate(texts)]
+    rows = table(spark, examples, "text string, is_toxic boolean").withColumn("text", clean_text())
+    assert bag(_feature_counts(rows, 300_000)) == plain_counts(examples)
+
+
+def test_stems_add_little_to_what_training_shuffles(spark):
+    def n_bytes(ending):
+        rng = random.Random(6)
+        texts = [" ".join(f"{rng.randrange(4096):03x}{ending}" for _ in range(100)) for _ in range(1600)]
+        docs = checkpoint(table(spark, list(enumerate(texts))).repartition(16))
+        labels = checkpoint(table(spark, [(i, 0) for i in range(len(texts))], LABELS))
+        return shuffled_by(spark, lambda: train_toxicity(docs, labels))[1]
+
+    # Words of three bytes have no stem, and those of eight have five.
+    assert n_bytes("ingly") < 2 * n_bytes("")
+
+
 def test_odd_and_repeated_rows_are_clean_and_kept(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, "twice"), (50, "twice")]
     scored = score_toxicity(table(spark, clean), model).collect()
